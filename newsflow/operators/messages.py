@@ -19,6 +19,12 @@ def encode(articles: DataFrame) -> DataFrame:
     return articles.withColumn("payload", to_json_object(*MESSAGE_FIELDS))
 
 
+def unpack(messages: DataFrame) -> DataFrame:
+    """The inverse of ``encode``: the six fields just as they were sent, without validation."""
+    fields = F.from_json("payload", ", ".join(f"{name} string" for name in MESSAGE_FIELDS))
+    return messages.withColumn("payload", fields).select("*", "payload.*").drop("payload")
+
+
 def without_redeliveries(messages: DataFrame) -> DataFrame:
     """One row per ``seq``. Rows that share one are copies, so it does not matter which is kept."""
     return messages.dropDuplicates(["seq"])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from newsflow.jobs.extract import dump_raw_articles, publish_new_articles
 from newsflow.operators import feeds, pages
-from newsflow.operators.messages import decode
+from newsflow.operators.messages import unpack
 from newsflow.queries.workspace import Workspace
 from newsflow.sources import layouts
 from newsflow.sources.dataset import read_table
@@ -23,7 +23,7 @@ def extract_feed_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one JSON message per article link, from its first feed entry and its crawled text, and read them back."""
     outbox = Workspace(spark, data_dir).table(layouts.OUTBOX)
     publish_new_articles(read_polls(spark, data_dir), recorded_web(spark, data_dir), outbox)
-    return decode(outbox.read().select("payload")).select("link", "title", "summary", "published", "author", "content")
+    return unpack(outbox.read().select("payload")).select("link", "title", "summary", "published", "author", "content")
 
 
 def raw_article_dump(spark: SparkSession, data_dir: str) -> DataFrame:

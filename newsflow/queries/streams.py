@@ -7,7 +7,7 @@ from newsflow.functions.replies import as_label
 from newsflow.functions.times import to_micros
 from newsflow.models.text_classifier import TextClassifier
 from newsflow.operators.landing import read_files
-from newsflow.operators.messages import decode
+from newsflow.operators.messages import unpack
 from newsflow.queries.enrichment import read_texts
 from newsflow.queries.extract import recorded_web
 from newsflow.queries.ingest import loaded_articles, recorded_replies
@@ -26,7 +26,7 @@ def extract_feed_articles_stream(spark: SparkSession, data_dir: str) -> DataFram
         lambda polls: feeds.publish_articles(polls, web, outbox, work.runner()),
         _replay_by_time(spark, data_dir, "feed_polls", "polled_at"),
     )
-    return decode(outbox.read().select("poll_id", "payload")).select("link", "poll_id", "title", "published", "content")
+    return unpack(outbox.read().select("poll_id", "payload")).select("link", "poll_id", "title", "published", "content")
 
 
 def ingest_messages_stream(spark: SparkSession, data_dir: str, embedding_size: int = STORED_EMBEDDING_SIZE) -> DataFrame:
