@@ -11,19 +11,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def summarize_runs(
-    items: Column, key: Callable[[Column], Column], summary: Callable[[Column, Column, Column], Column]
-) -> Column:
-    """Sort ``items`` and map each run of equal keys to ``summary(sorted_items, start, length)``, counting from 0."""
-
-    def over_sorted(ordered: Column) -> Column:
-        marks = F.transform(ordered, lambda item, at: F.when(~key(item).eqNullSafe(key(F.get(ordered, at - 1))), at))
-        return let(
-            F.array_compact(marks),
-            lambda starts: F.transform(
-                starts,
-                lambda start, run: summary(ordered, start, F.coalesce(F.get(starts, run + 1), F.size(ordered)) - start),
-            ),
-        )
-
-    return let(F.sort_array(items), over_sorted)
+def tally(items: Column, name: str) -> Column:
+    """The distinct non-null items in sorted order, as ``array<struct<name, occurrences>>``."""
+
+    def count_runs(ordered: Column) -> Column:
+        starts = F.transform(ordered, lambda item, at: F.when(~item.eqNullSafe(F.get(ordered, at - 1)), at))
+        return let(F.array_compact(starts), lambda at: F.transform(at, lambda start, run: counted(ordered, start, F.get(at, run + 1))))
+
+    def counted(ordered: Column, start: Column, next_start: Column) -> Column:
+        length = F.coalesce(next_start, F.size(ordered)) - start
+        return F.struct(ordered[start].alias(name), length.cast("bigint").alias("occurrences"))
+
+    return let(F.sort_array(items), count_runs)

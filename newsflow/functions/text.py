@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from newsflow.functions.arrays import summarize_runs
+from newsflow.functions.arrays import tally
 from newsflow.rules import MODEL_INPUT_TOKENS
 
 # Unicode white space and the four ASCII separators; Spark's own trim knows only U+0020.
@@ -52,15 +52,14 @@ def terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{2,}"), 0)
 
 
-def term_counts(text: Column) -> Column:
-    """The distinct terms as ``array<struct<term, occurrences>>``, ordered by term."""
-    return summarize_runs(
-        terms(text),
-        key=lambda term: term,
-        summary=lambda ordered, start, length: F.struct(
-            ordered[start].alias("term"), length.cast("bigint").alias("occurrences")
-        ),
-    )
+def model_terms(text: Column) -> Column:
+    """The terms of the part of a text that a model gets to see."""
+    return terms(model_input(text))
+
+
+def term_counts(found: Column) -> Column:
+    """A list of terms as ``array<struct<term, occurrences>>``, ordered by term."""
+    return tally(found, "term")
 
 
 def clean_keywords(keywords: Column) -> Column:

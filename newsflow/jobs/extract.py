@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from newsflow.functions.names import raw_name
 from newsflow.operators.feeds import ENTRY_ORDER, first_sightings, sightings
 from newsflow.operators.messages import encode
-from newsflow.operators.pages import attach_content, fetch_error
+from newsflow.operators.pages import attach_content, poll_feeds
 from newsflow.plans.joins import absent_from
 from newsflow.plans.ordering import numbered
 from newsflow.plans.staging import materialize
@@ -35,13 +35,13 @@ def publish_new_articles(polls: DataFrame, fetcher: Fetcher, outbox: Table, css_
 def forward_messages(outbox: Table, send: Callable[[DataFrame], None], destination: str) -> None:
     """Hand the messages that ``destination`` has not had yet to ``send``.
 
-    A stop right after sending repeats those messages. They keep their ``seq``, so consumers take them as redeliveries.
+    A stop right after sending repeats those messages. That is harmless, because loading a message again changes no sink.
     """
     sent = outbox.last_batch(f"forwarded to {destination}")
     waiting = outbox.read().where(F.col("seq") > sent.number)
     newest = waiting.agg(F.max("seq")).first()[0]
     if newest is not None:
-        send(waiting.select("seq", "sent_at", "payload"))
+        send(waiting)
         outbox.mark(Batch(sent.writer, newest))
 
 
@@ -56,28 +56,26 @@ def dump_raw_articles(polls: DataFrame, fetcher: Fetcher, dump: Table, css_class
     return links
 
 
-def crawl(feeds: DataFrame, fetcher: Fetcher, polls: Table, responses: Table) -> None:
-    """Poll each ``feed_url`` once and fetch the pages that have no recorded response yet. Failures are recorded too."""
-    _fetch_listed_pages(fetcher, polls, responses)
-    answers = fetcher(feeds.select(F.col("feed_url").alias("url")).distinct())
-    rows = answers.select(
-        F.col("url").alias("feed_url"),
-        F.col("fetched_at").alias("polled_at"),
-        F.when(fetch_error().isNull(), F.col("html")).alias("feed_xml"),
-    )
-    first_id = _next_number(polls.read(), "poll_id")
-    polls.append(numbered(rows, ["polled_at", "feed_url"], "poll_id", first_id), polls.next_batch("crawl"))
-    _fetch_listed_pages(fetcher, polls, responses)
-
-
-def _fetch_listed_pages(fetcher: Fetcher, polls: Table, responses: Table) -> None:
-    batch = polls.passed_on("crawl")
-    if responses.has(batch):
-        return
-    recorded = responses.read()
-    links = sightings(polls.read_last_batch("crawl")).select(F.col("link").alias("url")).distinct()
-    pages = fetcher(absent_from(materialize(links), recorded.select("url").distinct(), "url"))
-    responses.append(numbered(pages, ["fetched_at", "url"], "fetch_id", _next_number(recorded, "fetch_id")), batch)
+def crawl(feeds: DataFrame, fetcher: Fetcher, polls: Table, responses: Table, seen: DataFrame | None = None) -> None:
+    """Poll each ``feed_url`` once and fetch the listed pages, recording every response and every failure.
+
+    A ``url`` that has a recorded response, or is among those ``seen`` elsewhere, is not fetched. The pages of a crawl
+    that stopped after polling are fetched first.
+    """
+
+    def fetch_listed_pages() -> None:
+        batch = polls.passed_on("crawl")
+        if responses.has(batch):
+            return
+        recorded = responses.read()
+        known = recorded.select("url") if seen is None else recorded.select("url").union(seen.select("url"))
+        listed = sightings(polls.read_last_batch("crawl")).select(F.col("link").alias("url")).distinct()
+        pages = fetcher(absent_from(materialize(listed), known.distinct(), "url"))
+        responses.append(numbered(pages, ["fetched_at", "url"], "fetch_id", _next_number(recorded, "fetch_id")), batch)
+
+    fetch_listed_pages()
+    polls.append(poll_feeds(feeds, fetcher, _next_number(polls.read(), "poll_id")), polls.next_batch("crawl"))
+    fetch_listed_pages()
 
 
 def _next_number(rows: DataFrame, column: str) -> int:

@@ -1,11 +1,12 @@
 """A hosted language model behind the common ``/chat/completions`` and ``/embeddings`` HTTP endpoints."""
 
+import logging
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsflow.functions.times import local_now
@@ -14,7 +15,9 @@ from newsflow.operators.enrichment import RecordedReplies
 from newsflow.plans.staging import materialize, task_count
 from newsflow.rules import CATEGORIES, KEYWORDS_PER_ARTICLE
 
-CATEGORY_PROMPT = f"Name the category of the news article. Answer with one of these and nothing else: {', '.join(CATEGORIES)}"
+log = logging.getLogger(__name__)
+
+CATEGORY_PROMPT = f"Name the category of the news article. Answer with just one of these: {', '.join(CATEGORIES)}"
 KEYWORD_PROMPT = (
     f"List the {KEYWORDS_PER_ARTICLE} most important keywords of the news article, in its own language, "
     "separated by commas. Answer with nothing else."
@@ -45,6 +48,14 @@ class HostedModel:
     connections: int | None = None
     new_session: Callable[[], Any] = _http_session
 
+    @classmethod
+    def from_session(cls, spark: SparkSession) -> "HostedModel":
+        """Read the settings ``spark.newsflow.model.url``, ``.chat`` and ``.embedding``."""
+        model = cls(*(spark.conf.get(f"spark.newsflow.model.{name}", "") for name in ("url", "chat", "embedding")))
+        if not model.base_url:
+            log.warning("spark.newsflow.model.url is not set, so every model call will be recorded as failed.")
+        return model
+
     def __call__(self, articles: DataFrame) -> DataFrame:
         return RecordedReplies(materialize(self.ask(articles)))(articles)
 
@@ -61,6 +72,8 @@ class HostedModel:
             session.headers["Authorization"] = f"Bearer {os.environ[self.key_variable].strip()}"
 
         def post(endpoint: str, **request: Any) -> dict:
+            if not self.base_url:
+                raise ConnectionError("no model url is set")
             response = session.post(f"{self.base_url.rstrip('/')}/{endpoint}", json=request, timeout=self.timeout_seconds)
             response.raise_for_status()
             return response.json()

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsflow.functions.text import clean_keywords, model_input, term_counts
+from newsflow.functions.text import clean_keywords, model_terms, term_counts
 from newsflow.plans.joins import lookup
 from newsflow.plans.ranking import top_per
 from newsflow.plans.staging import materialize, with_costly_column
@@ -65,7 +65,7 @@ def with_known_keywords(articles: DataFrame) -> DataFrame:
 
 
 def _candidates(articles: DataFrame, carried: str) -> DataFrame:
-    counted = with_costly_column(articles, "counts", term_counts(model_input(F.col("content"))))
+    counted = with_costly_column(articles, "counts", term_counts(model_terms(F.col("content"))))
     length_class = F.least(F.floor(F.log(8.0, F.size("counts") + 1)), F.lit(_LENGTH_CLASSES - 1))
     listed = counted.select(carried, length_class.alias("length_class"), "counts").select("*", F.inline("counts"))
     prominence = F.col("length_class") * _MAX_OCCURRENCES + F.least("occurrences", F.lit(_MAX_OCCURRENCES))

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsflow.functions.text import model_input, terms
+from newsflow.functions.text import model_terms
 from newsflow.plans.joins import lookup
 from newsflow.rules import CATEGORIES, UNCLASSIFIED
 
@@ -19,7 +19,7 @@ def best_labels(articles: DataFrame, key: str, weights: DataFrame, labels: Seque
     ``weights`` has one row per ``term``, with one whole number for each of ``labels``; the earlier label wins a tie.
     Sums are taken where an article is read, so only one row per article is shuffled.
     """
-    occurrences = articles.select(key, F.explode_outer(terms(model_input(F.col("content")))).alias("term"))
+    occurrences = articles.select(key, F.explode_outer(model_terms(F.col("content"))).alias("term"))
     sums = ", ".join(f"coalesce(sum(weights[{place}]), 0)" for place in range(len(labels)))
     scores = lookup(occurrences, weights, "term", key, "left").groupBy(key).agg(F.expr(f"array({sums})").alias("sums"))
     best = F.array_position("sums", F.array_max("sums")).cast("int")

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsflow.functions.text import model_input, term_counts
+from newsflow.functions.text import model_terms
 from newsflow.models.lexicon import Lexicon
 from newsflow.models.term_weights import hashed_embedding, most_frequent
 from newsflow.plans.staging import with_costly_column
@@ -27,10 +27,9 @@ class OfflineModels:
             classified = articles.join(self.lexicon.classify(articles, "seq").drop("score"), "seq")
         else:
             classified = articles.withColumn("category", F.lit(UNCLASSIFIED))
-        counts = F.col("counts")
         return (
-            with_costly_column(classified, "counts", term_counts(model_input(F.col("content"))))
-            .withColumn("keywords", most_frequent(counts)["term"])
-            .withColumn("embedding", hashed_embedding(counts, self.embedding_size).cast("array<float>"))
-            .drop("counts")
+            with_costly_column(classified, "terms", model_terms(F.col("content")))
+            .withColumn("keywords", most_frequent(F.col("terms"))["term"])
+            .withColumn("embedding", hashed_embedding(F.col("terms"), self.embedding_size).cast("array<float>"))
+            .drop("terms")
         )

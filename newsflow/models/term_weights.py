@@ -1,59 +1,55 @@
 """Keywords and embeddings from term frequencies. None of them needs training."""
 
+import hashlib
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsflow.functions.arrays import let, summarize_runs
-from newsflow.functions.text import model_input, term_counts
-from newsflow.functions.vectors import length_of
+from newsflow.functions.arrays import let
+from newsflow.functions.matrices import from_matrix, unit_rows
+from newsflow.functions.text import model_terms, term_counts
 from newsflow.plans.joins import lookup
 from newsflow.plans.ranking import top_per
 from newsflow.plans.staging import materialize
 from newsflow.rules import EMBEDDING_SIZE, KEYWORDS_PER_ARTICLE
 
 
-def most_frequent(counts: Column, size: int = KEYWORDS_PER_ARTICLE) -> Column:
-    """The ``size`` most frequent items of ``term_counts``, ties going to the lower term."""
-    ordered = F.sort_array(F.transform(counts, lambda item: F.struct(-item["occurrences"], item.alias("item"))))
-    return F.slice(ordered, 1, size)["item"]
-
-
-def hashed_embedding(counts: Column, size: int = EMBEDDING_SIZE) -> Column:
-    """``term_counts`` as a unit vector of ``size`` doubles by signed feature hashing (Weinberger et al., 2009).
+def most_frequent(found: Column, size: int = KEYWORDS_PER_ARTICLE) -> Column:
+    """The ``size`` most frequent of a list of terms, with their ``occurrences``. Ties go to the lower term."""
 
-    A term's MD5 gives its slot (first eight hex digits) and its sign (ninth digit). A text without terms, or whose
-    terms cancel, gives the zero vector.
-    """
+    # Count and place share one number, because Spark sorts numbers many times faster than structs.
+    def best(counts: Column) -> Column:
+        order = F.sort_array(F.transform(counts, lambda item, place: place - F.shiftleft(item["occurrences"], 32)))
+        return F.transform(F.slice(order, 1, size), lambda code: counts[F.pmod(code, F.lit(2**32)).cast("int")])
 
-    def signed_slot(item: Column) -> Column:
-        def place(bits: Column) -> Column:
-            value = F.when(bits % 16 < 8, item["occurrences"]).otherwise(-item["occurrences"])
-            return F.struct((F.shiftright(bits, 4) % size).cast("int").alias("slot"), value.alias("value"))
+    return let(term_counts(found), best)
 
-        return let(F.conv(F.substring(F.md5(item["term"]), 1, 9), 16, 10).cast("bigint"), place)
 
-    def slot_sum(ordered: Column, start: Column, length: Column) -> Column:
-        total = F.aggregate(F.slice(ordered, start + 1, length)["value"], F.lit(0.0), lambda so_far, x: so_far + x)
-        return F.struct(ordered[start]["slot"].alias("slot"), total.alias("value"))
+def hashed_embedding(found: Column, size: int = EMBEDDING_SIZE) -> Column:
+    """A list of terms as a unit vector of ``size`` doubles, by signed feature hashing (Weinberger et al., 2009).
 
-    sums = summarize_runs(F.transform(counts, signed_slot), lambda item: item["slot"], slot_sum)
-    return let(F.filter(sums, lambda item: item["value"] != 0), lambda filled: _dense_unit_vector(filled, size))
-
-
-def _dense_unit_vector(filled: Column, size: int) -> Column:
-    # Zeros are laid down a run at a time, so the work follows the number of terms rather than the vector's size.
-    def zeros(after: Column, before: Column) -> Column:
-        return F.array_repeat(F.lit(0.0), before - F.coalesce(F.get(filled, after)["slot"], F.lit(-1)) - 1)
+    A term's MD5 gives its slot (first eight hex digits) and its sign (ninth digit). A text without terms, or whose
+    terms cancel, gives the zero vector. Array functions fill a dense vector about four times slower than NumPy.
+    """
 
-    def scaled(length: Column) -> Column:
-        return F.transform(filled, lambda item, at: F.array_append(zeros(at - 1, item["slot"]), item["value"] / length))
+    @F.arrow_udf("array<double>")
+    def embed(lists: pa.Array) -> pa.Array:
+        encoded = pc.list_flatten(lists).dictionary_encode()
+        digests = [int(hashlib.md5(term.encode()).hexdigest()[:9], 16) for term in encoded.dictionary.to_pylist()]
+        leading, ninth = np.divmod(np.array(digests, dtype=np.int64)[encoded.indices.to_numpy()], 16)
+        cells = pc.list_parent_indices(lists).to_numpy() * size + leading % size
+        sums = np.bincount(cells, np.where(ninth < 8, 1.0, -1.0), len(lists) * size)
+        return from_matrix(unit_rows(sums.reshape(-1, size)))
 
-    return F.concat(F.flatten(let(length_of(filled["value"]), scaled)), zeros(F.size(filled) - 1, F.lit(size)))
+    return embed(found)
 
 
 def distinctive_keywords(articles: DataFrame, size: int = KEYWORDS_PER_ARTICLE) -> DataFrame:
     """``(id, rank, keyword, score)``: each article's terms with the highest smoothed tf-idf."""
-    counted = materialize(articles.select("id", term_counts(model_input(F.col("content"))).alias("counts")))
+    counted = materialize(articles.select("id", term_counts(model_terms(F.col("content"))).alias("counts")))
     postings = counted.select("id", F.inline("counts"))
     idf = postings.groupBy("term").agg((1 + F.log((1 + articles.count()) / (1 + F.count("*")))).alias("idf"))
     scores = lookup(postings, idf, "term", spread_by="id").select(

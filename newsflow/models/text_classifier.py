@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsflow.functions.text import model_input, terms
+from newsflow.functions.text import model_terms
 from newsflow.models.lexicon import best_labels
 from newsflow.plans.staging import materialize
 from newsflow.rules import CATEGORIES, UNCLASSIFIED
@@ -33,7 +33,7 @@ class TextClassifier:
         sizes = dict(labelled.groupBy("category").count().collect())
         labels = sorted(sizes, key=lambda label: (-sizes[label], label)) or [UNCLASSIFIED]
 
-        occurrences = labelled.select("category", F.explode(terms(model_input(F.col("content")))).alias("term"))
+        occurrences = labelled.select("category", F.explode(model_terms(F.col("content"))).alias("term"))
         inside = occurrences.groupBy("term").pivot("category", labels).count().fillna(0)
         anywhere = inside.withColumn("anywhere", sum(map(F.col, labels)))
         outside = materialize(

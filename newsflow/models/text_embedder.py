@@ -15,8 +15,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsflow.functions.matrices import from_matrix, to_matrix
-from newsflow.functions.text import model_input, term_counts
+from newsflow.functions.matrices import from_matrix, to_matrix, unit_rows
+from newsflow.functions.text import model_terms, term_counts
 from newsflow.plans.staging import materialize, task_count, with_costly_column
 
 _SPARE_DIMENSIONS = 16
@@ -55,8 +55,7 @@ class TextEmbedder:
             hashes, idf, basis = shared.value
             for batch in batches:
                 article, term, weight = _tf_idf(batch, hashes, idf)
-                vectors = _sparse_product(article, term, weight, basis, len(batch))
-                vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), np.finfo(float).tiny)
+                vectors = unit_rows(_sparse_product(article, term, weight, basis, len(batch)))
                 yield pa.record_batch({key: batch[key], "embedding": from_matrix(vectors.astype(np.float32))})
 
         return _bags_of_terms(articles, key).mapInArrow(project, f"{key} bigint, embedding array<float>")
@@ -95,7 +94,7 @@ class TextEmbedder:
 
 
 def _bags_of_terms(articles: DataFrame, *carried: str) -> DataFrame:
-    counted = with_costly_column(articles, "counts", term_counts(model_input(F.col("content"))))
+    counted = with_costly_column(articles, "counts", term_counts(model_terms(F.col("content"))))
     hashes = F.transform("counts.term", lambda term: F.xxhash64(term))
     return counted.select(*carried, hashes.alias("hashes"), F.col("counts.occurrences"))
 

@@ -6,7 +6,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsflow.functions.text import model_input, terms
+from newsflow.functions.text import model_terms
 from newsflow.rules import KEYWORDS_PER_ARTICLE
 
 _DAMPING = 0.85
@@ -16,7 +16,7 @@ _STEPS = 80
 
 def textrank_keywords(articles: DataFrame, size: int = KEYWORDS_PER_ARTICLE) -> DataFrame:
     """``(id, rank, keyword, score)``. Each network is small, so a task iterates a whole batch of them at once."""
-    sequences = articles.select("id", terms(model_input(F.col("content"))).alias("terms"))
+    sequences = articles.select("id", model_terms(F.col("content")).alias("terms"))
     return sequences.mapInArrow(
         lambda batches: (_best_terms(batch, size) for batch in batches), "id bigint, rank int, keyword string, score double"
     )

@@ -1,12 +1,13 @@
 """Approximate neighbours across the whole store, with an inverted file that tunes itself.
 
-About ``2√n`` sampled articles serve as pivots, and each article belongs to the cell of its nearest pivot; dense
-regions draw more pivots, which keeps the cells even. An article is compared only with the members of its nearest few
-cells. How many is measured: a fixed sample is searched exactly, and enough cells are probed to find nearly all of it.
+About ``6√n`` sampled articles serve as pivots, and each article joins the cells of its nearest few pivots; dense
+regions draw more pivots, which keeps the cells even. Only articles that share a cell are compared. How many cells an
+article joins is measured: a fixed sample is searched exactly, and the number rises until nearly all of it is found.
 """
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsflow.functions.matrices import from_matrix, to_matrix
+from newsflow.functions.matrices import from_matrix, to_matrix, unit_rows
 from newsflow.functions.vectors import has_direction
 from newsflow.operators.similarity import NEIGHBOURS, best_in_tile, rank_neighbours
 from newsflow.plans.ranking import top_per
@@ -25,8 +26,8 @@ from newsflow.rules import EMBEDDING_SIZE
 # Bounds on everything that is gathered or broadcast: numbers in the pivots, and articles in the tuning sample.
 _MAX_PIVOT_NUMBERS = 2**24
 _TUNING_ARTICLES = 512
-_MIN_PROBES = 6
-_SCORES_AT_ONCE = 2**22
+_MIN_PROBES = 3
+_SCORES_AT_ONCE = 2**20
 
 
 def approximate_neighbours(
@@ -40,20 +41,18 @@ def approximate_neighbours(
     """Up to ``size`` close neighbours per article, with exact cosines. About ``recall`` of the true ones are found."""
     vectors = materialize(articles.where(has_direction(F.col("embedding"), embedding_size)).select("id", "embedding"))
     total = vectors.count()
-    cells = min(2 * math.isqrt(total), _MAX_PIVOT_NUMBERS // embedding_size)
+    cells = min(6 * math.isqrt(total), _MAX_PIVOT_NUMBERS // embedding_size)
     pivots = to_matrix(_sample(vectors, total, cells, seed=1)["embedding"], embedding_size)
-    pivots = np.unique(pivots / np.linalg.norm(pivots, axis=1, keepdims=True), axis=0)
+    pivots = np.unique(unit_rows(pivots).astype(np.float32), axis=0)
 
     truth = _exact_pairs(_sample(vectors, total, _TUNING_ARTICLES, seed=2), vectors, embedding_size, size, min_similarity)
     routed = materialize(_with_cells(vectors, pivots, _probes_needed(*truth, pivots, recall)))
 
     # Ties go to the lower id, so only the first few copies of a vector can be anyone's neighbour.
-    members = top_per(routed, ["embedding"], ["id"], size + 1).select("id", F.col("cells")[0].alias("cell"), "embedding")
-    visitors = routed.select("id", F.explode("cells").alias("cell"), "embedding")
-    pairs = tile_by_cell(visitors, materialize(members), block_size).score(
-        lambda queries, candidates: _best_close(queries, candidates, embedding_size, size, min_similarity), NEIGHBOURS
-    )
-    return rank_neighbours(pairs, size)
+    candidates = materialize(top_per(routed, ["embedding"], ["id"], size + 1))
+    sides = (rows.select("id", F.explode("cells").alias("cell"), "embedding") for rows in (routed, candidates))
+    best_close = partial(_best_close, embedding_size=embedding_size, size=size, min_similarity=min_similarity)
+    return rank_neighbours(tile_by_cell(*sides, block_size).score(best_close, NEIGHBOURS).repartition("id").distinct(), size)
 
 
 def _best_close(
@@ -86,12 +85,13 @@ def _exact_pairs(
 
 
 def _probes_needed(own: np.ndarray, neighbours: np.ndarray, pivots: np.ndarray, recall: float) -> int:
-    if not len(own):
-        return _MIN_PROBES
-    homes = _nearest_cells(neighbours, pivots, 1)[:, 0]
-    closeness = (pivots @ vector for vector in own)
-    depths = [(scores >= scores[home]).sum() for scores, home in zip(closeness, homes)]
-    return max(_MIN_PROBES, math.ceil(np.quantile(depths, recall)))
+    probes = _MIN_PROBES
+    while len(own) and probes < len(pivots):
+        cells = np.sort(np.hstack([_nearest_cells(side, pivots, probes) for side in (own, neighbours)]))
+        if (cells[:, 1:] == cells[:, :-1]).any(axis=1).mean() >= recall:
+            break
+        probes += max(1, probes // 4)
+    return probes
 
 
 def _with_cells(vectors: DataFrame, pivots: np.ndarray, probes: int) -> DataFrame:
@@ -106,8 +106,6 @@ def _with_cells(vectors: DataFrame, pivots: np.ndarray, probes: int) -> DataFram
 
 
 def _nearest_cells(vectors: np.ndarray, pivots: np.ndarray, probes: int) -> np.ndarray:
-    """The numbers of each vector's nearest pivots, nearest first."""
-    probes, nearest = min(probes, len(pivots)), []
-    for chunk in np.array_split(vectors, len(vectors) * len(pivots) // _SCORES_AT_ONCE + 1):
-        nearest.append(np.argpartition(-chunk @ pivots.T, [0, probes - 1], axis=1)[:, :probes].copy())
-    return np.concatenate(nearest)
+    probes = min(probes, len(pivots))
+    chunks = np.array_split(unit_rows(vectors).astype(np.float32), len(vectors) * len(pivots) // _SCORES_AT_ONCE + 1)
+    return np.concatenate([np.argpartition(-chunk @ pivots.T, probes - 1)[:, :probes].copy() for chunk in chunks])

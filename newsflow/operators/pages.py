@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from newsflow.functions.html_text import body_paragraphs, join_paragraphs, page_body
 from newsflow.functions.names import host_of
 from newsflow.plans.joins import lookup, sized
+from newsflow.plans.ordering import numbered
 from newsflow.plans.staging import materialize, with_costly_column
 from newsflow.rules import BODY_CLASS
 from newsflow.sources.web import Fetcher
@@ -16,6 +17,17 @@ def fetch_error() -> Column:
     return F.when(F.col("http_status").isNull(), "request").when(F.col("http_status") >= 400, "http")
 
 
+def poll_feeds(feeds: DataFrame, fetcher: Fetcher, first_id: int = 1) -> DataFrame:
+    """Request each distinct ``feed_url`` once, giving one poll per feed. ``feed_xml`` is null where that failed."""
+    polls = fetcher(feeds.select(F.col("feed_url").alias("url")).distinct()).select(
+        F.col("url").alias("feed_url"),
+        F.col("fetched_at").alias("polled_at"),
+        F.when(fetch_error().isNull(), F.col("html")).alias("feed_xml"),
+        "http_status",
+    )
+    return numbered(polls, ["polled_at", "feed_url"], "poll_id", first_id)
+
+
 def fetch_pages(urls: DataFrame, fetcher: Fetcher) -> DataFrame:
     """Add ``http_status``, ``error`` and ``html`` to rows with distinct urls. A failure gives empty html."""
     responses = fetcher(urls.select("url")).select("url", "http_status", "html")

@@ -4,10 +4,11 @@ from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsflow.functions.matrices import to_matrix
+from newsflow.functions.matrices import to_matrix, unit_rows
 from newsflow.functions.times import span_micros, to_micros
 from newsflow.functions.vectors import has_direction
 from newsflow.operators.graph import connected_components, stars_of
@@ -19,6 +20,9 @@ from newsflow.rules import EMBEDDING_SIZE
 
 NEIGHBOURS = "id bigint, related_id bigint, similarity double"
 
+# More than floating-point error can move a cosine, and less than a change to a stored number usually does.
+_LAST_BITS = 1e-14
+
 
 def recent_neighbours(
     articles: DataFrame,
@@ -31,7 +35,8 @@ def recent_neighbours(
     span = span_micros(lookback)
 
     def best_recent(queries: pa.RecordBatch, candidates: pa.RecordBatch) -> dict[str, np.ndarray]:
-        return best_in_tile(queries, candidates, embedding_size, size, _recent_in_group(queries, candidates, span))
+        queries, candidates, in_reach = _within_reach(queries, candidates, span)
+        return best_in_tile(queries, candidates, embedding_size, size, in_reach)
 
     rows = _directed(articles, embedding_size).select("id", F.col("category").alias("group"), "at", "embedding")
     return rank_neighbours(tile_by_time(rows, lookback, block_size).score(best_recent, NEIGHBOURS), size)
@@ -51,8 +56,9 @@ def stories(
     span = span_micros(max_gap)
 
     def connections(queries: pa.RecordBatch, candidates: pa.RecordBatch) -> dict[str, np.ndarray]:
-        left, right = (to_matrix(side["embedding"], embedding_size) for side in (queries, candidates))
-        query, candidate = np.nonzero((_cosines(left, right) >= min_similarity) & _recent_in_group(queries, candidates, span))
+        queries, candidates, in_reach = _within_reach(queries, candidates, span)
+        left, right = (unit_rows(to_matrix(side["embedding"], embedding_size)) for side in (queries, candidates))
+        query, candidate = np.nonzero((left @ right.T >= min_similarity - _LAST_BITS) & in_reach)
         ids, places = np.unique(np.concatenate([queries["id"], candidates["id"]]), return_inverse=True)
         return stars_of(ids, places[query], places[len(queries) + candidate])
 
@@ -75,20 +81,20 @@ def best_in_tile(
 ) -> dict[str, np.ndarray]:
     """Each query's ``size`` most similar ``allowed`` candidates other than itself. Candidates come ordered by id."""
     ids, other_ids = queries["id"].to_numpy(), candidates["id"].to_numpy()
-    left, right = (to_matrix(side["embedding"], embedding_size) for side in (queries, candidates))
-    # The last bit of a matrix product depends on a vector's place in it. So that copies tie exactly, they share one
-    # column here, and the chosen pairs are scored again one by one.
-    distinct, column = np.unique(right, axis=0, return_inverse=True)
-    scores = _cosines(left, right) if len(distinct) == len(right) else _cosines(left, distinct).take(column.ravel(), axis=1)
-    scores[~(allowed & (ids[:, None] != other_ids))] = -np.inf
-
-    everyone, picks = np.arange(len(ids)), []
-    for _ in range(size):
-        best = scores.argmax(axis=1)
-        picks.append(np.stack([everyone, best])[:, scores[everyone, best] > -np.inf])
+    left, right = (unit_rows(to_matrix(side["embedding"], embedding_size)) for side in (queries, candidates))
+    scores = left @ right.T
+    np.copyto(scores, -np.inf, where=np.logical_not(allowed) | (ids[:, None] == other_ids))
+
+    # The last bits of a matrix product depend on a vector's place in it. So that copies tie exactly, scores that
+    # close count as equal here, and the chosen pairs are scored again one by one.
+    everyone, picks = np.arange(len(ids)), [np.empty((2, 0), dtype=int)]
+    for _ in range(min(size, len(other_ids))):
+        highest = scores.max(axis=1)
+        best = (scores >= highest[:, None] - _LAST_BITS).argmax(axis=1)
+        picks.append(np.stack([everyone, best])[:, highest > -np.inf])
         scores[everyone, best] = -np.inf
     query, candidate = np.concatenate(picks, axis=1)
-    similarity = (left[query] * right[candidate]).sum(axis=1) / (_lengths(left)[query] * _lengths(right)[candidate])
+    similarity = (left[query] * right[candidate]).sum(axis=1).clip(-1, 1)
     return {"id": ids[query], "related_id": other_ids[candidate], "similarity": similarity}
 
 
@@ -96,16 +102,12 @@ def _directed(articles: DataFrame, embedding_size: int) -> DataFrame:
     return articles.where(has_direction(F.col("embedding"), embedding_size)).withColumn("at", to_micros(F.col("write_date")))
 
 
-def _recent_in_group(queries: pa.RecordBatch, candidates: pa.RecordBatch, span: int) -> np.ndarray:
-    groups = pa.concat_arrays([queries["group"], candidates["group"]]).dictionary_encode().indices.to_numpy()
+def _within_reach(
+    queries: pa.RecordBatch, candidates: pa.RecordBatch, span: int
+) -> tuple[pa.RecordBatch, pa.RecordBatch, np.ndarray]:
+    """Both sides without the groups that the other lacks, and which candidates each query may be compared with."""
+    queries = queries.filter(pc.is_in(queries["group"], candidates["group"]))
+    candidates = candidates.filter(pc.is_in(candidates["group"], queries["group"]))
+    group, other_group = (pc.index_in(side["group"], queries["group"]).to_numpy() for side in (queries, candidates))
     at, other_at = queries["at"].to_numpy()[:, None], candidates["at"].to_numpy()
-    return (groups[: len(queries), None] == groups[len(queries) :]) & (other_at <= at) & (other_at >= at - span)
-
-
-def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    products = left @ right.T
-    return np.divide(products, np.outer(_lengths(left), _lengths(right)), out=products)
-
-
-def _lengths(vectors: np.ndarray) -> np.ndarray:
-    return np.linalg.norm(vectors, axis=1)
+    return queries, candidates, (group[:, None] == other_group) & (other_at <= at) & (other_at >= at - span)

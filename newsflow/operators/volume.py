@@ -1,11 +1,11 @@
 """How much was written, when, about what and by whom."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.functions.text import or_else, strip
 from newsflow.operators.keywords import mentions
-from newsflow.plans.ranking import top_per
+from newsflow.plans.ranking import in_rank_order, top_per
 from newsflow.rules import UNKNOWN_WRITER
 
 
@@ -45,8 +45,4 @@ def writer_profiles(articles: DataFrame, subjects: int = 3) -> DataFrame:
 
 def _most_frequent(rows: DataFrame, column: str, size: int) -> DataFrame:
     top = top_per(rows.groupBy("writer", column).count(), ["writer"], [F.desc("count"), column], size)
-    return top.groupBy("writer").agg(_in_rank_order(column).alias("top"))
-
-
-def _in_rank_order(column: str) -> Column:
-    return F.sort_array(F.collect_list(F.struct("rank", column)))[column]
+    return top.groupBy("writer").agg(in_rank_order(column).alias("top"))

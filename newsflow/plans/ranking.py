@@ -28,3 +28,8 @@ def top_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
+def in_rank_order(column: str) -> Column:
+    """Aggregate the few rows that ``top_per`` left for a key into a list of ``column``, best first."""
+    return F.sort_array(F.collect_list(F.struct("rank", column)))[column]

@@ -53,7 +53,7 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     Catalyst copies a column's expression into every filter on it, which would parse a document several times. It
     cannot see through a generator, even one that yields a single row.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def task_count(spark: SparkSession) -> int:

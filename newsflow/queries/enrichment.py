@@ -5,15 +5,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsflow.functions.text import model_input, term_counts, word_count
+from newsflow.functions.text import model_input, model_terms, word_count
 from newsflow.models.byte_pairs import truncate_to_tokens
 from newsflow.models.hook import LeadWords, Model, apply_model
+from newsflow.models.hosted import HostedModel
 from newsflow.models.lexicon import Lexicon
 from newsflow.models.term_weights import distinctive_keywords, hashed_embedding, most_frequent
 from newsflow.models.textrank import textrank_keywords
 from newsflow.operators.enrichment import call_health
-from newsflow.queries.workspace import STORED_EMBEDDING_SIZE
+from newsflow.operators.messages import to_articles
+from newsflow.queries.ingest import read_messages
+from newsflow.queries.workspace import STORED_EMBEDDING_SIZE, Workspace
 from newsflow.rules import EMBEDDING_SIZE, MODEL_INPUT_TOKENS
+from newsflow.sources import layouts
 from newsflow.sources.dataset import read_table
 
 
@@ -40,7 +44,7 @@ def classify_category_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_keywords_frequent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take each article's five most frequent terms as its keywords."""
-    best = most_frequent(term_counts(model_input(F.col("content"))))
+    best = most_frequent(model_terms(F.col("content")))
     listed = read_texts(spark, data_dir).select("id", F.posexplode(best).alias("place", "item"))
     return listed.select("id", (F.col("place") + 1).alias("rank"), F.col("item.term").alias("keyword"), "item.occurrences")
 
@@ -57,7 +61,7 @@ def extract_keywords_textrank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embed_text_hashed(spark: SparkSession, data_dir: str, size: int = EMBEDDING_SIZE) -> DataFrame:
     """Give every article a vector of ``size`` numbers by feature hashing, and list the slots that are not zero."""
-    embedding = hashed_embedding(term_counts(model_input(F.col("content"))), size)
+    embedding = hashed_embedding(model_terms(F.col("content")), size)
     return read_texts(spark, data_dir).select("id", F.posexplode(embedding).alias("slot", "weight")).where("weight != 0")
 
 
@@ -66,6 +70,16 @@ def model_hook_apply(spark: SparkSession, data_dir: str, new_model: Callable[[],
     return apply_model(read_texts(spark, data_dir), "id", new_model)
 
 
+def hosted_model_enrich(spark: SparkSession, data_dir: str, model: HostedModel | None = None) -> DataFrame:
+    """Ask a hosted model for each message's category, keywords and embedding, and record its raw replies.
+
+    The model is the one that the session's settings name. Without one, every call is recorded as failed.
+    """
+    replies = Workspace(spark, data_dir).table(layouts.REPLIES)
+    replies.append((model or HostedModel.from_session(spark)).ask(to_articles(read_messages(spark, data_dir))))
+    return replies.read()
+
+
 def model_call_health(spark: SparkSession, data_dir: str, embedding_size: int = STORED_EMBEDDING_SIZE) -> DataFrame:
     """Per day: how often each of the three model calls failed or answered in another form than was asked for."""
     return call_health(read_table(spark, data_dir, "model_replies"), embedding_size)

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from newsflow.jobs.extract import dump_raw_articles, publish_new_articles
+from newsflow.jobs.extract import crawl, dump_raw_articles, publish_new_articles
 from newsflow.operators import feeds, pages
 from newsflow.operators.messages import unpack
 from newsflow.queries.workspace import Workspace
 from newsflow.sources import layouts
 from newsflow.sources.dataset import read_table
-from newsflow.sources.web import Fetcher, RecordedWeb
+from newsflow.sources.web import Fetcher, LiveWeb, RecordedWeb
 
 
 def recorded_web(spark: SparkSession, data_dir: str) -> Fetcher:
@@ -44,6 +44,20 @@ def page_fetch(spark: SparkSession, data_dir: str, fetcher: Fetcher | None = Non
     return pages.fetch_pages(urls, fetcher or recorded_web(spark, data_dir))
 
 
+def live_feed_crawl(spark: SparkSession, data_dir: str, fetcher: Fetcher | None = None) -> DataFrame:
+    """Poll the dataset's feeds over HTTP, fetch the pages that no earlier poll listed, and list every response.
+
+    It makes real requests. Without a network each feed gives one row with the error ``'request'``.
+    """
+    work, earlier = Workspace(spark, data_dir), read_polls(spark, data_dir)
+    polls, responses = work.table(layouts.POLLS), work.table(layouts.RESPONSES)
+    crawl(earlier, fetcher or LiveWeb(), polls, responses, seen=feeds.sightings(earlier).selectExpr("link AS url"))
+    polled = polls.read().selectExpr("'feed'", "feed_url", "polled_at", "http_status", "length(feed_xml)")
+    fetched = responses.read().selectExpr("'page'", "url", "fetched_at", "http_status", "length(html)")
+    recorded = polled.union(fetched).toDF("kind", "url", "fetched_at", "http_status", "characters")
+    return recorded.withColumn("error", pages.fetch_error())
+
+
 def body_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article text from every recorded page, whatever its status."""
     responses = read_table(spark, data_dir, "page_responses", spread=True)

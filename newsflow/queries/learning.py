@@ -7,15 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsflow.functions.vectors import is_full_vector
+from newsflow.jobs.ingest import ingest
 from newsflow.models.embedding_classifier import EmbeddingClassifier
 from newsflow.models.evaluation import accuracy, with_subset, written_before
 from newsflow.models.keyword_picker import KeywordPicker, with_known_keywords
 from newsflow.models.text_classifier import TextClassifier
 from newsflow.models.text_embedder import TextEmbedder
 from newsflow.models.topics import find_topics
+from newsflow.models.trained import TrainedModels
 from newsflow.plans.staging import materialize
 from newsflow.queries.analytics import read_store
 from newsflow.queries.enrichment import read_texts
+from newsflow.queries.ingest import loaded_articles, read_messages
 from newsflow.queries.workspace import STORED_EMBEDDING_SIZE, TEST_FROM, Workspace
 
 log = logging.getLogger(__name__)
@@ -60,6 +63,15 @@ def embedding_text_model(spark: SparkSession, data_dir: str, size: int = STORED_
     return TextEmbedder.load(spark, path).embed(articles, "id")
 
 
+def ingest_messages_trained(spark: SparkSession, data_dir: str, size: int = STORED_EMBEDDING_SIZE) -> DataFrame:
+    """Train all three models on the store, load the messages with them, and read the new store rows back."""
+    work = Workspace(spark, data_dir)
+    TrainedModels.fit(read_texts(spark, data_dir), size).save(spark, work.path("models"))
+    sinks = work.copy_sinks(size)
+    ingest(read_messages(spark, data_dir), TrainedModels.load(spark, work.path("models")), sinks)
+    return loaded_articles(sinks).select("url", "seq", "id", "category", "keywords", "embedding")
+
+
 def topic_clusters(spark: SparkSession, data_dir: str, embedding_size: int = STORED_EMBEDDING_SIZE) -> DataFrame:
     """Discover topics by clustering the stored embeddings, as a check on the fixed categories, and save the centres."""
     topics = find_topics(read_store(spark, data_dir), embedding_size)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from newsflow.functions.replies import as_label
 from newsflow.functions.times import to_micros
+from newsflow.jobs.extract import publish_new_articles
 from newsflow.models.text_classifier import TextClassifier
 from newsflow.operators.landing import read_files
 from newsflow.operators.messages import unpack
@@ -23,7 +24,7 @@ def extract_feed_articles_stream(spark: SparkSession, data_dir: str) -> DataFram
     work, web = Workspace(spark, data_dir), recorded_web(spark, data_dir)
     outbox = work.table(layouts.OUTBOX)
     run_with_restarts(
-        lambda polls: feeds.publish_articles(polls, web, outbox, work.runner()),
+        lambda polls: feeds.follow_polls(polls, lambda rows: publish_new_articles(rows, web, outbox), work.runner()),
         _replay_by_time(spark, data_dir, "feed_polls", "polled_at"),
     )
     return unpack(outbox.read().select("poll_id", "payload")).select("link", "poll_id", "title", "published", "content")
@@ -44,11 +45,12 @@ def ingest_messages_stream(spark: SparkSession, data_dir: str, embedding_size: i
 def stream_link_dedup_expiring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop repeated feed links while remembering each link for only five minutes after it was last seen."""
     work = Workspace(spark, data_dir)
+    passed = work.table(layouts.FRESH_SIGHTINGS)
     run_with_restarts(
-        lambda polls: work.runner().to_folder(feeds.fresh_sightings(polls), work.path("sightings")),
+        lambda polls: feeds.drop_repeated_links(polls, work.table(layouts.REMEMBERED_LINKS), passed, work.runner()),
         _replay_by_time(spark, data_dir, "feed_polls", "polled_at"),
     )
-    return spark.read.parquet(work.path("sightings"))
+    return passed.read()
 
 
 def stream_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:

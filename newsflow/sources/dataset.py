@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from newsflow.functions.times import from_instant
 from newsflow.schemas import DATASET_TABLES
 from newsflow.sources.folder import Folder
+from newsflow.sources.table import Table, is_table
 
 _ROW_GROUP_BYTES = 128 * 2**20
 
@@ -30,6 +31,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     return rows
 
 
+def read_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read plain Parquet files, or the current version of an unpartitioned table that a job wrote."""
+    if is_table(spark, path):
+        return Table(spark, path, schema).read()
+    return spark.read.schema(schema).parquet(path)
+
+
+def stream_rows(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """Follow a folder into which Parquet files are dropped."""
+    if is_table(spark, folder):
+        raise ValueError(f"{folder} is a versioned table. A stream needs a plain folder that only ever gains files.")
+    return spark.readStream.schema(schema).parquet(folder)
+
+
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row ``(file_name, landed_at, body)`` per ``*.json`` file.
 

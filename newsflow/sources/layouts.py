@@ -19,7 +19,7 @@ class Layout:
         return Table(spark, str(path), self.schema, self.file_format, self.partition_by)
 
 
-POLLS = Layout("polls", schemas.FEED_POLLS)
+POLLS = Layout("polls", f"{schemas.FEED_POLLS}, http_status int")
 RESPONSES = Layout("responses", schemas.PAGE_RESPONSES)
 
 # Published messages. Their link column doubles as the set of links already seen.
@@ -72,6 +72,10 @@ COUNTED_FILES = Layout("counted_files", "file_name string, day date, keywords st
 NIGHTLY_RUNS = Layout("nightly_runs", "report_date date, step string, item string, n bigint")
 KEYWORD_SKETCHES = Layout("keyword_sketches", "day date, category string, articles bigint, sketch binary")
 
+REMEMBERED_LINKS = Layout("remembered_links", "link string, polled_at timestamp_ntz")
+FRESH_SIGHTINGS = Layout(
+    "fresh_sightings", "poll_id bigint, item_no int, link string, polled_at timestamp_ntz, title string"
+)
 FEED_STATE = Layout("feed_state", "feed_url string, polled_at timestamp_ntz, poll_id bigint, bad_polls bigint")
 OUTAGES = Layout("outages", "feed_url string, last_good_at timestamp_ntz, resumed_at timestamp_ntz, bad_polls bigint")
 HOURLY_COUNTS = Layout(

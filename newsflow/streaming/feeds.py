@@ -1,89 +1,68 @@
-"""Jobs that follow the stream of feed polls. Polls must arrive in the order in which they were made."""
+"""Jobs that follow the stream of feed polls. Polls must arrive in the order in which they were made.
 
-from collections.abc import Callable, Iterator
+Both watchers look for long gaps between the events of one key. They first reduce a batch to one row per key and
+*stretch*, a span of time too short to hold such a gap, and compare only those rows. What they carry from batch to
+batch is a small table rather than keyed state, which would hand every event of a pinned link or a busy feed to one
+task. The carried table is written last, so a retried batch starts from the same rows.
+"""
+
+from collections.abc import Callable
 from datetime import timedelta
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from newsflow.functions.times import from_micros, span_micros, to_micros
-from newsflow.jobs.extract import publish_new_articles
-from newsflow.operators.feeds import POLL_ORDER, parse_polls, sightings
+from newsflow.functions.times import span_micros, to_micros
+from newsflow.operators.feeds import ENTRY_ORDER, POLL_ORDER, parse_polls, sightings
+from newsflow.operators.pages import poll_feeds
 from newsflow.plans.ordering import running_total
 from newsflow.plans.staging import materialize
-from newsflow.rules import BODY_CLASS
 from newsflow.sources.table import Batch, Table
 from newsflow.sources.web import Fetcher
 from newsflow.streaming.runner import Runner
 
-_SIGHTING = "link string, at bigint, poll_id bigint, item_no int, title string"
-
 
-def publish_articles(
-    polls: DataFrame,
-    fetcher: Fetcher,
-    outbox: Table,
-    runner: Runner,
-    css_class: str = BODY_CLASS,
-    forward: Callable[[], None] | None = None,
-) -> StreamingQuery:
-    """Publish each link once, for good. ``forward`` runs after every batch, to pass new messages on to a topic."""
+def follow_polls(polls: DataFrame, publish: Callable[[DataFrame], None], runner: Runner) -> StreamingQuery:
+    """Hand each batch of polls to ``publish``, normally ``publish_new_articles``, whose outbox remembers every link."""
+    return runner.each_batch(polls, lambda rows, batch: publish(rows))
 
-    def publish(rows: DataFrame, batch: Batch) -> None:
-        publish_new_articles(rows, fetcher, outbox, css_class)
-        if forward:
-            forward()
 
-    return runner.each_batch(polls, publish)
+def follow_live_feeds(
+    feeds: DataFrame, fetcher: Fetcher, publish: Callable[[DataFrame], None], runner: Runner
+) -> StreamingQuery:
+    """Poll every ``feed_url`` once per interval and hand the polls to ``publish``."""
+    ticks = feeds.sparkSession.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return runner.each_batch(ticks, lambda tick, batch: publish(poll_feeds(feeds, fetcher)))
 
 
-def fresh_sightings(
-    polls: DataFrame, memory: timedelta = timedelta(minutes=5), lateness: timedelta = timedelta(minutes=1)
-) -> DataFrame:
-    """The sightings of links that were not seen in the ``memory`` before. A link's state expires with its memory.
+def drop_repeated_links(
+    polls: DataFrame, remembered: Table, passed: Table, runner: Runner, memory: timedelta = timedelta(minutes=5)
+) -> StreamingQuery:
+    """Append to ``passed`` each sighting of a link that was not seen in the ``memory`` before it.
 
-    Before the shuffle, each task folds a link's close sightings into one span, so a pinned link that is in every
-    poll reaches its state as a few rows.
+    ``remembered`` carries when each link was last seen, and forgets a link as soon as its memory has run out.
     """
-    span = span_micros(memory)
 
-    def remember(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
+    def sift(rows: DataFrame, batch: Batch) -> None:
+        if remembered.has(batch):
             return
-        spans = _fold(pd.concat(batches), span)
-        last_seen = int(spans["last_at"].iat[-1])
-        if state.exists:
-            spans, last_seen = spans[spans["at"].to_numpy() > state.get[0] + span], max(last_seen, state.get[0])
-        state.update((last_seen,))
-        state.setTimeoutTimestamp(max((last_seen + span) // 1000, state.getCurrentWatermarkMs()) + 1)
-        yield spans
-
-    seen = sightings(polls).select("link", to_micros(F.col("polled_at")).alias("at"), "poll_id", "item_no", "title")
-    spans = seen.withColumn("last_at", F.col("at")).mapInPandas(
-        lambda batches: (_fold(batch, span) for batch in batches), f"{_SIGHTING}, last_at bigint"
-    )
-    timed = spans.withColumn("seen", F.timestamp_micros("last_at"))
-    passed = (
-        timed.withWatermark("seen", f"{lateness.total_seconds()} seconds")
-        .groupBy("link")
-        .applyInPandasWithState(remember, timed.schema, "last_seen bigint", "append", GroupStateTimeout.EventTimeTimeout)
-    )
-    return passed.select("poll_id", "item_no", "link", from_micros(F.col("at")).alias("polled_at"), "title")
+        # A remembered link has no poll_id, so it sorts first in its stretch and is never passed on again.
+        seen = sightings(rows).unionByName(remembered.read(), allowMissingColumns=True)
+        stretches = materialize(
+            seen.groupBy("link", _stretch(memory)).agg(
+                F.min(F.struct(*ENTRY_ORDER, "title")).alias("first"), F.max("polled_at").alias("last_at")
+            )
+        )
+        before = F.lag("last_at").over(Window.partitionBy("link").orderBy("stretch"))
+        is_fresh = F.coalesce(F.col("first.polled_at") > before + memory, F.lit(True))
+        passed.append(stretches.select("link", "first.*", is_fresh.alias("fresh")).where("fresh AND poll_id IS NOT NULL"), batch)
 
+        latest = stretches.groupBy("link").agg(F.max("last_at").alias("polled_at"))
+        now = rows.select("polled_at").union(stretches.select("last_at")).agg(F.max("polled_at")).scalar()
+        remembered.replace(latest.where(F.col("polled_at") + memory >= now), batch)
 
-def _fold(spans: pd.DataFrame, memory: int) -> pd.DataFrame:
-    """Join each link's spans that lie at most ``memory`` apart, keeping the first sighting and the last time."""
-    if len(spans) < 2:
-        return spans
-    spans = spans.sort_values(["link", "at", "poll_id", "item_no"])
-    link, reach = spans["link"].to_numpy(), spans.groupby("link", sort=False)["last_at"].cummax().to_numpy()
-    apart = (link[1:] != link[:-1]) | (spans["at"].to_numpy()[1:] > reach[:-1] + memory)
-    return spans[np.r_[True, apart]].assign(last_at=reach[np.r_[apart, True]])
+    return runner.each_batch(polls, sift)
 
 
 def watch_outages(
@@ -91,8 +70,7 @@ def watch_outages(
 ) -> StreamingQuery:
     """Append to ``alerts`` each gap above ``tolerance`` between two polls of a feed that had entries.
 
-    ``feeds`` carries each feed's last good poll from batch to batch. It is a table rather than keyed state because
-    keyed state would hand all of a busy feed's polls to one task.
+    ``feeds`` carries each feed's last good poll, and the number of bad ones since.
     """
 
     def watch(rows: DataFrame, batch: Batch) -> None:
@@ -100,20 +78,23 @@ def watch_outages(
             return
         good = F.coalesce(F.array_size("entries"), F.lit(0)) > 0
         judged = parse_polls(rows).select("feed_url", *POLL_ORDER, (~good).cast("bigint").alias("bad_polls"), good.alias("good"))
-        stretches = _stretches(judged.unionByName(feeds.read().withColumn("good", F.lit(True))), tolerance)
+        stretches = _feed_stretches(judged.unionByName(feeds.read().withColumn("good", F.lit(True))), tolerance)
         alerts.append(_outages(stretches, tolerance), batch)
         feeds.replace(_last_good_polls(stretches), batch)
 
     return runner.each_batch(polls, watch)
 
 
-def _stretches(polls: DataFrame, tolerance: timedelta) -> DataFrame:
-    """Per feed and stretch of time too short to hold an outage: its first and last good poll, and bad polls so far."""
+def _stretch(length: timedelta) -> Column:
+    return F.floor(to_micros(F.col("polled_at")) / span_micros(length)).alias("stretch")
+
+
+def _feed_stretches(polls: DataFrame, tolerance: timedelta) -> DataFrame:
+    """Per feed and stretch: its first and last good poll, each with a running count of the bad polls before it."""
     counted = running_total(materialize(polls), ["feed_url", *POLL_ORDER], "bad_polls", "bad_so_far")
     good_poll = F.when(F.col("good"), F.struct(*POLL_ORDER, (F.col("bad_so_far") - F.col("bad_polls")).alias("bad_before")))
-    stretch = F.floor(to_micros(F.col("polled_at")) / span_micros(tolerance))
     return materialize(
-        counted.groupBy("feed_url", stretch.alias("stretch")).agg(
+        counted.groupBy("feed_url", _stretch(tolerance)).agg(
             F.min(good_poll).alias("first"), F.max(good_poll).alias("last"), F.max("bad_so_far").alias("bad_so_far")
         )
     )
