@@ -1,6 +1,7 @@
 """Commands that bring articles in: crawling, publishing and loading."""
 
 from argparse import Namespace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -145,10 +146,15 @@ def _enricher(spark: SparkSession, args: Namespace) -> Enricher:
     if sum(map(bool, (args.replies, args.hosted, args.trained, args.lexicon))) > 1:
         raise SystemExit("Give at most one of --replies, --hosted, --trained and --lexicon.")
     if args.replies:
-        return lambda articles: RecordedReplies(read_rows(spark, args.replies, MODEL_REPLIES))(articles)
+        return partial(_with_latest_replies, args.replies, bool(args.checkpoint))
     if args.hosted:
         return HostedModel(*args.hosted)
     if args.trained:
         return TrainedModels.load(spark, args.trained)
     lexicon = Lexicon(read_rows(spark, args.lexicon, CATEGORY_TERMS)) if args.lexicon else None
     return OfflineModels(lexicon, args.embedding_size)
+
+
+def _with_latest_replies(path: str, small_batches: bool, articles: DataFrame) -> DataFrame:
+    replies = read_rows(articles.sparkSession, path, MODEL_REPLIES)
+    return RecordedReplies(replies, small_batches=small_batches)(articles)

@@ -20,7 +20,7 @@ _ENVELOPE = f"rss array<struct<channel array<struct<item array<struct<{_ITEM}>>>
 _FILLER = r"\s++|<!--.*?-->|<\?(?!xml\s).*?\?>"
 _DOCTYPE = r"<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*)?>"
 _PROLOG = rf"(?s)\A﻿?(?:<\?xml\s[^>]*\?>)?(?:{_FILLER}|{_DOCTYPE})*+(?=<rss[\s/>])"
-_EPILOG = rf"(?s)</rss\s*>(?:{_FILLER})*+\z"
+_EPILOG = rf"(?s)<(?:/rss\s*|rss[^<>]*/)>(?:{_FILLER})*+\z"
 
 
 def rss_entries(document: Column) -> Column:

@@ -2,43 +2,71 @@
 
 import heapq
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from newsflow.plans.joins import BROADCAST_LIMIT_SETTING, fits_broadcast
+from newsflow.plans.joins import fits_broadcast, lookup
 from newsflow.rules import MODEL_INPUT_TOKENS
 
 # Text is cut before every space, and no token spans two pieces.
 _PIECE = " [^ ]*|[^ ]+"
 
+Splitter = Callable[[str], list[int]]
+
 
 def truncate_to_tokens(articles: DataFrame, vocabulary: DataFrame, limit: int = MODEL_INPUT_TOKENS) -> DataFrame:
-    """``(id, tokens, truncated, model_input)``. A character that the cut splits becomes one U+FFFD."""
-    if not fits_broadcast(vocabulary):
-        raise ValueError(f"The vocabulary is larger than {BROADCAST_LIMIT_SETTING} allows.")
-    ranks = articles.sparkSession.sparkContext.broadcast(
-        {bytes(row.token_bytes): row.token_rank for row in vocabulary.collect()}
-    )
+    """``(id, tokens, truncated, model_input)``. A character that the cut splits becomes one U+FFFD.
+
+    A vocabulary of ordinary size is broadcast and nothing is shuffled. A larger one is joined instead, so that each
+    article brings along just the tokens that occur in it.
+    """
+    texts, shared = articles.select("id", "content").fillna("", ["content"]), None
+    if fits_broadcast(vocabulary):
+        ranks = {bytes(row.token_bytes): row.token_rank for row in vocabulary.collect()}
+        shared = articles.sparkSession.sparkContext.broadcast(ranks)
+    else:
+        texts = texts.join(_own_ranks(texts, vocabulary), "id", "left")
 
     def truncate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        split = lru_cache(maxsize=2**18)(lambda piece: token_lengths(piece.encode(), ranks.value))
+        common = repeat(_splitter(shared.value)) if shared else None
         for batch in batches:
-            rows = []
-            for key, text in zip(batch["id"], batch["content"]):
-                lengths = list(chain.from_iterable(map(split, re.findall(_PIECE, text))))
-                if len(lengths) > limit:
-                    text = text.encode()[: sum(lengths[:limit])].decode(errors="replace")
-                rows.append((key, len(lengths), len(lengths) > limit, text))
+            splitters = common or (_splitter(own or {}) for own in batch["ranks"])
+            rows = [(key, *_cut(text, split, limit)) for key, text, split in zip(batch["id"], batch["content"], splitters)]
             yield pd.DataFrame(rows, columns=["id", "tokens", "truncated", "model_input"])
 
-    texts = articles.select("id", "content").fillna("", ["content"])
     return texts.mapInPandas(truncate, "id bigint, tokens int, truncated boolean, model_input string")
 
 
+def _own_ranks(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    longest = vocabulary.agg(F.max(F.length("token_bytes"))).first()[0] or 1
+    pieces = F.array_distinct(F.regexp_extract_all("content", F.lit(_PIECE), 0)).cast("array<binary>")
+    room = F.least(F.lit(longest), F.length("piece") - F.col("start") + 1)
+    spans = (
+        texts.select("id", F.explode(pieces).alias("piece"))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("piece"))))
+        .withColumn("size", F.explode(F.sequence(F.lit(1), room)))
+        .select("id", F.substring("piece", "start", "size").alias("token_bytes"))
+    )
+    found = lookup(spans, vocabulary, "token_bytes", spread_by="id").distinct()
+    return found.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("token_bytes", "token_rank"))).alias("ranks"))
+
+
+def _splitter(ranks: Mapping[bytes, int]) -> Splitter:
+    return lru_cache(maxsize=2**18)(lambda piece: token_lengths(piece.encode(), ranks))
+
+
+def _cut(text: str, split: Splitter, limit: int) -> tuple[int, bool, str]:
+    lengths = list(chain.from_iterable(map(split, re.findall(_PIECE, text))))
+    if len(lengths) <= limit:
+        return len(lengths), False, text
+    return len(lengths), True, text.encode()[: sum(lengths[:limit])].decode(errors="replace")
+
+
 def token_lengths(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """The byte length of each token after joining neighbours, lowest rank first and leftmost on ties."""
     end_of = {start: start + 1 for start in range(len(piece))}

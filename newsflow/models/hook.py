@@ -3,9 +3,11 @@
 from collections.abc import Callable, Iterator, Mapping
 from typing import Any
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType, StructType
 
 from newsflow.functions.text import model_input
 
@@ -24,28 +26,30 @@ def apply_models(
     articles: DataFrame, key: str, new_models: Callable[[], Mapping[str, Model]], reply_types: Mapping[str, str]
 ) -> DataFrame:
     """Call several models in one pass. Each gives a column ``<name>``, or its error message in ``<name>_error``."""
+    schema = StructType([articles.schema[key]])
+    for name, data_type in reply_types.items():
+        schema.add(name, DataType.fromDDL(data_type)).add(f"{name}_error", "string")
+    layout = to_arrow_schema(schema)
 
-    def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         models = new_models()
         for batch in batches:
-            columns = {key: batch[key]}
+            texts, columns = batch["text"].to_pylist(), [batch[key]]
             for name in reply_types:
-                outcomes = [_attempt(models[name], text) for text in batch["text"]]
-                columns[name] = pd.Series([reply for reply, _ in outcomes], dtype=object)
-                columns[f"{name}_error"] = pd.Series([error for _, error in outcomes], dtype=object)
-            yield pd.DataFrame(columns)
+                reply_type = layout.field(name).type
+                columns += zip(*(_attempt(models[name], text, reply_type) for text in texts))
+            yield pa.record_batch(columns, layout)
 
-    replies = ", ".join(f"{name} {data_type}, {name}_error string" for name, data_type in reply_types.items())
-    inputs = articles.select(key, model_input(F.coalesce("content", F.lit(""))).alias("text"))
-    return inputs.mapInPandas(answer, f"{key} {articles.schema[key].dataType.simpleString()}, {replies}")
+    return articles.select(key, model_input(F.coalesce("content", F.lit(""))).alias("text")).mapInArrow(answer, schema)
 
 
-def _attempt(model: Model, text: str) -> tuple[Any, str | None]:
+def _attempt(model: Model, text: str, reply_type: pa.DataType) -> tuple[pa.Scalar | None, str | None]:
+    # Each answer is converted on its own, so that one of the wrong type cannot fail the whole batch.
     try:
-        reply = model(text)
+        reply = pa.scalar(model(text), reply_type)
     except Exception as error:
         return None, str(error) or type(error).__name__
-    return reply, "no answer" if reply is None else None
+    return (reply, None) if reply.is_valid else (None, "no answer")
 
 
 class LeadWords:

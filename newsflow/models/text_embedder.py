@@ -37,10 +37,12 @@ class TextEmbedder:
     ) -> "TextEmbedder":
         """Learn ``size`` dimensions from ``content``, over the most widespread terms found in two articles or more."""
         bags = materialize(_bags_of_terms(articles))
-        width = size + _SPARE_DIMENSIONS
-        spread = bags.select(F.explode("hashes").alias("hash")).groupBy("hash").count().where(F.col("count") > 1)
-        known = spread.orderBy(F.desc("count"), "hash").limit(max_numbers // width).toArrow().sort_by("hash")
-        idf = np.log((2 + articles.count()) / (1 + known["count"].to_numpy()))
+        width, total = size + _SPARE_DIMENSIONS, articles.count()
+        spread = bags.select(F.explode("hashes").alias("hash")).groupBy("hash").count()
+        # Asking for one article in a million bounds the contenders, however long the tail of rare terms grows.
+        contenders = spread.where(F.col("count") > max(1, total // 1_000_000))
+        known = contenders.orderBy(F.desc("count"), "hash").limit(max_numbers // width).toArrow().sort_by("hash")
+        idf = np.log((2 + total) / (1 + known["count"].to_numpy()))
         model = cls(known["hash"].to_numpy(), idf, np.random.default_rng(seed).standard_normal((len(known), width)))
         for _ in range(passes if len(known) else 0):
             model = replace(model, basis=np.linalg.svd(model._power_step(bags), full_matrices=False)[0])

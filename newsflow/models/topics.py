@@ -27,14 +27,22 @@ def find_topics(
     """Cluster the articles whose embedding has a direction, keeping the best of several seeded ``starts``."""
     directed = articles.where(has_direction(F.col("embedding"), embedding_size))
     points = materialize(directed.select("id", array_to_vector(unit_vector(F.col("embedding"))).alias("features")))
-    if points.isEmpty():
-        assigned = points.withColumn("cluster", F.lit(0))
-    else:
-        fits = [KMeans(k=clusters, predictionCol="cluster", maxIter=30, tol=1e-3, seed=seed).fit(points) for seed in range(starts)]
-        assigned = min(fits, key=lambda fit: fit.summary.trainingCost).transform(points)
-
+    assigned = _assign_clusters(points, clusters, starts)
+    mean = vector_to_array(Summarizer.mean(F.col("features")))
+    centres = materialize(assigned.groupBy("cluster").agg(mean.alias("centre")))
     # One row per cluster, so the centres are safe to broadcast.
-    centres = materialize(assigned.groupBy("cluster").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre")))
+    members = assigned.join(F.broadcast(centres), "cluster")
     offset = F.zip_with(vector_to_array(F.col("features")), "centre", lambda x, centre: x - centre)
-    members = assigned.join(F.broadcast(centres), "cluster").select("id", "cluster", (length_of(offset) ** 2).alias("distance"))
-    return Topics(members, centres)
+    return Topics(members.select("id", "cluster", (length_of(offset) ** 2).alias("distance")), centres)
+
+
+def _assign_clusters(points: DataFrame, clusters: int, starts: int) -> DataFrame:
+    # KMeans fails if its seeding finds fewer than k different points, so a store with few is seeded more thoroughly.
+    plenty = 10 * clusters
+    different = points.select(F.xxhash64(vector_to_array(F.col("features")))).distinct().limit(plenty).count()
+    if min(different, clusters) < 2:
+        return points.withColumn("cluster", F.lit(0))
+    kmeans = KMeans(k=min(different, clusters), predictionCol="cluster", maxIter=30, tol=1e-3)
+    kmeans.setInitSteps(2 if different == plenty else 8)
+    fits = [kmeans.setSeed(seed).fit(points) for seed in range(starts)]
+    return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points)

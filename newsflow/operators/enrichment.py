@@ -18,14 +18,20 @@ _REPLY_COLUMNS = {"category": "category_reply", "keywords": "keyword_reply", "em
 
 @dataclass(frozen=True)
 class RecordedReplies:
-    """Enriches articles from a table of model replies. A missing row counts as three failed calls."""
+    """Enriches articles from a table of model replies. A missing row counts as three failed calls.
+
+    Set ``small_batches`` on a stream, so that each batch reads only the replies in its own range of ``seq``.
+    """
 
     replies: DataFrame
     trim_keywords: bool = False
+    small_batches: bool = False
 
     def __call__(self, articles: DataFrame) -> DataFrame:
-        answered = articles.join(self.replies.select("seq", *_REPLY_COLUMNS.values()), "seq", "left")
-        return interpret_replies(answered, self.trim_keywords)
+        replies = self.replies.select("seq", *_REPLY_COLUMNS.values())
+        if self.small_batches:
+            replies = replies.where(F.col("seq").between(*articles.agg(F.min("seq"), F.max("seq")).first()))
+        return interpret_replies(articles.join(replies, "seq", "left"), self.trim_keywords)
 
 
 def interpret_replies(rows: DataFrame, trim_keywords: bool = False) -> DataFrame:

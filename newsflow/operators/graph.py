@@ -17,13 +17,13 @@ _EDGES_PER_CHUNK = 4096
 def connected_components(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK) -> DataFrame:
     """``(node, root)`` for each node of ``edges`` that is not itself the lowest node, the root, of its component.
 
-    Each pass contracts the edges within each task to stars, and then points every node at its root's root, which
+    Each pass reduces the edges within each task to stars, and then points every node at its root's root, which
     halves the length of all chains. Edges are spread by their higher node, so a root with many members is no hot key.
     """
     edges = materialize(edges.toDF("node", "root"))
     while True:
         tasks = edges.count() // edges_per_task + 1
-        stars = materialize(edges.repartition(tasks, "node").mapInArrow(_contract, "node bigint, root bigint"))
+        stars = materialize(edges.repartition(tasks, "node").mapInArrow(_to_stars, "node bigint, root bigint"))
         if tasks == 1 or _are_disjoint(stars):
             return stars
         onward = stars.groupBy("node").agg(F.min("root")).toDF("root", "onward")
@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK
 
 
 def stars_of(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> dict[str, np.ndarray]:
-    """Contract in-memory edges, given as places in the sorted ``ids``, to one ``(node, root)`` edge per non-root."""
+    """Reduce in-memory edges, given as places in the sorted ``ids``, to one ``(node, root)`` edge per non-root."""
     root = np.arange(len(ids))
     while len(left):
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
@@ -44,7 +44,7 @@ def stars_of(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> dict[str,
     return {"node": ids[member], "root": ids[root[member]]}
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ends = [np.stack([batch["node"].to_numpy(), batch["root"].to_numpy()]) for batch in batches]
     if ends:
         ids, places = np.unique(np.concatenate(ends, axis=1), return_inverse=True)

@@ -63,8 +63,9 @@ def article_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def article_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the model's raw replies into a category, keywords and an embedding, each with its own fallback."""
-    embedding_size = F.size("embedding").alias("embedding_size")
-    return enriched_articles(spark, data_dir).select("seq", "category", "keywords", embedding_size, "failed_calls")
+    messages = without_redeliveries(read_table(spark, data_dir, "topic_messages").select("seq"))
+    enriched = recorded_replies(spark, data_dir)(messages)
+    return enriched.select("seq", "category", "keywords", F.size("embedding").alias("embedding_size"), "failed_calls")
 
 
 def store_rejects(spark: SparkSession, data_dir: str, embedding_size: int = STORED_EMBEDDING_SIZE) -> DataFrame:

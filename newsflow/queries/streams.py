@@ -7,11 +7,12 @@ from newsflow.functions.replies import as_label
 from newsflow.functions.times import to_micros
 from newsflow.jobs.extract import publish_new_articles
 from newsflow.models.text_classifier import TextClassifier
+from newsflow.operators.enrichment import RecordedReplies
 from newsflow.operators.landing import read_files
 from newsflow.operators.messages import unpack
 from newsflow.queries.enrichment import read_texts
 from newsflow.queries.extract import recorded_web
-from newsflow.queries.ingest import loaded_articles, recorded_replies
+from newsflow.queries.ingest import loaded_articles
 from newsflow.queries.workspace import STORED_EMBEDDING_SIZE, Workspace
 from newsflow.sources import layouts
 from newsflow.sources.dataset import read_table
@@ -32,7 +33,8 @@ def extract_feed_articles_stream(spark: SparkSession, data_dir: str) -> DataFram
 
 def ingest_messages_stream(spark: SparkSession, data_dir: str, embedding_size: int = STORED_EMBEDDING_SIZE) -> DataFrame:
     """Consume the topic into the three sinks, and list the new store rows with their number of search documents."""
-    work, enrich = Workspace(spark, data_dir), recorded_replies(spark, data_dir)
+    work = Workspace(spark, data_dir)
+    enrich = RecordedReplies(read_table(spark, data_dir, "model_replies"), small_batches=True)
     sinks = work.copy_sinks(embedding_size)
     run_with_restarts(
         lambda topic: messages.ingest_continuously(topic, enrich, sinks, work.runner()), _replay_topic(spark, data_dir)

@@ -44,11 +44,22 @@ def data_dir(request, tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def no_broadcasts(spark):
-    """Make every join take the path that it would take on a large table."""
-    settings = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for key, value in settings.items():
+def set_conf(spark):
+    """Set otherwise unset Spark settings for one test."""
+    keys = []
+
+    def set_one(key: str, value: str) -> None:
+        keys.append(key)
         spark.conf.set(key, value)
-    yield
-    for key in settings:
+
+    yield set_one
+    for key in keys:
         spark.conf.unset(key)
+
+
+@pytest.fixture
+def as_if_large(set_conf):
+    """Make joins and shuffles take the paths that they would take on large tables."""
+    set_conf(BROADCAST_LIMIT_SETTING, "-1")
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -213,3 +213,21 @@ def components(nodes: Iterable, edges: Iterable[tuple]) -> dict:
                 lowest[node] = start
                 frontier += neighbours[node]
     return lowest
+
+
+def stories(data_dir: str) -> list[tuple]:
+    rows, units = directed_articles(data_dir)
+    similar = [(rows[a], rows[b]) for a, b in np.argwhere(units @ units.T >= 0.8)]
+    links = [
+        (a.id, b.id)
+        for a, b in similar
+        if abs(a.write_date - b.write_date) <= timedelta(hours=48)
+        and clean_keywords(a.keywords) & clean_keywords(b.keywords)
+    ]
+    store = table(data_dir, "article_store")
+    story_of = components([row.id for row in store], links)
+    return [
+        (row.id, story, len(members), min(member.write_date for member in members))
+        for story, members in grouped(store, lambda row: story_of[row.id]).items()
+        for row in members
+    ]

@@ -46,22 +46,7 @@ def test_keyword_centrality(spark, data_dir):
 
 
 def test_story_clusters(spark, data_dir):
-    rows, units = plain.directed_articles(data_dir)
-    similar = [(rows[a], rows[b]) for a, b in np.argwhere(units @ units.T >= 0.8)]
-    links = [
-        (a.id, b.id)
-        for a, b in similar
-        if abs(a.write_date - b.write_date) <= timedelta(hours=48)
-        and plain.clean_keywords(a.keywords) & plain.clean_keywords(b.keywords)
-    ]
-    store = plain.table(data_dir, "article_store")
-    story_of = plain.components([row.id for row in store], links)
-    expected = [
-        (row.id, story, len(members), min(member.write_date for member in members))
-        for story, members in plain.grouped(store, lambda row: story_of[row.id]).items()
-        for row in members
-    ]
-    assert_same_rows(analytics.story_clusters(spark, data_dir), expected)
+    assert_same_rows(analytics.story_clusters(spark, data_dir), plain.stories(data_dir))
 
 
 def test_approximate_neighbours_find_nine_in_ten(spark, data_dir):

@@ -54,7 +54,7 @@ def test_body_extract(spark, data_dir):
     assert_same_rows(extract.body_extract(spark, data_dir), expected)
 
 
-def test_seen_link_count(spark, data_dir):
+def test_seen_link_count(spark, data_dir, as_if_large):
     seen, expected = set(), []
     for poll in plain.polls(data_dir):
         new = {entry.link for entry in poll.entries if entry.link} - seen
@@ -63,7 +63,7 @@ def test_seen_link_count(spark, data_dir):
     assert_same_rows(extract.seen_link_count(spark, data_dir), expected)
 
 
-def test_title_history(spark, data_dir):
+def test_title_history(spark, data_dir, as_if_large):
     expected = []
     for key, seen in plain.grouped(plain.sightings(data_dir), lambda entry: (entry.poll.feed_url, entry.link)).items():
         listings = [repeats[0] for repeats in plain.grouped(seen, lambda entry: entry.poll.poll_id).values()]
@@ -100,7 +100,7 @@ def test_crawl_health(spark, data_dir):
     assert_same_rows(extract.crawl_health_by_host(spark, data_dir), expected)
 
 
-def test_retry_recovery(spark, data_dir):
+def test_retry_recovery(spark, data_dir, as_if_large):
     expected = [
         (
             url,
@@ -132,7 +132,7 @@ def test_expiring_link_memory(spark, data_dir):
     assert_same_rows(streams.stream_link_dedup_expiring(spark, data_dir), expected)
 
 
-def test_feed_outages(spark, data_dir):
+def test_feed_outages(spark, data_dir, as_if_large):
     expected = []
     for feed_url, polls in plain.grouped(plain.polls(data_dir), lambda poll: poll.feed_url).items():
         good = [(place, poll.polled_at) for place, poll in enumerate(polls) if poll.entries]

@@ -1,7 +1,8 @@
 """The queries that hand out ids: their other columns match SQL or plain Python, and their ids obey the rules."""
 
-from newsflow.queries import ingest, maintenance, streams
+from newsflow.queries import ingest, learning, maintenance, streams
 from newsflow.queries.shared_sql import ARCHIVED, ARTICLES, ENRICHED, OUTCOMES, full_vector, json_list
+from newsflow.rules import CATEGORIES
 from tests.support import plain
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
@@ -47,6 +48,13 @@ def test_offline_load(spark, data_dir):
     assert_ids_rise_with_seq(result, data_dir, "article_store", "search_index")
 
 
+def test_load_with_trained_models_stores_the_same_articles_fully_enriched(spark, awkward):
+    result = learning.ingest_messages_trained(spark, awkward)
+    assert_same_rows(result.select("url", "seq"), ingest.ingest_messages_offline(spark, awkward).select("url", "seq"))
+    assert all(row.category in CATEGORIES and plain.is_full(row.embedding) for row in result.collect())
+    assert_ids_rise_with_seq(result, awkward, "article_store", "search_index")
+
+
 def test_recovery_drill_leaves_each_item_once(spark, data_dir):
     rows = rows_of(ingest.ingest_crash_recovery(spark, data_dir))
     sql = f"""WITH {OUTCOMES}

@@ -84,5 +84,5 @@ def test_query_matches_sql(spark, data_dir, query):
 
 
 @pytest.mark.parametrize("query", WITH_MEASURED_BROADCASTS)
-def test_query_matches_sql_when_nothing_fits_a_broadcast(spark, awkward, no_broadcasts, query):
+def test_query_matches_sql_when_nothing_fits_a_broadcast(spark, awkward, as_if_large, query):
     assert_matches_sql(query(spark, awkward), awkward, STATEMENTS[query])
