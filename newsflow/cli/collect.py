@@ -122,7 +122,8 @@ def load_messages(spark: SparkSession, args: Namespace) -> None:
 def correct(spark: SparkSession, args: Namespace) -> None:
     """Let the latest message per url replace the stored article."""
     articles = _enricher(spark, args)(to_articles(open_topic(args.source).read(spark)))
-    upsert_corrections(articles, layouts.STORE.at(spark, args.store), args.embedding_size).groupBy("action").count().show()
+    changes = upsert_corrections(articles, layouts.STORE.at(spark, args.store), args.embedding_size)
+    changes.groupBy("action").count().show()
 
 
 @command("quarantine", SOURCE, required("--quarantine", "the table of invalid messages"))

@@ -55,7 +55,7 @@ LANDING = required("--landing", "the landing table")
 ARCHIVE = required("--archive", "the archive")
 REPORTS = required("--reports", "the table of saved reports")
 REPORT_DATE = required("--date", "the report date; its report covers the day before", type=day, metavar="YYYY-MM-DD")
-VECTOR_SIZE = option("--embedding-size", "numbers per embedding (default: %(default)s)", type=int, default=EMBEDDING_SIZE)
+VECTOR_SIZE = option("--embedding-size", "numbers per vector (default: %(default)s)", type=int, default=EMBEDDING_SIZE)
 PACE = (
     option("--drain", "stop the stream once its input is drained", action="store_true"),
     option("--interval", "seconds between batches (default: %(default)s)", type=float, default=60),

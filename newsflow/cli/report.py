@@ -43,20 +43,22 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 @command("archive", LANDING, ARCHIVE)
 def archive(spark: SparkSession, args: Namespace) -> None:
     """Move all landing records to the archive."""
-    archive_all(layouts.LANDING.at(spark, args.landing).existing(), layouts.ARCHIVE.at(spark, args.archive), local_now())
+    landing = layouts.LANDING.at(spark, args.landing).existing()
+    archive_all(landing, layouts.ARCHIVE.at(spark, args.archive), local_now())
 
 
 @command("archive-by-day", REPORT_DATE, LANDING, ARCHIVE, required("--compacted", "the typed archive table"))
 def archive_by_day(spark: SparkSession, args: Namespace) -> None:
     """Compact the archive and the landing records of finished days into a typed table by day."""
     landing, compacted = layouts.LANDING.at(spark, args.landing), layouts.COMPACT_ARCHIVE.at(spark, args.compacted)
-    compact_finished_days(landing.existing(), read_rows(spark, args.archive, layouts.ARCHIVE.schema), compacted, args.date)
+    archived = read_rows(spark, args.archive, layouts.ARCHIVE.schema)
+    compact_finished_days(landing.existing(), archived, compacted, args.date)
 
 
 @command(
     "nightly",
     *(REPORT_DATE, LANDING, ARCHIVE, REPORTS, STORE, INDEX),
-    option("--retry-delay", "seconds before a failed step is tried again (default: %(default)s)", type=float, default=300),
+    option("--retry-delay", "seconds before a failed step is retried (default: %(default)s)", type=float, default=300),
 )
 def nightly(spark: SparkSession, args: Namespace) -> None:
     """Report, archive, notify and reconcile. Schedule it for 01:00 Seoul time."""

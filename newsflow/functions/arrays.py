@@ -16,7 +16,10 @@ def tally(items: Column, name: str) -> Column:
 
     def count_runs(ordered: Column) -> Column:
         starts = F.transform(ordered, lambda item, at: F.when(~item.eqNullSafe(F.get(ordered, at - 1)), at))
-        return let(F.array_compact(starts), lambda at: F.transform(at, lambda start, run: counted(ordered, start, F.get(at, run + 1))))
+        return let(
+            F.array_compact(starts),
+            lambda places: F.transform(places, lambda start, run: counted(ordered, start, F.get(places, run + 1))),
+        )
 
     def counted(ordered: Column, start: Column, next_start: Column) -> Column:
         length = F.coalesce(next_start, F.size(ordered)) - start

@@ -19,7 +19,7 @@ _ITEM = ", ".join(f"`{element}` string" for elements in ENTRY_ELEMENTS.values()
 _ENVELOPE = f"rss array<struct<channel array<struct<item array<struct<{_ITEM}>>>>>>, complete boolean, broken string"
 _FILLER = r"\s++|<!--.*?-->|<\?(?!xml\s).*?\?>"
 _DOCTYPE = r"<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*)?>"
-_PROLOG = rf"(?s)\A﻿?(?:<\?xml\s[^>]*\?>)?(?:{_FILLER}|{_DOCTYPE})*+(?=<rss[\s/>])"
+_PROLOG = rf"(?s)\A\ufeff?(?:<\?xml\s[^>]*\?>)?(?:{_FILLER}|{_DOCTYPE})*+(?=<rss[\s/>])"
 _EPILOG = rf"(?s)<(?:/rss\s*|rss[^<>]*/)>(?:{_FILLER})*+\z"
 
 

@@ -35,7 +35,7 @@ def publish_new_articles(polls: DataFrame, fetcher: Fetcher, outbox: Table, css_
 def forward_messages(outbox: Table, send: Callable[[DataFrame], None], destination: str) -> None:
     """Hand the messages that ``destination`` has not had yet to ``send``.
 
-    A stop right after sending repeats those messages. That is harmless, because loading a message again changes no sink.
+    A stop right after sending repeats those messages, which is harmless: loading a message again changes no sink.
     """
     sent = outbox.last_batch(f"forwarded to {destination}")
     waiting = outbox.read().where(F.col("seq") > sent.number)
@@ -50,7 +50,8 @@ def dump_raw_articles(polls: DataFrame, fetcher: Fetcher, dump: Table, css_class
     entries = materialize(first_sightings(polls))
     articles = attach_content(absent_from(entries, dump.read(), "link"), fetcher, css_class)
     polled_at = F.col("polled_at")
-    dump.append(articles.withColumns({"file_name": raw_name(F.col("title"), polled_at), "fetch_day": polled_at.cast("date")}))
+    named = articles.withColumn("file_name", raw_name(F.col("title"), polled_at))
+    dump.append(named.withColumn("fetch_day", polled_at.cast("date")))
     links = entries.count()
     log.info("Processed %d distinct links.", links)
     return links

@@ -66,9 +66,11 @@ def restore_from_archive(
         return articles.withColumn("keywords", F.coalesce("keywords", F.array()))
 
     stored, order = store.read(), ["landed_at", "file_name"]
-    verdicts = materialize(check_constraints(as_articles(archive), embedding_size).select(*order, "url", "reject_reason"))
+    checked = check_constraints(as_articles(archive), embedding_size)
+    verdicts = materialize(checked.select(*order, "url", "reject_reason"))
     acceptable = F.col("reject_reason").isNull()
-    unrestorable.replace(archive.join(sized(verdicts.where(~acceptable).select("file_name", "reject_reason")), "file_name"))
+    refusals = verdicts.where(~acceptable).select("file_name", "reject_reason")
+    unrestorable.replace(archive.join(sized(refusals), "file_name"))
 
     missing = first_per(verdicts.where(acceptable), ["url"], order).join(stored, "url", "left_anti")
     restored = numbered(missing.select(*order), order, "id", start=highest_id([stored]) + 1).select("file_name", "id")

@@ -36,7 +36,8 @@ def truncate_to_tokens(articles: DataFrame, vocabulary: DataFrame, limit: int =
         common = repeat(_splitter(shared.value)) if shared else None
         for batch in batches:
             splitters = common or (_splitter(own or {}) for own in batch["ranks"])
-            rows = [(key, *_cut(text, split, limit)) for key, text, split in zip(batch["id"], batch["content"], splitters)]
+            cuts = (_cut(text, split, limit) for text, split in zip(batch["content"], splitters))
+            rows = [(key, *cut) for key, cut in zip(batch["id"], cuts)]
             yield pd.DataFrame(rows, columns=["id", "tokens", "truncated", "model_input"])
 
     return texts.mapInPandas(truncate, "id bigint, tokens int, truncated boolean, model_input string")
@@ -53,7 +54,8 @@ def _own_ranks(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
         .select("id", F.substring("piece", "start", "size").alias("token_bytes"))
     )
     found = lookup(spans, vocabulary, "token_bytes", spread_by="id").distinct()
-    return found.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("token_bytes", "token_rank"))).alias("ranks"))
+    entries = F.collect_list(F.struct("token_bytes", "token_rank"))
+    return found.groupBy("id").agg(F.map_from_entries(entries).alias("ranks"))
 
 
 def _splitter(ranks: Mapping[bytes, int]) -> Splitter:

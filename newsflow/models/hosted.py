@@ -61,7 +61,8 @@ class HostedModel:
 
     def ask(self, articles: DataFrame) -> DataFrame:
         """The raw replies per ``seq``. A failed call leaves null, and its message in ``errors``."""
-        work = articles.select("seq", "content").repartition(self.connections or task_count(articles.sparkSession), "seq")
+        tasks = self.connections or task_count(articles.sparkSession)
+        work = articles.select("seq", "content").repartition(tasks, "seq")
         answers = apply_models(work, "seq", self._connect, {**_CALLS, "replied_at": "timestamp_ntz"})
         errors = F.array(*(F.concat(F.lit(f"{name}: "), f"{name}_error") for name in _CALLS))
         return answers.select("seq", "replied_at", *_CALLS, F.array_compact(errors).alias("errors"))
@@ -74,7 +75,8 @@ class HostedModel:
         def post(endpoint: str, **request: Any) -> dict:
             if not self.base_url:
                 raise ConnectionError("no model url is set")
-            response = session.post(f"{self.base_url.rstrip('/')}/{endpoint}", json=request, timeout=self.timeout_seconds)
+            url = f"{self.base_url.rstrip('/')}/{endpoint}"
+            response = session.post(url, json=request, timeout=self.timeout_seconds)
             response.raise_for_status()
             return response.json()
 
@@ -83,9 +85,12 @@ class HostedModel:
             reply = post("chat/completions", model=self.chat_model, messages=turns, max_tokens=_MAX_REPLY_TOKENS)
             return reply["choices"][0]["message"]["content"]
 
+        def embed(text: str) -> list[float]:
+            return post("embeddings", model=self.embedding_model, input=text)["data"][0]["embedding"]
+
         return {
             "category_reply": lambda text: chat(CATEGORY_PROMPT, text),
             "keyword_reply": lambda text: chat(KEYWORD_PROMPT, text),
-            "embedding": lambda text: post("embeddings", model=self.embedding_model, input=text)["data"][0]["embedding"],
+            "embedding": embed,
             "replied_at": lambda text: local_now(),
         }

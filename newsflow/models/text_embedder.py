@@ -88,7 +88,8 @@ class TextEmbedder:
                 block = total[start : start + _TERMS_PER_BLOCK].reshape(1, -1)
                 yield pa.record_batch({"start": [start], "block": from_matrix(block)})
 
-        partials = bags.coalesce(task_count(bags.sparkSession)).mapInArrow(partial_product, "start bigint, block array<double>")
+        shares = bags.coalesce(task_count(bags.sparkSession))
+        partials = shares.mapInArrow(partial_product, "start bigint, block array<double>")
         summed = vector_to_array(Summarizer.sum(array_to_vector(F.col("block"))))
         blocks = partials.groupBy("start").agg(summed.alias("block")).toArrow().sort_by("start")
         shared.unpersist()
@@ -110,6 +111,8 @@ def _tf_idf(batch: pa.RecordBatch, hashes: np.ndarray, idf: np.ndarray) -> tuple
     return article, term, weight / np.sqrt(np.bincount(article, weight**2, len(batch)))[article]
 
 
-def _sparse_product(row: np.ndarray, column: np.ndarray, weight: np.ndarray, dense: np.ndarray, rows: int) -> np.ndarray:
+def _sparse_product(
+    row: np.ndarray, column: np.ndarray, weight: np.ndarray, dense: np.ndarray, rows: int
+) -> np.ndarray:
     columns = [np.bincount(row, weight * values[column], rows) for values in np.ascontiguousarray(dense.T)]
     return np.stack(columns, axis=1, dtype=float)

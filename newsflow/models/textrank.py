@@ -18,7 +18,8 @@ def textrank_keywords(articles: DataFrame, size: int = KEYWORDS_PER_ARTICLE) ->
     """``(id, rank, keyword, score)``. Each network is small, so a task iterates a whole batch of them at once."""
     sequences = articles.select("id", model_terms(F.col("content")).alias("terms"))
     return sequences.mapInArrow(
-        lambda batches: (_best_terms(batch, size) for batch in batches), "id bigint, rank int, keyword string, score double"
+        lambda batches: (_best_terms(batch, size) for batch in batches),
+        "id bigint, rank int, keyword string, score double",
     )
 
 

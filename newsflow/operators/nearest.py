@@ -45,14 +45,17 @@ def approximate_neighbours(
     pivots = to_matrix(_sample(vectors, total, cells, seed=1)["embedding"], embedding_size)
     pivots = np.unique(unit_rows(pivots).astype(np.float32), axis=0)
 
-    truth = _exact_pairs(_sample(vectors, total, _TUNING_ARTICLES, seed=2), vectors, embedding_size, size, min_similarity)
+    tuning_sample = _sample(vectors, total, _TUNING_ARTICLES, seed=2)
+    truth = _exact_pairs(tuning_sample, vectors, embedding_size, size, min_similarity)
     routed = materialize(_with_cells(vectors, pivots, _probes_needed(*truth, pivots, recall)))
 
     # Ties go to the lower id, so only the first few copies of a vector can be anyone's neighbour.
     candidates = materialize(top_per(routed, ["embedding"], ["id"], size + 1))
     sides = (rows.select("id", F.explode("cells").alias("cell"), "embedding") for rows in (routed, candidates))
     best_close = partial(_best_close, embedding_size=embedding_size, size=size, min_similarity=min_similarity)
-    return rank_neighbours(tile_by_cell(*sides, block_size).score(best_close, NEIGHBOURS).repartition("id").distinct(), size)
+    pairs = tile_by_cell(*sides, block_size).score(best_close, NEIGHBOURS)
+    # A pair that shares several cells is found in each. One shuffle by id serves both the merging and the ranking.
+    return rank_neighbours(pairs.repartition("id").distinct(), size)
 
 
 def _best_close(

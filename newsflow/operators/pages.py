@@ -88,5 +88,6 @@ def recovered_pages(responses: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("failed_attempts"))
     )
     successes = responses.join(sized(started_badly.select("success.fetch_id").dropna()), "fetch_id", "left_semi")
-    texts = successes.select("url", F.col("fetched_at").alias("recovered_at"), page_body(F.col("html")).alias("content"))
+    content = page_body(F.col("html")).alias("content")
+    texts = successes.select("url", F.col("fetched_at").alias("recovered_at"), content)
     return failures.join(texts, "url", "left")

@@ -56,4 +56,5 @@ def best_matches(
     # A phrase has few terms. Adding their parts in a fixed order makes equal documents tie exactly.
     score = F.aggregate(F.sort_array(F.collect_list("part")), F.lit(0.0), lambda so_far, part: so_far + part)
     scores = parts.groupBy("keyword", "index_id").agg(score.alias("score"))
-    return top_per(scores, ["keyword"], [F.desc("score"), "index_id"], size).select("keyword", "rank", "index_id", "score")
+    best = top_per(scores, ["keyword"], [F.desc("score"), "index_id"], size)
+    return best.select("keyword", "rank", "index_id", "score")

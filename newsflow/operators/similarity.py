@@ -81,7 +81,9 @@ def stories(
     members = articles.join(roots.toDF("id", "root"), "id", "left").select(
         "id", "write_date", F.coalesce("root", "id").alias("story_id")
     )
-    summaries = members.groupBy("story_id").agg(F.count("*").alias("story_size"), F.min("write_date").alias("story_start"))
+    summaries = members.groupBy("story_id").agg(
+        F.count("*").alias("story_size"), F.min("write_date").alias("story_start")
+    )
     return lookup(members, summaries, "story_id", spread_by="id").select("id", "story_id", "story_size", "story_start")
 
 
@@ -91,7 +93,11 @@ def rank_neighbours(pairs: DataFrame, size: int) -> DataFrame:
 
 
 def best_in_tile(
-    queries: pa.RecordBatch, candidates: pa.RecordBatch, embedding_size: int, size: int, allowed: np.ndarray | bool = True
+    queries: pa.RecordBatch,
+    candidates: pa.RecordBatch,
+    embedding_size: int,
+    size: int,
+    allowed: np.ndarray | bool = True,
 ) -> dict[str, np.ndarray]:
     """Each query's ``size`` most similar ``allowed`` candidates other than itself. Candidates come ordered by id."""
     ids, other_ids = queries["id"].to_numpy(), candidates["id"].to_numpy()
@@ -113,7 +119,8 @@ def best_in_tile(
 
 
 def _directed(articles: DataFrame, embedding_size: int) -> DataFrame:
-    return articles.where(has_direction(F.col("embedding"), embedding_size)).withColumn("at", to_micros(F.col("write_date")))
+    directed = articles.where(has_direction(F.col("embedding"), embedding_size))
+    return directed.withColumn("at", to_micros(F.col("write_date")))
 
 
 def _identity(*columns: Column | str) -> Column:

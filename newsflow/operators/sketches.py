@@ -22,7 +22,8 @@ def link_estimates(polls: DataFrame) -> DataFrame:
             F.count("link").alias("sightings"), F.hll_sketch_agg("link", _HLL_BITS).alias("sketch")
         )
     )
-    together = feeds.select(F.lit("all"), F.lit("*"), F.coalesce(F.sum("sightings"), F.lit(0)), F.hll_union_agg("sketch"))
+    all_sightings = F.coalesce(F.sum("sightings"), F.lit(0))
+    together = feeds.select(F.lit("all"), F.lit("*"), all_sightings, F.hll_union_agg("sketch"))
     return feeds.union(together).withColumn("links", F.hll_sketch_estimate("sketch")).drop("sketch")
 
 
@@ -68,7 +69,8 @@ def dominant_keywords(records: DataFrame, share: float = 0.002) -> DataFrame:
         )
     )
     merged = partial.groupBy(F.lit(True)).agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"), F.sum("total").alias("total")
+        F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
+        F.sum("total").alias("total"),
     )
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), listed)
     estimates = merged.select(F.inline(top).alias("keyword", "estimate"), "total")
@@ -83,6 +85,9 @@ def landing_delay_quantiles(records: DataFrame, accuracy: int = 10_000) -> DataF
         with_costly_column(records, "delay", delay)
         .where(F.col("delay").isNotNull())
         .groupBy(F.col("landed_at").cast("date").alias("day"))
-        .agg(F.count("*").alias("records"), F.percentile_approx("delay", list(quantiles.values()), accuracy).alias("at"))
+        .agg(
+            F.count("*").alias("records"),
+            F.percentile_approx("delay", list(quantiles.values()), accuracy).alias("at"),
+        )
     )
     return days.select("day", "records", *(F.col("at")[place].alias(name) for place, name in enumerate(quantiles)))

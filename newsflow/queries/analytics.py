@@ -68,7 +68,9 @@ def story_clusters(spark: SparkSession, data_dir: str, embedding_size: int = STO
     return similarity.stories(read_store(spark, data_dir), embedding_size)
 
 
-def approx_related_articles(spark: SparkSession, data_dir: str, embedding_size: int = STORED_EMBEDDING_SIZE) -> DataFrame:
+def approx_related_articles(
+    spark: SparkSession, data_dir: str, embedding_size: int = STORED_EMBEDDING_SIZE
+) -> DataFrame:
     """Up to five close neighbours of every article across the whole store, without comparing all pairs."""
     neighbours = approximate_neighbours(read_store(spark, data_dir), embedding_size)
     return neighbours.select("id", "related_id", "rank", "similarity")

@@ -46,7 +46,7 @@ def extract_keywords_frequent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take each article's five most frequent terms as its keywords."""
     best = most_frequent(model_terms(F.col("content")))
     listed = read_texts(spark, data_dir).select("id", F.posexplode(best).alias("place", "item"))
-    return listed.select("id", (F.col("place") + 1).alias("rank"), F.col("item.term").alias("keyword"), "item.occurrences")
+    return listed.selectExpr("id", "place + 1 AS rank", "item.term AS keyword", "item.occurrences")
 
 
 def extract_keywords_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,8 @@ def extract_keywords_textrank(spark: SparkSession, data_dir: str) -> DataFrame:
 def embed_text_hashed(spark: SparkSession, data_dir: str, size: int = EMBEDDING_SIZE) -> DataFrame:
     """Give every article a vector of ``size`` numbers by feature hashing, and list the slots that are not zero."""
     embedding = hashed_embedding(model_terms(F.col("content")), size)
-    return read_texts(spark, data_dir).select("id", F.posexplode(embedding).alias("slot", "weight")).where("weight != 0")
+    slots = read_texts(spark, data_dir).select("id", F.posexplode(embedding).alias("slot", "weight"))
+    return slots.where(F.col("weight") != 0)
 
 
 def model_hook_apply(spark: SparkSession, data_dir: str, new_model: Callable[[], Model] = LeadWords) -> DataFrame:

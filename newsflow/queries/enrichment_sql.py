@@ -14,7 +14,8 @@ FROM article_store LEFT JOIN lexicon_scores s USING (id)"""
 
 FREQUENT_KEYWORDS = f"""
 WITH {term_counts("article_store", "id")}
-SELECT id, row_number() OVER (PARTITION BY id ORDER BY occurrences DESC, term)::INT AS rank, term AS keyword, occurrences
+SELECT id, row_number() OVER (PARTITION BY id ORDER BY occurrences DESC, term)::INT AS rank,
+    term AS keyword, occurrences
 FROM term_counts QUALIFY rank <= 5"""
 
 TFIDF_KEYWORDS = f"""

@@ -72,7 +72,8 @@ def store_rejects(spark: SparkSession, data_dir: str, embedding_size: int = STOR
     """Sort the enriched articles into those that the store accepts and refuses, and list the refusals."""
     checked = Workspace(spark, data_dir).table(layouts.CHECKED_ARTICLES)
     sort_by_verdict(enriched_articles(spark, data_dir), checked, embedding_size)
-    return checked.read().where(F.col("verdict") == "refused").select("seq", "url", F.col("reject_reason").alias("reason"))
+    refused = checked.read().where(F.col("verdict") == "refused")
+    return refused.select("seq", "url", F.col("reject_reason").alias("reason"))
 
 
 def store_insert_new(spark: SparkSession, data_dir: str, embedding_size: int = STORED_EMBEDDING_SIZE) -> DataFrame:
@@ -102,7 +103,8 @@ def load_status(spark: SparkSession, data_dir: str, embedding_size: int = STORED
     named = with_file_name(check_constraints(enriched_articles(spark, data_dir), embedding_size))
     checked = materialize(named.select("seq", "url", "file_name", "reject_reason"))
     inserts = new_urls(checked, read_table(spark, data_dir, "article_store")).select("seq")
-    return count_outcomes(with_outcomes(checked, inserts, new_records(checked, read_table(spark, data_dir, "landing_files"))))
+    landings = new_records(checked, read_table(spark, data_dir, "landing_files"))
+    return count_outcomes(with_outcomes(checked, inserts, landings))
 
 
 def landing_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +120,9 @@ def ingest_messages(spark: SparkSession, data_dir: str, embedding_size: int = ST
     return outcomes.select("seq", "url", "write_date", "store_status", indexed, "file_name", "landed")
 
 
-def ingest_messages_offline(spark: SparkSession, data_dir: str, embedding_size: int = STORED_EMBEDDING_SIZE) -> DataFrame:
+def ingest_messages_offline(
+    spark: SparkSession, data_dir: str, embedding_size: int = STORED_EMBEDDING_SIZE
+) -> DataFrame:
     """Load all messages with the offline models in place of the hosted one, and read the new store rows back."""
     sinks = Workspace(spark, data_dir).copy_sinks(embedding_size)
     models = OfflineModels(Lexicon(read_table(spark, data_dir, "category_terms")), embedding_size)
@@ -126,7 +130,9 @@ def ingest_messages_offline(spark: SparkSession, data_dir: str, embedding_size:
     return loaded_articles(sinks).select("url", "seq", "id", "category", "keywords", "embedding")
 
 
-def store_upsert_corrections(spark: SparkSession, data_dir: str, embedding_size: int = STORED_EMBEDDING_SIZE) -> DataFrame:
+def store_upsert_corrections(
+    spark: SparkSession, data_dir: str, embedding_size: int = STORED_EMBEDDING_SIZE
+) -> DataFrame:
     """Merge edited articles, which the insert-only load ignores, into the store: the latest message per url wins."""
     store = Workspace(spark, data_dir).copy_store()
     changes = upsert_corrections(enriched_articles(spark, data_dir), store, embedding_size)
@@ -158,7 +164,8 @@ def ingest_crash_recovery(spark: SparkSession, data_dir: str, embedding_size: in
     before = _sink_items(work.copy_sinks(embedding_size))
 
     def reopen(unavailable: str | None = None) -> Sinks:
-        sinks = Sinks(*map(work.table, (layouts.JOURNAL, layouts.STORE, layouts.INDEX, layouts.LANDING)), embedding_size)
+        tables = map(work.table, (layouts.JOURNAL, layouts.STORE, layouts.INDEX, layouts.LANDING))
+        sinks = Sinks(*tables, embedding_size)
         return replace(sinks, **{unavailable: UnavailableSink(getattr(sinks, unavailable))}) if unavailable else sinks
 
     with suppress(SinkUnavailable):

@@ -42,7 +42,8 @@ SELECT seq, url, write_date, store_status, store_status = 'inserted' AS indexed,
 LOAD_OUTCOME_COUNTS = f"""
 WITH {OUTCOMES},
 events AS (
-    SELECT unnest([store_status, if(store_status = 'inserted', 'indexed', 'skipped'), if(landed, 'landed', 'name_taken')])
+    SELECT unnest(
+        [store_status, if(store_status = 'inserted', 'indexed', 'skipped'), if(landed, 'landed', 'name_taken')])
         AS status
     FROM outcomes)
 SELECT sink, status, count(events.status) AS n

@@ -39,7 +39,7 @@ def category_text_model(spark: SparkSession, data_dir: str, test_from: date = TE
 def category_embedding_model(
     spark: SparkSession, data_dir: str, test_from: date = TEST_FROM, embedding_size: int = STORED_EMBEDDING_SIZE
 ) -> DataFrame:
-    """Learn categories from the embeddings of earlier articles, which saves one model call, and predict them for all."""
+    """Learn categories from the embeddings of earlier articles and predict them for all, which saves a model call."""
     path = Workspace(spark, data_dir).path("model")
     usable = read_store(spark, data_dir).where(is_full_vector(F.col("embedding"), embedding_size))
     articles = with_subset(usable, test_from).select("id", "subset", "category", "embedding")

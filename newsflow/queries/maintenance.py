@@ -63,7 +63,9 @@ def store_reclassify_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def store_restore_from_archive(spark: SparkSession, data_dir: str, embedding_size: int = STORED_EMBEDDING_SIZE) -> DataFrame:
+def store_restore_from_archive(
+    spark: SparkSession, data_dir: str, embedding_size: int = STORED_EMBEDDING_SIZE
+) -> DataFrame:
     """Reload the archived articles that the store lacks, without calling a model, and read them back."""
     work = Workspace(spark, data_dir)
     store, archive = work.copy_store(), read_table(spark, data_dir, "archive_records")

@@ -113,6 +113,7 @@ def feed_to_report(spark: SparkSession, data_dir: str, embedding_size: int = STO
     publish_new_articles(read_polls(spark, data_dir), recorded_web(spark, data_dir), outbox)
     quarantine_invalid(outbox.read(), work.table(layouts.QUARANTINE))
     articles = OfflineModels(embedding_size=embedding_size)(to_articles(outbox.read()).where("is_valid"))
-    load(articles, Sinks(work.table(layouts.JOURNAL), landing=landing, embedding_size=embedding_size, landing_key="link"))
+    journal = work.table(layouts.JOURNAL)
+    load(articles, Sinks(journal, landing=landing, embedding_size=embedding_size, landing_key="link"))
     save_all_reports(landing.read(), reports)
     return reports.read().drop("report_date")

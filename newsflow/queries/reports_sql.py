@@ -46,7 +46,8 @@ FOLDERS_AFTER_ARCHIVING = f"""
 WITH {ALL_RECORDS}
 SELECT 'archive' AS folder, file_name, origin = 'landing' AS moved, landed_at, link, write_date FROM records
 UNION ALL
-SELECT 'landing', file_name, false, landed_at, link, write_date FROM landed SEMI JOIN archive_records USING (file_name)"""
+SELECT 'landing', file_name, false, landed_at, link, write_date
+FROM landed SEMI JOIN archive_records USING (file_name)"""
 
 COMPACTED_ARCHIVE = f"""
 WITH {ALL_RECORDS}

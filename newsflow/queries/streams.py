@@ -31,7 +31,9 @@ def extract_feed_articles_stream(spark: SparkSession, data_dir: str) -> DataFram
     return unpack(outbox.read().select("poll_id", "payload")).select("link", "poll_id", "title", "published", "content")
 
 
-def ingest_messages_stream(spark: SparkSession, data_dir: str, embedding_size: int = STORED_EMBEDDING_SIZE) -> DataFrame:
+def ingest_messages_stream(
+    spark: SparkSession, data_dir: str, embedding_size: int = STORED_EMBEDDING_SIZE
+) -> DataFrame:
     """Consume the topic into the three sinks, and list the new store rows with their number of search documents."""
     work = Workspace(spark, data_dir)
     enrich = RecordedReplies(read_table(spark, data_dir, "model_replies"), small_batches=True)
@@ -99,11 +101,12 @@ def stream_daily_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_keyword_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count keywords over sliding six-hour windows of publication time. Windows that are still open are included."""
     work = Workspace(spark, data_dir)
+    closed = work.path("windows")
     run_with_restarts(
-        lambda files: keywords.count_windows(read_files(files), work.path("windows"), work.path("aside"), work.runner()),
+        lambda files: keywords.count_windows(read_files(files), closed, work.path("aside"), work.runner()),
         _replay_by_time(spark, data_dir, "landing_files", "landed_at"),
     )
-    return spark.read.parquet(work.path("windows")).unionByName(keywords.open_windows(spark, work.runner()))
+    return spark.read.parquet(closed).unionByName(keywords.open_windows(spark, work.runner()))
 
 
 def stream_keyword_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +128,8 @@ def stream_category_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda topic: messages.score_categories(topic, work.path("model"), predictions, work.runner()),
         _replay_topic(spark, data_dir),
     )
-    hosted = read_table(spark, data_dir, "model_replies").select("seq", as_label(F.col("category_reply")).alias("hosted"))
+    replies = read_table(spark, data_dir, "model_replies")
+    hosted = replies.select("seq", as_label(F.col("category_reply")).alias("hosted"))
     return predictions.read().join(hosted, "seq", "left")
 
 

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from newsflow.functions.json_text import parse_embedding, parse_keywords
 
 
-def read_articles(spark: SparkSession, url: str, table: str, options: Mapping[str, str], connections: int = 16) -> DataFrame:
+def read_articles(
+    spark: SparkSession, url: str, table: str, options: Mapping[str, str], connections: int = 16
+) -> DataFrame:
     """Read the table as store rows, in ``connections`` ranges of id."""
     reader = spark.read.format("jdbc").options(url=url, preferTimestampNTZ="true", **options)
     lowest, highest = reader.option("dbtable", f"(SELECT min(id) AS lo, max(id) AS hi FROM {table}) ids").load().first()
-    ranges = {"partitionColumn": "id", "lowerBound": lowest or 0, "upperBound": highest or 0, "numPartitions": connections}
-    return from_database_rows(reader.options(dbtable=table, **ranges).load())
+    ranges = {"partitionColumn": "id", "lowerBound": lowest or 0, "upperBound": highest or 0}
+    return from_database_rows(reader.options(dbtable=table, numPartitions=connections, **ranges).load())
 
 
 def append_new_articles(articles: DataFrame, url: str, table: str, options: Mapping[str, str]) -> None:

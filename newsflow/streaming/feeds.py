@@ -56,7 +56,8 @@ def drop_repeated_links(
         )
         before = F.lag("last_at").over(Window.partitionBy("link").orderBy("stretch"))
         is_fresh = F.coalesce(F.col("first.polled_at") > before + memory, F.lit(True))
-        passed.append(stretches.select("link", "first.*", is_fresh.alias("fresh")).where("fresh AND poll_id IS NOT NULL"), batch)
+        firsts = stretches.select("link", "first.*", is_fresh.alias("fresh"))
+        passed.append(firsts.where(F.col("fresh") & F.col("poll_id").isNotNull()), batch)
 
         latest = stretches.groupBy("link").agg(F.max("last_at").alias("polled_at"))
         now = rows.select("polled_at").union(stretches.select("last_at")).agg(F.max("polled_at")).scalar()
@@ -77,7 +78,8 @@ def watch_outages(
         if feeds.has(batch):
             return
         good = F.coalesce(F.array_size("entries"), F.lit(0)) > 0
-        judged = parse_polls(rows).select("feed_url", *POLL_ORDER, (~good).cast("bigint").alias("bad_polls"), good.alias("good"))
+        flags = good.alias("good"), (~good).cast("bigint").alias("bad_polls")
+        judged = parse_polls(rows).select("feed_url", *POLL_ORDER, *flags)
         stretches = _feed_stretches(judged.unionByName(feeds.read().withColumn("good", F.lit(True))), tolerance)
         alerts.append(_outages(stretches, tolerance), batch)
         feeds.replace(_last_good_polls(stretches), batch)
@@ -92,7 +94,8 @@ def _stretch(length: timedelta) -> Column:
 def _feed_stretches(polls: DataFrame, tolerance: timedelta) -> DataFrame:
     """Per feed and stretch: its first and last good poll, each with a running count of the bad polls before it."""
     counted = running_total(materialize(polls), ["feed_url", *POLL_ORDER], "bad_polls", "bad_so_far")
-    good_poll = F.when(F.col("good"), F.struct(*POLL_ORDER, (F.col("bad_so_far") - F.col("bad_polls")).alias("bad_before")))
+    bad_before = F.col("bad_so_far") - F.col("bad_polls")
+    good_poll = F.when(F.col("good"), F.struct(*POLL_ORDER, bad_before.alias("bad_before")))
     return materialize(
         counted.groupBy("feed_url", _stretch(tolerance)).agg(
             F.min(good_poll).alias("first"), F.max(good_poll).alias("last"), F.max("bad_so_far").alias("bad_so_far")
@@ -114,4 +117,5 @@ def _outages(stretches: DataFrame, tolerance: timedelta) -> DataFrame:
 def _last_good_polls(stretches: DataFrame) -> DataFrame:
     latest = stretches.groupBy("feed_url").agg(F.max("last").alias("last"), F.max("bad_so_far").alias("bad_so_far"))
     bad_since = F.col("bad_so_far") - F.col("last.bad_before")
-    return latest.dropna(subset="last").select("feed_url", "last.polled_at", "last.poll_id", bad_since.alias("bad_polls"))
+    ever_good = latest.dropna(subset="last")
+    return ever_good.select("feed_url", "last.polled_at", "last.poll_id", bad_since.alias("bad_polls"))

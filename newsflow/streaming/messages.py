@@ -82,8 +82,9 @@ def pair_with_replies(
         to_instant(F.col("replied_at")).alias("replied"),
     ).withWatermark("replied", delay)
     in_time = F.col("replied").between(F.col("sent") - early, F.col("sent") + patience)
+    answered = F.col("reply_to").isNotNull().alias("answered")
     return asked.join(answers, (F.col("seq") == F.col("reply_to")) & in_time, "left").select(
-        "seq", "sent_at", F.col("reply_to").isNotNull().alias("answered"), "replied_at", "category_reply", "keyword_reply"
+        "seq", "sent_at", answered, "replied_at", "category_reply", "keyword_reply"
     )
 
 

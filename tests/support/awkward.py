@@ -12,7 +12,8 @@ from tests.support.builders import NOON, article, document, item, landing_file,
 
 WORDS = ["증시", "증시", "금리", "야구", "Bank", "BANK", "école", "a", "x1y", "7", "🌧", "ａｂ", "𝐚𝐛", "투표,", "aaaa"]
 SPACES = [" ", " ", "  ", "\n\n", "\u00a0", "\u3000", "\x1f", "\t"]
-KEYWORDS = ["증시", "증시", " 증시", "금리", "Bank", "bank", "big  bank", "big bank", "\u00e9", "e\u0301", "", " ", None, "ａ", "🌧"]
+KEYWORDS = ["증시", "증시", " 증시", "금리", "Bank", "bank", "big  bank", "big bank"]
+KEYWORDS += ["é", "e\u0301", "", " ", None, "ａ", "🌧"]
 TITLES = ["속보", "속보!", "[단독] AI, 3.5% 상승 🌧", "", " ", "x" * 200, "🌧" * 200, "x" * 201, "Ⅳ ² a-b_c/d"]
 GOOD_DATES = [
     "2024-01-02",
@@ -25,7 +26,8 @@ GOOD_DATES = [
     "2023-03-12T02:30:00",
     "1988-07-01T00:00:00Z",
 ]
-BAD_DATES = ["", "2024", "2024-02-30", "2024-01-02T24:00", " 2024-01-02", "2024-01-02\n", "2024-01-02Z", "Tue, 02 Jan 2024"]
+BAD_DATES = ["", "2024", "2024-02-30", "2024-01-02T24:00", " 2024-01-02", "2024-01-02\n", "2024-01-02Z"]
+BAD_DATES += ["Tue, 02 Jan 2024"]
 BAD_VECTORS = [[], [1.0], vector(math.nan), vector(math.inf), vector(-math.inf), vector(None), vector(1.0) + [1.0]]
 BROKEN_JSON = ["", "null", "[]", "7", '"text"', "test-message", "{}", '{"title": "cut', "{'title': 'quoted'}"]
 
@@ -159,12 +161,14 @@ def _record(draw: random.Random) -> dict:
 
 def _file(draw: random.Random, name: str) -> tuple:
     name, landed_at, body = landing_file(name, _moment(draw, hours=1), **_record(draw))
-    return name, landed_at, draw.choices([body, draw.choice([*BROKEN_JSON, body[:-1], body * 2, f"[{body}]"])], [8, 2])[0]
+    broken = draw.choice([*BROKEN_JSON, body[:-1], body * 2, f"[{body}]"])
+    return name, landed_at, draw.choices([body, broken], [8, 2])[0]
 
 
 def _archived(draw: random.Random, name: str) -> dict:
     run = datetime(2024, 1, draw.randint(2, 4), 1)
-    return {"file_name": name, "landed_at": _moment(draw, hours=3) + timedelta(hours=1), "archived_at": run, **_record(draw)}
+    landed_at = _moment(draw, hours=3) + timedelta(hours=1)
+    return {"file_name": name, "landed_at": landed_at, "archived_at": run, **_record(draw)}
 
 
 def _lexicon_entry(draw: random.Random) -> tuple:

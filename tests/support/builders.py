@@ -73,7 +73,8 @@ def rss(*items: str) -> str:
 
 
 def page(*paragraphs: str) -> str:
-    return "<html><body>" + "".join(f'<p class="content_text text-l">{text}</p>' for text in paragraphs) + "</body></html>"
+    body = "".join(f'<p class="content_text text-l">{text}</p>' for text in paragraphs)
+    return f"<html><body>{body}</body></html>"
 
 
 def payload(**fields: object) -> str:
@@ -99,7 +100,7 @@ def document(index_id: str, stored: dict, **fields: object) -> dict:
     return {"index_id": index_id, "id": stored["id"], "doc": doc | fields}
 
 
-def record(**fields: str | None) -> dict:
+def record(**fields: object) -> dict:
     defaults = {
         "title": "제목",
         "writer": "writer",

@@ -6,7 +6,9 @@ from collections.abc import Callable
 import requests
 
 
-def answering(session: requests.Session, answer: Callable[[requests.PreparedRequest], tuple[int, str]]) -> requests.Session:
+def answering(
+    session: requests.Session, answer: Callable[[requests.PreparedRequest], tuple[int, str]]
+) -> requests.Session:
     class Adapter(requests.adapters.BaseAdapter):
         def send(self, request, **options):
             response = requests.Response()

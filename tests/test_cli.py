@@ -37,7 +37,8 @@ def test_from_feeds_to_the_nightly_run(spark, run, tmp_path):
     run(f"nightly --date 2024-01-03 {SINKS} --archive @archive --reports @reports")
     run("backfill --landing @landing --archive @archive --reports @rebuilt")
     for name in ("reports", "rebuilt"):
-        assert_same_rows(layouts.REPORTS.at(spark, tmp_path / name).read().select("keyword", "count"), [("요약", 2), ("증시", 1)])
+        saved = layouts.REPORTS.at(spark, tmp_path / name).read()
+        assert_same_rows(saved.select("keyword", "count"), [("요약", 2), ("증시", 1)])
     assert layouts.LANDING.at(spark, tmp_path / "landing").read().isEmpty()
 
     run("restore --archive @archive --store @restored")

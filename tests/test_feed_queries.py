@@ -21,7 +21,8 @@ def test_feed_entries(spark, data_dir):
 
 
 def test_published_articles(spark, data_dir):
-    expected = [(a.link, a.title, a.summary, a.published, a.author, a.content) for a in plain.crawled_articles(data_dir)]
+    articles = plain.crawled_articles(data_dir)
+    expected = [(a.link, a.title, a.summary, a.published, a.author, a.content) for a in articles]
     assert_same_rows(extract.extract_feed_articles(spark, data_dir), expected)
 
 
@@ -91,12 +92,14 @@ def test_poll_health(spark, data_dir):
 
 def test_crawl_health(spark, data_dir):
     expected = []
-    hosts = plain.grouped(plain.responses(data_dir), lambda r: regex.split("[/:?#]", r.url.partition("://")[2])[0].lower())
+    responses = plain.responses(data_dir)
+    hosts = plain.grouped(responses, lambda row: regex.split("[/:?#]", row.url.partition("://")[2])[0].lower())
     for host, rows in hosts.items():
         unanswered, failed = sum(row.http_status is None for row in rows), sum(row.failed for row in rows)
         empty = sum(not row.failed and not row.body for row in rows)
         usable = (len(rows) - failed - empty) / len(rows)
-        expected.append((host, len(rows), len({row.url for row in rows}), unanswered, failed - unanswered, empty, usable))
+        urls = len({row.url for row in rows})
+        expected.append((host, len(rows), urls, unanswered, failed - unanswered, empty, usable))
     assert_same_rows(extract.crawl_health_by_host(spark, data_dir), expected)
 
 
@@ -116,7 +119,8 @@ def test_retry_recovery(spark, data_dir, as_if_large):
 def test_feed_to_report(spark, data_dir):
     valid = [a for a in plain.crawled_articles(data_dir) if None not in (a.title, a.summary, a.published)]
     expected = []
-    for day, articles in plain.grouped(valid, lambda a: (plain.iso_time(a.published) or a.poll.polled_at).date()).items():
+    by_day = plain.grouped(valid, lambda a: (plain.iso_time(a.published) or a.poll.polled_at).date())
+    for day, articles in by_day.items():
         counts = Counter(term for a in articles for term in plain.frequent_terms(a.content or a.summary))
         expected += [(day, rank, *pair) for rank, pair in enumerate(plain.top(counts, 10), 1)]
     assert_same_rows(reports.feed_to_report(spark, data_dir), expected)

@@ -23,14 +23,14 @@ def check(spark, expression, cases: dict, data_type="string") -> None:
 
 
 @settings(max_examples=5, deadline=None, database=None)
-@given(st.lists(st.text(text.WHITE_SPACE + "a가🌧​", max_size=12), min_size=50, max_size=50))
+@given(st.lists(st.text(text.WHITE_SPACE + "a가🌧\u200b", max_size=12), min_size=50, max_size=50))
 def test_stripping_and_counting_words_agree_with_python(spark, values):
     both = evaluate(spark, lambda value: F.struct(text.strip(value), text.word_count(value)), values)
     assert [tuple(pair.values()) for pair in both] == [(value.strip(), len(value.split())) for value in values]
 
 
 def test_model_input_is_cut_only_when_a_word_follows(spark):
-    cases = {None: None, "": "", "  ": "  ", " one　two  ": " one　two  ", " one \n two three": " one \n two"}
+    cases = {None: None, "": "", "  ": "  ", " one\u3000two  ": " one\u3000two  ", " one \n two three": " one \n two"}
     check(spark, lambda value: text.model_input(value, limit=2), cases)
 
 
@@ -57,9 +57,11 @@ def test_iso_times(spark):
 
 
 def test_times_survive_the_trip_through_text_and_instants(spark):
-    moments = [datetime(2024, 3, 10, 2, 30), datetime(2023, 11, 5, 1, 30, 0, 120), datetime(1969, 12, 31, 23, 59, 59, 5)]
+    skipped_in_new_york, doubled_in_new_york = datetime(2024, 3, 10, 2, 30), datetime(2023, 11, 5, 1, 30, 0, 120)
+    moments = [skipped_in_new_york, doubled_in_new_york, datetime(1969, 12, 31, 23, 59, 59, 5)]
     check(spark, times.iso_text, {moment: moment.isoformat() for moment in moments}, "timestamp_ntz")
-    check(spark, lambda value: times.from_instant(times.to_instant(value)), dict(zip(moments, moments)), "timestamp_ntz")
+    there_and_back = evaluate(spark, lambda time: times.from_instant(times.to_instant(time)), moments, "timestamp_ntz")
+    assert there_and_back == moments
 
 
 def test_only_a_whole_json_array_is_a_keyword_list(spark):
@@ -93,7 +95,8 @@ def test_feed_documents_are_read_like_a_strict_parser_would(spark):
     whole = rss(item(title="a"))
     documents = [
         rss("<item/>", "<item><title/><link a='1'> x </link></item>", "<image><item><title>no</title></item></image>"),
-        rss("<item><title>a <![CDATA[<b>&amp;]]> &amp;<!-- c --> &#x1F327;</title><dc:date/><pubDate>p</pubDate></item>"),
+        rss("<item><title>a <![CDATA[<b>&amp;]]> &amp;<!-- c --> &#x1F327;</title></item>"),
+        rss("<item><dc:date/><pubDate>p</pubDate></item>"),
         "<!-- c --><!DOCTYPE rss><rss><channel><item><title>null</title></item></channel><channel/></rss><!-- c -->",
         *(rss(), "<rss></rss>", "<rss/>", "<rss><channel/></rss>"),
         *(whole + "junk", whole + "<x/>", whole + "<rss></rss>", whole[:-8], " " + whole, f"<x>{whole[22:]}</x>"),
@@ -106,7 +109,8 @@ def test_page_bodies_are_read_like_a_real_parser_would(spark):
     wanted = '"content_text text-l"'
     pages = [
         page(" a <b>b</b> ", "", "c &amp;amp; d&nbsp;", "1 < 2 > 0", "<a title='x>y'>link</a>&#8217;&copy"),
-        f"<P\nid=x title='a > b' CLASS = {wanted} hidden>yes</P ><p data-class={wanted}>no</p><pre class={wanted}>no</pre>",
+        f"<P\nid=x title='a > b' CLASS = {wanted} hidden>yes</P >",
+        f"<p data-class={wanted}>no</p><pre class={wanted}>no</pre>",
         f"<p title=' class={wanted}'>no</p><p class='text-l content_text'>no</p><p class='CONTENT_TEXT TEXT-L'>no</p>",
         f"<!-- {page('no')} --><script>x = '{page('no')}'</script><STYLE>{page('no')}</STYLE>{page('yes')}",
         f"<p class={wanted}>unclosed<p class={wanted}>next</p>",

@@ -69,7 +69,11 @@ def test_raw_dump_and_quarantine_can_be_repeated(spark, awkward, work):
 def test_a_load_fills_all_three_sinks(spark, tmp_path):
     data_dir = write_dataset(
         tmp_path,
-        topic_messages=[(1, NOON, payload(title="x" * 201)), (2, NOON, payload()), (3, NOON, payload(title="b", link="b"))],
+        topic_messages=[
+            (1, NOON, payload(title="x" * 201)),
+            (2, NOON, payload()),
+            (3, NOON, payload(title="b", link="b")),
+        ],
         model_replies=[(1, NOON, None, None, vector(1)), (2, NOON, "경제", "가, 나", vector(0.5))],
         search_index=[document("orphan", article(900))],
     )
@@ -82,7 +86,8 @@ def test_a_load_fills_all_three_sinks(spark, tmp_path):
     assert stored == article(stored["id"], url="https://a.example/1", **fields) and stored["id"] > 900
     assert_same_rows(drift(sinks.index.read(), sinks.store.read()), [(900, "orphan", 1, "")])
 
-    lines = {line["seq"]: line for line in (json.loads(row.value) for row in spark.read.text(sinks.landing.read().inputFiles()).collect())}
+    written = [json.loads(row.value) for row in spark.read.text(sinks.landing.read().inputFiles()).collect()]
+    lines = {line["seq"]: line for line in written}
     assert all(isinstance(lines[seq][name], str) for seq in (1, 2, 3) for name in RECORD_FIELDS)
     assert (lines[2]["keywords"], lines[3]["keywords"], lines[3]["embedding"]) == ('["가"," 나"]', "[]", "[]")
 
@@ -122,7 +127,8 @@ def test_a_report_replaces_only_its_own_date_and_an_empty_day_writes_nothing(spa
     assert reports.version().number == 0
     report.save_all_reports(records, reports)
     others = rows_of(reports.read().where(F.col("report_date") != REPORT_DATE))
-    report.save_daily_report(records.where("day = '2024-01-02'").limit(1).withColumn("keywords", F.lit('["new"]')), REPORT_DATE, reports)
+    corrected = records.where("day = '2024-01-02'").limit(1).withColumn("keywords", F.lit('["new"]'))
+    report.save_daily_report(corrected, REPORT_DATE, reports)
     assert others
     assert_same_rows(reports.read(), [*others, (date(2024, 1, 2), 1, "new", 1, REPORT_DATE)])
 
@@ -179,7 +185,8 @@ def test_interrupted_compaction_retires_exactly_what_it_took(spark, awkward, wor
         archive.compact_finished_days(landing, archived, compacted, REPORT_DATE)
     with unchanged(compacted):
         archive.compact_finished_days(landing, archived, compacted, REPORT_DATE)
-    assert_same_rows(landing.read(), before.join(compacted.read().where("origin = 'landing'"), "file_name", "left_anti"))
+    taken = compacted.read().where("origin = 'landing'")
+    assert_same_rows(landing.read(), before.join(taken, "file_name", "left_anti"))
 
 
 def test_reconciling_keeps_the_other_documents_as_they_are_and_logs_each_deletion_once(work):
@@ -211,7 +218,8 @@ def test_repairing_or_rebuilding_leaves_no_drift(work, job):
 
 
 def test_reclassifying_changes_only_categories_even_across_a_stop(spark, awkward, work):
-    stored, indexed, lexicon = work.copy_store(), work.copy_index(), Lexicon(read_table(spark, awkward, "category_terms"))
+    stored, indexed = work.copy_store(), work.copy_index()
+    lexicon = Lexicon(read_table(spark, awkward, "category_terms"))
     articles, documents = stored.read().toArrow().to_pylist(), indexed.read().toArrow().to_pylist()
     fail_writes(stored)
     with pytest.raises(Stopped):
@@ -219,7 +227,8 @@ def test_reclassifying_changes_only_categories_even_across_a_stop(spark, awkward
     store.reclassify(stored, indexed, lexicon)
 
     classify = plain.lexicon_classifier(awkward)
-    new = {row["id"]: classify(row["content"]) for row in articles if row["category"] == "미분류" != classify(row["content"])}
+    guesses = {row["id"]: classify(row["content"]) for row in articles if row["category"] == "미분류"}
+    new = {id: category for id, category in guesses.items() if category != "미분류"}
     for id, fields in [(row["id"], row) for row in articles] + [(row["id"], row["doc"] or {}) for row in documents]:
         fields["category"] = new.get(id, fields.get("category"))
     assert new
@@ -232,16 +241,19 @@ def test_corrections_take_the_whole_article_and_can_be_repeated(spark, awkward,
     stored, articles = work.copy_store(), enriched_articles(spark, awkward)
     changes = store.upsert_corrections(articles, stored, 64)
     assert {row.action for row in changes.collect()} == {"inserted", "updated"}
-    assert_same_rows(stored.read().join(changes, "id", "left_semi"), articles.join(changes, "seq").select(stored.schema.names))
+    winners = articles.join(changes, "seq").select(stored.schema.names)
+    assert_same_rows(stored.read().join(changes, "id", "left_semi"), winners)
     with unchanged(stored):
         assert store.upsert_corrections(articles, stored, 64).isEmpty()
 
 
 def test_restoring_brings_back_whole_rows_once(spark, awkward, work):
-    archived, stored, refused = read_table(spark, awkward, "archive_records"), work.copy_store(), work.table(layouts.UNRESTORABLE)
+    archived = read_table(spark, awkward, "archive_records")
+    stored, refused = work.copy_store(), work.table(layouts.UNRESTORABLE)
     restored = store.restore_from_archive(archived, stored, refused, 64)
     assert {tuple(row.embedding) for row in stored.read().join(restored, "id").collect()} == {tuple(vector(0.5, 1))}
-    assert {"no_write_date", "title_too_long", "no_embedding"} <= {row.reject_reason for row in refused.read().collect()}
+    reasons = {row.reject_reason for row in refused.read().collect()}
+    assert {"no_write_date", "title_too_long", "no_embedding"} <= reasons
     with unchanged(stored, refused):
         assert store.restore_from_archive(archived, stored, refused, 64).isEmpty()
 
@@ -251,7 +263,8 @@ def night(work: Workspace, notices: list[str]) -> NightlyRun:
     if not work.table(layouts.STORE).version().number:
         work.copy_sinks(64)
         work.copy_archive()
-    return NightlyRun(REPORT_DATE, *(work.table(getattr(layouts, kind)) for kind in kinds), notices.append, timedelta(0))
+    tables = (work.table(getattr(layouts, kind)) for kind in kinds)
+    return NightlyRun(REPORT_DATE, *tables, notify=notices.append, retry_delay=timedelta(0))
 
 
 def test_retried_nightly_steps_report_the_same_counts(awkward, work):
@@ -276,7 +289,9 @@ def test_a_step_that_fails_twice_holds_back_the_rest_until_a_restart(awkward, wo
 
 def test_a_night_without_articles_archives_nothing_but_still_reconciles(spark, tmp_path):
     data_dir = write_dataset(
-        tmp_path, landing_files=[landing_file("old.json", write_date="2023-01-01")], search_index=[document("a", article(1))]
+        tmp_path,
+        landing_files=[landing_file("old.json", write_date="2023-01-01")],
+        search_index=[document("a", article(1))],
     )
     expected = [("archive", "moved", 0), ("archive", "left", 1), ("reconcile", "deleted", 1), ("reconcile", "kept", 0)]
     assert_same_rows(night(Workspace(spark, data_dir), []).run(), expected)

@@ -130,7 +130,8 @@ def test_learned_embeddings_bring_a_category_together(spark, large):
     category = {row.id: row.category for row in plain.table(large, "article_store")}
     embedded = [row for row in rows_of(learning.embedding_text_model(spark, large)) if any(row[1])]
     assert len(embedded) >= 0.95 * len(category)
-    labels, vectors = map(np.array, zip(*((category[id], vector) for id, vector in embedded if category[id] in CATEGORIES)))
+    labelled = [(category[id], vector) for id, vector in embedded if category[id] in CATEGORIES]
+    labels, vectors = map(np.array, zip(*labelled))
     cosines = vectors @ vectors.T
     np.fill_diagonal(cosines, -2)
     assert np.mean(labels[cosines.argmax(axis=1)] == labels) >= 0.6

@@ -37,7 +37,8 @@ def test_stream_loads_what_the_batch_would(spark, data_dir):
 
 def test_offline_load(spark, data_dir):
     result = ingest.ingest_messages_offline(spark, data_dir)
-    sql = f"""WITH {ARTICLES} SELECT url, min(seq), arg_min(content, seq) FROM articles ANTI JOIN article_store USING (url)
+    sql = f"""WITH {ARTICLES} SELECT url, min(seq), arg_min(content, seq)
+              FROM articles ANTI JOIN article_store USING (url)
               WHERE length(title) <= 200 AND length(url) <= 200 AND length(writer) <= 255 GROUP BY url"""
     classify = plain.lexicon_classifier(data_dir)
     expected = [
@@ -86,7 +87,8 @@ def test_restore_from_archive(spark, data_dir):
     result = maintenance.store_restore_from_archive(spark, data_dir)
     sql = f"""
         WITH {ARCHIVED}
-        SELECT link AS url, file_name, title, writer, written_at AS write_date, category, coalesce(items, []) AS keywords
+        SELECT link AS url, file_name, title, writer, written_at AS write_date, category,
+            coalesce(items, []) AS keywords
         FROM archived
         WHERE length(title) <= 200 AND length(link) <= 200 AND length(writer) <= 255 AND length(category) <= 50
             AND content IS NOT NULL AND written_at IS NOT NULL AND {full_vector(json_list("embedding", "FLOAT"))}

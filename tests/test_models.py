@@ -16,8 +16,10 @@ from tests.support.compare import assert_same_rows
 @pytest.fixture(scope="module")
 def store(spark, tmp_path_factory):
     economy = [article(id, content="오늘 오늘 증시 금리", keywords=[" 증시"]) for id in range(6)]
-    sport = [article(id, content="오늘 오늘 야구", category="스포츠", keywords=["야구"], embedding=vector(0, 1)) for id in range(6, 10)]
-    return read_table(spark, write_dataset(tmp_path_factory.mktemp("store"), article_store=economy + sport), "article_store")
+    baseball = {"content": "오늘 오늘 야구", "category": "스포츠", "keywords": ["야구"], "embedding": vector(0, 1)}
+    sport = [article(id, **baseball) for id in range(6, 10)]
+    data_dir = write_dataset(tmp_path_factory.mktemp("store"), article_store=economy + sport)
+    return read_table(spark, data_dir, "article_store")
 
 
 def test_trained_models_enrich_new_text_and_survive_saving(spark, store, tmp_path):
@@ -40,7 +42,8 @@ def test_embedding_classifier_survives_saving(spark, store, tmp_path):
 
 @pytest.mark.parametrize(("rows", "label", "confidence"), [("false", "미분류", 0.0), ("id > 5", "스포츠", 1.0)])
 def test_classifiers_with_fewer_than_two_labels(store, rows, label, confidence):
-    assert_same_rows(TextClassifier.fit(store.where(rows)).predict(store, "id").select("predicted").distinct(), [(label,)])
+    from_text = TextClassifier.fit(store.where(rows)).predict(store, "id")
+    assert_same_rows(from_text.select("predicted").distinct(), [(label,)])
     answers = EmbeddingClassifier.fit(store.where(rows)).predict(store).select("predicted", "confidence")
     assert_same_rows(answers.distinct(), [(label, confidence)])
 

@@ -1,4 +1,4 @@
-"""Crawling and hosted-model calls through the real HTTP client. Sites, replies and the key are made up for the tests."""
+"""Crawling and hosted-model calls through the real HTTP client. Sites, replies and key are made up for the tests."""
 
 import json
 import sys
@@ -73,12 +73,14 @@ def test_a_second_crawl_polls_again_but_fetches_no_page_twice(spark, tmp_path):
     for _ in range(2):
         crawl(spark.createDataFrame([(FEED,)], "feed_url string"), LiveWeb(site_client), polls, responses)
     assert_same_rows(polls.read().select("poll_id"), [(1,), (2,)])
-    assert_same_rows(responses.read().select("url", "html"), [(DOWN, None), *((url, SITE[url][1]) for url in (OLD, NEW, GONE))])
+    expected = [(DOWN, None), *((url, SITE[url][1]) for url in (OLD, NEW, GONE))]
+    assert_same_rows(responses.read().select("url", "html"), expected)
 
 
 def test_live_feeds_are_polled_again_and_again(spark, tmp_path):
     web, outbox = LiveWeb(site_client), layouts.OUTBOX.at(spark, tmp_path / "outbox")
-    feeds, runner = spark.createDataFrame([(FEED,)], "feed_url string"), Runner(str(tmp_path / "progress"), interval=timedelta(0))
+    feeds = spark.createDataFrame([(FEED,)], "feed_url string")
+    runner = Runner(str(tmp_path / "progress"), interval=timedelta(0))
     stream = follow_live_feeds(feeds, web, lambda polls: publish_new_articles(polls, web, outbox), runner)
     try:
         deadline = time.monotonic() + 120
@@ -93,7 +95,8 @@ def test_live_feeds_are_polled_again_and_again(spark, tmp_path):
 def test_hosted_calls_fail_one_by_one(spark, tmp_path):
     data_dir = write_dataset(tmp_path, topic_messages=[(1, NOON, payload()), (2, NOON, payload(content="busy"))])
     good, busy = enrichment.hosted_model_enrich(spark, data_dir, MODEL).orderBy("seq").collect()
-    assert (good.category_reply, good.keyword_reply, good.embedding, good.errors) == ("카테고리: 경제", "요약,None", [0.5, 1], [])
+    assert (good.category_reply, good.keyword_reply) == ("카테고리: 경제", "요약,None")
+    assert (good.embedding, good.errors) == ([0.5, 1], [])
     assert (busy.keyword_reply, busy.embedding) == ("busy,None", None)
     assert busy.replied_at and busy.errors[0].startswith("embedding: 429")
 
@@ -115,7 +118,8 @@ def test_a_model_is_set_up_once_per_task(spark):
         setups.add(1)
         return lambda text: str(1 // int(text))
 
-    replies = apply_model(spark.range(0, 100, 1, 2).selectExpr("id", "string(id) AS content"), "id", new_model).collect()
+    articles = spark.range(0, 100, 1, 2).selectExpr("id", "string(id) AS content")
+    replies = apply_model(articles, "id", new_model).collect()
     assert [row.id for row in replies if row.error] == [0]
     assert len(replies) == 100 and setups.value == 2
 
@@ -123,4 +127,5 @@ def test_a_model_is_set_up_once_per_task(spark):
 def test_an_answer_of_the_wrong_type_costs_only_its_own_row(spark):
     articles = spark.range(0, 3, 1, 1).selectExpr("id", "string(id) AS content")
     replies = apply_model(articles, "id", lambda: {"0": [1.5], "1": {"error": "quota"}}.get, "array<float>")
-    assert_same_rows(replies.selectExpr("id", "reply", "error IS NULL"), [(0, [1.5], True), (1, None, False), (2, None, False)])
+    expected = [(0, [1.5], True), (1, None, False), (2, None, False)]
+    assert_same_rows(replies.selectExpr("id", "reply", "error IS NULL"), expected)

@@ -35,7 +35,8 @@ def plan_of(result, capsys) -> str:
 def test_a_hot_key_is_spread_over_tasks_when_the_dimension_is_large(spark, as_if_large, set_conf):
     set_conf("spark.sql.adaptive.enabled", "false")
     rows = spark.range(4000).select("id", F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id")).alias("key"))
-    joined = lookup(rows, spark.range(2000).select(F.col("id").alias("key"), F.lit(1).alias("found")), "key", "id", "left")
+    dimension = spark.range(2000).selectExpr("id AS key", "1 AS found")
+    joined = lookup(rows, dimension, "key", spread_by="id", how="left")
     assert tuple(joined.agg(F.count("*"), F.sum("found")).first()) == (4000, 3800)
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 2000
 
@@ -56,23 +57,27 @@ def test_far_apart_seqs_get_consecutive_ids(spark):
 
 def test_components_of_a_long_chain_and_a_hub_across_many_tasks(spark):
     nodes = random.Random(1).sample(range(-50, 550), 600)
-    edges = [*zip(nodes[:300], nodes[1:300]), *((nodes[300], node) for node in nodes[301:590]), (nodes[598], nodes[599])]
+    chain, hub = zip(nodes[:300], nodes[1:300]), ((nodes[300], node) for node in nodes[301:590])
+    edges = [*chain, *hub, (nodes[598], nodes[599])]
     found = graph.connected_components(spark.createDataFrame(edges, "a bigint, b bigint"), edges_per_task=100)
     assert_same_rows(found, [(node, root) for node, root in plain.components(nodes, edges).items() if node != root])
 
 
 def test_pagerank_of_a_split_hub_and_a_slowly_mixing_chain(spark):
-    edges = {(0, leaf): leaf for leaf in range(1, 60)} | {(node, node + 1): 1 for node in range(100, 130)} | {(200, 201): 9999}
+    hub, chain = {(0, leaf): leaf for leaf in range(1, 60)}, {(node, node + 1): 1 for node in range(100, 130)}
+    edges = hub | chain | {(200, 201): 9999}
     both_ways = edges | {(b, a): weight for (a, b), weight in edges.items()}
     nodes = {node for node, _ in both_ways}
-    ranks = graph.pagerank(spark.createDataFrame([(*edge, weight) for edge, weight in edges.items()]), edges_per_chunk=2)
+    rows = spark.createDataFrame([(*edge, weight) for edge, weight in edges.items()])
+    ranks = graph.pagerank(rows, edges_per_chunk=2)
     exact = plain.walk_scores(nodes, both_ways, base=0.15 / len(nodes))
     assert dict(ranks.select("node", "score").collect()) == pytest.approx(exact, rel=1e-3)
 
 
 def test_a_runaway_keyword_list_counts_in_full(spark):
     lists = [[f"k{number:02}" for number in range(size)] for size in (23, 5, 4)]
-    counts = keywords.pair_counts(spark.createDataFrame([(items,) for items in lists], "keywords array<string>"), segment_size=4)
+    rows = spark.createDataFrame([(items,) for items in lists], "keywords array<string>")
+    counts = keywords.pair_counts(rows, segment_size=4)
     expected = Counter(pair for items in lists for pair in combinations(items, 2))
     assert_same_rows(counts, [(*pair, count) for pair, count in expected.items()])
 
@@ -85,7 +90,10 @@ def test_tiles_cover_only_what_is_within_reach(spark):
 @pytest.fixture(scope="module")
 def many_copies(tmp_path_factory) -> str:
     draw = random.Random(3)
-    others = [article(id, embedding=vector(1, draw.gauss(0, 1)), write_date=NOON + timedelta(hours=9 * id)) for id in range(30)]
+    others = [
+        article(id, embedding=vector(1, draw.gauss(0, 1)), write_date=NOON + timedelta(hours=9 * id))
+        for id in range(30)
+    ]
     copies = [article(id, write_date=NOON + timedelta(hours=draw.choice([0, 0, 0, 30, 100]))) for id in range(30, 90)]
     return write_dataset(tmp_path_factory.mktemp("copies"), article_store=others + copies)
 

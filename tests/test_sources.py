@@ -35,7 +35,7 @@ def test_kafka_records_become_messages(spark):
     rows = [(0, 7, sent, "가".encode()), (1, 7, sent, b"\xff"), (0, 8, sent, None)]
     records = spark.createDataFrame(rows, "partition int, offset bigint, timestamp timestamp, value binary")
     messages = from_kafka_records(records).orderBy("seq").collect()
-    assert [message.payload for message in messages] == ["가", "�", None]
+    assert [message.payload for message in messages] == ["가", "\ufffd", None]
     assert {message.sent_at for message in messages} == {datetime(2024, 1, 2)}
 
 

@@ -35,10 +35,13 @@ def failing_once_per_batch(start, table):
 
 def test_links_are_forgotten_when_their_memory_runs_out(spark, tmp_path):
     links_at = {0: "ab", 5: "a", 10: "ab", 16: "c"}
-    polls = [(at, "feed", NOON + timedelta(minutes=at), rss(*(item(link=x) for x in links))) for at, links in links_at.items()]
+    documents = {at: rss(*(item(link=link) for link in links)) for at, links in links_at.items()}
+    polls = [(at, "feed", NOON + timedelta(minutes=at), document) for at, document in documents.items()]
     work = Workspace(spark, write_dataset(tmp_path, feed_polls=polls))
     remembered, passed = work.table(layouts.REMEMBERED_LINKS), work.table(layouts.FRESH_SIGHTINGS)
-    start = failing_once_per_batch(lambda rows: feeds.drop_repeated_links(rows, remembered, passed, work.runner()), remembered)
+    start = failing_once_per_batch(
+        lambda rows: feeds.drop_repeated_links(rows, remembered, passed, work.runner()), remembered
+    )
     run_with_restarts(start, replay(work, "feed_polls", "polled_at", 4))
     assert_same_rows(passed.read().select("poll_id", "link"), [(0, "a"), (0, "b"), (10, "b"), (16, "c")])
     assert_same_rows(remembered.read().select("link"), [("c",)])
@@ -64,7 +67,9 @@ def test_the_monitor_counts_nothing_twice_with_retries_and_scattered_redeliverie
 def test_live_reports_count_no_file_twice_when_batches_are_retried(spark, awkward):
     work = Workspace(spark, awkward)
     reports = work.table(layouts.REPORTS)
-    start = failing_once_per_batch(lambda files: keywords.keep_reports_current(read_files(files), reports, work.runner()), reports)
+    start = failing_once_per_batch(
+        lambda files: keywords.keep_reports_current(read_files(files), reports, work.runner()), reports
+    )
     run_with_restarts(start, replay(work, "landing_files", "landed_at", 4))
     assert_matches_sql(reports.read().drop("report_date"), awkward, streams_sql.LANDED_DAILY_TOP_TEN)
 
@@ -86,7 +91,7 @@ def test_windows_close_and_late_files_are_kept_aside(spark, tmp_path):
 
 def test_a_burst_is_written_only_when_it_has_ended(spark, tmp_path):
     hours = [0, 6, 12, 19, 20, 21]
-    records = [{"file_name": str(at), "landed_at": NOON + timedelta(hours=at), "archived_at": NOON, **record()} for at in hours]
+    records = [record(file_name=str(at), landed_at=NOON + timedelta(hours=at), archived_at=NOON) for at in hours]
     work = Workspace(spark, write_dataset(tmp_path, archive_records=records))
     run_with_restarts(
         lambda rows: keywords.detect_bursts(rows, work.path("ended"), work.runner()),
@@ -98,7 +103,8 @@ def test_a_burst_is_written_only_when_it_has_ended(spark, tmp_path):
 
 def test_a_message_is_released_once_its_time_has_passed(spark, tmp_path):
     sent = [(seq, NOON + timedelta(hours=seq), "") for seq in range(3)]
-    work = Workspace(spark, write_dataset(tmp_path, topic_messages=sent, model_replies=[(1, sent[1][1], "경제", None, None)]))
+    replies = [(1, sent[1][1], "경제", None, None)]
+    work = Workspace(spark, write_dataset(tmp_path, topic_messages=sent, model_replies=replies))
     run_with_restarts(
         lambda topic, replies: work.runner().to_folder(messages.pair_with_replies(topic, replies), work.path("pairs")),
         replay(work, "topic_messages", "sent_at", 2),
