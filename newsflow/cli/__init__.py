@@ -4,14 +4,14 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from newsflow.cli import collect, maintain, report, tables
+from newsflow.cli import collect, maintain, report, tables, watch
 from newsflow.session import build_session
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="newsflow", description="Collect, enrich, load and report on news articles.")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in (*collect.COMMANDS, *report.COMMANDS, *maintain.COMMANDS, *tables.COMMANDS):
+    for command in (*collect.COMMANDS, *report.COMMANDS, *maintain.COMMANDS, *watch.COMMANDS, *tables.COMMANDS):
         command.add_to(subcommands)
     return parser
 

@@ -30,7 +30,8 @@ def rss_entries(document: Column) -> Column:
     """
     wrapped = F.concat(F.regexp_replace(document, _PROLOG, "<poll>"), F.lit("<complete>true</complete></poll>"))
     options = {"columnNameOfCorruptRecord": "broken", "ignoreSurroundingSpaces": "false", "excludeAttribute": "true"}
-    return F.when(document.rlike(_EPILOG), let(F.from_xml(wrapped, _ENVELOPE, options), _entries))
+    ends_with_root = document.endswith("</rss>\n") | document.endswith("</rss>") | document.rlike(_EPILOG)
+    return F.when(ends_with_root, let(F.from_xml(wrapped, _ENVELOPE, options), _entries))
 
 
 def _entries(envelope: Column) -> Column:

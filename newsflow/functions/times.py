@@ -11,6 +11,7 @@ from newsflow.rules import UTC_OFFSET
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _ISO_TIME = rf"\A((?!0000)\d{{4}}-\d\d-\d\d(?:\z|[T ]{_CLOCK}(?::[0-5]\d(?:\.\d{{1,6}})?)?))(Z|[+-]{_CLOCK})?\z"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_TWO_MILLENNIA = timedelta(days=730_485)
 _LOCAL_OFFSET = f"INTERVAL '{UTC_OFFSET}' HOUR TO MINUTE"
 
 
@@ -59,9 +60,16 @@ def from_micros(micros: Column) -> Column:
     return F.expr(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * micros
 
 
-def to_instant(time: Column) -> Column:
-    """The moment at which the local clock shows ``time``. Watermarks need this type."""
-    return F.timestamp_micros(to_micros(time - F.expr(_LOCAL_OFFSET)))
+def to_event_time(time: Column) -> Column:
+    """``time`` as the type that watermarks need, 2,000 years later.
+
+    A stream's watermark starts at 1970, so without the shift it would drop the rows of a sender whose clock was reset.
+    """
+    return F.timestamp_micros(to_micros(time) + span_micros(_TWO_MILLENNIA))
+
+
+def from_event_time(event_time: Column) -> Column:
+    return from_micros(F.unix_micros(event_time) - span_micros(_TWO_MILLENNIA))
 
 
 def from_instant(instant: Column) -> Column:

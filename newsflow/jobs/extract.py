@@ -71,7 +71,7 @@ def crawl(feeds: DataFrame, fetcher: Fetcher, polls: Table, responses: Table, se
         recorded = responses.read()
         known = recorded.select("url") if seen is None else recorded.select("url").union(seen.select("url"))
         listed = sightings(polls.read_last_batch("crawl")).select(F.col("link").alias("url")).distinct()
-        pages = fetcher(absent_from(materialize(listed), known.distinct(), "url"))
+        pages = fetcher(absent_from(materialize(listed), known, "url"))
         responses.append(numbered(pages, ["fetched_at", "url"], "fetch_id", _next_number(recorded, "fetch_id")), batch)
 
     fetch_listed_pages()

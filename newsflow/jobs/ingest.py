@@ -19,7 +19,7 @@ from newsflow.operators.outcomes import with_outcomes
 from newsflow.operators.store import check_constraints, highest_id, new_urls, with_new_ids
 from newsflow.plans.staging import staged
 from newsflow.rules import EMBEDDING_SIZE
-from newsflow.sources.table import Table
+from newsflow.sources.table import Batch, Table
 
 _WRITER = "load"
 
@@ -39,20 +39,20 @@ class Sinks:
     landing_key: str = "file_name"
 
 
-def ingest(messages: DataFrame, enrich: Enricher, sinks: Sinks) -> DataFrame:
+def ingest(messages: DataFrame, enrich: Enricher, sinks: Sinks, *batches: Batch) -> DataFrame:
     """Validate, complete, enrich and load messages. Returns their journal rows; a replay changes no sink."""
-    return load(enrich(to_articles(messages)), sinks)
+    return load(enrich(to_articles(messages)), sinks, *batches)
 
 
-def load(articles: DataFrame, sinks: Sinks) -> DataFrame:
-    """Load enriched articles with distinct seqs, and return their journal rows.
+def load(articles: DataFrame, sinks: Sinks, *batches: Batch) -> DataFrame:
+    """Load enriched articles with distinct seqs, and return their journal rows. The journal records ``batches`` too.
 
     The store takes the first acceptable article per new url, the index takes exactly what the store took, and the
     landing folder takes the first article per new name whatever the store did.
     """
     finish_load(sinks)
     with staged(with_file_name(check_constraints(articles, sinks.embedding_size))) as checked:
-        sinks.journal.append(_decide(checked, sinks), sinks.journal.next_batch(_WRITER))
+        sinks.journal.append(_decide(checked, sinks), sinks.journal.next_batch(_WRITER), *batches)
     finish_load(sinks)
     return sinks.journal.read_last_batch(_WRITER)
 

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsflow.functions.arrays import let
 from newsflow.functions.json_text import to_json_object
 from newsflow.functions.text import or_else
 from newsflow.functions.times import parse_iso_time
@@ -32,9 +31,9 @@ def without_redeliveries(messages: DataFrame) -> DataFrame:
 
 def decode(messages: DataFrame) -> DataFrame:
     """Replace ``payload`` with ``is_valid`` and the six message fields. An invalid message becomes the placeholder."""
-    valid = F.col("parsed.fault").isNull()
+    valid = F.col("fault").isNull()
     fields = (
-        F.when(valid, F.variant_get("parsed.json", f"$.{name}", "string")).otherwise(placeholder).alias(name)
+        F.when(valid, F.variant_get("json", f"$.{name}", "string")).otherwise(placeholder).alias(name)
         for name, placeholder in _PLACEHOLDER.items()
     )
     kept = (name for name in messages.columns if name != "payload")
@@ -43,7 +42,7 @@ def decode(messages: DataFrame) -> DataFrame:
 
 def faults(messages: DataFrame) -> DataFrame:
     """One row per invalid message: the ``reason``, the first ``bad_field``, and how often it was delivered."""
-    invalid = _parse(messages).where(F.col("parsed.fault").isNotNull()).select("seq", "parsed.fault.*", "payload")
+    invalid = _parse(messages).where(F.col("fault").isNotNull()).select("seq", "fault.*", "payload")
     return invalid.groupBy(*invalid.columns).agg(F.count("*").alias("deliveries"))
 
 
@@ -70,8 +69,8 @@ def to_articles(messages: DataFrame) -> DataFrame:
 
 def _parse(messages: DataFrame) -> DataFrame:
     # A variant keeps each value's JSON type; from_json would accept the number 1 as the title "1".
-    parsed = let(F.try_parse_json("payload"), lambda json: F.struct(json.alias("json"), _fault(json).alias("fault")))
-    return with_costly_column(messages, "parsed", parsed)
+    parsed = with_costly_column(messages, "json", F.try_parse_json("payload"))
+    return with_costly_column(parsed, "fault", _fault(F.col("json")))
 
 
 def _fault(json: Column) -> Column:

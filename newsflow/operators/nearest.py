@@ -26,6 +26,8 @@ from newsflow.rules import EMBEDDING_SIZE
 # Bounds on everything that is gathered or broadcast: numbers in the pivots, and articles in the tuning sample.
 _MAX_PIVOT_NUMBERS = 2**24
 _TUNING_ARTICLES = 512
+
+_MIN_TUNING_PAIRS = 200
 _MIN_PROBES = 3
 _SCORES_AT_ONCE = 2**20
 
@@ -47,6 +49,8 @@ def approximate_neighbours(
 
     tuning_sample = _sample(vectors, total, _TUNING_ARTICLES, seed=2)
     truth = _exact_pairs(tuning_sample, vectors, embedding_size, size, min_similarity)
+    if len(truth[0]) < _MIN_TUNING_PAIRS and total > _TUNING_ARTICLES:
+        truth = _hardest_pairs(to_matrix(tuning_sample["embedding"], embedding_size), min_similarity)
     routed = materialize(_with_cells(vectors, pivots, _probes_needed(*truth, pivots, recall)))
 
     # Ties go to the lower id, so only the first few copies of a vector can be anyone's neighbour.
@@ -87,6 +91,14 @@ def _exact_pairs(
     return to_matrix(own, embedding_size), to_matrix(found["embedding"], embedding_size)
 
 
+def _hardest_pairs(vectors: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Where true neighbours are too rare to tune on: each vector, and one that only just counts as its neighbour."""
+    own = unit_rows(vectors)
+    noise = np.random.default_rng(0).standard_normal(own.shape)
+    sideways = unit_rows(noise - own * (noise * own).sum(axis=1, keepdims=True))
+    return own, cosine * own + math.sqrt(1 - cosine**2) * sideways
+
+
 def _probes_needed(own: np.ndarray, neighbours: np.ndarray, pivots: np.ndarray, recall: float) -> int:
     probes = _MIN_PROBES
     while len(own) and probes < len(pivots):

@@ -39,11 +39,15 @@ def lookup(rows: DataFrame, dimension: DataFrame, on: str, spread_by: str, how:
     return salted.join(copies, [on, "salt"], how).drop("salt")
 
 
-def absent_from(batch: DataFrame, table: DataFrame, on: str) -> DataFrame:
-    """The rows of a staged ``batch``, unique in ``on``, whose key ``table`` lacks.
+def narrowed_to(table: DataFrame, batch: DataFrame, on: str) -> DataFrame:
+    """Shrink ``table`` to the keys of a staged ``batch`` if those are few enough to broadcast; else leave it whole.
 
-    An anti join would shuffle every key of the table even for a tiny batch. Looking for the batch's keys in the
-    table first lets a small batch travel instead, and a large one reuses the same partitioning for both joins.
+    Use it before a shuffle, which would otherwise move the entire table even for a tiny batch.
     """
-    present = table.select(on).join(sized(batch.select(on)), on, "left_semi")
-    return batch.join(present.distinct(), on, "left_anti")
+    keys = batch.select(on)
+    return table.join(F.broadcast(keys), on, "left_semi") if fits_broadcast(keys) else table
+
+
+def absent_from(batch: DataFrame, table: DataFrame, on: str) -> DataFrame:
+    """The rows of a staged ``batch``, unique in ``on``, whose key ``table`` lacks."""
+    return batch.join(narrowed_to(table.select(on), batch, on).distinct(), on, "left_anti")

@@ -1,6 +1,7 @@
 """Row numbers and running totals over a whole table, without sending it through one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,31 +12,32 @@ from newsflow.plans.staging import materialize
 def in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Cut ``rows`` into balanced, consecutive slices of ``order``.
 
-    Adds the ``slice`` number and a ``position`` that rises by one from row to row within a slice. The result is
-    staged because the cuts come from a sample and could move if they were computed again.
+    Adds the ``slice`` number and the row's ``position`` in its slice, both from 0. The result is staged because the
+    cuts come from a sample and could move if they were computed again.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(
-        ordered.withColumns({"slice": F.spark_partition_id(), "position": F.monotonically_increasing_id()})
-    )
+    # The lower 33 bits of this id count the rows of a partition.
+    position = F.monotonically_increasing_id() % 2**33
+    return materialize(ordered.withColumns({"slice": F.spark_partition_id(), "position": position}))
 
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
     """Add consecutive numbers from ``start`` that follow ``order``."""
-    sliced = _with_earlier_slices(in_slices(rows, order), F.lit(1))
-    number = F.col("earlier") + (F.col("position") - F.col("first_position")) + start
+    sliced = in_slices(rows, order)
+    number = _total_before_slice(sliced, F.count("*")) + F.col("position") + start
     return sliced.select(*rows.columns, number.alias(name))
 
 
 def running_total(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add the sum of ``value`` over all rows up to and including this one in ``order``."""
-    sliced = _with_earlier_slices(in_slices(rows, order), F.col(value))
+    """Add the sum of the whole numbers in ``value`` over all rows up to and including this one in ``order``."""
+    sliced = in_slices(rows, order)
     so_far = Window.partitionBy("slice").orderBy("position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return sliced.select(*rows.columns, (F.col("earlier") + F.sum(value).over(so_far)).alias(name))
+    total = _total_before_slice(sliced, F.sum(value)) + F.sum(value).over(so_far)
+    return sliced.select(*rows.columns, total.alias(name))
 
 
-def _with_earlier_slices(sliced: DataFrame, value: Column) -> DataFrame:
-    # One row per shuffle partition, whatever the size of the table, so it is safe to order in one task and broadcast.
-    totals = sliced.groupBy("slice").agg(F.sum(value).alias("total"), F.min("position").alias("first_position"))
-    earlier = F.sum("total").over(Window.orderBy("slice")) - F.col("total")
-    return sliced.join(F.broadcast(totals.select("slice", "first_position", earlier.alias("earlier"))), "slice")
+def _total_before_slice(sliced: DataFrame, total: Column) -> Column:
+    # One number per shuffle partition, whatever the size of the table.
+    totals = dict(sliced.groupBy("slice").agg(total).collect())
+    before = accumulate((totals.get(number) or 0 for number in range(max(totals, default=0))), initial=0)
+    return F.expr(f"array({', '.join(f'{value}L' for value in before)})[slice]")

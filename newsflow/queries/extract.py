@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from newsflow.jobs.extract import crawl, dump_raw_articles, publish_new_articles
 from newsflow.operators import feeds, pages
 from newsflow.operators.messages import unpack
+from newsflow.plans.staging import materialize
 from newsflow.queries.workspace import Workspace
 from newsflow.sources import layouts
 from newsflow.sources.dataset import read_table
@@ -41,7 +42,7 @@ def feed_entries(spark: SparkSession, data_dir: str, metrics: Observation | str
 def page_fetch(spark: SparkSession, data_dir: str, fetcher: Fetcher | None = None) -> DataFrame:
     """Request each listed link once, turning failures into rows. Pass ``LiveWeb()`` to make real requests."""
     urls = feeds.sightings(read_polls(spark, data_dir)).selectExpr("link AS url").distinct()
-    return pages.fetch_pages(urls, fetcher or recorded_web(spark, data_dir))
+    return pages.fetch_pages(materialize(urls), fetcher or recorded_web(spark, data_dir))
 
 
 def live_feed_crawl(spark: SparkSession, data_dir: str, fetcher: Fetcher | None = None) -> DataFrame:

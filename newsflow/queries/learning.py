@@ -25,13 +25,14 @@ log = logging.getLogger(__name__)
 
 
 def category_text_model(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:
-    """Learn categories from the text of earlier articles, predict them for all, and log the accuracy on later ones."""
+    """Learn categories from the text of earlier articles, predict them for all, and report accuracy on later ones."""
     path = Workspace(spark, data_dir).path("model")
     articles = with_subset(read_texts(spark, data_dir), test_from)
     TextClassifier.fit(articles.where(F.col("subset") == "train")).save(path)
     predicted = TextClassifier.load(spark, path).predict(articles, "id")
     predictions = materialize(articles.select("id", "subset", "category").join(predicted, "id"))
-    for row in sorted(accuracy(predictions).collect()):
+    accuracy(predictions).write.parquet(f"{path}/accuracy")
+    for row in sorted(spark.read.parquet(f"{path}/accuracy").collect()):
         log.info("Test accuracy for %s: %.3f over %d articles", row.category, row.accuracy, row.articles)
     return predictions
 

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from newsflow.functions.times import local_now
 from newsflow.jobs.archive import archive_all, compact_finished_days
-from newsflow.jobs.extract import publish_new_articles
-from newsflow.jobs.ingest import Sinks, load, quarantine_invalid
+from newsflow.jobs.flow import collect_and_report
+from newsflow.jobs.ingest import Sinks
 from newsflow.jobs.nightly import NightlyRun
 from newsflow.jobs.report import merge_keyword_totals, save_all_reports, save_daily_report
 from newsflow.models.offline import OfflineModels
 from newsflow.operators.landing import archived_or_landed, missed_by_reports, with_day, with_types
-from newsflow.operators.messages import to_articles
 from newsflow.operators.reports import count_keywords
 from newsflow.queries.extract import read_polls, recorded_web
 from newsflow.queries.workspace import REPORT_DATE, STORED_EMBEDDING_SIZE, Workspace, landing_records
@@ -109,11 +108,9 @@ def nightly_run(
 def feed_to_report(spark: SparkSession, data_dir: str, embedding_size: int = STORED_EMBEDDING_SIZE) -> DataFrame:
     """The whole flow without a hosted model: feeds and pages, messages, landing records, each day's top ten."""
     work = Workspace(spark, data_dir)
-    outbox, landing, reports = map(work.table, (layouts.OUTBOX, layouts.LANDING, layouts.REPORTS))
-    publish_new_articles(read_polls(spark, data_dir), recorded_web(spark, data_dir), outbox)
-    quarantine_invalid(outbox.read(), work.table(layouts.QUARANTINE))
-    articles = OfflineModels(embedding_size=embedding_size)(to_articles(outbox.read()).where("is_valid"))
-    journal = work.table(layouts.JOURNAL)
-    load(articles, Sinks(journal, landing=landing, embedding_size=embedding_size, landing_key="link"))
-    save_all_reports(landing.read(), reports)
+    outbox, quarantine, reports = map(work.table, (layouts.OUTBOX, layouts.QUARANTINE, layouts.REPORTS))
+    journal, landing = work.table(layouts.JOURNAL), work.table(layouts.LANDING)
+    sinks = Sinks(journal, landing=landing, embedding_size=embedding_size, landing_key="link")
+    polls, web = read_polls(spark, data_dir), recorded_web(spark, data_dir)
+    collect_and_report(polls, web, OfflineModels(embedding_size=embedding_size), outbox, quarantine, sinks, reports)
     return reports.read().drop("report_date")

@@ -1,5 +1,8 @@
 """The streaming jobs, run over recorded tables in several deliveries with a stop and a restart after each."""
 
+from datetime import timedelta
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,8 +82,9 @@ def stream_ingest_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_reply_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair messages with model replies that arrive on their own, giving up on a reply after five minutes."""
     work = Workspace(spark, data_dir)
+    pair = partial(messages.pair_with_replies, lateness=timedelta(minutes=1))
     run_with_restarts(
-        lambda topic, replies: work.runner().to_folder(messages.pair_with_replies(topic, replies), work.path("pairs")),
+        lambda topic, replies: work.runner().to_folder(pair(topic, replies), work.path("pairs")),
         _replay_by_time(spark, data_dir, "topic_messages", "sent_at", unused=("payload",)),
         _replay_by_time(spark, data_dir, "model_replies", "replied_at", unused=("embedding",)),
     )

@@ -50,4 +50,5 @@ class Folder:
         finally:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._new_path(self._path, name)):
-            raise FileExistsError(f"{self.uri()}/{name}")
+            error = FileExistsError if self.has(name) else OSError
+            raise error(f"Could not create {self.uri()}/{name}")

@@ -1,4 +1,4 @@
-"""Fetchers. Each takes a DataFrame of distinct ``url`` values and returns at most one response row per url."""
+"""Fetchers. Each takes staged, distinct ``url`` values and returns at most one response row for each."""
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from newsflow.functions.times import local_now
+from newsflow.plans.joins import narrowed_to
 from newsflow.plans.ranking import first_per
 from newsflow.plans.staging import materialize, task_count
 
@@ -30,8 +31,8 @@ class RecordedWeb:
     responses: DataFrame
 
     def __call__(self, urls: DataFrame) -> DataFrame:
-        earliest = first_per(self.responses, ["url"], ["fetched_at", "fetch_id"]).drop("fetch_id")
-        return earliest.join(urls, "url", "left_semi")
+        earliest = first_per(narrowed_to(self.responses, urls, "url"), ["url"], ["fetched_at", "fetch_id"])
+        return earliest.join(urls, "url", "left_semi").drop("fetch_id")
 
 
 class HttpClient:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from newsflow.functions.json_text import parse_keywords
-from newsflow.functions.times import from_instant, parse_iso_time, to_instant
+from newsflow.functions.times import from_event_time, parse_iso_time, to_event_time
 from newsflow.operators.keywords import mentions
+from newsflow.operators.landing import with_day
 from newsflow.operators.reports import count_keywords_by_day, top_keywords_by_day
 from newsflow.plans.staging import materialize, with_costly_column
 from newsflow.sources.table import Batch, Table
@@ -25,6 +26,11 @@ MIN_BURST_MENTIONS = 3
 _DISORDER = timedelta(minutes=1)
 
 
+def follow_landing(landing: Table) -> DataFrame:
+    """Every record that is ever appended to a landing table, once, even if it has since been archived."""
+    return with_day(landing.appended_rows().dropDuplicates(["file_name", "seq"]))
+
+
 def keep_reports_current(records: DataFrame, reports: Table, runner: Runner) -> StreamingQuery:
     """After each batch, replace the reports of the days that it touched, however old they are.
 
@@ -83,19 +89,20 @@ def open_bursts(spark: SparkSession, runner: Runner) -> DataFrame:
 
 def _mentions_at(records: DataFrame, time: str, delay: timedelta) -> DataFrame:
     listed = records.withColumn("keywords", parse_keywords(F.col("keywords")))
-    return mentions(listed, to_instant(F.col(time)).alias("at")).withWatermark("at", f"{delay.total_seconds()} seconds")
+    timed = mentions(listed, to_event_time(F.col(time)).alias("at"))
+    return timed.withWatermark("at", f"{delay.total_seconds()} seconds")
 
 
 def _window_rows(counts: DataFrame) -> DataFrame:
     return counts.where(F.col("count") >= MIN_WINDOW_FILES).select(
-        from_instant(F.col("window.start")).alias("window_start"), "keyword", F.col("count").alias("files")
+        from_event_time(F.col("window.start")).alias("window_start"), "keyword", F.col("count").alias("files")
     )
 
 
 def _burst_rows(sessions: DataFrame) -> DataFrame:
     return sessions.where(F.col("count") >= MIN_BURST_MENTIONS).select(
         "keyword",
-        from_instant(F.col("session_window.start")).alias("started_at"),
-        (from_instant(F.col("session_window.end")) - BURST_GAP).alias("ended_at"),
+        from_event_time(F.col("session_window.start")).alias("started_at"),
+        (from_event_time(F.col("session_window.end")) - BURST_GAP).alias("ended_at"),
         F.col("count").alias("mentions"),
     )

@@ -1,14 +1,16 @@
 """Jobs that consume the message topic."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from newsflow.functions.text import is_filled
-from newsflow.functions.times import hour_start, parse_iso_time, to_instant
-from newsflow.jobs.ingest import Sinks, ingest
+from newsflow.functions.times import hour_start, parse_iso_time, to_event_time
+from newsflow.jobs.ingest import Sinks, finish_load, ingest
 from newsflow.models.text_classifier import TextClassifier
 from newsflow.operators.enrichment import Enricher
 from newsflow.operators.messages import decode, to_articles, without_redeliveries
@@ -21,10 +23,16 @@ from newsflow.streaming.runner import Runner
 def ingest_continuously(
     messages: DataFrame, enrich: Enricher, sinks: Sinks, runner: Runner, print_articles: bool = False
 ) -> StreamingQuery:
-    """Run the batch load on every micro-batch. ``print_articles`` shows the first decoded articles of each."""
+    """Run the batch load on every micro-batch. A retried batch is finished from the journal, without the model.
+
+    ``print_articles`` shows the first decoded articles of each batch.
+    """
 
     def load(rows: DataFrame, batch: Batch) -> None:
-        ingest(rows, enrich, sinks)
+        if sinks.journal.has(batch):
+            finish_load(sinks)
+        else:
+            ingest(rows, enrich, sinks, batch)
         if print_articles:
             decode(rows).show(truncate=40)
 
@@ -44,7 +52,7 @@ def monitor(messages: DataFrame, counts: Table, runner: Runner) -> StreamingQuer
         "no_content": valid & ~is_filled(F.col("content")),
         "bad_date": valid & parse_iso_time(F.col("published")).isNull(),
     }
-    distinct = without_redeliveries(decode(messages).withColumns(flags).select("seq", "sent_at", *flags))
+    distinct = without_redeliveries(_thinned(decode(messages).withColumns(flags).select("seq", "sent_at", *flags)))
     events = distinct.unionByName(messages.select("sent_at", F.lit(True).alias("deliveries")), allowMissingColumns=True)
     hourly = events.groupBy(hour_start(F.col("sent_at")).alias("hour_start")).agg(
         *(F.count_if(name).alias(name) for name in ("deliveries", *flags))
@@ -62,15 +70,17 @@ def pair_with_replies(
     replies: DataFrame,
     early: timedelta = timedelta(minutes=1),
     patience: timedelta = timedelta(minutes=5),
-    lateness: timedelta = timedelta(minutes=1),
+    lateness: timedelta = timedelta(days=2),
 ) -> DataFrame:
     """Pair each distinct message with its reply, if that is stamped from ``early`` before to ``patience`` after it.
 
-    A message without one is released as unanswered once both streams have moved past its deadline.
+    A message without one is released as unanswered once both streams have moved past its deadline. ``lateness``
+    is how far either stream may run out of time order; Spark drops rows that come later than that.
     """
     delay = f"{lateness.total_seconds()} seconds"
     asked = (
-        messages.select("seq", "sent_at", to_instant(F.col("sent_at")).alias("sent"))
+        _thinned(messages.select("seq", "sent_at"))
+        .withColumn("sent", to_event_time(F.col("sent_at")))
         .withWatermark("sent", delay)
         .dropDuplicates(["seq", "sent"])
     )
@@ -79,7 +89,7 @@ def pair_with_replies(
         "replied_at",
         "category_reply",
         "keyword_reply",
-        to_instant(F.col("replied_at")).alias("replied"),
+        to_event_time(F.col("replied_at")).alias("replied"),
     ).withWatermark("replied", delay)
     in_time = F.col("replied").between(F.col("sent") - early, F.col("sent") + patience)
     answered = F.col("reply_to").isNotNull().alias("answered")
@@ -104,3 +114,13 @@ def score_categories(messages: DataFrame, model_path: str, predictions: Table, r
         predictions.append(classifier.predict(absent_from(texts, predictions.read(), "seq"), "seq"), batch)
 
     return runner.each_batch(messages, score)
+
+
+def _thinned(rows: DataFrame) -> DataFrame:
+    """Drop copies within each task. On a stream, ``dropDuplicates`` sends every copy of a key to the same task."""
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_rows, rows.schema)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from newsflow.plans.staging import scratch_folder
+from newsflow.streaming.runner import await_all
 
 DELIVERIES = 3
 
@@ -43,10 +44,4 @@ def run_with_restarts(start: Callable[..., StreamingQuery | Sequence[StreamingQu
         for replay in replays:
             replay.deliver(step)
         started = start(*(replay.stream() for replay in replays))
-        queries = [started] if isinstance(started, StreamingQuery) else started
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        await_all([started] if isinstance(started, StreamingQuery) else started)

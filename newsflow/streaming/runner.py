@@ -1,7 +1,7 @@
 """Starting streams, and looking into the state of a stopped one."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -63,6 +63,17 @@ class Runner:
             _apply(spark, before)
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for the streams of one job. If one fails, the others are stopped and its error is raised."""
+    try:
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def _apply(spark: SparkSession, settings: dict[str, str | None]) -> None:
     for key, value in settings.items():
         if value is None:

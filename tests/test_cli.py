@@ -63,6 +63,37 @@ def test_maintenance_commands(spark, run, tmp_path):
     assert drift(layouts.INDEX.at(spark, tmp_path / "index").read(), copy).isEmpty()
 
 
+def test_keyword_streams_follow_the_landing_table_through_archiving(spark, run, tmp_path):
+    run(EXTRACT)
+    run(f"ingest --source @outbox {SINKS} --embedding-size 8")
+    run("compact landing --table @landing")
+    for stream in ("reports", "windows", "bursts"):
+        run(f"watch-{stream} --landing @landing --output @{stream} --drain")
+    run("archive --landing @landing --archive @archive")
+    run("watch-reports --landing @landing --output @reports --drain")
+    saved = layouts.REPORTS.at(spark, tmp_path / "reports" / "reports").read()
+    assert_same_rows(saved.select("keyword", "count"), [("요약", 2), ("증시", 1)])
+
+
+def test_poll_and_message_streams(spark, run, tmp_path):
+    run(f"{EXTRACT} --topic @topic")
+    run("train --store @article_store.parquet --models @models --embedding-size 8")
+    for name in ("feed_polls", "model_replies"):
+        spark.read.parquet(str(tmp_path / f"{name}.parquet")).write.parquet(str(tmp_path / name))
+    streams = {
+        "links": "--polls @feed_polls",
+        "outages": "--polls @feed_polls",
+        "messages": "--source @topic",
+        "replies": "--source @topic --replies @model_replies",
+        "categories": "--source @topic --models @models",
+    }
+    for name, sources in streams.items():
+        run(f"watch-{name} {sources} --output @{name} --drain")
+    assert layouts.FRESH_SIGHTINGS.at(spark, tmp_path / "links" / "fresh_sightings").read().count() == 2
+    assert layouts.HOURLY_COUNTS.at(spark, tmp_path / "messages" / "hourly_counts").read().first().messages == 2
+    assert layouts.PREDICTIONS.at(spark, tmp_path / "categories" / "predictions").read().count() == 2
+
+
 def test_report_from_a_folder_of_json_files(run, tmp_path, capsys):
     (tmp_path / "files").mkdir()
     (tmp_path / "files" / "a.json").write_text(landing_file("unused", keywords='["금리"]')[2])

@@ -56,12 +56,12 @@ def test_iso_times(spark):
     check(spark, times.parse_iso_time, cases | dict.fromkeys(refused))
 
 
-def test_times_survive_the_trip_through_text_and_instants(spark):
+def test_times_survive_the_trip_through_text_and_event_time(spark):
     skipped_in_new_york, doubled_in_new_york = datetime(2024, 3, 10, 2, 30), datetime(2023, 11, 5, 1, 30, 0, 120)
     moments = [skipped_in_new_york, doubled_in_new_york, datetime(1969, 12, 31, 23, 59, 59, 5)]
     check(spark, times.iso_text, {moment: moment.isoformat() for moment in moments}, "timestamp_ntz")
-    there_and_back = evaluate(spark, lambda time: times.from_instant(times.to_instant(time)), moments, "timestamp_ntz")
-    assert there_and_back == moments
+    returned = evaluate(spark, lambda time: times.from_event_time(times.to_event_time(time)), moments, "timestamp_ntz")
+    assert returned == moments
 
 
 def test_only_a_whole_json_array_is_a_keyword_list(spark):

@@ -8,8 +8,10 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from newsflow.jobs import archive, extract, index, ingest, report, store
+from newsflow.jobs.flow import collect_and_report
 from newsflow.jobs.nightly import NightlyRun
 from newsflow.models.lexicon import Lexicon
+from newsflow.models.offline import OfflineModels
 from newsflow.operators.feeds import list_entries
 from newsflow.operators.index import drift
 from newsflow.operators.landing import with_day
@@ -66,6 +68,16 @@ def test_raw_dump_and_quarantine_can_be_repeated(spark, awkward, work):
         run()
 
 
+def test_the_whole_flow_sets_invalid_messages_aside_and_can_be_repeated(spark, awkward, work):
+    outbox, quarantine, reports = map(work.table, (layouts.OUTBOX, layouts.QUARANTINE, layouts.REPORTS))
+    sinks = ingest.Sinks(work.table(layouts.JOURNAL), landing=work.table(layouts.LANDING), landing_key="link")
+    sources = read_polls(spark, awkward), recorded_web(spark, awkward), OfflineModels()
+    collect_and_report(*sources, outbox, quarantine, sinks, reports)
+    assert 0 < quarantine.read().count() == outbox.read().count() - sinks.landing.read().count()
+    with unchanged(outbox, quarantine, sinks.journal, sinks.landing, reports):
+        collect_and_report(*sources, outbox, quarantine, sinks, reports)
+
+
 def test_a_load_fills_all_three_sinks(spark, tmp_path):
     data_dir = write_dataset(
         tmp_path,

@@ -7,6 +7,7 @@ from itertools import accumulate, combinations
 from pathlib import Path
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -108,6 +109,13 @@ def test_small_blocks_give_the_same_neighbours_and_stories(spark, request, datas
     assert_same_rows(approximate_neighbours(store, 64, block_size=3), approximate_neighbours(store, 64))
 
 
+def test_rare_and_barely_close_neighbours_are_still_found(spark, tmp_path):
+    vectors = np.linalg.qr(np.random.default_rng(5).standard_normal((3000, 64, 2)))[0]
+    partners = 0.76 * vectors[:60, :, 0] + 0.65 * vectors[:60, :, 1]
+    store = [article(id, embedding=values.tolist()) for id, values in enumerate([*vectors[:, :, 0], *partners])]
+    assert analytics.approx_related_articles(spark, write_dataset(tmp_path, article_store=store)).count() >= 0.9 * 120
+
+
 def test_a_vocabulary_too_large_to_broadcast_gives_the_same_tokens(spark, awkward, request):
     texts, vocabulary = read_table(spark, awkward, "article_store"), read_table(spark, awkward, "token_ranks")
     broadcast = rows_of(truncate_to_tokens(texts, vocabulary, limit=20))

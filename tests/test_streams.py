@@ -1,6 +1,7 @@
 """Streams: what they keep, what they forget, and that a failed batch or other batch boundaries change nothing."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from newsflow.functions.times import to_micros
 from newsflow.operators.landing import read_files
 from newsflow.queries import streams, streams_sql
+from newsflow.queries.ingest import loaded_articles, recorded_replies
 from newsflow.queries.workspace import Workspace
 from newsflow.sources import layouts
 from newsflow.sources.dataset import read_table
@@ -33,6 +35,34 @@ def failing_once_per_batch(start, table):
     return start_after_a_failed_attempt
 
 
+def test_a_retried_load_does_not_ask_the_model_again(spark, awkward):
+    work, asked = Workspace(spark, awkward), []
+    sinks, topic = work.copy_sinks(64), read_table(spark, awkward, "topic_messages")
+
+    def enrich(articles):
+        asked.append(articles.count())
+        return recorded_replies(spark, awkward)(articles)
+
+    start = partial(messages.ingest_continuously, enrich=enrich, sinks=sinks, runner=work.runner())
+    run_with_restarts(failing_once_per_batch(start, sinks.index), Replay(topic, F.col("seq"), deliveries=2))
+    assert sum(asked) == sinks.journal.read().count() == topic.distinct().count()
+    assert loaded_articles(sinks).join(sinks.index.read(), "id").count() == loaded_articles(sinks).count() > 0
+
+
+@pytest.mark.parametrize("moment", [datetime(1970, 1, 1), datetime(1500, 1, 1), datetime(9999, 1, 1)])
+def test_a_clock_that_is_far_off_loses_no_rows(spark, tmp_path, moment):
+    data_dir = write_dataset(
+        tmp_path,
+        topic_messages=[(1, moment, ""), (2, NOON, "")],
+        model_replies=[(1, moment, "경제", None, None)],
+        landing_files=[landing_file(name, moment, write_date=moment.isoformat()) for name in "ab"],
+        archive_records=[record(file_name=name, landed_at=moment, archived_at=NOON) for name in "abc"],
+    )
+    assert_matches_sql(streams.stream_reply_join(spark, data_dir), data_dir, streams_sql.MESSAGES_WITH_REPLIES)
+    assert_matches_sql(streams.stream_keyword_windows(spark, data_dir), data_dir, streams_sql.SLIDING_KEYWORD_COUNTS)
+    assert_matches_sql(streams.stream_keyword_bursts(spark, data_dir), data_dir, streams_sql.KEYWORD_BURSTS)
+
+
 def test_links_are_forgotten_when_their_memory_runs_out(spark, tmp_path):
     links_at = {0: "ab", 5: "a", 10: "ab", 16: "c"}
     documents = {at: rss(*(item(link=link) for link in links)) for at, links in links_at.items()}
@@ -105,8 +135,9 @@ def test_a_message_is_released_once_its_time_has_passed(spark, tmp_path):
     sent = [(seq, NOON + timedelta(hours=seq), "") for seq in range(3)]
     replies = [(1, sent[1][1], "경제", None, None)]
     work = Workspace(spark, write_dataset(tmp_path, topic_messages=sent, model_replies=replies))
+    pair = partial(messages.pair_with_replies, lateness=timedelta(minutes=1))
     run_with_restarts(
-        lambda topic, replies: work.runner().to_folder(messages.pair_with_replies(topic, replies), work.path("pairs")),
+        lambda topic, replies: work.runner().to_folder(pair(topic, replies), work.path("pairs")),
         replay(work, "topic_messages", "sent_at", 2),
         replay(work, "model_replies", "replied_at", 2),
     )
