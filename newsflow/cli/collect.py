@@ -18,7 +18,7 @@ from newsflow.operators.messages import to_articles
 from newsflow.operators.outcomes import count_outcomes
 from newsflow.operators.pages import poll_feeds
 from newsflow.rules import BODY_CLASS
-from newsflow.schemas import CATEGORY_TERMS, FEED_POLLS, MODEL_REPLIES, PAGE_RESPONSES
+from newsflow.schemas import CATEGORY_TERMS, FEED_POLLS, MODEL_REPLIES, PAGE_RESPONSES, TOKEN_RANKS
 from newsflow.sources import layouts
 from newsflow.sources.dataset import read_rows, stream_rows
 from newsflow.sources.topic import open_topic
@@ -34,6 +34,7 @@ PAGES = (
 MODELS = (
     option("--replies", "enrich from these recorded model replies"),
     option("--hosted", "enrich with a hosted model", nargs=3, metavar=("URL", "CHAT_MODEL", "EMBEDDING_MODEL")),
+    option("--vocabulary", "the hosted model's byte-pair ranks, to cut its input by tokens"),
     option("--trained", "enrich with the models that 'train' saved in this folder"),
     option("--lexicon", "the word list of the offline models, which enrich when nothing else is chosen"),
     VECTOR_SIZE,
@@ -149,7 +150,8 @@ def _enricher(spark: SparkSession, args: Namespace) -> Enricher:
     if args.replies:
         return partial(_with_latest_replies, args.replies, bool(args.checkpoint))
     if args.hosted:
-        return HostedModel(*args.hosted)
+        vocabulary = read_rows(spark, args.vocabulary, TOKEN_RANKS) if args.vocabulary else None
+        return HostedModel(*args.hosted, vocabulary=vocabulary)
     if args.trained:
         return TrainedModels.load(spark, args.trained)
     lexicon = Lexicon(read_rows(spark, args.lexicon, CATEGORY_TERMS)) if args.lexicon else None

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsflow.cli.options import command, option, required
 from newsflow.cli.report import read_landing
-from newsflow.sources import database, layouts
+from newsflow.sources import database, layouts, search_engine
 from newsflow.sources.dataset import read_rows
 from newsflow.sources.table import Table
 
@@ -42,8 +42,8 @@ CONNECTOR = (
 @command(
     "import",
     *TABLE,
-    required("--source", "Parquet files, a folder of landing JSON files, or a jdbc: url for the store"),
-    option("--json", "the source is a folder of one-article JSON files", action="store_true"),
+    required("--source", "Parquet files, JSON files, or a jdbc: url for the store"),
+    option("--json", "the source is JSON: landing files, or a search engine's dump of hits", action="store_true"),
     *CONNECTOR,
 )
 def import_table(spark: SparkSession, args: Namespace) -> None:
@@ -55,6 +55,8 @@ def import_table(spark: SparkSession, args: Namespace) -> None:
         table.append(database.read_articles(spark, args.source, args.database_table, dict(args.option)))
     elif args.kind == layouts.LANDING.name:
         table.append(read_landing(spark, args.source, "json" if args.json else "parquet"))
+    elif args.kind == layouts.INDEX.name and args.json:
+        table.append(search_engine.read_hits(spark, args.source))
     else:
         table.append(read_rows(spark, args.source, _LAYOUTS[args.kind].schema))
 
@@ -67,8 +69,10 @@ def import_table(spark: SparkSession, args: Namespace) -> None:
     *CONNECTOR,
 )
 def export_table(spark: SparkSession, args: Namespace) -> None:
-    """Append a table's current rows to another system."""
+    """Append a table's current rows to another system. Search documents go out flat, except as Parquet."""
     rows = _table(spark, args).existing().read()
+    if args.kind == layouts.INDEX.name and args.format != "parquet":
+        rows = search_engine.to_flat_documents(rows)
     if args.target.startswith("jdbc:"):
         database.append_new_articles(rows, args.target, args.database_table, dict(args.option))
     else:

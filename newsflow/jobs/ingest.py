@@ -82,7 +82,7 @@ def _decide(checked: DataFrame, sinks: Sinks) -> DataFrame:
     inserts = landings.withColumn("id", F.col("seq"))
     if sinks.store:
         used = highest_id([table.read() for table in (sinks.store, sinks.index) if table])
-        inserts = with_new_ids(new_urls(checked, sinks.store.read()).select("seq"), checked, used)
+        inserts = with_new_ids(new_urls(checked, sinks.store.read()), checked, used)
     if sinks.landing:
         landings = new_records(checked, sinks.landing.read(), sinks.landing_key)
     return with_outcomes(checked, inserts, landings)

@@ -3,13 +3,14 @@
 import logging
 import os
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsflow.functions.times import local_now
+from newsflow.models.byte_pairs import truncate_to_tokens
 from newsflow.models.hook import Model, apply_models
 from newsflow.operators.enrichment import RecordedReplies
 from newsflow.plans.staging import materialize, task_count
@@ -37,7 +38,8 @@ class HostedModel:
     """Asks for each article's category, keywords and embedding, in three calls that fail separately.
 
     The API key is read on the executors from the environment variable ``key_variable``, so it is in no plan or log.
-    ``connections`` caps how many requests are in flight.
+    ``connections`` caps how many requests are in flight. With the model's ``vocabulary``, text is cut by its tokens
+    as well as by words, so that a long article stays within the model's limit.
     """
 
     base_url: str
@@ -46,6 +48,7 @@ class HostedModel:
     key_variable: str = "NEWSFLOW_MODEL_KEY"
     timeout_seconds: float = 60.0
     connections: int | None = None
+    vocabulary: DataFrame | None = None
     new_session: Callable[[], Any] = _http_session
 
     @classmethod
@@ -63,11 +66,17 @@ class HostedModel:
         """The raw replies per ``seq``. A failed call leaves null, and its message in ``errors``."""
         tasks = self.connections or task_count(articles.sparkSession)
         work = articles.select("seq", "content").repartition(tasks, "seq")
-        answers = apply_models(work, "seq", self._connect, {**_CALLS, "replied_at": "timestamp_ntz"})
+        if self.vocabulary is not None:
+            cut = truncate_to_tokens(work.toDF("id", "content"), self.vocabulary)
+            work = cut.select(F.col("id").alias("seq"), F.col("model_input").alias("content"))
+        # Tasks get the settings without the vocabulary, because a DataFrame cannot be sent to them.
+        connect = replace(self, vocabulary=None)._connect
+        answers = apply_models(work, "seq", connect, {**_CALLS, "replied_at": "timestamp_ntz"})
         errors = F.array(*(F.concat(F.lit(f"{name}: "), f"{name}_error") for name in _CALLS))
         return answers.select("seq", "replied_at", *_CALLS, F.array_compact(errors).alias("errors"))
 
     def _connect(self) -> dict[str, Model]:
+        """The calls to make for each article, in order. The last one only reads the clock."""
         session = self.new_session()
         if self.key_variable in os.environ:
             session.headers["Authorization"] = f"Bearer {os.environ[self.key_variable].strip()}"

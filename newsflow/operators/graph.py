@@ -1,5 +1,6 @@
 """Connected components and PageRank as iterated joins, with lineage cut in the shared checkpoint folder."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,6 +13,7 @@ from newsflow.plans.staging import materialize
 
 _EDGES_PER_TASK = 2_000_000
 _EDGES_PER_CHUNK = 4096
+_STEPS_PER_CHECKPOINT = 7
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK) -> DataFrame:
@@ -85,13 +87,16 @@ def pagerank(
     base = (1 - damping) / size
     guess = base + damping * F.col("strength") / total_strength
     state = nodes.withColumns({"score": guess, "next": guess})
-    boosts = _chebyshev_boosts(damping)
+    boosts, steps = _chebyshev_boosts(damping), _STEPS_PER_CHECKPOINT
     while True:
-        for _ in range(6):
+        for _ in range(steps):
             state = _pagerank_step(state, chunks, base, next(boosts))
         state = materialize(state)
-        if _error_bound(state, base, damping) <= tolerance / 2:
+        error = _error_bound(state, base, damping)
+        if error <= 0.9 * tolerance:
             return state.select("node", "neighbours", "score")
+        gain_per_step = (1 + math.sqrt(1 - damping**2)) / damping
+        steps = min(_STEPS_PER_CHECKPOINT, math.ceil(math.log(2 * error / tolerance, gain_per_step)))
 
 
 def _chebyshev_boosts(radius: float) -> Iterator[float]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from newsflow.functions.json_text import parse_embedding, parse_keywords, parse_whole
 from newsflow.functions.names import landing_name
 from newsflow.functions.times import iso_text, parse_iso_time
-from newsflow.plans.joins import absent_from
+from newsflow.plans.joins import first_claims
 from newsflow.plans.staging import with_costly_column
 from newsflow.schemas import RECORD
 
@@ -22,8 +22,7 @@ def with_file_name(articles: DataFrame) -> DataFrame:
 
 def new_records(articles: DataFrame, landing: DataFrame, key: str = "file_name") -> DataFrame:
     """The ``seq`` of the first article for each ``key``, ``'file_name'`` or ``'link'``, that has not landed yet."""
-    firsts = articles.withColumnRenamed("url", "link").groupBy(key).agg(F.min("seq").alias("seq"))
-    return absent_from(firsts, landing, key).select("seq")
+    return first_claims(articles.withColumnRenamed("url", "link"), landing, key)
 
 
 def to_records(articles: DataFrame) -> DataFrame:

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from newsflow.functions.matrices import from_matrix, to_matrix, unit_rows
 from newsflow.functions.vectors import has_direction
+from newsflow.operators.copies import neighbours_sparing_copies
 from newsflow.operators.similarity import NEIGHBOURS, best_in_tile, rank_neighbours
-from newsflow.plans.ranking import top_per
 from newsflow.plans.staging import materialize
-from newsflow.plans.tiles import BLOCK_SIZE, tile_by_cell
+from newsflow.plans.tiles import MAX_BLOCK_SIZE, TileScorer, tile_by_cell
 from newsflow.rules import EMBEDDING_SIZE
 
 # Bounds on everything that is gathered or broadcast: numbers in the pivots, and articles in the tuning sample.
@@ -38,28 +38,34 @@ def approximate_neighbours(
     size: int = 5,
     min_similarity: float = 0.75,
     recall: float = 0.98,
-    block_size: int = BLOCK_SIZE,
+    max_block_size: int = MAX_BLOCK_SIZE,
 ) -> DataFrame:
     """Up to ``size`` close neighbours per article, with exact cosines. About ``recall`` of the true ones are found."""
-    vectors = materialize(articles.where(has_direction(F.col("embedding"), embedding_size)).select("id", "embedding"))
-    total = vectors.count()
-    cells = min(6 * math.isqrt(total), _MAX_PIVOT_NUMBERS // embedding_size)
-    pivots = to_matrix(_sample(vectors, total, cells, seed=1)["embedding"], embedding_size)
-    pivots = np.unique(unit_rows(pivots).astype(np.float32), axis=0)
-
-    tuning_sample = _sample(vectors, total, _TUNING_ARTICLES, seed=2)
-    truth = _exact_pairs(tuning_sample, vectors, embedding_size, size, min_similarity)
-    if len(truth[0]) < _MIN_TUNING_PAIRS and total > _TUNING_ARTICLES:
-        truth = _hardest_pairs(to_matrix(tuning_sample["embedding"], embedding_size), min_similarity)
-    routed = materialize(_with_cells(vectors, pivots, _probes_needed(*truth, pivots, recall)))
-
-    # Ties go to the lower id, so only the first few copies of a vector can be anyone's neighbour.
-    candidates = materialize(top_per(routed, ["embedding"], ["id"], size + 1))
-    sides = (rows.select("id", F.explode("cells").alias("cell"), "embedding") for rows in (routed, candidates))
     best_close = partial(_best_close, embedding_size=embedding_size, size=size, min_similarity=min_similarity)
-    pairs = tile_by_cell(*sides, block_size).score(best_close, NEIGHBOURS)
-    # A pair that shares several cells is found in each. One shuffle by id serves both the merging and the ranking.
-    return rank_neighbours(pairs.repartition("id").distinct(), size)
+
+    def search(vectors: DataFrame) -> DataFrame:
+        vectors = materialize(vectors)
+        total = vectors.count()
+        pivots = _pivots(vectors, total, embedding_size)
+        sample = _sample(vectors, total, _TUNING_ARTICLES, seed=2)
+        truth = [to_matrix(side, embedding_size) for side in _exact_pairs(sample, vectors, best_close, size)]
+        if len(truth[0]) < _MIN_TUNING_PAIRS and total > _TUNING_ARTICLES:
+            truth = _hardest_pairs(to_matrix(sample["embedding"], embedding_size), min_similarity)
+
+        routed = materialize(_with_cells(vectors, pivots, _probes_needed(*truth, pivots, recall)))
+        members = routed.select("id", F.explode("cells").alias("cell"), "embedding")
+        pairs = tile_by_cell(members, max_block_size).score(best_close, NEIGHBOURS)
+        # A pair that shares several cells is found in each. One shuffle by id serves both the merging and the ranking.
+        return rank_neighbours(pairs.repartition("id").distinct(), size)
+
+    directed = articles.where(has_direction(F.col("embedding"), embedding_size))
+    return neighbours_sparing_copies(directed.select("id", "embedding"), size, search)
+
+
+def _pivots(vectors: DataFrame, total: int, embedding_size: int) -> np.ndarray:
+    wanted = min(6 * math.isqrt(total), _MAX_PIVOT_NUMBERS // embedding_size)
+    chosen = to_matrix(_sample(vectors, total, wanted, seed=1)["embedding"], embedding_size)
+    return np.unique(unit_rows(chosen).astype(np.float32), axis=0)
 
 
 def _best_close(
@@ -76,19 +82,19 @@ def _sample(vectors: DataFrame, total: int, wanted: int, seed: int) -> pa.Table:
 
 
 def _exact_pairs(
-    sample: pa.Table, vectors: DataFrame, embedding_size: int, size: int, min_similarity: float
-) -> tuple[np.ndarray, np.ndarray]:
+    sample: pa.Table, vectors: DataFrame, best_close: TileScorer, size: int
+) -> tuple[pa.ChunkedArray, pa.ChunkedArray]:
     """The vectors of each sampled article and of each of its true neighbours, row by row."""
     shared = vectors.sparkSession.sparkContext.broadcast(sample)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch(_best_close(shared.value, batch.sort_by("id"), embedding_size, size, min_similarity))
+            yield pa.record_batch(best_close(shared.value, batch.sort_by("id")))
 
+    # At most ``size`` pairs per sampled article, so they are safe to broadcast and to gather.
     pairs = rank_neighbours(vectors.mapInArrow(search, NEIGHBOURS), size).select("id", "related_id")
     found = vectors.toDF("related_id", "embedding").join(F.broadcast(pairs), "related_id").toArrow()
-    own = sample["embedding"].take(pc.index_in(found["id"], sample["id"]))
-    return to_matrix(own, embedding_size), to_matrix(found["embedding"], embedding_size)
+    return sample["embedding"].take(pc.index_in(found["id"], sample["id"])), found["embedding"]
 
 
 def _hardest_pairs(vectors: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:

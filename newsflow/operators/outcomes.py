@@ -12,11 +12,10 @@ def with_outcomes(checked: DataFrame, inserts: DataFrame, landings: DataFrame) -
     The winners were picked on narrow rows. They come back by ``seq``, which is unique, so a url that arrives in a
     third of all messages causes no skew here. Any other columns of ``inserts`` are kept.
     """
-    yes = F.lit(True)
-    decisions = inserts.withColumn("inserted", yes).join(landings.withColumn("landed", yes), "seq", "full")
     status = F.when(F.col("reject_reason").isNotNull(), "rejected").when(F.col("inserted"), "inserted")
     return (
-        checked.join(decisions, "seq", "left")
+        checked.join(inserts.withColumn("inserted", F.lit(True)), "seq", "left")
+        .join(landings.withColumn("landed", F.lit(True)), "seq", "left")
         .withColumns({"store_status": status.otherwise("duplicate"), "landed": F.col("landed").isNotNull()})
         .drop("inserted")
     )

@@ -5,18 +5,18 @@ from datetime import timedelta
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.functions.matrices import to_matrix, unit_rows
 from newsflow.functions.text import clean_keywords
 from newsflow.functions.times import span_micros, to_micros
 from newsflow.functions.vectors import has_direction
+from newsflow.operators.copies import neighbours_sparing_copies, split_off_inner_copies
 from newsflow.operators.graph import connected_components, stars_of
 from newsflow.plans.joins import lookup
 from newsflow.plans.ranking import top_per
-from newsflow.plans.staging import materialize, with_costly_column
-from newsflow.plans.tiles import BLOCK_SIZE, tile_by_time
+from newsflow.plans.tiles import MAX_BLOCK_SIZE, tile_by_time
 from newsflow.rules import EMBEDDING_SIZE
 
 NEIGHBOURS = "id bigint, related_id bigint, similarity double"
@@ -30,28 +30,20 @@ def recent_neighbours(
     embedding_size: int = EMBEDDING_SIZE,
     size: int = 5,
     lookback: timedelta = timedelta(hours=72),
-    block_size: int = BLOCK_SIZE,
+    max_block_size: int = MAX_BLOCK_SIZE,
 ) -> DataFrame:
-    """Each article's ``size`` most similar articles of its category, written up to ``lookback`` before it.
-
-    Of many copies of one article only the first ``size + 1`` are scored. The others lose every tie to those, and
-    their own neighbours are the same as the last one's.
-    """
+    """Each article's ``size`` most similar articles of its category, written up to ``lookback`` before it."""
     span = span_micros(lookback)
 
     def best_recent(queries: pa.RecordBatch, candidates: pa.RecordBatch) -> dict[str, np.ndarray]:
         queries, candidates, in_reach = _within_reach(queries, candidates, span)
         return best_in_tile(queries, candidates, embedding_size, size, in_reach)
 
-    rows = _directed(articles, embedding_size).select("id", F.col("category").alias("group"), "at", "embedding")
-    rows = rows.withColumn("copy", _identity("group", "at", "embedding"))
-    last_scored = top_per(rows.select("copy", "id"), ["copy"], ["id"], size + 1).where(F.col("rank") > size)
-    rows = lookup(rows, last_scored.select("copy", F.col("id").alias("twin")), "copy", spread_by="id", how="left")
-    surplus = F.coalesce(F.col("id") > F.col("twin"), F.lit(False))
+    def search(rows: DataFrame) -> DataFrame:
+        return rank_neighbours(tile_by_time(rows, lookback, max_block_size).score(best_recent, NEIGHBOURS), size)
 
-    tiling = tile_by_time(rows.where(~surplus).drop("copy", "twin"), lookback, block_size)
-    neighbours = materialize(rank_neighbours(tiling.score(best_recent, NEIGHBOURS), size))
-    return neighbours.unionByName(_borrowed(rows.where(surplus).select("id", "twin"), neighbours))
+    grouped = _directed(articles, embedding_size).select("id", F.col("category").alias("group"), "at", "embedding")
+    return neighbours_sparing_copies(grouped, size, search)
 
 
 def stories(
@@ -59,7 +51,7 @@ def stories(
     embedding_size: int = EMBEDDING_SIZE,
     min_similarity: float = 0.8,
     max_gap: timedelta = timedelta(hours=48),
-    block_size: int = BLOCK_SIZE,
+    max_block_size: int = MAX_BLOCK_SIZE,
 ) -> DataFrame:
     """Each article's story: all that it reaches through similar articles that share a keyword and are close in time.
 
@@ -74,9 +66,11 @@ def stories(
         ids, places = np.unique(np.concatenate([queries["id"], candidates["id"]]), return_inverse=True)
         return stars_of(ids, places[query], places[len(queries) + candidate])
 
-    scored, copy_links = _without_inner_copies(_directed(articles, embedding_size), span)
+    keywords = F.sort_array(clean_keywords(F.col("keywords"))).alias("keywords")
+    listed = _directed(articles, embedding_size).select("id", "at", "embedding", keywords)
+    scored, copy_links = split_off_inner_copies(listed.where(F.size("keywords") > 0), span)
     rows = scored.select("id", "at", "embedding", F.explode("keywords").alias("group"))
-    links = tile_by_time(rows, max_gap, block_size).score(connections, "node bigint, root bigint")
+    links = tile_by_time(rows, max_gap, max_block_size).score(connections, "node bigint, root bigint")
     roots = connected_components(links.union(copy_links))
     members = articles.join(roots.toDF("id", "root"), "id", "left").select(
         "id", "write_date", F.coalesce("root", "id").alias("story_id")
@@ -123,42 +117,16 @@ def _directed(articles: DataFrame, embedding_size: int) -> DataFrame:
     return directed.withColumn("at", to_micros(F.col("write_date")))
 
 
-def _identity(*columns: Column | str) -> Column:
-    """A 128-bit hash, so that copies can be counted without shuffling their embeddings."""
-    return F.struct(*(F.xxhash64(F.lit(seed), *columns).alias(f"half{seed}") for seed in (1, 2)))
-
-
-def _borrowed(copies: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Give each ``id`` the neighbours of its ``twin``."""
-    copies = materialize(copies)
-    lent = neighbours.withColumnRenamed("id", "twin").join(copies.select("twin").distinct(), "twin", "left_semi")
-    lists = lent.groupBy("twin").agg(F.collect_list(F.struct("related_id", "similarity", "rank")).alias("neighbours"))
-    return lookup(copies, lists, "twin", spread_by="id").select("id", F.inline("neighbours"))
-
-
-def _without_inner_copies(articles: DataFrame, span: int) -> tuple[DataFrame, DataFrame]:
-    """The articles that need scoring, and a link from each other one to a copy of it.
-
-    Copies that lie within one span are all linked, and whatever reaches one of them reaches the first or the last.
-    """
-    listed = with_costly_column(articles, "keywords", F.sort_array(clean_keywords(F.col("keywords"))))
-    cell = F.floor(F.col("at") / max(span, 1))
-    listed = listed.where(F.size("keywords") > 0).withColumn("copy", _identity("embedding", "keywords", cell))
-    ends = listed.groupBy("copy").agg(
-        F.min_by("id", F.struct("at", "id")).alias("first"), F.max_by("id", F.struct("at", "id")).alias("last")
-    )
-    marked = lookup(listed, ends.where("first != last"), "copy", spread_by="id", how="left")
-    marked = materialize(marked.select("id", "at", "embedding", "keywords", "first", "last"))
-    inner = F.coalesce((F.col("id") != F.col("first")) & (F.col("id") != F.col("last")), F.lit(False))
-    return marked.where(~inner), marked.where(inner).select("id", "first")
-
-
 def _within_reach(
     queries: pa.RecordBatch, candidates: pa.RecordBatch, span: int
 ) -> tuple[pa.RecordBatch, pa.RecordBatch, np.ndarray]:
-    """Both sides without the groups that the other lacks, and which candidates each query may be compared with."""
+    """Both sides without the rows that the other cannot reach, and which candidates each query may be compared with."""
+    earliest, latest = pc.min_max(queries["at"]).as_py().values()
+    other_at = candidates["at"].to_numpy()
+    in_time = (other_at >= earliest - span) & (other_at <= latest)
+    candidates = candidates.filter(pc.and_(in_time, pc.is_in(candidates["group"], queries["group"])))
     queries = queries.filter(pc.is_in(queries["group"], candidates["group"]))
-    candidates = candidates.filter(pc.is_in(candidates["group"], queries["group"]))
+
     group, other_group = (pc.index_in(side["group"], queries["group"]).to_numpy() for side in (queries, candidates))
     at, other_at = queries["at"].to_numpy()[:, None], candidates["at"].to_numpy()
     return queries, candidates, (group[:, None] == other_group) & (other_at <= at) & (other_at >= at - span)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.functions.vectors import is_full_vector
-from newsflow.plans.joins import absent_from
+from newsflow.plans.joins import first_claims
 from newsflow.plans.ordering import numbered
 from newsflow.plans.ranking import last_per
 from newsflow.rules import EMBEDDING_SIZE, STORE_LIMITS
@@ -29,9 +29,8 @@ def check_constraints(articles: DataFrame, embedding_size: int = EMBEDDING_SIZE)
 
 
 def new_urls(checked: DataFrame, store: DataFrame) -> DataFrame:
-    """``(url, seq)`` of the first acceptable article for each url that the store lacks."""
-    firsts = checked.where(F.col("reject_reason").isNull()).groupBy("url").agg(F.min("seq").alias("seq"))
-    return absent_from(firsts, store, "url")
+    """The ``seq`` of the first acceptable article for each url that the store lacks."""
+    return first_claims(checked.where(F.col("reject_reason").isNull()), store, "url")
 
 
 def highest_id(tables: Sequence[DataFrame]) -> int:

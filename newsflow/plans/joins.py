@@ -51,3 +51,13 @@ def narrowed_to(table: DataFrame, batch: DataFrame, on: str) -> DataFrame:
 def absent_from(batch: DataFrame, table: DataFrame, on: str) -> DataFrame:
     """The rows of a staged ``batch``, unique in ``on``, whose key ``table`` lacks."""
     return batch.join(narrowed_to(table.select(on), batch, on).distinct(), on, "left_anti")
+
+
+def first_claims(batch: DataFrame, table: DataFrame, on: str) -> DataFrame:
+    """The lowest ``seq`` of a staged ``batch`` for each key that ``table`` lacks.
+
+    Keys may repeat on both sides: one aggregation, reduced in each map task, stands in for a grouping and a join.
+    """
+    taken = narrowed_to(table.select(on), batch, on).withColumn("seq", F.lit(None))
+    keys = batch.select(on, "seq").unionByName(taken).groupBy(on)
+    return keys.agg(F.min("seq").alias("seq"), F.every(F.isnotnull("seq")).alias("free")).where("free").select("seq")

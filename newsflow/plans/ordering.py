@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsflow.plans.staging import materialize
+from newsflow.plans.staging import materialize, task_count
 
 
 def in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -33,7 +33,8 @@ def running_total(rows: DataFrame, order: Sequence[str], value: str, name: str)
     sliced = in_slices(rows, order)
     so_far = Window.partitionBy("slice").orderBy("position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     total = _total_before_slice(sliced, F.sum(value)) + F.sum(value).over(so_far)
-    return sliced.select(*rows.columns, total.alias(name))
+    # One slice per task; hashing the slice numbers would give some tasks several and others none.
+    return sliced.repartitionById(task_count(rows.sparkSession), "slice").select(*rows.columns, total.alias(name))
 
 
 def _total_before_slice(sliced: DataFrame, total: Column) -> Column:

@@ -1,7 +1,7 @@
 """Comparing embeddings block against block instead of row against row.
 
 Rows are packed into blocks of bounded size. A *tile* is one block of queries with one block of candidates; a task
-scores it with a single matrix product and emits only the few results that matter. Pairs of rows never become Spark
+scores it with matrix products and emits only the few results that matter. Pairs of rows never become Spark
 rows, and a group of any size is spread over the cluster as tiles of equal cost.
 """
 
@@ -15,57 +15,64 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.functions.times import span_micros
+from newsflow.plans.joins import lookup
 from newsflow.plans.ordering import numbered
 from newsflow.plans.staging import materialize, task_count
 
-BLOCK_SIZE = 1024
+MAX_BLOCK_SIZE = 8192
+_STRIP_SIZE = 256
 
 TileScorer = Callable[[pa.RecordBatch, pa.RecordBatch], dict[str, np.ndarray]]
 
 
 @dataclass(frozen=True)
 class Tiling:
-    """``tiles`` lists ``(query_block, candidate_block)``; ``queries`` and ``candidates`` are ``(block, rows)``."""
+    """``blocks`` is ``(block, rows)``, and ``tiles`` lists the ``(query_block, candidate_block)`` to be scored."""
 
+    blocks: DataFrame
     tiles: DataFrame
-    queries: DataFrame
-    candidates: DataFrame
 
     def score(self, scorer: TileScorer, schema: str) -> DataFrame:
-        """Call ``scorer`` with the query rows and the candidate rows of each tile, both ordered by id."""
+        """Call ``scorer`` with each strip of a tile's queries and all of its candidates, the latter ordered by id."""
 
         def score_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for sides in zip(batch["queries"], batch["candidates"]):
-                    yield pa.record_batch(scorer(*(pa.RecordBatch.from_struct_array(side.values) for side in sides)))
+                    queries, candidates = (pa.RecordBatch.from_struct_array(side.values) for side in sides)
+                    candidates = candidates.sort_by("id")
+                    for start in range(0, len(queries), _STRIP_SIZE):
+                        yield pa.record_batch(scorer(queries.slice(start, _STRIP_SIZE), candidates))
 
         # Explicit task counts: the work of a tile is far larger than its size in bytes suggests.
         tasks = task_count(self.tiles.sparkSession)
         loaded = (
             self.tiles.repartition(tasks, "query_block")
-            .join(self.queries.toDF("query_block", "queries").hint("merge"), "query_block")
+            .join(self.blocks.toDF("query_block", "queries").hint("merge"), "query_block")
             .repartition(tasks, "candidate_block")
-            .join(self.candidates.toDF("candidate_block", "candidates").hint("merge"), "candidate_block")
+            .join(self.blocks.toDF("candidate_block", "candidates").hint("merge"), "candidate_block")
         )
         return loaded.select("queries", "candidates").mapInArrow(score_tiles, schema)
 
 
-def tile_by_time(rows: DataFrame, lookback: timedelta, block_size: int = BLOCK_SIZE) -> Tiling:
+def tile_by_time(rows: DataFrame, lookback: timedelta, max_block_size: int = MAX_BLOCK_SIZE) -> Tiling:
     """Tile rows ``(id, group, at, embedding)`` so that each meets all rows of its group up to ``lookback`` before it.
 
     ``at`` is in microseconds. Blocks follow group and time, so many small groups share a block, and each block is
     paired only with the blocks that its rows can reach. A tile may hold other pairs too, which the scorer must mask.
     """
-    span = span_micros(lookback)
+    order = ["group", "at", "id"]
+    ordered = numbered(rows, order, "row", start=0)
+    # Larger blocks are copied into fewer tiles, but every task should still get several.
+    block_size = min(max_block_size, max(_STRIP_SIZE, ordered.count() // (8 * task_count(rows.sparkSession))))
+    packed = F.sort_array(F.collect_list(F.struct("row", *rows.columns)))
     place = F.struct("group", "at")
     blocks = materialize(
-        numbered(rows, ["group", "at", "id"], "row", start=0)
-        .groupBy(F.expr(f"row div {block_size}").alias("block"))
-        .agg(_packed(rows).alias("rows"), F.min(place).alias("first"), F.max(place).alias("last"))
+        ordered.groupBy(F.expr(f"row div {block_size}").alias("block")).agg(
+            packed.alias("rows"), F.min(place).alias("first"), F.max(place).alias("last")
+        )
     )
-
-    packs = blocks.select("block", "rows")
-    return Tiling(_reachable_blocks(materialize(blocks.drop("rows")), span), packs, packs)
+    tiles = _reachable_blocks(materialize(blocks.drop("rows")), span_micros(lookback))
+    return Tiling(blocks.select("block", "rows"), tiles)
 
 
 def _reachable_blocks(bounds: DataFrame, span: int) -> DataFrame:
@@ -94,30 +101,14 @@ def _reachable_blocks(bounds: DataFrame, span: int) -> DataFrame:
     return reached.select("query_block", F.col("block").alias("candidate_block"))
 
 
-def tile_by_cell(queries: DataFrame, candidates: DataFrame, block_size: int = BLOCK_SIZE) -> Tiling:
-    """Tile rows ``(id, cell, embedding)`` so that each query meets each candidate of its cell exactly once.
-
-    A crowded cell is split by id into as many blocks as it needs. The caller must bound the number of cells, because
-    one row per cell is broadcast.
-    """
-
-    def block_counts(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / block_size).alias(name))
-
-    def packs(rows: DataFrame, name: str) -> DataFrame:
-        block = F.struct("cell", F.pmod(F.xxhash64("id"), name).alias("part"))
-        return rows.join(F.broadcast(cells), "cell").groupBy(block.alias("block")).agg(_packed(rows.drop("cell")))
-
-    def blocks_of_cell(name: str) -> Column:
-        parts = F.sequence(F.lit(0), F.col(name) - 1)
-        return F.explode(F.transform(parts, lambda part: F.struct("cell", part.alias("part"))))
-
-    cells = materialize(block_counts(queries, "queries").join(block_counts(candidates, "candidates"), "cell"))
-    tiles = cells.withColumn("query_block", blocks_of_cell("queries")).select(
-        "query_block", blocks_of_cell("candidates").alias("candidate_block")
+def tile_by_cell(rows: DataFrame, max_block_size: int = MAX_BLOCK_SIZE) -> Tiling:
+    """Tile rows ``(id, cell, embedding)`` so that each meets every row of its cell. Crowded cells are split by id."""
+    cells = materialize(rows.groupBy("cell").agg(F.ceil(F.count("*") / max_block_size).alias("parts")))
+    blocks = (
+        lookup(rows, cells, "cell", spread_by="id")
+        .groupBy(F.struct("cell", F.pmod(F.xxhash64("id", "cell"), "parts").alias("part")).alias("block"))
+        .agg(F.collect_list(F.struct("id", "embedding")).alias("rows"))
     )
-    return Tiling(tiles, packs(queries, "queries"), packs(candidates, "candidates"))
-
-
-def _packed(rows: DataFrame) -> Column:
-    return F.sort_array(F.collect_list(F.struct("id", *(name for name in rows.columns if name != "id"))))
+    own_blocks = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda n: F.struct("cell", n.alias("part")))
+    queries = cells.withColumn("query_block", F.explode(own_blocks))
+    return Tiling(blocks, queries.select("query_block", F.explode(own_blocks).alias("candidate_block")))

@@ -102,7 +102,7 @@ def load_status(spark: SparkSession, data_dir: str, embedding_size: int = STORED
     """Count what a load would do in each sink, without writing any."""
     named = with_file_name(check_constraints(enriched_articles(spark, data_dir), embedding_size))
     checked = materialize(named.select("seq", "url", "file_name", "reject_reason"))
-    inserts = new_urls(checked, read_table(spark, data_dir, "article_store")).select("seq")
+    inserts = new_urls(checked, read_table(spark, data_dir, "article_store"))
     landings = new_records(checked, read_table(spark, data_dir, "landing_files"))
     return count_outcomes(with_outcomes(checked, inserts, landings))
 

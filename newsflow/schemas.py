@@ -19,10 +19,8 @@ ARTICLE = (
     "keywords array<string>, embedding array<float>"
 )
 ARTICLE_STORE = f"id bigint, {ARTICLE}"
-SEARCH_INDEX = (
-    "index_id string, id bigint, doc struct<title string, writer string, write_date string, category string, "
-    "content string, url string, keywords array<string>, embedding array<float>>"
-)
+DOCUMENT = ARTICLE.replace("write_date timestamp_ntz", "write_date string")
+SEARCH_INDEX = f"index_id string, id bigint, doc struct<{DOCUMENT}>"
 LANDING_FILES = "file_name string, landed_at timestamp_ntz, body string"
 ARCHIVE_RECORDS = f"file_name string, landed_at timestamp_ntz, archived_at timestamp_ntz, {RECORD}"
 CATEGORY_TERMS = "term string, category string, weight int"

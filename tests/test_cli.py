@@ -101,6 +101,13 @@ def test_report_from_a_folder_of_json_files(run, tmp_path, capsys):
     assert "금리" in capsys.readouterr().out
 
 
+def test_search_documents_come_in_as_hits_and_go_out_flat(spark, run, tmp_path):
+    (tmp_path / "hits.json").write_text('{"_id": "x", "_score": 1, "_source": {"id": 7, "keywords": ["a"]}}')
+    run("import index --table @index --source @hits.json --json")
+    run("export index --table @index --target @flat --format json")
+    assert spark.read.json(str(tmp_path / "flat")).first().asDict() == {"index_id": "x", "id": 7, "keywords": ["a"]}
+
+
 def test_a_named_query_and_the_raw_dump(spark, run, tmp_path):
     run("query extract.seen_link_count --data @ --output @result")
     run("dump-raw --polls @feed_polls.parquet --responses @page_responses.parquet --dump @dump")

@@ -3,6 +3,7 @@
 import json
 import sys
 import time
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark import cloudpickle
@@ -11,6 +12,7 @@ from newsflow.jobs.extract import crawl, publish_new_articles
 from newsflow.models.hook import apply_model
 from newsflow.models.hosted import CATEGORY_PROMPT, HostedModel
 from newsflow.queries import enrichment, extract
+from newsflow.schemas import TOKEN_RANKS
 from newsflow.sources import layouts
 from newsflow.sources.web import USER_AGENT, HttpClient, LiveWeb
 from newsflow.streaming.feeds import follow_live_feeds
@@ -106,6 +108,12 @@ def test_hosted_model_enriches_articles(spark):
     assert_same_rows(enriched.select("category", "keywords", "embedding"), [("경제", ["busy", "None"], [])])
 
 
+def test_hosted_input_is_cut_by_the_models_own_tokens(spark):
+    model = replace(MODEL, vocabulary=spark.createDataFrame([(0, b"aa")], TOKEN_RANKS))
+    reply = model.ask(spark.createDataFrame([(1, "a" * 12_000)], "seq bigint, content string")).first()
+    assert reply.keyword_reply == "a" * 10_000 + ",None"
+
+
 def test_the_key_comes_from_the_environment(monkeypatch):
     monkeypatch.setenv(MODEL.key_variable, "made-up")
     assert MODEL._connect()["keyword_reply"]("text") == "text,Bearer made-up"

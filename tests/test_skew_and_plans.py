@@ -85,7 +85,7 @@ def test_a_runaway_keyword_list_counts_in_full(spark):
 
 def test_tiles_cover_only_what_is_within_reach(spark):
     rows = spark.range(400).select("id", F.lit("one").alias("group"), (F.col("id") * 10**6).alias("at"))
-    assert tile_by_time(rows, timedelta(seconds=10), block_size=10).tiles.count() == 40 + 39
+    assert tile_by_time(rows, timedelta(seconds=10), max_block_size=10).tiles.count() == 40 + 39
 
 
 @pytest.fixture(scope="module")
@@ -103,10 +103,10 @@ def many_copies(tmp_path_factory) -> str:
 def test_small_blocks_give_the_same_neighbours_and_stories(spark, request, dataset):
     data_dir = request.getfixturevalue(dataset)
     store = read_table(spark, data_dir, "article_store")
-    related = similarity.recent_neighbours(store, 64, block_size=3).select("id", "rank", "related_id", "similarity")
+    related = similarity.recent_neighbours(store, 64, max_block_size=3).select("id", "rank", "related_id", "similarity")
     assert_matches_sql(related, data_dir, analytics_sql.RECENT_NEIGHBOURS)
-    assert_same_rows(similarity.stories(store, 64, block_size=3), plain.stories(data_dir))
-    assert_same_rows(approximate_neighbours(store, 64, block_size=3), approximate_neighbours(store, 64))
+    assert_same_rows(similarity.stories(store, 64, max_block_size=3), plain.stories(data_dir))
+    assert_same_rows(approximate_neighbours(store, 64, max_block_size=3), approximate_neighbours(store, 64))
 
 
 def test_rare_and_barely_close_neighbours_are_still_found(spark, tmp_path):
