@@ -1,12 +1,20 @@
-"""A category classifier learned from embeddings: multinomial logistic regression."""
+"""A category classifier learned from embeddings: multinomial logistic regression.
 
-from dataclasses import dataclass
+Only the coefficients are kept. A fitted MLlib model also holds its training summary and with it the session, which
+cannot be sent to tasks once that session has observed any metrics.
+"""
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import json
+from dataclasses import asdict, dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsflow.functions.matrices import to_matrix, unit_rows
 from newsflow.functions.vectors import unit_vector
 from newsflow.rules import CATEGORIES, UNCLASSIFIED
 from newsflow.sources.folder import Folder
@@ -14,10 +22,11 @@ from newsflow.sources.folder import Folder
 
 @dataclass(frozen=True)
 class EmbeddingClassifier:
-    """Works on full vectors. With fewer than two labels there is nothing to learn, and ``regression`` is None."""
+    """Works on full vectors. It has one row of ``weights`` and one intercept per label, if there are two or more."""
 
     labels: list[str]
-    regression: LogisticRegressionModel | None
+    weights: list[list[float]]
+    intercepts: list[float]
 
     @classmethod
     def fit(cls, articles: DataFrame, penalty: float = 0.03, max_steps: int = 25) -> "EmbeddingClassifier":
@@ -25,32 +34,34 @@ class EmbeddingClassifier:
         labelled = articles.where(F.col("category").isin(*CATEGORIES))
         labels = sorted(row.category for row in labelled.select("category").distinct().collect())
         if len(labels) < 2:
-            return cls(labels, None)
-        label = F.array_position(F.lit(labels), F.col("category")) - 1
-        regression = LogisticRegression(family="multinomial", regParam=penalty, maxIter=max_steps, tol=1e-4)
-        return cls(labels, regression.fit(_with_features(labelled).select("features", label.alias("label"))))
+            return cls(labels, [], [])
+        examples = labelled.select(
+            array_to_vector(unit_vector(F.col("embedding"))).alias("features"),
+            (F.array_position(F.lit(labels), F.col("category")) - 1).alias("label"),
+        )
+        fitted = LogisticRegression(family="multinomial", regParam=penalty, maxIter=max_steps, tol=1e-4).fit(examples)
+        return cls(labels, fitted.coefficientMatrix.toArray().tolist(), fitted.interceptVector.toArray().tolist())
 
     def predict(self, articles: DataFrame) -> DataFrame:
         """Add the ``predicted`` label and its probability as ``confidence``."""
-        if self.regression is None:
+        if len(self.labels) < 2:
             label, confidence = (self.labels[0], 1.0) if self.labels else (UNCLASSIFIED, 0.0)
             return articles.withColumns({"predicted": F.lit(label), "confidence": F.lit(confidence)})
-        return self.regression.transform(_with_features(articles)).select(
-            *articles.columns,
-            F.lit(self.labels)[F.col("prediction").cast("int")].alias("predicted"),
-            F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
-        )
+
+        @F.arrow_udf("predicted string, confidence double")
+        def most_likely(embeddings: pa.Array) -> pa.Array:
+            vectors = unit_rows(to_matrix(embeddings, len(self.weights[0])))
+            # Unlike a matrix product, einsum gives equal rows the same bits wherever they stand in the batch.
+            margins = np.einsum("ad,ld->al", vectors, self.weights) + self.intercepts
+            confidence = 1 / np.exp(margins - margins.max(axis=1, keepdims=True)).sum(axis=1)
+            predicted = pa.array(self.labels).take(margins.argmax(axis=1))
+            return pa.StructArray.from_arrays([predicted, confidence], ["predicted", "confidence"])
+
+        return articles.withColumn("answer", most_likely("embedding")).select(*articles.columns, "answer.*")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        if self.regression:
-            self.regression.save(f"{path}/regression")
-        Folder(spark, path).create_text("labels.txt", "\n".join(self.labels))
+        Folder(spark, path).create_text("classifier.json", json.dumps(asdict(self)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "EmbeddingClassifier":
-        labels = Folder(spark, path).read_text("labels.txt").splitlines()
-        return cls(labels, LogisticRegressionModel.load(f"{path}/regression") if len(labels) > 1 else None)
-
-
-def _with_features(articles: DataFrame) -> DataFrame:
-    return articles.withColumn("features", array_to_vector(unit_vector(F.col("embedding"))))
+        return cls(**json.loads(Folder(spark, path).read_text("classifier.json")))
