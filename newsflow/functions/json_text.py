@@ -12,12 +12,14 @@ def parse_whole(text: Column, data_type: str, allow_nan: bool = False) -> Column
     ``from_json`` stops after the first value and keeps the fields it found in a cut-off object. Wrapping the text in
     an envelope exposes both faults: the envelope's last field is reached only if the text is one complete value.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}')),
-        f"value {data_type}, complete boolean",
-        {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(allow_nan).lower()},
-    )
-    return let(envelope, lambda parsed: F.when(parsed["complete"], parsed["value"]))
+    options = {
+        "allowSingleQuotes": "false",
+        "allowNonNumericNumbers": str(allow_nan).lower(),
+        "columnNameOfCorruptRecord": "broken",
+    }
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
+    envelope = F.from_json(wrapped, f"value {data_type}, complete boolean, broken string", options)
+    return let(envelope, lambda parsed: F.when(parsed["complete"] & parsed["broken"].isNull(), parsed["value"]))
 
 
 def parse_keywords(text: Column) -> Column:

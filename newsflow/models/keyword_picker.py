@@ -21,7 +21,7 @@ _LENGTH_CLASSES = 4
 
 @dataclass(frozen=True)
 class KeywordPicker:
-    """``rates`` has at most one row per length class and occurrence count; ``lifts`` has one per term."""
+    """``rates`` has at most 24 rows, one per length class and count, and is broadcast. ``lifts`` has one per term."""
 
     rates: DataFrame
     lifts: DataFrame

@@ -20,7 +20,7 @@ from newsflow.functions.vectors import has_direction
 from newsflow.operators.copies import neighbours_sparing_copies
 from newsflow.operators.similarity import NEIGHBOURS, best_in_tile, rank_neighbours
 from newsflow.plans.staging import materialize
-from newsflow.plans.tiles import MAX_BLOCK_SIZE, TileScorer, tile_by_cell
+from newsflow.plans.tiles import TileScorer, block_limit, tile_by_cell
 from newsflow.rules import EMBEDDING_SIZE
 
 # Bounds on everything that is gathered or broadcast: numbers in the pivots, and articles in the tuning sample.
@@ -38,9 +38,10 @@ def approximate_neighbours(
     size: int = 5,
     min_similarity: float = 0.75,
     recall: float = 0.98,
-    max_block_size: int = MAX_BLOCK_SIZE,
+    max_block_size: int | None = None,
 ) -> DataFrame:
     """Up to ``size`` close neighbours per article, with exact cosines. About ``recall`` of the true ones are found."""
+    block_size = max_block_size or block_limit(embedding_size)
     best_close = partial(_best_close, embedding_size=embedding_size, size=size, min_similarity=min_similarity)
 
     def search(vectors: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def approximate_neighbours(
 
         routed = materialize(_with_cells(vectors, pivots, _probes_needed(*truth, pivots, recall)))
         members = routed.select("id", F.explode("cells").alias("cell"), "embedding")
-        pairs = tile_by_cell(members, max_block_size).score(best_close, NEIGHBOURS)
+        pairs = tile_by_cell(members, block_size).score(best_close, NEIGHBOURS)
         # A pair that shares several cells is found in each. One shuffle by id serves both the merging and the ranking.
         return rank_neighbours(pairs.repartition("id").distinct(), size)
 

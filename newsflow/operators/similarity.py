@@ -16,7 +16,7 @@ from newsflow.operators.copies import neighbours_sparing_copies, split_off_inner
 from newsflow.operators.graph import connected_components, stars_of
 from newsflow.plans.joins import lookup
 from newsflow.plans.ranking import top_per
-from newsflow.plans.tiles import MAX_BLOCK_SIZE, tile_by_time
+from newsflow.plans.tiles import block_limit, tile_by_time
 from newsflow.rules import EMBEDDING_SIZE
 
 NEIGHBOURS = "id bigint, related_id bigint, similarity double"
@@ -30,9 +30,10 @@ def recent_neighbours(
     embedding_size: int = EMBEDDING_SIZE,
     size: int = 5,
     lookback: timedelta = timedelta(hours=72),
-    max_block_size: int = MAX_BLOCK_SIZE,
+    max_block_size: int | None = None,
 ) -> DataFrame:
     """Each article's ``size`` most similar articles of its category, written up to ``lookback`` before it."""
+    block_size = max_block_size or block_limit(embedding_size)
     span = span_micros(lookback)
 
     def best_recent(queries: pa.RecordBatch, candidates: pa.RecordBatch) -> dict[str, np.ndarray]:
@@ -40,7 +41,7 @@ def recent_neighbours(
         return best_in_tile(queries, candidates, embedding_size, size, in_reach)
 
     def search(rows: DataFrame) -> DataFrame:
-        return rank_neighbours(tile_by_time(rows, lookback, max_block_size).score(best_recent, NEIGHBOURS), size)
+        return rank_neighbours(tile_by_time(rows, lookback, block_size).score(best_recent, NEIGHBOURS), size)
 
     grouped = _directed(articles, embedding_size).select("id", F.col("category").alias("group"), "at", "embedding")
     return neighbours_sparing_copies(grouped, size, search)
@@ -51,12 +52,13 @@ def stories(
     embedding_size: int = EMBEDDING_SIZE,
     min_similarity: float = 0.8,
     max_gap: timedelta = timedelta(hours=48),
-    max_block_size: int = MAX_BLOCK_SIZE,
+    max_block_size: int | None = None,
 ) -> DataFrame:
     """Each article's story: all that it reaches through similar articles that share a keyword and are close in time.
 
     A tile reports only which of its articles are connected, at most one edge per article, however many links it has.
     """
+    block_size = max_block_size or block_limit(embedding_size)
     span = span_micros(max_gap)
 
     def connections(queries: pa.RecordBatch, candidates: pa.RecordBatch) -> dict[str, np.ndarray]:
@@ -70,7 +72,7 @@ def stories(
     listed = _directed(articles, embedding_size).select("id", "at", "embedding", keywords)
     scored, copy_links = split_off_inner_copies(listed.where(F.size("keywords") > 0), span)
     rows = scored.select("id", "at", "embedding", F.explode("keywords").alias("group"))
-    links = tile_by_time(rows, max_gap, max_block_size).score(connections, "node bigint, root bigint")
+    links = tile_by_time(rows, max_gap, block_size).score(connections, "node bigint, root bigint")
     roots = connected_components(links.union(copy_links))
     members = articles.join(roots.toDF("id", "root"), "id", "left").select(
         "id", "write_date", F.coalesce("root", "id").alias("story_id")

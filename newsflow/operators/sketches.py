@@ -42,6 +42,7 @@ def daily_keyword_sketches(articles: DataFrame) -> DataFrame:
 
 def trailing_keyword_variety(sketches: DataFrame, days: int = 7) -> DataFrame:
     """Articles and estimated distinct ``keywords`` of each category in the ``days`` up to each of its days."""
+    # Even the largest category has just one row per day here.
     trailing = Window.partitionBy("category").orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)
     return sketches.select(
         "day",

@@ -28,7 +28,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder, where they survive the loss of any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Fresh aliases, without which Spark cannot always join a checkpoint back to the table that it came from.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 @contextmanager

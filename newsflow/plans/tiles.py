@@ -19,7 +19,8 @@ from newsflow.plans.joins import lookup
 from newsflow.plans.ordering import numbered
 from newsflow.plans.staging import materialize, task_count
 
-MAX_BLOCK_SIZE = 8192
+_MAX_BLOCK_ROWS = 8192
+_MAX_BLOCK_NUMBERS = 2**20
 _STRIP_SIZE = 256
 
 TileScorer = Callable[[pa.RecordBatch, pa.RecordBatch], dict[str, np.ndarray]]
@@ -54,7 +55,12 @@ class Tiling:
         return loaded.select("queries", "candidates").mapInArrow(score_tiles, schema)
 
 
-def tile_by_time(rows: DataFrame, lookback: timedelta, max_block_size: int = MAX_BLOCK_SIZE) -> Tiling:
+def block_limit(embedding_size: int) -> int:
+    """How many rows a block may hold so that it stays within a few megabytes."""
+    return min(_MAX_BLOCK_ROWS, _MAX_BLOCK_NUMBERS // embedding_size)
+
+
+def tile_by_time(rows: DataFrame, lookback: timedelta, max_block_size: int) -> Tiling:
     """Tile rows ``(id, group, at, embedding)`` so that each meets all rows of its group up to ``lookback`` before it.
 
     ``at`` is in microseconds. Blocks follow group and time, so many small groups share a block, and each block is
@@ -101,7 +107,7 @@ def _reachable_blocks(bounds: DataFrame, span: int) -> DataFrame:
     return reached.select("query_block", F.col("block").alias("candidate_block"))
 
 
-def tile_by_cell(rows: DataFrame, max_block_size: int = MAX_BLOCK_SIZE) -> Tiling:
+def tile_by_cell(rows: DataFrame, max_block_size: int) -> Tiling:
     """Tile rows ``(id, cell, embedding)`` so that each meets every row of its cell. Crowded cells are split by id."""
     cells = materialize(rows.groupBy("cell").agg(F.ceil(F.count("*") / max_block_size).alias("parts")))
     blocks = (

@@ -161,7 +161,7 @@ def _record(draw: random.Random) -> dict:
 
 def _file(draw: random.Random, name: str) -> tuple:
     name, landed_at, body = landing_file(name, _moment(draw, hours=1), **_record(draw))
-    broken = draw.choice([*BROKEN_JSON, body[:-1], body * 2, f"[{body}]"])
+    broken = draw.choice([*BROKEN_JSON, body[:-1], body[:-9] + "\n}", body * 2, f"[{body}]"])
     return name, landed_at, draw.choices([body, broken], [8, 2])[0]
 
 

@@ -69,6 +69,11 @@ def test_only_a_whole_json_array_is_a_keyword_list(spark):
     check(spark, json_text.parse_keywords, {' ["\\uac00", null] ': ["가", None], "[]": []} | dict.fromkeys(refused))
 
 
+def test_an_object_that_only_seems_to_close_is_not_whole(spark):
+    cases = {'{"a": "x"}': {"a": "x"}, '{"a": "x\n}': None, '{"a": "x"}}': None}
+    check(spark, lambda value: json_text.parse_whole(value, "struct<a string>"), cases)
+
+
 def test_category_replies(spark):
     cases = {'카테고리: "경제"': "경제", "'정치'": "정치", "카테고리: 건강 카테고리: 경제": "건강", "경제.": None, None: None}
     check(spark, replies.reply_label, cases)
@@ -100,7 +105,7 @@ def test_feed_documents_are_read_like_a_strict_parser_would(spark):
         "<!-- c --><!DOCTYPE rss><rss><channel><item><title>null</title></item></channel><channel/></rss><!-- c -->",
         *(rss(), "<rss></rss>", "<rss/>", "<rss><channel/></rss>"),
         *(whole + "junk", whole + "<x/>", whole + "<rss></rss>", whole[:-8], " " + whole, f"<x>{whole[22:]}</x>"),
-        *(rss(item(title="a"), "<item><title>&nbsp;</title></item>"), "", None),
+        *(rss(item(title="a"), "<item><title>&nbsp;</title></item>"), whole.replace("version", "?"), "", None),
     ]
     assert evaluate(spark, rss_entries, documents) == [plain.entries(document) for document in documents]
 

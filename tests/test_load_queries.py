@@ -68,7 +68,7 @@ def test_recovery_drill_leaves_each_item_once(spark, data_dir):
     assert_new_ids(list(ids["store"].values()), data_dir, "article_store", "search_index")
 
 
-def test_corrections_replace_stored_articles(spark, data_dir):
+def test_corrections_replace_stored_articles(spark, data_dir, as_if_large):
     result = ingest.store_upsert_corrections(spark, data_dir)
     sql = f"""
         WITH {ENRICHED},
@@ -83,7 +83,7 @@ def test_corrections_replace_stored_articles(spark, data_dir):
     assert_new_ids([row[1] for row in rows if row[2] == "inserted"], data_dir, "article_store")
 
 
-def test_restore_from_archive(spark, data_dir):
+def test_restore_from_archive(spark, data_dir, as_if_large):
     result = maintenance.store_restore_from_archive(spark, data_dir)
     sql = f"""
         WITH {ARCHIVED}
