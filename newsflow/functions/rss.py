@@ -17,7 +17,7 @@ ENTRY_ELEMENTS = {
 
 _ITEM = ", ".join(f"`{element}` string" for elements in ENTRY_ELEMENTS.values() for element in elements)
 _ENVELOPE = f"rss array<struct<channel array<struct<item array<struct<{_ITEM}>>>>>>, complete boolean, broken string"
-_FILLER = r"\s++|<!--.*?-->|<\?(?!xml\s).*?\?>"
+_FILLER = r"\s++|<!--.*?-->|<\?(?!xml[\s?])[\w.:-]++(?:\s.*?)?\?>"
 _DECLARATION = r"""<\?xml(?:\s+(?:version|encoding|standalone)\s*=\s*(?:"[\w.-]*"|'[\w.-]*'))++\s*\?>"""
 _DOCTYPE = r"<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*)?>"
 _PROLOG = rf"(?s)\A\ufeff?(?:{_DECLARATION})?(?:{_FILLER}|{_DOCTYPE})*+(?=<rss[\s/>])"

@@ -67,7 +67,7 @@ def keyword_lists(articles: DataFrame) -> DataFrame:
 
 
 def pair_counts(lists: DataFrame, segment_size: int = _SEGMENT_SIZE) -> DataFrame:
-    """In how many ``articles`` each two keywords stand together, from ``keyword_lists``.
+    """In how many ``articles`` each two keywords stand together, given sorted lists of distinct ``keywords``.
 
     Pairs come only from within one article's list, normally five items, and are counted where they arise; articles
     are never joined to each other. A runaway list is cut into segments that are paired in different tasks.
@@ -92,12 +92,19 @@ def pair_counts(lists: DataFrame, segment_size: int = _SEGMENT_SIZE) -> DataFram
 
 
 def cooccurrence(articles: DataFrame, min_articles: int = 2) -> DataFrame:
-    """Keywords that appear together, with their ``lift``: how much more often than they would by chance."""
-    lists = materialize(keyword_lists(articles))
-    totals = lists.select(F.explode("keywords").alias("keyword")).groupBy("keyword").count()
-    frequent = totals.where(F.col("count") >= min_articles)
+    """Keywords that appear together, with their ``lift``: how much more often than they would by chance.
+
+    A keyword that is itself too rare can be in no such pair, so it leaves the lists before they are paired. The
+    others take their totals along, which spares the far more numerous pairs any join.
+    """
+    mentioned = materialize(mentions(articles, "id"))
+    totals = mentioned.groupBy("keyword").agg(F.count("*").alias("total")).where(F.col("total") >= min_articles)
+    lists = (
+        lookup(mentioned, totals, "keyword", spread_by="id")
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list(F.struct("keyword", "total"))).alias("keywords"))
+    )
     pairs = pair_counts(lists).where(F.col("articles") >= min_articles)
-    pairs = lookup(pairs, frequent.toDF("keyword_a", "total_a"), "keyword_a", spread_by="keyword_b")
-    pairs = lookup(pairs, frequent.toDF("keyword_b", "total_b"), "keyword_b", spread_by="keyword_a")
-    lift = F.col("articles") * float(lists.count()) / (F.col("total_a").cast("double") * F.col("total_b"))
-    return pairs.select("keyword_a", "keyword_b", "articles", lift.alias("lift"))
+    a, b = F.col("keyword_a"), F.col("keyword_b")
+    lift = F.col("articles") * float(keyword_lists(articles).count()) / (a["total"].cast("double") * b["total"])
+    return pairs.select(a["keyword"], b["keyword"], "articles", lift).toDF("keyword_a", "keyword_b", "articles", "lift")

@@ -17,6 +17,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "6g",
+        "spark.stage.maxConsecutiveAttempts": "200",
     }
     session = build_session("newsflow-tests", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -103,6 +103,7 @@ def test_feed_documents_are_read_like_a_strict_parser_would(spark):
         rss("<item><title>a <![CDATA[<b>&amp;]]> &amp;<!-- c --> &#x1F327;</title></item>"),
         rss("<item><dc:date/><pubDate>p</pubDate></item>"),
         "<!-- c --><!DOCTYPE rss><rss><channel><item><title>null</title></item></channel><channel/></rss><!-- c -->",
+        whole.replace("?>", " encoding='EUC-KR'?><?xml-stylesheet href='feed.xsl'?>"),
         *(rss(), "<rss></rss>", "<rss/>", "<rss><channel/></rss>"),
         *(whole + "junk", whole + "<x/>", whole + "<rss></rss>", whole[:-8], " " + whole, f"<x>{whole[22:]}</x>"),
         *(rss(item(title="a"), "<item><title>&nbsp;</title></item>"), whole.replace("version", "?"), "", None),

@@ -17,6 +17,7 @@ from newsflow.queries import (
     streams_sql,
 )
 from tests.support.compare import assert_matches_sql
+from tests.support.faults import losing_shuffle_output
 
 STATEMENTS = {
     ingest.message_decode: ingest_sql.DECODED_MESSAGES,
@@ -86,3 +87,9 @@ def test_query_matches_sql(spark, data_dir, query):
 @pytest.mark.parametrize("query", WITH_MEASURED_BROADCASTS)
 def test_query_matches_sql_when_nothing_fits_a_broadcast(spark, awkward, as_if_large, query):
     assert_matches_sql(query(spark, awkward), awkward, STATEMENTS[query])
+
+
+@pytest.mark.parametrize("query", [ingest.ingest_messages, reports.nightly_run, analytics.related_articles])
+def test_query_matches_sql_when_executors_are_lost(spark, awkward, as_if_large, query):
+    with losing_shuffle_output(spark):
+        assert_matches_sql(query(spark, awkward), awkward, STATEMENTS[query])
