@@ -17,6 +17,8 @@ Action = Callable[[SparkSession, Namespace], None]
 
 @dataclass(frozen=True)
 class Command:
+    """A subcommand: its name, its options as arguments to ``add_argument``, and what it runs."""
+
     name: str
     options: Sequence[Option]
     run: Action

@@ -23,10 +23,12 @@ def parse_whole(text: Column, data_type: str, allow_nan: bool = False) -> Column
 
 
 def parse_keywords(text: Column) -> Column:
+    """The items of a JSON array as they stand, or null for text that is no such array."""
     return parse_whole(text, "array<string>")
 
 
 def parse_embedding(text: Column) -> Column:
+    """The numbers of a JSON array, or null. NaN and infinity are kept, for the store's rules to refuse."""
     return parse_whole(text, "array<float>", allow_nan=True)
 
 

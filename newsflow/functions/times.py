@@ -44,6 +44,7 @@ def hour_start(time: Column) -> Column:
 
 
 def time_literal(time: datetime) -> Column:
+    """A wall-clock constant. ``lit`` would read the value in the machine's own time zone."""
     return F.lit(time.isoformat()).cast("timestamp_ntz")
 
 

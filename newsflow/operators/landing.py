@@ -17,6 +17,7 @@ REPORT_DELAY = timedelta(days=1, hours=1)
 
 
 def with_file_name(articles: DataFrame) -> DataFrame:
+    """Add the ``file_name`` under which each article would land."""
     return articles.withColumn("file_name", landing_name(F.col("title"), F.col("write_date")))
 
 

@@ -8,13 +8,15 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_MIN_TASKS = 8
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not context.master.startswith("local"):
+        if folder is None and not _is_local(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="newsflow-"))
     return context.getCheckpointDir()
@@ -58,5 +60,14 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many ways to split work whose cost adaptive execution cannot tell from its size in bytes."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+    """How many ways to split work that adaptive execution cannot size: salts, tiles, requests and stream state.
+
+    A cluster may still be growing, so its shuffle setting counts as well as its cores. One machine gains nothing from
+    more tasks than cores, and each idle state store costs it time in every batch.
+    """
+    floor = _MIN_TASKS if _is_local(spark) else int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, floor)
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

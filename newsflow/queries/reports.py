@@ -22,16 +22,18 @@ from newsflow.sources.dataset import read_table
 _REPORT_COLUMNS = ("report_date", "data_date", "rank", "keyword", "count")
 
 
-def daily_keyword_report(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
-    """Save and return the ten most frequent keywords of the day before ``report_date``."""
+def daily_keyword_report(
+    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE, folder: str | None = None
+) -> DataFrame:
+    """Save and return the ten most frequent keywords of the day before ``report_date``, from the table or a folder."""
     reports = Workspace(spark, data_dir).table(layouts.REPORTS)
-    save_daily_report(landing_records(spark, data_dir), report_date, reports)
+    save_daily_report(landing_records(spark, data_dir, folder), report_date, reports)
     return reports.read().select(*_REPORT_COLUMNS).orderBy("rank")
 
 
-def landing_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the landing files as typed records. A broken file stays visible, with ``readable`` false."""
-    return with_types(landing_records(spark, data_dir)).select(
+def landing_scan(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Read the landing files, or a ``folder`` of them, as typed records. A broken file has ``readable`` false."""
+    return with_types(landing_records(spark, data_dir, folder)).select(
         "file_name",
         F.col("unreadable_text").isNull().alias("readable"),
         *("title", "writer", "write_date", "category", "content", "link", "keywords"),

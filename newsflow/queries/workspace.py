@@ -8,18 +8,21 @@ from newsflow.jobs.ingest import Sinks
 from newsflow.operators.landing import read_files
 from newsflow.plans.staging import scratch_folder
 from newsflow.sources import layouts
-from newsflow.sources.dataset import read_table, table_path
+from newsflow.sources.dataset import read_landing_folder, read_table, table_path
 from newsflow.sources.layouts import Layout
 from newsflow.sources.table import Table
 from newsflow.streaming.runner import Runner
 
+# Each is only the default of a parameter: the size of the dataset's vectors, the night to report on, and the first
+# day that is held out of training.
 STORED_EMBEDDING_SIZE = 64
 REPORT_DATE = date(2024, 1, 3)
 TEST_FROM = date(2023, 12, 30)
 
 
-def landing_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_files(read_table(spark, data_dir, "landing_files"))
+def landing_records(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The records of the dataset's landing files, or of a real ``folder`` of one-article JSON files."""
+    return read_files(read_landing_folder(spark, folder) if folder else read_table(spark, data_dir, "landing_files"))
 
 
 class Workspace:
@@ -48,6 +51,7 @@ class Workspace:
         return self.table(layouts.ARCHIVE).clone_from(table_path(self.data_dir, "archive_records"))
 
     def copy_landing(self) -> Table:
+        """The landing files as a landing table, which holds them as JSON lines by day."""
         landing = self.table(layouts.LANDING)
         landing.append(landing_records(self.spark, self.data_dir))
         return landing

@@ -29,6 +29,7 @@ def append_new_articles(articles: DataFrame, url: str, table: str, options: Mapp
 
 
 def from_database_rows(rows: DataFrame) -> DataFrame:
+    """Parse both lists. A vector column reads as ``[1,2,3]``, which is JSON."""
     keywords, embedding = (F.col(name).cast("string") for name in ("keywords", "embedding"))
     return rows.withColumns({"keywords": parse_keywords(keywords), "embedding": parse_embedding(embedding)})
 

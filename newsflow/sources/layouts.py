@@ -10,6 +10,8 @@ from newsflow.sources.table import Table
 
 @dataclass(frozen=True)
 class Layout:
+    """A kind of table. ``at`` opens one of that kind, which need not exist yet."""
+
     name: str
     schema: str
     file_format: str = "parquet"

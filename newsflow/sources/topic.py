@@ -14,6 +14,8 @@ _MAX_PARTITIONS = 4096
 
 @dataclass(frozen=True)
 class FolderTopic:
+    """A folder that only ever gains files. A batch can also read an outbox table this way."""
+
     path: str
 
     def read(self, spark: SparkSession) -> DataFrame:

@@ -20,6 +20,8 @@ _PAGES_PER_BATCH = 32
 
 
 class Client(Protocol):
+    """What ``LiveWeb`` needs from an HTTP client."""
+
     def get(self, url: str) -> tuple[int, str]:
         """Return the status and the text of a response, or raise if there is none."""
 

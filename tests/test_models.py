@@ -1,9 +1,10 @@
-"""Learned models on a tiny made-up store: they learn the obvious, and answer the same after being saved."""
+"""The models on a tiny made-up store: they learn the obvious, and answer the same after being saved."""
 
 import pytest
 
 from newsflow.models.embedding_classifier import EmbeddingClassifier
 from newsflow.models.evaluation import accuracy
+from newsflow.models.offline import OfflineModels
 from newsflow.models.text_classifier import TextClassifier
 from newsflow.models.text_embedder import TextEmbedder
 from newsflow.models.topics import find_topics
@@ -52,6 +53,14 @@ def test_an_embedder_that_knows_no_terms_gives_zero_vectors(store):
     assert TextEmbedder.fit(store.limit(1), 4).embed(store, "id").first().embedding == [0.0] * 4
 
 
+def test_offline_models_give_every_article_a_vector_of_the_full_size(spark):
+    texts = spark.createDataFrame([(1, ""), (2, "증시 증시 금리")], "seq bigint, content string")
+    empty, filled = OfflineModels()(texts).orderBy("seq").collect()
+    assert (empty.keywords, empty.embedding) == ([], [0.0] * 1536)
+    assert (filled.keywords, len(filled.embedding)) == (["증시", "금리"], 1536)
+    assert sum(value**2 for value in filled.embedding) == pytest.approx(1)
+
+
 def test_fewer_distinct_vectors_than_topics(store):
     topics = find_topics(store, 64)
     assert topics.centres.count() == 2

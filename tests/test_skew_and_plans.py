@@ -18,7 +18,7 @@ from newsflow.operators.reports import previous_day
 from newsflow.operators.store import with_new_ids
 from newsflow.plans.joins import lookup
 from newsflow.plans.ordering import in_slices, numbered, running_total
-from newsflow.plans.staging import shared_folder, staged
+from newsflow.plans.staging import shared_folder, staged, task_count
 from newsflow.plans.tiles import tile_by_time
 from newsflow.queries import analytics, analytics_sql, enrichment, extract, ingest, reports
 from newsflow.queries.workspace import REPORT_DATE, Workspace
@@ -165,6 +165,11 @@ def test_staged_rows_are_cleaned_up(spark):
     assert not folder.exists()
 
 
+def test_a_cluster_that_is_still_growing_splits_work_by_its_shuffle_setting():
+    context = SimpleNamespace(master="yarn", defaultParallelism=2)
+    assert task_count(SimpleNamespace(sparkContext=context, conf={"spark.sql.shuffle.partitions": "4000"})) == 4000
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={})
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

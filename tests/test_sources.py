@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 import pytest
 
 from newsflow.operators.landing import read_files
+from newsflow.queries.reports import landing_scan
 from newsflow.sources.database import from_database_rows, to_database_rows
 from newsflow.sources.dataset import read_landing_folder, read_table
 from newsflow.sources.topic import FolderTopic, KafkaTopic, from_kafka_records, open_topic
@@ -21,6 +22,7 @@ def test_a_folder_of_json_files_keeps_names_and_broken_files(spark, tmp_path):
     records = read_files(read_landing_folder(spark, str(tmp_path))).select("file_name", "title", "unreadable_text")
     expected = [("20240102_속보 a+b%.json", "제목", None), ("cut.json", None, '{"title": "a",'), ("empty.json", None, "")]
     assert_same_rows(records, expected)
+    assert landing_scan(spark, "unused", folder=str(tmp_path)).where("NOT readable").count() == 2
 
 
 def test_topic_addresses():
