@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsflow.functions.times import local_now, time_literal
 from newsflow.operators.enrichment import Enricher
 from newsflow.operators.index import document_id, to_documents
 from newsflow.operators.landing import new_records, to_records, with_file_name
@@ -85,7 +86,7 @@ def _decide(checked: DataFrame, sinks: Sinks) -> DataFrame:
         inserts = with_new_ids(new_urls(checked, sinks.store.read()), checked, used)
     if sinks.landing:
         landings = new_records(checked, sinks.landing.read(), sinks.landing_key)
-    return with_outcomes(checked, inserts, landings)
+    return with_outcomes(checked, inserts, landings).withColumn("loaded_at", time_literal(local_now()))
 
 
 def _store_rows(journal: DataFrame) -> DataFrame:

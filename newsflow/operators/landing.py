@@ -27,10 +27,10 @@ def new_records(articles: DataFrame, landing: DataFrame, key: str = "file_name")
 
 
 def to_records(articles: DataFrame) -> DataFrame:
-    """Named, enriched articles as landing records. They count as landed when they were sent."""
+    """Named, enriched articles as landing records. They land at ``loaded_at``, because a sender's clock may lag."""
     return articles.select(
         "file_name",
-        F.col("sent_at").alias("landed_at"),
+        F.col("loaded_at").alias("landed_at"),
         "seq",
         "title",
         "writer",

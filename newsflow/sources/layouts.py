@@ -38,7 +38,7 @@ REPLIES = Layout("replies", f"{schemas.MODEL_REPLIES}, errors array<string>")
 # Every loaded message with what became of it. The three sinks are written from here.
 JOURNAL = Layout(
     "journal",
-    f"seq bigint, sent_at timestamp_ntz, {schemas.ARTICLE_STORE}, "
+    f"seq bigint, loaded_at timestamp_ntz, {schemas.ARTICLE_STORE}, "
     "store_status string, reject_reason string, file_name string, landed boolean",
 )
 CHECKED_ARTICLES = Layout(

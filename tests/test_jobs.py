@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from newsflow.functions.times import local_now
 from newsflow.jobs import archive, extract, index, ingest, report, store
 from newsflow.jobs.flow import collect_and_report
 from newsflow.jobs.nightly import NightlyRun
@@ -100,15 +101,17 @@ def test_a_load_fills_all_three_sinks(spark, tmp_path):
 
     written = [json.loads(row.value) for row in spark.read.text(sinks.landing.read().inputFiles()).collect()]
     lines = {line["seq"]: line for line in written}
+    assert all(local_now() - row.landed_at < timedelta(hours=1) for row in sinks.landing.read().collect())
     assert all(isinstance(lines[seq][name], str) for seq in (1, 2, 3) for name in RECORD_FIELDS)
     assert (lines[2]["keywords"], lines[3]["keywords"], lines[3]["embedding"]) == ('["가"," 나"]', "[]", "[]")
 
 
 @pytest.mark.parametrize("sink", ["journal", "store", "index", "landing"])
-def test_a_load_that_stops_at_any_write_is_completed_by_the_next(spark, awkward, work, sink):
+def test_a_load_that_stops_at_any_write_is_completed_by_the_next(spark, awkward, work, monkeypatch, sink):
     def contents(sinks: ingest.Sinks) -> list:
         return [sinks.store.read(), sinks.index.read().drop("index_id"), sinks.landing.read()]
 
+    monkeypatch.setattr(ingest, "local_now", lambda: NOON)
     undisturbed, sinks = Workspace(spark, awkward).copy_sinks(64), work.copy_sinks(64)
     ingest.load(enriched_articles(spark, awkward), undisturbed)
     fail_writes(getattr(sinks, sink))
@@ -176,9 +179,11 @@ def test_an_interrupted_archive_run_loses_and_doubles_nothing(spark, awkward, wo
         archive.archive_all(**tables, archived_at=NOON)
 
 
-def test_a_file_that_lands_during_archiving_stays(work, monkeypatch):
+@pytest.mark.parametrize("differs_in", [{"file_name": "'new.json'"}, {"landed_at": "TIMESTAMP_NTZ '2030-01-01'"}])
+def test_a_file_that_lands_during_archiving_stays(work, monkeypatch, differs_in):
     landing, target = work.copy_landing(), work.table(layouts.ARCHIVE)
-    newcomer, replace = landing.read().limit(1).withColumn("file_name", F.lit("new.json")), landing.replace
+    changes = {name: F.expr(value) for name, value in differs_in.items()}
+    newcomer, replace = landing.read().where("file_name = '1.json'").withColumns(changes), landing.replace
 
     def land_then_replace(*args, **options):
         landing.append(newcomer)
@@ -186,7 +191,8 @@ def test_a_file_that_lands_during_archiving_stays(work, monkeypatch):
 
     monkeypatch.setattr(landing, "replace", land_then_replace)
     archive.archive_all(landing, target, NOON)
-    assert rows_of(landing.read().select("file_name")) == [("new.json",)]
+    assert landing.read().count() == 1
+    assert_same_rows(landing.read(), newcomer)
 
 
 def test_interrupted_compaction_retires_exactly_what_it_took(spark, awkward, work):
