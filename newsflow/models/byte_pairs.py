@@ -40,7 +40,8 @@ def truncate_to_tokens(articles: DataFrame, vocabulary: DataFrame, limit: int =
             rows = [(key, *cut) for key, cut in zip(batch["id"], cuts)]
             yield pd.DataFrame(rows, columns=["id", "tokens", "truncated", "model_input"])
 
-    return texts.mapInPandas(truncate, "id bigint, tokens int, truncated boolean, model_input string")
+    id_type = texts.schema["id"].dataType.simpleString()
+    return texts.mapInPandas(truncate, f"id {id_type}, tokens int, truncated boolean, model_input string")
 
 
 def _own_ranks(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:

@@ -2,7 +2,10 @@
 
 import logging
 import os
+import random
+import time
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -12,8 +15,9 @@ from pyspark.sql import functions as F
 from newsflow.functions.times import local_now
 from newsflow.models.byte_pairs import truncate_to_tokens
 from newsflow.models.hook import Model, apply_models
-from newsflow.operators.enrichment import RecordedReplies
-from newsflow.plans.staging import materialize, task_count
+from newsflow.operators.enrichment import interpret_replies
+from newsflow.plans.joins import lookup
+from newsflow.plans.staging import task_count
 from newsflow.rules import CATEGORIES, KEYWORDS_PER_ARTICLE
 
 log = logging.getLogger(__name__)
@@ -24,6 +28,9 @@ KEYWORD_PROMPT = (
     "separated by commas. Answer with nothing else."
 )
 _MAX_REPLY_TOKENS = 100
+_MAX_PAUSE_SECONDS = 60
+# HTTP statuses that say nothing about the request itself: a timeout, a rate limit, or a fault of the server.
+_PASSING_STATUSES = frozenset((408, 429, *range(500, 600)))
 _CALLS = {"category_reply": "string", "keyword_reply": "string", "embedding": "array<float>"}
 
 
@@ -40,6 +47,9 @@ class HostedModel:
     The API key is read on the executors from the environment variable ``key_variable``, so it is in no plan or log.
     ``connections`` caps how many requests are in flight. With the model's ``vocabulary``, text is cut by its tokens
     as well as by words, so that a long article stays within the model's limit.
+
+    The store refuses an article without an embedding, so a call that meets a rate limit, a server fault or a broken
+    connection is repeated up to ``retries`` times before it counts as failed.
     """
 
     base_url: str
@@ -47,6 +57,8 @@ class HostedModel:
     embedding_model: str
     key_variable: str = "NEWSFLOW_MODEL_KEY"
     timeout_seconds: float = 60.0
+    retries: int = 2
+    retry_seconds: float = 0.5
     connections: int | None = None
     vocabulary: DataFrame | None = None
     new_session: Callable[[], Any] = _http_session
@@ -60,20 +72,41 @@ class HostedModel:
         return model
 
     def __call__(self, articles: DataFrame) -> DataFrame:
-        return RecordedReplies(materialize(self.ask(articles)))(articles)
+        return interpret_replies(self._with_replies(articles).drop("replied_at", "errors"))
 
     def ask(self, articles: DataFrame) -> DataFrame:
         """The raw replies per ``seq``. A failed call leaves null, and its message in ``errors``."""
-        tasks = self.connections or task_count(articles.sparkSession)
-        work = articles.select("seq", "content").repartition(tasks, "seq")
+        return self._with_replies(articles.select("seq", "content")).drop("content")
+
+    def _with_replies(self, articles: DataFrame) -> DataFrame:
+        """Ask about each distinct text once. The replies are staged, so reading them again repeats no call."""
+        keyed = articles.withColumn("digest", F.sha2(F.coalesce("content", F.lit("")), 256))
+        texts = keyed.select(F.col("digest").alias("id"), "content").dropDuplicates(["id"])
+        replies = self._answer(texts).withColumnRenamed("id", "digest")
+        return lookup(keyed, replies, "digest", spread_by="seq", how="left").drop("digest")
+
+    def _answer(self, texts: DataFrame) -> DataFrame:
         if self.vocabulary is not None:
-            cut = truncate_to_tokens(work.toDF("id", "content"), self.vocabulary)
-            work = cut.select(F.col("id").alias("seq"), F.col("model_input").alias("content"))
+            texts = truncate_to_tokens(texts, self.vocabulary).select("id", F.col("model_input").alias("content"))
+        work = texts.repartition(self.connections or task_count(texts.sparkSession), "id")
         # Tasks get the settings without the vocabulary, because a DataFrame cannot be sent to them.
         connect = replace(self, vocabulary=None)._connect
-        answers = apply_models(work, "seq", connect, {**_CALLS, "replied_at": "timestamp_ntz"})
+        answers = apply_models(work, "id", connect, {**_CALLS, "replied_at": "timestamp_ntz"})
         errors = F.array(*(F.concat(F.lit(f"{name}: "), f"{name}_error") for name in _CALLS))
-        return answers.select("seq", "replied_at", *_CALLS, F.array_compact(errors).alias("errors"))
+        return answers.select("id", "replied_at", *_CALLS, F.array_compact(errors).alias("errors"))
+
+    def _send(self, request: Callable[[], Any]) -> Any:
+        """Repeat a request that met a passing fault. The pauses double, and vary so that tasks do not return as one."""
+        for attempt in range(self.retries):
+            pause = self.retry_seconds * 2**attempt
+            with suppress(OSError):
+                response = request()
+                if response.status_code not in _PASSING_STATUSES:
+                    return response
+                asked = response.headers.get("Retry-After", "")
+                pause = max(pause, int(asked)) if asked.isdecimal() else pause
+            time.sleep(min(pause, _MAX_PAUSE_SECONDS) * random.uniform(1, 1.5))
+        return request()
 
     def _connect(self) -> dict[str, Model]:
         """The calls to make for each article, in order. The last one only reads the clock."""
@@ -85,7 +118,7 @@ class HostedModel:
             if not self.base_url:
                 raise ConnectionError("no model url is set")
             url = f"{self.base_url.rstrip('/')}/{endpoint}"
-            response = session.post(url, json=request, timeout=self.timeout_seconds)
+            response = self._send(lambda: session.post(url, json=request, timeout=self.timeout_seconds))
             response.raise_for_status()
             return response.json()
 

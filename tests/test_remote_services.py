@@ -3,9 +3,12 @@
 import json
 import sys
 import time
+from contextlib import nullcontext
 from dataclasses import replace
 from datetime import timedelta
+from types import SimpleNamespace
 
+import pytest
 from pyspark import cloudpickle
 
 from newsflow.jobs.extract import crawl, publish_new_articles
@@ -114,6 +117,53 @@ def test_hosted_input_is_cut_by_the_models_own_tokens(spark):
     assert reply.keyword_reply == "a" * 10_000 + ",None"
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_copies_of_a_text_share_one_set_of_calls(spark, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    calls = spark.sparkContext.accumulator(0)
+
+    def counting_session():
+        session = model_session()
+        session.hooks["response"].append(lambda response, **options: calls.add(1))
+        return session
+
+    texts = [*["wire story"] * 50, "own story", "", None]
+    articles = spark.createDataFrame(list(enumerate(texts)), "seq bigint, content string")
+    vocabulary = spark.createDataFrame([(0, b"st")], TOKEN_RANKS)
+    replies = replace(MODEL, new_session=counting_session, vocabulary=vocabulary).ask(articles)
+    expected = [(seq, f"{text or ''},None") for seq, text in enumerate(texts)]
+    for _ in range(2):
+        assert_same_rows(replies.select("seq", "keyword_reply"), expected)
+    assert calls.value == 3 * 3
+
+
+@pytest.mark.parametrize(
+    ("statuses", "succeeds"), [([429, None, 200], True), ([503, 503, 503], False), ([None] * 3, False), ([401], False)]
+)
+def test_only_passing_faults_are_retried(monkeypatch, statuses, succeeds):
+    waiting, pauses = list(statuses), []
+
+    def answer(request):
+        if (status := waiting.pop(0)) is None:
+            raise ConnectionError("reset")
+        return status, json.dumps({"data": [{"embedding": [0.5]}]})
+
+    monkeypatch.setattr(time, "sleep", pauses.append)
+    embed = replace(MODEL, new_session=lambda: answering(HttpClient().session, answer))._connect()["embedding"]
+    with nullcontext() if succeeds else pytest.raises(OSError):
+        assert embed("text") == [0.5]
+    assert not waiting and len(pauses) == len(statuses) - 1 and pauses == sorted(pauses)
+
+
+@pytest.mark.parametrize(("asked", "least"), [("7", 7), ("86400", 60), ("soon", 0.5)])
+def test_a_retry_waits_as_long_as_the_server_asks_within_reason(monkeypatch, asked, least):
+    pauses = []
+    monkeypatch.setattr(time, "sleep", pauses.append)
+    MODEL._send(lambda: SimpleNamespace(status_code=429, headers={"Retry-After": asked}))
+    assert least <= pauses[0] <= 1.5 * least
+
+
 def test_the_key_comes_from_the_environment(monkeypatch):
     monkeypatch.setenv(MODEL.key_variable, "made-up")
     assert MODEL._connect()["keyword_reply"]("text") == "text,Bearer made-up"
