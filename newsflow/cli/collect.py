@@ -5,7 +5,19 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsflow.cli.options import AS_STREAM, INDEX, LANDING, STORE, VECTOR_SIZE, command, option, required, runner_from
+from newsflow.cli.options import (
+    AS_STREAM,
+    INDEX,
+    JOURNAL,
+    LANDING,
+    STORE,
+    VECTOR_SIZE,
+    command,
+    journal_from,
+    option,
+    required,
+    runner_from,
+)
 from newsflow.jobs.extract import crawl, dump_raw_articles, forward_messages, publish_new_articles
 from newsflow.jobs.ingest import Sinks, ingest, quarantine_invalid
 from newsflow.jobs.store import upsert_corrections
@@ -27,7 +39,9 @@ from newsflow.streaming.feeds import follow_live_feeds, follow_polls
 from newsflow.streaming.messages import ingest_continuously
 
 SOURCE = required("--source", "the messages: a folder, an outbox, or kafka://host:port/topic")
+CONNECTIONS = option("--connections", "the most requests in flight (default: as many as the cluster can run)", type=int)
 PAGES = (
+    CONNECTIONS,
     option("--responses", "recorded page responses to use instead of the live web"),
     option("--body-class", "the class of an article's paragraphs (default: %(default)s)", default=BODY_CLASS),
 )
@@ -37,6 +51,7 @@ MODELS = (
     option("--vocabulary", "the hosted model's byte-pair ranks, to cut its input by tokens"),
     option("--trained", "enrich with the models that 'train' saved in this folder"),
     option("--lexicon", "the word list of the offline models, which enrich when nothing else is chosen"),
+    CONNECTIONS,
     VECTOR_SIZE,
 )
 
@@ -46,11 +61,12 @@ MODELS = (
     required("--feeds", "a text file with one feed url per line"),
     required("--polls", "the table that records the polls"),
     required("--responses", "the table that records the page responses"),
+    CONNECTIONS,
 )
 def crawl_feeds(spark: SparkSession, args: Namespace) -> None:
     """Poll live feeds once, fetch their new article pages, and record every response."""
     polls, responses = layouts.POLLS.at(spark, args.polls), layouts.RESPONSES.at(spark, args.responses)
-    crawl(_feed_list(spark, args.feeds), LiveWeb(), polls, responses)
+    crawl(_feed_list(spark, args.feeds), _live_web(args), polls, responses)
 
 
 @command(
@@ -74,11 +90,11 @@ def extract(spark: SparkSession, args: Namespace) -> None:
             forward_messages(outbox, open_topic(args.topic).send, args.topic)
 
     if args.checkpoint and args.feeds:
-        follow_live_feeds(_feed_list(spark, args.feeds), LiveWeb(), publish, runner_from(args)).awaitTermination()
+        follow_live_feeds(_feed_list(spark, args.feeds), _live_web(args), publish, runner_from(args)).awaitTermination()
     elif args.checkpoint:
         follow_polls(stream_rows(spark, args.polls, FEED_POLLS), publish, runner_from(args)).awaitTermination()
     elif args.feeds:
-        publish(poll_feeds(_feed_list(spark, args.feeds), LiveWeb()))
+        publish(poll_feeds(_feed_list(spark, args.feeds), _live_web(args)))
     else:
         publish(read_rows(spark, args.polls, FEED_POLLS))
 
@@ -96,7 +112,7 @@ def dump_raw(spark: SparkSession, args: Namespace) -> None:
     STORE,
     INDEX,
     LANDING,
-    option("--journal", "the journal of loads (default: STORE/_journal)"),
+    JOURNAL,
     option("--landing-key", "what makes landing records equal", choices=("file_name", "link"), default="file_name"),
     option("--print", "show the decoded articles of each streamed batch", action="store_true"),
     *MODELS,
@@ -105,7 +121,7 @@ def dump_raw(spark: SparkSession, args: Namespace) -> None:
 def load_messages(spark: SparkSession, args: Namespace) -> None:
     """Validate and enrich messages, and load them into the store, the search index and the landing table."""
     sinks = Sinks(
-        layouts.JOURNAL.at(spark, args.journal or f"{args.store}/_journal"),
+        journal_from(spark, args),
         layouts.STORE.at(spark, args.store),
         layouts.INDEX.at(spark, args.index),
         layouts.LANDING.at(spark, args.landing),
@@ -119,11 +135,12 @@ def load_messages(spark: SparkSession, args: Namespace) -> None:
         count_outcomes(ingest(topic.read(spark), enrich, sinks)).show()
 
 
-@command("correct", SOURCE, STORE, *MODELS)
+@command("correct", SOURCE, STORE, JOURNAL, *MODELS)
 def correct(spark: SparkSession, args: Namespace) -> None:
     """Let the latest message per url replace the stored article."""
     articles = _enricher(spark, args)(to_articles(open_topic(args.source).read(spark)))
-    changes = upsert_corrections(articles, layouts.STORE.at(spark, args.store), args.embedding_size)
+    store = layouts.STORE.at(spark, args.store)
+    changes = upsert_corrections(articles, store, args.embedding_size, journal_from(spark, args))
     changes.groupBy("action").count().show()
 
 
@@ -140,8 +157,12 @@ def _feed_list(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).selectExpr("trim(value) AS feed_url").where("feed_url != ''")
 
 
+def _live_web(args: Namespace) -> Fetcher:
+    return LiveWeb(connections=args.connections)
+
+
 def _fetcher(spark: SparkSession, args: Namespace) -> Fetcher:
-    return RecordedWeb(read_rows(spark, args.responses, PAGE_RESPONSES)) if args.responses else LiveWeb()
+    return RecordedWeb(read_rows(spark, args.responses, PAGE_RESPONSES)) if args.responses else _live_web(args)
 
 
 def _enricher(spark: SparkSession, args: Namespace) -> Enricher:
@@ -151,7 +172,7 @@ def _enricher(spark: SparkSession, args: Namespace) -> Enricher:
         return partial(_with_latest_replies, args.replies, bool(args.checkpoint))
     if args.hosted:
         vocabulary = read_rows(spark, args.vocabulary, TOKEN_RANKS) if args.vocabulary else None
-        return HostedModel(*args.hosted, vocabulary=vocabulary)
+        return HostedModel(*args.hosted, connections=args.connections, vocabulary=vocabulary)
     if args.trained:
         return TrainedModels.load(spark, args.trained)
     lexicon = Lexicon(read_rows(spark, args.lexicon, CATEGORY_TERMS)) if args.lexicon else None

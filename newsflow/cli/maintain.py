@@ -4,7 +4,7 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from newsflow.cli.options import ARCHIVE, INDEX, STORE, VECTOR_SIZE, command, required
+from newsflow.cli.options import ARCHIVE, INDEX, JOURNAL, STORE, VECTOR_SIZE, command, journal_from, required
 from newsflow.jobs.index import delete_orphans, rebuild, repair
 from newsflow.jobs.store import reclassify, restore_from_archive
 from newsflow.models.lexicon import Lexicon
@@ -39,12 +39,13 @@ def reclassify_articles(spark: SparkSession, args: Namespace) -> None:
     reclassify(*_store_and_index(spark, args), Lexicon(read_rows(spark, args.lexicon, CATEGORY_TERMS)))
 
 
-@command("restore", ARCHIVE, STORE, VECTOR_SIZE)
+@command("restore", ARCHIVE, STORE, JOURNAL, VECTOR_SIZE)
 def restore(spark: SparkSession, args: Namespace) -> None:
     """Reload the archived articles that the store lacks. Refused records go to STORE/_unrestorable."""
     archived = read_rows(spark, args.archive, layouts.ARCHIVE.schema)
     refused = layouts.UNRESTORABLE.at(spark, f"{args.store}/_unrestorable")
-    restore_from_archive(archived, layouts.STORE.at(spark, args.store), refused, args.embedding_size)
+    store = layouts.STORE.at(spark, args.store)
+    restore_from_archive(archived, store, refused, args.embedding_size, journal_from(spark, args))
 
 
 @command("train", STORE, required("--models", "a new folder for the models"), VECTOR_SIZE)

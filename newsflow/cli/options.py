@@ -9,6 +9,8 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from newsflow.rules import EMBEDDING_SIZE
+from newsflow.sources import layouts
+from newsflow.sources.table import Table
 from newsflow.streaming.runner import Runner
 
 Option = tuple[str, dict[str, Any]]
@@ -51,7 +53,12 @@ def runner_from(args: Namespace) -> Runner:
     return Runner(args.checkpoint, args.drain, timedelta(seconds=args.interval))
 
 
+def journal_from(spark: SparkSession, args: Namespace) -> Table:
+    return layouts.JOURNAL.at(spark, args.journal or f"{args.store}/_journal")
+
+
 STORE = required("--store", "the article store")
+JOURNAL = option("--journal", "the journal of loads (default: STORE/_journal)")
 INDEX = required("--index", "the search index")
 LANDING = required("--landing", "the landing table")
 ARCHIVE = required("--archive", "the archive")

@@ -1,8 +1,13 @@
-"""Changes to the store that the insert-only load does not make."""
+"""Changes to the store that the insert-only load does not make.
+
+Jobs that add articles take the ``journal`` of the store's loads, if it has one. A stopped load has already claimed its
+urls and ids there, so it is finished first, and no id that a load gave out is used again.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsflow.jobs.ingest import Sinks, finish_load
 from newsflow.models.lexicon import Lexicon
 from newsflow.operators.landing import with_types
 from newsflow.operators.store import check_constraints, corrections, highest_id, with_new_ids
@@ -14,16 +19,19 @@ from newsflow.rules import EMBEDDING_SIZE, UNCLASSIFIED
 from newsflow.sources.table import Table
 
 
-def upsert_corrections(articles: DataFrame, store: Table, embedding_size: int = EMBEDDING_SIZE) -> DataFrame:
+def upsert_corrections(
+    articles: DataFrame, store: Table, embedding_size: int = EMBEDDING_SIZE, journal: Table | None = None
+) -> DataFrame:
     """Let the latest acceptable version of each url replace the stored one, which keeps its id.
 
     Returns ``(id, seq, action)`` for the rows that were ``inserted`` or ``updated``.
     """
+    last_id = _settle_loads(store, journal)
     version = store.version()
     stored = store.read(version)
     changed = materialize(corrections(check_constraints(articles, embedding_size), stored))
     updates = changed.where(F.col("id").isNotNull()).withColumn("action", F.lit("updated"))
-    inserts = with_new_ids(changed.where(F.col("id").isNull()).drop("id"), changed, highest_id([stored]))
+    inserts = with_new_ids(changed.where(F.col("id").isNull()).drop("id"), changed, last_id)
     changes = updates.unionByName(inserts.withColumn("action", F.lit("inserted")))
     if updates.isEmpty():
         store.append(inserts)
@@ -54,7 +62,11 @@ def reclassify(store: Table, index: Table, lexicon: Lexicon) -> DataFrame:
 
 
 def restore_from_archive(
-    archive: DataFrame, store: Table, unrestorable: Table, embedding_size: int = EMBEDDING_SIZE
+    archive: DataFrame,
+    store: Table,
+    unrestorable: Table,
+    embedding_size: int = EMBEDDING_SIZE,
+    journal: Table | None = None,
 ) -> DataFrame:
     """Append the first acceptable archived record of each url that the store lacks, with its saved enrichment.
 
@@ -65,6 +77,7 @@ def restore_from_archive(
         articles = with_types(records).withColumnRenamed("link", "url")
         return articles.withColumn("keywords", F.coalesce("keywords", F.array()))
 
+    last_id = _settle_loads(store, journal)
     stored, order = store.read(), ["landed_at", "file_name"]
     checked = check_constraints(as_articles(archive), embedding_size)
     verdicts = materialize(checked.select(*order, "url", "reject_reason"))
@@ -73,6 +86,14 @@ def restore_from_archive(
     unrestorable.replace(archive.join(sized(refusals), "file_name"))
 
     missing = first_per(verdicts.where(acceptable), ["url"], order).join(stored, "url", "left_anti")
-    restored = numbered(missing.select(*order), order, "id", start=highest_id([stored]) + 1).select("file_name", "id")
+    restored = numbered(missing.select(*order), order, "id", start=last_id + 1).select("file_name", "id")
     store.append(as_articles(archive.join(sized(restored), "file_name")))
     return restored
+
+
+def _settle_loads(store: Table, journal: Table | None) -> int:
+    """Bring the store up to the journal's last load, and return the highest id that either of them knows."""
+    if journal is None:
+        return highest_id([store.read()])
+    finish_load(Sinks(journal, store))
+    return highest_id([store.read(), journal.read()])

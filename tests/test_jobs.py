@@ -25,7 +25,7 @@ from newsflow.schemas import MESSAGE_FIELDS, RECORD_FIELDS
 from newsflow.sources import layouts
 from newsflow.sources.dataset import read_table
 from tests.support import plain
-from tests.support.builders import NOON, article, document, landing_file, payload, vector, write_dataset
+from tests.support.builders import NOON, article, document, landing_file, payload, record, vector, write_dataset
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.faults import Stopped, fail_writes, unchanged
 
@@ -313,3 +313,35 @@ def test_a_night_without_articles_archives_nothing_but_still_reconciles(spark, t
     )
     expected = [("archive", "moved", 0), ("archive", "left", 1), ("reconcile", "deleted", 1), ("reconcile", "kept", 0)]
     assert_same_rows(night(Workspace(spark, data_dir), []).run(), expected)
+
+
+@pytest.mark.parametrize("job", ["correct", "restore"])
+@pytest.mark.parametrize("event", ["stopped", "deleted"])
+def test_added_articles_never_take_the_id_or_url_of_a_load(spark, tmp_path, job, event):
+    loaded, other = "https://a.example/loaded", "https://a.example/other"
+    links = {1: loaded, 2: other, 3: loaded}
+    archived = {"landed_at": NOON, "archived_at": NOON}
+    data_dir = write_dataset(
+        tmp_path,
+        topic_messages=[(seq, NOON, payload(link=link)) for seq, link in links.items()],
+        model_replies=[(seq, NOON, "경제", "news", vector(1.0)) for seq in links],
+        archive_records=[record(file_name=f"{seq}.json", link=links[seq], **archived) for seq in (2, 3)],
+    )
+    work, articles = Workspace(spark, data_dir), enriched_articles(spark, data_dir)
+    journal, stored = work.table(layouts.JOURNAL), work.table(layouts.STORE)
+    # A load into a stand-in leaves the real store as a stop right after the journal's write would.
+    target = layouts.STORE.at(spark, work.path("stand-in")) if event == "stopped" else stored
+    taken = ingest.load(articles.where("seq = 1"), ingest.Sinks(journal, target, embedding_size=64)).first().id
+    if event == "deleted":
+        stored.replace(stored.read().limit(0))
+
+    if job == "correct":
+        store.upsert_corrections(articles.where("seq > 1"), stored, 64, journal)
+    else:
+        records = read_table(spark, data_dir, "archive_records")
+        store.restore_from_archive(records, stored, work.table(layouts.UNRESTORABLE), 64, journal)
+    ingest.finish_load(ingest.Sinks(journal, stored))
+
+    rows = stored.read().orderBy("url").collect()
+    assert [row.url for row in rows] == [loaded, other]
+    assert [row.id == taken for row in rows] == [event == "stopped", False]
