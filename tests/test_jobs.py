@@ -24,6 +24,7 @@ from newsflow.queries.workspace import REPORT_DATE, Workspace, landing_records
 from newsflow.schemas import MESSAGE_FIELDS, RECORD_FIELDS
 from newsflow.sources import layouts
 from newsflow.sources.dataset import read_table
+from newsflow.sources.table import Batch
 from tests.support import plain
 from tests.support.builders import NOON, article, document, landing_file, payload, record, vector, write_dataset
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
@@ -345,3 +346,28 @@ def test_added_articles_never_take_the_id_or_url_of_a_load(spark, tmp_path, job,
     rows = stored.read().orderBy("url").collect()
     assert [row.url for row in rows] == [loaded, other]
     assert [row.id == taken for row in rows] == [event == "stopped", False]
+
+
+def test_an_article_loaded_during_the_night_is_not_counted_as_deleted(spark, tmp_path, monkeypatch):
+    articles = [article(1), article(2)]
+    documents = [document(f"doc-{stored['id']}", stored) for stored in articles]
+    data_dir = write_dataset(tmp_path, article_store=articles, search_index=documents)
+    work = Workspace(spark, data_dir)
+    stored, indexed = work.table(layouts.STORE), work.table(layouts.INDEX)
+
+    def load(id: int) -> None:
+        for table, source in ((stored, "article_store"), (indexed, "search_index")):
+            table.append(read_table(spark, data_dir, source).where(F.col("id") == id), Batch("load", id))
+
+    def read_just_before_a_load():
+        rows = work.table(layouts.STORE).read()
+        load(2)
+        return rows
+
+    load(1)
+    monkeypatch.setattr(stored, "read", read_just_before_a_load)
+    folders = map(work.table, (layouts.LANDING, layouts.ARCHIVE, layouts.REPORTS))
+    logs = map(work.table, (layouts.DELETED_DOCUMENTS, layouts.NIGHTLY_RUNS))
+    counts = NightlyRun(REPORT_DATE, *folders, stored, indexed, *logs, retry_delay=timedelta(0)).run()
+    assert_same_rows(counts.where("step = 'reconcile'").select("item", "n"), [("deleted", 0), ("kept", 1)])
+    assert indexed.read().count() == 2
