@@ -17,13 +17,17 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read a dataset table with its declared schema.
+    """Read a dataset table with its declared schema."""
+    return read_parquet(spark, table_path(data_dir, name), DATASET_TABLES[name], spread)
+
+
+def read_parquet(spark: SparkSession, path: str, schema: str, spread: bool = False) -> DataFrame:
+    """Read plain Parquet files.
 
     Set ``spread`` before heavy per-row work. A table with too few files and row groups to occupy every core is then
     repartitioned; a large table is never shuffled for this.
     """
-    path = table_path(data_dir, name)
-    rows = spark.read.schema(DATASET_TABLES[name]).parquet(path)
+    rows = spark.read.schema(schema).parquet(path)
     if spread:
         cores = spark.sparkContext.defaultParallelism
         files, size = Folder(spark, path).usage()
