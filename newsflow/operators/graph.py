@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from newsflow.plans.joins import lookup
 from newsflow.plans.staging import materialize
 
-_EDGES_PER_TASK = 2_000_000
+_EDGES_PER_TASK = 500_000
 _EDGES_PER_CHUNK = 4096
 _STEPS_PER_CHECKPOINT = 7
 
@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK
     while True:
         tasks = edges.count() // edges_per_task + 1
         stars = materialize(edges.repartition(tasks, "node").mapInArrow(_to_stars, "node bigint, root bigint"))
-        if tasks == 1 or _are_disjoint(stars):
+        if _are_disjoint(stars):
             return stars
         onward = stars.groupBy("node").agg(F.min("root")).toDF("root", "onward")
         jumped = lookup(stars, onward, "root", spread_by="node", how="left")
