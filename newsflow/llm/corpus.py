@@ -1,10 +1,12 @@
 """What the corpus operators share: the input tables, document identity, staging, and passes over whole texts."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,6 +64,16 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of bounded size together with its class, so that executors need no copy of this package."""
+    return spark.sparkContext.broadcast(_WithCode(cloudpickle.dumps(value)))
+
+
+class _WithCode(bytes):
+    def __reduce__(self):
+        return pickle.loads, (bytes(self),)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], size: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices of about ``size`` bytes of ``text``. A longer text stays whole."""
     for batch in batches:

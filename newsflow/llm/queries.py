@@ -6,8 +6,22 @@ Where an operator returns texts, its query returns their digests, which are chea
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsflow.llm import chat, mixing, quality, secret_scan, substring_dedup, suffix_dedup
+from newsflow.llm import (
+    chat,
+    decontamination,
+    jaccard_join,
+    mixing,
+    quality,
+    secret_scan,
+    substring_dedup,
+    suffix_dedup,
+    token_shards,
+    toxicity,
+)
 from newsflow.llm.corpus import read_corpus
+from newsflow.plans.staging import scratch_folder
+
+TOXIC_FROM = 0.3
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +54,30 @@ def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.plan_mix(read_corpus(spark, data_dir))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold benchmark items, with each item and the evidence for it."""
+    return decontamination.find_leaks(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates and its number of links, by five-word shingles and similarity 0.8."""
+    return jaccard_join.similarity_classes(read_corpus(spark, data_dir))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a network that never saw the labels of the quarter marked ``held_out``."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    documents = read_corpus(spark, data_dir)
+    model = toxicity.train_toxicity(documents, read_corpus(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return toxicity.score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document lies in the written token shards, and the checksum of its ids as read back from them."""
+    return token_round_trip(read_corpus(spark, data_dir), scratch_folder(spark, "tokens"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of each document once runs of 20 words that came earlier are removed."""
     single_spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
@@ -58,6 +96,13 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_round_trip(documents: DataFrame, folder: str) -> DataFrame:
+    """Write ``documents`` as token shards to ``folder``, and describe each one from the files alone."""
+    token_shards.write_token_shards(documents, folder)
+    written = token_shards.read_token_shards(documents.sparkSession, folder)
+    return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def chat_round_trip(turns: DataFrame) -> DataFrame:
     """Format ``turns`` and describe each conversation from the output alone, to show that nothing was lost.
 
