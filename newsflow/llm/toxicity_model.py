@@ -1,8 +1,8 @@
 """The toxicity network's inputs and its training.
 
 A word enters the network as a learned word embedding, the mean of learned embeddings of its character n-grams, and two
-numbers of evidence: how surely the word itself, and its most telling n-gram, lean towards toxic documents. Labels
-belong to whole documents, so a document is scored, and trained, by its worst window.
+numbers of evidence: which way the word itself leans, and how surely its most telling n-gram marks toxic documents.
+Labels belong to whole documents, so a document is scored, and trained, by its worst window.
 """
 
 from dataclasses import dataclass
@@ -14,16 +14,19 @@ import pyarrow as pa
 from newsflow.llm import gru, words
 from newsflow.llm.corpus import text_slices
 
-WINDOW_WORDS = 64
-WINDOW_STRIDE = 48
-_EVIDENCE_BITS = 22
+WINDOW_WORDS = 128
+WINDOW_STRIDE = 104
+_EVIDENCE_SLOTS = 2**20
 _EMBEDDING_SLOTS = 2**16
 _EMBEDDING_SIZE = 5
 _HIDDEN_SIZE = 12
 _ATTENTION_SIZE = 6
 _EVIDENCE_SCALE = 6
 _FOLDS = 5
-_WINDOWS_AT_ONCE = 384
+_BATCH_WINDOWS = 64
+_EMBEDDING_RATE = 0.1
+_NETWORK_RATE = 0.02
+_WINDOWS_AT_ONCE = 256
 _WORDS_AT_ONCE = 20_000
 
 
@@ -59,19 +62,57 @@ class Encoded(NamedTuple):
         return np.array_split(np.arange(len(self.offsets) - 1), len(self.offsets) // _WORDS_AT_ONCE + 1)
 
 
+class _FeatureTable:
+    """A number for each feature in a fixed space, and 0 for unknown ones. Of two in one slot, the stronger stays."""
+
+    def __init__(self, features: np.ndarray, values: np.ndarray):
+        order = np.flatnonzero(values)[np.argsort(np.abs(values[values != 0]), kind="stable")]
+        slots = features[order] & _EVIDENCE_SLOTS - 1
+        self._features, self._values = np.zeros(_EVIDENCE_SLOTS, np.int32), np.zeros(_EVIDENCE_SLOTS, np.float32)
+        self._features[slots], self._values[slots] = features[order], values[order]
+
+    def __getitem__(self, features: np.ndarray) -> np.ndarray:
+        slots = features & _EVIDENCE_SLOTS - 1
+        return self._values[slots] * (self._features[slots] == features)
+
+
+class Evidence:
+    """What the ``counts`` of clean and toxic texts per vocabulary entry say about words and their n-grams.
+
+    An n-gram is the more telling, the further the Wilson lower bound on its toxic share exceeds that of all words.
+    """
+
+    def __init__(self, encoded: Encoded, counts: np.ndarray, z: float = 3.0):
+        leanings = (counts[1] - counts[0]) / (counts.sum(axis=0) + z)
+        self._leanings = _FeatureTable(encoded.features[encoded.offsets[:-1]], leanings)
+        grams = pa.array(encoded.features).dictionary_encode()
+        clean, toxic = uses = np.zeros((2, len(grams.dictionary)), np.float32)
+        for label in (0, 1):
+            np.add.at(uses[label], grams.indices.to_numpy(), np.repeat(counts[label], np.diff(encoded.offsets)))
+        spread = z * np.sqrt(toxic * clean / np.maximum(toxic + clean, 1) + z**2 / 4)
+        lower, usual = (toxic + z**2 / 2 - spread) / (toxic + clean + z**2), counts[1].sum() / (counts.sum() + 1)
+        self._marks = _FeatureTable(grams.dictionary.to_numpy(), np.maximum(lower - usual, 0) / (1 - usual))
+
+    def on(self, encoded: Encoded) -> np.ndarray:
+        """The two numbers of each vocabulary entry."""
+        firsts = encoded.offsets[:-1]
+        strongest_mark = np.maximum.reduceat(self._marks[encoded.features], firsts)
+        return np.column_stack([self._leanings[encoded.features[firsts]], _EVIDENCE_SCALE * strongest_mark])
+
+
 @dataclass
 class ToxicityModel:
     """About 20 MB of arrays, whatever it was trained on."""
 
     weights: gru.Weights
     embeddings: np.ndarray
-    evidence: np.ndarray
+    evidence: Evidence
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """For each text, the probability that the network gives to its worst window."""
         encoded = encode(texts)
         owner, start = encoded.windows()
-        logits = self._logits(encoded, self._inputs(encoded, _word_evidence(encoded, self.evidence)), owner, start)
+        logits = self._logits(encoded, self._inputs(encoded, self.evidence.on(encoded)), owner, start)
         worst = np.maximum.reduceat(logits, np.flatnonzero(words.differs_from_previous(owner)))
         return gru.sigmoid(worst.astype(np.float64))
 
@@ -146,7 +187,7 @@ def _features(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     keys = np.empty(firsts[-1], np.uint64)
     keys[words.ranges(firsts[:-1], outer)] = edges[fits]
     keys[words.ranges(firsts[:-1] + outer, inner)] = cells[words.ranges(offsets[:-1] + 1, inner)] << 24
-    return (words.mix(keys) >> 64 - _EVIDENCE_BITS).astype(np.int32), outer + inner
+    return words.mix(keys).astype(np.int32), outer + inner
 
 
 def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 3, steps: int = 100, seed: int = 0) -> ToxicityModel:
@@ -156,13 +197,13 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 3, steps: int = 100, s
     """
     random, encoded = np.random.default_rng(seed), encode(texts)
     fold = np.arange(len(toxic)) % _FOLDS
-    counts = _count_contexts(encoded, toxic, fold)
-    unseen = [_word_evidence(encoded, _evidence_table(encoded, counts.sum(axis=0) - own)) for own in counts]
+    counts = _count_uses(encoded, toxic, fold)
+    unseen = [Evidence(encoded, counts.sum(axis=0) - own).on(encoded) for own in counts]
     unseen = np.pad(unseen, ((0, 0), (0, 1), (0, 0)))
     model = ToxicityModel(
         gru.new_weights(2 * _EMBEDDING_SIZE + 2, _HIDDEN_SIZE, _ATTENTION_SIZE, random),
         np.zeros((_EMBEDDING_SIZE, _EMBEDDING_SLOTS), np.float32),
-        _evidence_table(encoded, counts.sum(axis=0)),
+        Evidence(encoded, counts.sum(axis=0)),
     )
     model.weights["output_bias"] += np.log((toxic.sum() + 0.1) / ((~toxic).sum() + 0.9))
     if toxic.all() or not toxic.any():
@@ -181,38 +222,23 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 3, steps: int = 100, s
         worst = start[np.lexsort((-badness, owner))[words.differs_from_previous(owner)]]
         for step in range(steps):
             pace = 1 - (done * steps + step) / (rounds * steps)
-            batch = random.integers(len(toxic), size=64)
+            batch = random.integers(len(toxic), size=_BATCH_WINDOWS)
             ids = encoded.window_ids(batch, worst[batch])
-            optimiser.step(model._descend(encoded, ids, unseen[fold[batch], ids], toxic[batch], pace), 0.02 * pace)
+            gradients = model._descend(encoded, ids, unseen[fold[batch], ids], toxic[batch], _EMBEDDING_RATE * pace)
+            optimiser.step(gradients, _NETWORK_RATE * pace)
     return model
 
 
-def _count_contexts(encoded: Encoded, toxic: np.ndarray, fold: np.ndarray) -> np.ndarray:
-    """By fold, label and vocabulary entry, the uses of a word. Equal surroundings count once, and so do copies."""
-    counts = np.zeros((_FOLDS, 2, len(encoded.offsets) - 1), np.float32)
-    for label in (0, 1):
-        seen = np.zeros(2**25, bool)
-        for text in np.flatnonzero(toxic == label):
-            ids = encoded.ids[encoded.bounds[text] : encoded.bounds[text + 1]]
+def _count_uses(encoded: Encoded, toxic: np.ndarray, fold: np.ndarray) -> np.ndarray:
+    """By fold, label and vocabulary entry, the texts that use a word.
+
+    A toxic text counts only if it has the word between new neighbours, or its copies would incriminate all its words.
+    """
+    counts, seen = np.zeros((_FOLDS, 2, len(encoded.offsets) - 1), np.float32), np.zeros(2**25, bool)
+    for text, is_toxic in enumerate(toxic):
+        ids = encoded.ids[encoded.bounds[text] : encoded.bounds[text + 1]]
+        if is_toxic:
             context = words.hash_grams(np.concatenate([[-1], ids, [-1]]).view(np.uint64), 3) >> 39
-            np.add.at(counts[fold[text], label], ids[~seen[context]], np.float32(1))
-            seen[context] = True
+            ids, seen[context] = ids[~seen[context]], True
+        counts[fold[text], int(is_toxic), np.unique(ids)] += 1
     return counts
-
-
-def _evidence_table(encoded: Encoded, counts: np.ndarray, z: float = 3.0) -> np.ndarray:
-    """For each feature, by how much the Wilson lower bound on the toxic share of its uses exceeds that of all words."""
-    uses = np.zeros((2, 2**_EVIDENCE_BITS), np.float32)
-    for label in (0, 1):
-        np.add.at(uses[label], encoded.features, np.repeat(counts[label], np.diff(encoded.offsets)))
-    used = np.flatnonzero(uses[1])
-    clean, toxic = uses[:, used]
-    lower = (toxic + z**2 / 2 - z * np.sqrt(toxic * clean / (toxic + clean) + z**2 / 4)) / (toxic + clean + z**2)
-    usual, table = counts[1].sum() / (counts.sum() + 1), np.zeros(2**_EVIDENCE_BITS, np.float32)
-    table[used] = _EVIDENCE_SCALE * np.maximum(lower - usual, 0) / (1 - usual)
-    return table
-
-
-def _word_evidence(encoded: Encoded, table: np.ndarray) -> np.ndarray:
-    evidence = table[encoded.features]
-    return np.column_stack([evidence[encoded.offsets[:-1]], np.maximum.reduceat(evidence, encoded.offsets[:-1])])
