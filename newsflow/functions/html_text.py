@@ -9,26 +9,34 @@ from pyspark.sql.types import StringType
 
 from newsflow.rules import BODY_CLASS
 
-_NOT_MARKUP = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)(?=[\s/>]).*?(?:</\1\s*>|\z))"
-_REST_OF_TAG = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+>"""
+_REST_OF_TAG = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>"""
 _OTHER_ATTRIBUTE = r"""(?!(?i:class)\s*=)[^\s>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+\s*+"""
-_UP_TO_NEXT_P_TAG = r"((?:[^<]++|<(?!/?[pP][\s/>]))*+)"
+_RAW_TEXT = "|".join(rf"(?i:{name}(?=[\s/>]){_REST_OF_TAG}.*?(?:</{name}\s*>|\z))" for name in ("script", "style"))
+# One whole comment, script, style, tag or declaration. Whatever stands inside it is no markup of its own.
+_MARKUP = rf"<(?s:!--.*?(?:-->|\z)|{_RAW_TEXT}|/?[A-Za-z]{_REST_OF_TAG}|[!?][^>]*+>)"
+# A reference that decodes to nothing. In place of a tag, it keeps the text on both sides from forming a reference.
+_NOTHING = "&#1;"
 
 
 def body_paragraphs(page: Column, css_class: str = BODY_CLASS) -> Column:
     """The ``p`` elements whose class is exactly ``css_class``, without inner tags and with entities still encoded.
 
+    The page is read from left to right, one piece of markup at a time, each match going on where the last one ended.
     As in a browser, an unclosed paragraph ends where the next one starts.
     """
     wanted_class = rf"""(?i:class)\s*=\s*(?:"\Q{css_class}\E"|'\Q{css_class}\E')"""
-    paragraph = rf"<[pP]\s++(?:{_OTHER_ATTRIBUTE})*+{wanted_class}{_REST_OF_TAG}{_UP_TO_NEXT_P_TAG}"
-    markup = F.regexp_replace(F.coalesce(page, F.lit("")), _NOT_MARKUP, "")
+    opening = rf"<[pP]\s++(?:{_OTHER_ATTRIBUTE})*+{wanted_class}{_REST_OF_TAG}"
+    paragraph = r"\G" + _everything_before(opening) + opening + "(" + _everything_before(r"</?[pP][\s/>]") + ")"
     return F.transform(
-        F.regexp_extract_all(markup, F.lit(paragraph), 1),
-        lambda inner: F.regexp_replace(inner, f"</?[A-Za-z]{_REST_OF_TAG}", ""),
+        F.regexp_extract_all(F.coalesce(page, F.lit("")), F.lit(paragraph), 1),
+        lambda inner: F.regexp_replace(inner, _MARKUP, _NOTHING),
     )
 
 
+def _everything_before(tag: str) -> str:
+    return rf"(?:[^<]++|(?!{tag})(?:{_MARKUP}|<))*+"
+
+
 @F.pandas_udf(StringType())
 def join_paragraphs(paragraphs: pd.Series) -> pd.Series:
     """Decode each paragraph's entities, for which Spark has no function, strip it, and join with blank lines."""

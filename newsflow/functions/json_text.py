@@ -9,17 +9,23 @@ from newsflow.functions.arrays import let
 def parse_whole(text: Column, data_type: str, allow_nan: bool = False) -> Column:
     """Parse text that is exactly one JSON value of ``data_type``. Anything else gives null.
 
-    ``from_json`` stops after the first value and keeps the fields it found in a cut-off object. Wrapping the text in
-    an envelope exposes both faults: the envelope's last field is reached only if the text is one complete value.
+    ``from_json`` stops after the first value and keeps the fields it found in a cut-off object. So the text becomes
+    the first of two members of an envelope. The second is named after a hash of the text, which the text cannot hold:
+    it comes next only if the text is one complete value.
     """
     options = {
         "allowSingleQuotes": "false",
         "allowNonNumericNumbers": str(allow_nan).lower(),
         "columnNameOfCorruptRecord": "broken",
     }
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    envelope = F.from_json(wrapped, f"value {data_type}, complete boolean, broken string", options)
-    return let(envelope, lambda parsed: F.when(parsed["complete"] & parsed["broken"].isNull(), parsed["value"]))
+    seal = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit('{"members":{"value":'), text, F.lit(',"'), seal, F.lit('":null}}'))
+
+    def if_sealed(parsed: Column) -> Column:
+        is_whole = (F.get(F.map_keys(parsed["members"]), 1) == seal) & parsed["broken"].isNull()
+        return F.when(is_whole, parsed["members"]["value"])
+
+    return let(F.from_json(wrapped, f"members map<string, {data_type}>, broken string", options), if_sealed)
 
 
 def parse_keywords(text: Column) -> Column:

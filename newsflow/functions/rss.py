@@ -1,10 +1,13 @@
-"""RSS documents."""
+"""Feed documents: RSS 2.0, RSS 1.0 and Atom, each read into the same five-field entries in document order."""
+
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from newsflow.functions.arrays import let
 from newsflow.functions.text import strip
+from newsflow.functions.xml_text import parse_document
 
 # Each entry field, with the item's child elements that can supply it, best first.
 ENTRY_ELEMENTS = {
@@ -15,33 +18,68 @@ ENTRY_ELEMENTS = {
     "author": ("author", "dc:creator"),
 }
 
-_ITEM = ", ".join(f"`{element}` string" for elements in ENTRY_ELEMENTS.values() for element in elements)
-_ENVELOPE = f"rss array<struct<channel array<struct<item array<struct<{_ITEM}>>>>>>, complete boolean, broken string"
-_FILLER = r"\s++|<!--.*?-->|<\?(?!xml[\s?])[\w.:-]++(?:\s.*?)?\?>"
-_DECLARATION = r"""<\?xml(?:\s+(?:version|encoding|standalone)\s*=\s*(?:"[\w.-]*"|'[\w.-]*'))++\s*\?>"""
-_DOCTYPE = r"<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*)?>"
-_PROLOG = rf"(?s)\A\ufeff?(?:{_DECLARATION})?(?:{_FILLER}|{_DOCTYPE})*+(?=<rss[\s/>])"
-_EPILOG = rf"(?s)<(?:/rss\s*|rss[^<>]*/)>(?:{_FILLER})*+\z"
+_ITEM_CHILDREN = [element for elements in ENTRY_ELEMENTS.values() for element in elements]
+_ITEMS = f"item array<struct<{', '.join(f'`{element}` string' for element in _ITEM_CHILDREN)}>>"
+_ATOM_ELEMENTS = ("entry", "title", "link", "summary", "updated", "author", "name")
+_ATOM_ENTRIES = (
+    "entry array<struct<title string, link array<struct<`@rel` string, `@href` string>>, summary string, "
+    "updated string, author array<struct<name string>>>>"
+)
 
 
 def rss_entries(document: Column) -> Column:
-    """The ``rss/channel/item`` elements as five-field structs in document order; null unless it is well-formed RSS.
+    """The ``rss/channel/item`` elements; null unless the document is well-formed RSS 2.0."""
+
+    def entries(root: Column) -> Column:
+        return F.transform(F.flatten(F.array_compact(F.coalesce(root["channel"]["item"], F.array()))), _from_item)
+
+    channels = f"channel array<struct<{_ITEMS}>>"
+    return parse_document(document, "rss", channels, ["channel", "item", *_ITEM_CHILDREN], entries)
+
+
+def rdf_entries(document: Column) -> Column:
+    """The ``rdf:RDF/item`` elements; null unless the document is well-formed RSS 1.0."""
+
+    def entries(root: Column) -> Column:
+        return F.transform(F.coalesce(root["item"], F.array()), _from_item)
+
+    return parse_document(document, "rdf:RDF", _ITEMS, ["item", *_ITEM_CHILDREN], entries)
+
+
+def atom_entries(document: Column) -> Column:
+    """The ``feed/entry`` elements; null unless the document is well-formed Atom."""
+
+    def entry(element: Column) -> Column:
+        alternates = F.filter(element["link"], lambda link: F.coalesce(link["@rel"] == "alternate", F.lit(True)))
+        link, author = F.get(alternates, 0)["@href"], F.get(element["author"], 0)["name"]
+        return _entry((element["title"], link, element["summary"], element["updated"], author))
+
+    def entries(root: Column) -> Column:
+        return F.transform(F.coalesce(root["entry"], F.array()), entry)
+
+    return parse_document(document, "feed", _ATOM_ENTRIES, _ATOM_ELEMENTS, entries)
+
+
+FEED_FORMATS = {"rss2": rss_entries, "rss1": rdf_entries, "atom": atom_entries}
+DEFAULT_FORMATS = ("rss2",)
+
+
+def read_feed(document: Column, formats: Sequence[str] = DEFAULT_FORMATS) -> Column:
+    """``(format, entries)`` of a document in one of ``formats``, which its root element tells apart; else null."""
+
+    def read_as(name: str) -> Column:
+        def named(entries: Column) -> Column:
+            readable = entries.isNotNull()
+            return F.when(readable, F.struct(F.when(readable, name).alias("format"), entries.alias("entries")))
+
+        return let(FEED_FORMATS[name](document), named)
 
-    ``from_xml`` neither checks the root's name nor reads past its end, so the document is parsed inside an envelope.
-    """
-    wrapped = F.concat(F.regexp_replace(document, _PROLOG, "<poll>"), F.lit("<complete>true</complete></poll>"))
-    options = {"columnNameOfCorruptRecord": "broken", "ignoreSurroundingSpaces": "false", "excludeAttribute": "true"}
-    ends_with_root = document.endswith("</rss>\n") | document.endswith("</rss>") | document.rlike(_EPILOG)
-    return F.when(ends_with_root, let(F.from_xml(wrapped, _ENVELOPE, options), _entries))
+    return F.coalesce(*map(read_as, formats))
 
 
-def _entries(envelope: Column) -> Column:
-    channels = F.coalesce(F.get(envelope["rss"], 0)["channel"]["item"], F.array())
-    well_formed = envelope["complete"] & envelope["broken"].isNull() & (F.size(envelope["rss"]) == 1)
-    return F.when(well_formed, F.transform(F.flatten(F.array_compact(channels)), _entry))
+def _from_item(item: Column) -> Column:
+    return _entry(F.coalesce(*(item[name] for name in names)) for names in ENTRY_ELEMENTS.values())
 
 
-def _entry(item: Column) -> Column:
-    return F.struct(
-        *(strip(F.coalesce(*(item[name] for name in names))).alias(field) for field, names in ENTRY_ELEMENTS.items())
-    )
+def _entry(values: Iterable[Column]) -> Column:
+    return F.struct(*(strip(value).alias(field) for field, value in zip(ENTRY_ELEMENTS, values)))

@@ -1,9 +1,11 @@
 """Feed polls: their entries, the links they bring, and how headlines change."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from newsflow.functions.rss import rss_entries
+from newsflow.functions.rss import DEFAULT_FORMATS, read_feed
 from newsflow.functions.text import is_filled
 from newsflow.plans.ordering import in_slices, running_total
 from newsflow.plans.ranking import first_per
@@ -13,32 +15,36 @@ POLL_ORDER = ("polled_at", "poll_id")
 ENTRY_ORDER = (*POLL_ORDER, "item_no")
 
 
-def parse_polls(polls: DataFrame) -> DataFrame:
-    """Replace ``feed_xml`` with ``entries``, which is null for a failed request or an unreadable document."""
-    return with_costly_column(polls, "entries", rss_entries(F.col("feed_xml"))).drop("feed_xml")
+def parse_polls(polls: DataFrame, formats: Sequence[str] = DEFAULT_FORMATS) -> DataFrame:
+    """Replace ``feed_xml`` with its ``format`` and ``entries``, both null unless one of ``formats`` can read it."""
+    parsed = with_costly_column(polls, "feed_xml", read_feed(F.col("feed_xml"), formats))
+    return parsed.select("*", "feed_xml.*").drop("feed_xml")
 
 
-def list_entries(polls: DataFrame, metrics: Observation | str | None = None) -> DataFrame:
+def list_entries(
+    polls: DataFrame, metrics: Observation | str | None = None, formats: Sequence[str] = DEFAULT_FORMATS
+) -> DataFrame:
     """One row per feed item, numbered from 1 within its poll.
 
     ``metrics`` receives the counts ``polls`` and ``unreadable_polls`` from the same pass.
     """
-    parsed = parse_polls(polls)
+    parsed = parse_polls(polls, formats)
     if metrics is not None:
         unreadable = F.count_if(F.col("entries").isNull())
         parsed = parsed.observe(metrics, F.count("*").alias("polls"), unreadable.alias("unreadable_polls"))
-    items = parsed.select("poll_id", "feed_url", "polled_at", F.posexplode("entries").alias("place", "entry"))
-    return items.select("poll_id", "feed_url", "polled_at", (F.col("place") + 1).alias("item_no"), "entry.*")
+    poll = ("poll_id", "feed_url", "polled_at")
+    items = parsed.select(*poll, "format", F.posexplode("entries").alias("place", "entry"))
+    return items.select(*poll, (F.col("place") + 1).alias("item_no"), "format", "entry.*")
 
 
-def sightings(polls: DataFrame) -> DataFrame:
+def sightings(polls: DataFrame, formats: Sequence[str] = DEFAULT_FORMATS) -> DataFrame:
     """The entries that have a link."""
-    return list_entries(polls).where(is_filled(F.col("link")))
+    return list_entries(polls, formats=formats).where(is_filled(F.col("link"))).drop("format")
 
 
-def first_sightings(polls: DataFrame) -> DataFrame:
+def first_sightings(polls: DataFrame, formats: Sequence[str] = DEFAULT_FORMATS) -> DataFrame:
     """The first entry of each exact link, across all feeds. Later edits are ignored."""
-    return first_per(sightings(polls), ["link"], ENTRY_ORDER)
+    return first_per(sightings(polls, formats), ["link"], ENTRY_ORDER)
 
 
 def link_progress(polls: DataFrame) -> DataFrame:

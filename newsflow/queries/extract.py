@@ -36,7 +36,7 @@ def raw_article_dump(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_entries(spark: SparkSession, data_dir: str, metrics: Observation | str = "feed_polls") -> DataFrame:
     """Parse each poll into one five-field row per item. Unreadable polls are counted in the observed ``metrics``."""
-    return feeds.list_entries(read_polls(spark, data_dir), metrics).drop("feed_url", "polled_at")
+    return feeds.list_entries(read_polls(spark, data_dir), metrics).drop("feed_url", "polled_at", "format")
 
 
 def page_fetch(spark: SparkSession, data_dir: str, fetcher: Fetcher | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from newsflow.functions import html_text, json_text, names, replies, text, times, vectors
-from newsflow.functions.rss import rss_entries
+from newsflow.functions.rss import FEED_FORMATS, read_feed, rss_entries
 from tests.support import plain
 from tests.support.builders import item, page, rss
 
@@ -66,11 +66,13 @@ def test_times_survive_the_trip_through_text_and_event_time(spark):
 
 def test_only_a_whole_json_array_is_a_keyword_list(spark):
     refused = [None, "", "null", "x", '["a"', '["a"] x', '["a"],["b"]', '["a",]', "['a']", '"a"', "{}"]
+    refused += ['["a"],"x":1', '["a"],"x":["b"]', '["a"],"value":["b"]', '["a"],"complete":true}', '["a"]}}']
+    assert not any(map(plain.json_list, refused))
     check(spark, json_text.parse_keywords, {' ["\\uac00", null] ': ["가", None], "[]": []} | dict.fromkeys(refused))
 
 
 def test_an_object_that_only_seems_to_close_is_not_whole(spark):
-    cases = {'{"a": "x"}': {"a": "x"}, '{"a": "x\n}': None, '{"a": "x"}}': None}
+    cases = {'{"a": "x"}': {"a": "x"}, '{"a": "x\n}': None, '{"a": "x"}}': None, '{"a": "x"},"x":{}': None}
     check(spark, lambda value: json_text.parse_whole(value, "struct<a string>"), cases)
 
 
@@ -111,6 +113,50 @@ def test_feed_documents_are_read_like_a_strict_parser_would(spark):
     assert evaluate(spark, rss_entries, documents) == [plain.entries(document) for document in documents]
 
 
+def test_element_names_match_exactly(spark):
+    documents = [
+        rss("<ITEM><title>no</title></ITEM>", "<item><pubdate>no</pubdate><DC:date xmlns:DC='x'>no</DC:date></item>"),
+        rss("<item><title>real</title><Title>other</Title><LINK/></item>"),
+        rss("<item><description><![CDATA[<TITLE>as it stands</TITLE>]]><!-- <Link> --></description></item>"),
+        rss(item(title="a")).replace("channel>", "Channel>"),
+        rss("<item><Title>unbalanced</title></item>"),
+    ]
+    assert evaluate(spark, rss_entries, documents) == [plain.entries(document) for document in documents]
+
+
+def test_internal_entities_are_resolved_and_external_ones_never(spark, tmp_path):
+    def declaring(declarations: str, title: str) -> str:
+        return f"<!DOCTYPE rss [{declarations}]><rss><channel><item><title>{title}</title></item></channel></rss>"
+
+    (tmp_path / "outside.txt").write_text("outside")
+    laughs = "<!ENTITY e0 'ha'>" + "".join(f"<!ENTITY e{n + 1} '{f'&e{n};' * 50}'>" for n in range(7))
+    documents = [
+        declaring('<!ENTITY who "기자 ]> $1">', "&who; &amp;who; <![CDATA[&who;]]>"),
+        declaring("<!ENTITY a '&b;&#38;#60;'><!-- <!ENTITY b 'no'> --><!ENTITY b '&#x41;'><!ENTITY b 'no'>", "&a;"),
+        declaring("<!ENTITY unused SYSTEM 'nowhere'>", "plain"),
+        declaring(f"<!ENTITY file SYSTEM '{(tmp_path / 'outside.txt').as_uri()}'>", "&file;"),
+        declaring("<!ENTITY loop '&loop;'>", "&loop;"),
+        declaring(laughs, "&e7;"),
+    ]
+    found = evaluate(spark, rss_entries, documents)
+    assert found == [plain.entries(document) for document in documents]
+    assert [entries and entries[0]["title"] for entries in found[1:]] == ["A<", "plain", None, None, None]
+
+
+def test_atom_and_rss_1_are_read_only_when_asked_for(spark):
+    links = '<link rel="self" href="feed"/><link href="a?x=1&amp;y=2"/><link rel="alternate" href="later"/>'
+    atom = f'<feed><title>no</title><entry><title type="text">t</title>{links}<summary/><updated>d</updated>'
+    documents = [
+        atom + "<author><name>w</name></author></entry></feed>",
+        "<rdf:RDF><channel><item><title>no</title></item></channel><item rdf:about='a'><title>t</title>"
+        "<link>a?x=1&amp;y=2</link><description/><dc:date>d</dc:date><dc:creator>w</dc:creator></item></rdf:RDF>",
+    ]
+    entries = [{"title": "t", "link": "a?x=1&y=2", "summary": "", "published": "d", "author": "w"}]
+    found = evaluate(spark, lambda value: read_feed(value, list(FEED_FORMATS)), documents)
+    assert found == [{"format": name, "entries": entries} for name in ("atom", "rss1")]
+    assert evaluate(spark, read_feed, documents) == [None, None]
+
+
 def test_page_bodies_are_read_like_a_real_parser_would(spark):
     wanted = '"content_text text-l"'
     pages = [
@@ -120,6 +166,10 @@ def test_page_bodies_are_read_like_a_real_parser_would(spark):
         f"<p title=' class={wanted}'>no</p><p class='text-l content_text'>no</p><p class='CONTENT_TEXT TEXT-L'>no</p>",
         f"<!-- {page('no')} --><script>x = '{page('no')}'</script><STYLE>{page('no')}</STYLE>{page('yes')}",
         f"<p class={wanted}>unclosed<p class={wanted}>next</p>",
+        '<a title="<!--">x</a>' + page("real"),
+        '<input value="<script>">' + page("real"),
+        f"<meta content='<p class={wanted}>ghost</p>'>",
+        page('a<img alt="x <p> y">b', "&am<b></b>p;", "&amp<!-- </p> -->;", "<![if x]>c<?y?>"),
         None,
     ]
     assert evaluate(spark, html_text.page_body, pages) == ["\n\n".join(plain.paragraphs(html)) for html in pages]
