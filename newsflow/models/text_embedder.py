@@ -1,114 +1,140 @@
 """Text embeddings learned by latent semantic analysis, with randomized subspace iteration (Halko et al., 2011).
 
-Each pass over the articles multiplies their tf-idf matrix with a basis of one row per known term. The basis is the
-only thing that is gathered and broadcast, and ``max_numbers`` bounds it whatever the size of the store.
+The model is a table with one vector per term, so the vocabulary needs no cap, and only a square matrix as wide as a
+vector is ever gathered. Articles are dealt into blocks, and a block is sent each of its terms' vectors once, however
+many of its articles use the term.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsflow.functions.matrices import from_matrix, to_matrix, unit_rows
 from newsflow.functions.text import model_terms, term_counts
-from newsflow.plans.staging import materialize, task_count, with_costly_column
+from newsflow.plans.joins import lookup
+from newsflow.plans.staging import materialize, task_count
+from newsflow.sources.folder import Folder
 
+_TERMS = "term string, idf double, vector array<float>"
 _SPARE_DIMENSIONS = 16
-_TERMS_PER_BLOCK = 512
+_ARTICLES_PER_BLOCK = 2048
+_TERMS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
 class TextEmbedder:
-    """Known terms as sorted 64-bit hashes, with the idf and the basis row of each."""
+    """``terms`` has each known term's ``idf`` and its ``vector`` of ``size`` numbers."""
 
-    hashes: np.ndarray
-    idf: np.ndarray
-    basis: np.ndarray
+    terms: DataFrame
+    size: int
 
     @classmethod
-    def fit(
-        cls, articles: DataFrame, size: int, passes: int = 2, max_numbers: int = 2**23, seed: int = 0
-    ) -> "TextEmbedder":
-        """Learn ``size`` dimensions from ``content``, over the most widespread terms found in two articles or more."""
-        bags = materialize(_bags_of_terms(articles))
-        width, total = size + _SPARE_DIMENSIONS, articles.count()
-        spread = bags.select(F.explode("hashes").alias("hash")).groupBy("hash").count()
-        # Asking for one article in a million bounds the contenders, however long the tail of rare terms grows.
-        contenders = spread.where(F.col("count") > max(1, total // 1_000_000))
-        known = contenders.orderBy(F.desc("count"), "hash").limit(max_numbers // width).toArrow().sort_by("hash")
-        idf = np.log((2 + total) / (1 + known["count"].to_numpy()))
-        model = cls(known["hash"].to_numpy(), idf, np.random.default_rng(seed).standard_normal((len(known), width)))
-        for _ in range(passes if len(known) else 0):
-            model = replace(model, basis=np.linalg.svd(model._power_step(bags), full_matrices=False)[0])
-        leading = model.basis[:, :size]
-        return replace(model, basis=np.pad(leading, ((0, 0), (0, size - leading.shape[1]))))
+    def fit(cls, articles: DataFrame, size: int, passes: int = 2, seed: int = 0) -> "TextEmbedder":
+        """Learn ``size`` dimensions from ``content``, over every term that is found in two articles or more."""
+        bags = _bags_of_terms(articles)
+        postings, width = materialize(_postings(bags)), size + _SPARE_DIMENSIONS
+        spread = postings.groupBy("term").agg(F.sum(F.size("uses")).alias("articles")).where("articles > 1")
+        noise = F.expr(f"transform(sequence(1, {width}), at -> float(xxhash64(term, at, {seed}) / pow(2, 63)))")
+        idf = F.log((2 + bags.count()) / (1 + F.col("articles")))
+        terms = spread.select("term", idf.alias("idf"), noise.alias("vector"))
+        for remaining in reversed(range(passes)):
+            parts = _per_block(postings, terms, partial(_power_step, width), _TERMS)
+            summed = materialize(parts.groupBy("term", "idf").agg(_sum_of("vector")))
+            terms = _rotated(summed, _whitening(summed, width)[:, : width if remaining else size])
+        return cls(materialize(terms), size)
 
     def embed(self, articles: DataFrame, key: str) -> DataFrame:
         """``(key, embedding)``: a unit vector per article, or zeros if none of its terms is known."""
-        shared = articles.sparkSession.sparkContext.broadcast((self.hashes, self.idf, self.basis))
-
-        def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            hashes, idf, basis = shared.value
-            for batch in batches:
-                article, term, weight = _tf_idf(batch, hashes, idf)
-                vectors = unit_rows(_sparse_product(article, term, weight, basis, len(batch)))
-                yield pa.record_batch({key: batch[key], "embedding": from_matrix(vectors.astype(np.float32))})
-
-        return _bags_of_terms(articles, key).mapInArrow(project, f"{key} bigint, embedding array<float>")
+        bags, schema = _bags_of_terms(articles, key), "article bigint, embedding array<float>"
+        embedded = _per_block(_postings(bags), self.terms, partial(_embed_block, self.size), schema)
+        embedding = F.coalesce("embedding", F.array_repeat(F.lit(0).cast("float"), self.size))
+        return bags.join(embedded, "article", "left").select(key, embedding.alias("embedding"))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        table = pa.table({"hash": self.hashes, "idf": self.idf, "basis": from_matrix(self.basis)})
-        spark.createDataFrame(table).withMetadata("basis", {"size": self.basis.shape[1]}).write.parquet(path)
+        self.terms.write.parquet(f"{path}/terms")
+        Folder(spark, path).create_text("size.txt", str(self.size))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TextEmbedder":
-        saved = spark.read.parquet(path)
-        table = saved.toArrow().sort_by("hash")
-        basis = to_matrix(table["basis"], saved.schema["basis"].metadata["size"])
-        return cls(table["hash"].to_numpy(), table["idf"].to_numpy(), basis)
-
-    def _power_step(self, bags: DataFrame) -> np.ndarray:
-        """``AᵀA · basis`` for the tf-idf matrix ``A``. Each task sums its own articles; Spark adds up the tasks."""
-        shared = bags.sparkSession.sparkContext.broadcast((self.hashes, self.idf, self.basis))
-
-        def partial_product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            hashes, idf, basis = shared.value
-            total = np.zeros(basis.shape)
-            for batch in batches:
-                article, term, weight = _tf_idf(batch, hashes, idf)
-                projected = _sparse_product(article, term, weight, basis, len(batch))
-                total += _sparse_product(term, article, weight, projected, len(basis))
-            for start in range(0, len(total), _TERMS_PER_BLOCK):
-                block = total[start : start + _TERMS_PER_BLOCK].reshape(1, -1)
-                yield pa.record_batch({"start": [start], "block": from_matrix(block)})
-
-        shares = bags.coalesce(task_count(bags.sparkSession))
-        partials = shares.mapInArrow(partial_product, "start bigint, block array<double>")
-        summed = vector_to_array(Summarizer.sum(array_to_vector(F.col("block"))))
-        blocks = partials.groupBy("start").agg(summed.alias("block")).toArrow().sort_by("start")
-        shared.unpersist()
-        return to_matrix(blocks["block"], self.basis.shape[1])
+        return cls(spark.read.schema(_TERMS).parquet(f"{path}/terms"), int(Folder(spark, path).read_text("size.txt")))
 
 
 def _bags_of_terms(articles: DataFrame, *carried: str) -> DataFrame:
-    counted = with_costly_column(articles, "counts", term_counts(model_terms(F.col("content"))))
-    hashes = F.transform("counts.term", lambda term: F.xxhash64(term))
-    return counted.select(*carried, hashes.alias("hashes"), F.col("counts.occurrences"))
+    """``article`` numbers the rows of each partition consecutively, so dividing it gives blocks of bounded size."""
+    counts = term_counts(model_terms(F.col("content"))).alias("counts")
+    return materialize(articles.select(*carried, F.monotonically_increasing_id().alias("article"), counts))
+
+
+def _postings(bags: DataFrame) -> DataFrame:
+    """For each block and term, the ``uses``: which of the block's articles have it, and how often."""
+    uses = bags.selectExpr(
+        f"article div {_ARTICLES_PER_BLOCK} AS block", f"article % {_ARTICLES_PER_BLOCK} AS row", "inline(counts)"
+    )
+    return uses.groupBy("block", "term").agg(F.collect_list(F.struct("row", "occurrences")).alias("uses"))
+
+
+def _per_block(postings: DataFrame, terms: DataFrame, compute: Callable, schema: str) -> DataFrame:
+    """Stream each block's postings, with their terms' vectors, through ``compute``."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return compute(batches)
+
+    # An explicit task count: the work of a block is far larger than its size in bytes suggests.
+    known = lookup(postings, terms, "term", spread_by="block")
+    return known.repartition(task_count(postings.sparkSession), "block").groupBy("block").applyInArrow(apply, schema)
+
+
+def _project(batches: Iterator[pa.RecordBatch], width: int) -> tuple[np.ndarray, list[pa.RecordBatch]]:
+    """The block's tf-idf matrix times the term vectors, and a copy of its postings without those vectors.
+
+    Both factors are rounded to whole numbers, so the sums are exact and equal texts get equal vectors in any block.
+    """
+    product, postings = np.zeros((_ARTICLES_PER_BLOCK, width)), []
+    for whole in batches:
+        for first in range(0, len(whole), _TERMS_AT_ONCE):
+            batch = whole.slice(first, _TERMS_AT_ONCE)
+            vectors = np.rint(to_matrix(batch["vector"], width) * batch["idf"].to_numpy()[:, None] * 2**24)
+            product += _sparse_product(*_uses(batch), vectors, _ARTICLES_PER_BLOCK)
+            postings.append(batch.drop_columns("vector").take(np.arange(len(batch))))
+    return product / 2**24, postings
+
+
+def _embed_block(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    product, postings = _project(batches, size)
+    rows = np.flatnonzero(product.any(axis=1))
+    articles = postings[0]["block"][0].as_py() * _ARTICLES_PER_BLOCK + rows
+    yield pa.record_batch({"article": articles, "embedding": from_matrix(unit_rows(product[rows]).astype(np.float32))})
 
 
-def _tf_idf(batch: pa.RecordBatch, hashes: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The batch as a sparse matrix ``(article, term, weight)`` whose rows have length 1."""
-    place = pc.index_in(batch["hashes"].flatten(), pa.array(hashes)).fill_null(-1).to_numpy()
-    known = place >= 0
-    article, term = pc.list_parent_indices(batch["hashes"]).to_numpy()[known], place[known]
-    weight = np.log1p(batch["occurrences"].flatten().to_numpy()[known]) * idf[term]
-    return article, term, weight / np.sqrt(np.bincount(article, weight**2, len(batch)))[article]
+def _power_step(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The block's share of ``AᵀA · vectors``, for the tf-idf matrix ``A`` with rows of length 1."""
+    product, postings = _project(batches, width)
+    entries = list(map(_tf_idf, postings))
+    squares = sum(np.bincount(article, weight**2, _ARTICLES_PER_BLOCK) for article, _, weight in entries)
+    product /= np.maximum(squares, np.finfo(float).tiny)[:, None]
+    for batch, (article, term, weight) in zip(postings, entries):
+        vectors = _sparse_product(term, article, weight, product, len(batch)).astype(np.float32)
+        yield pa.record_batch({"term": batch["term"], "idf": batch["idf"], "vector": from_matrix(vectors)})
+
+
+def _uses(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Postings as a sparse matrix ``(article, term, frequency)``, the frequency damped and scaled to a whole number."""
+    uses = batch["uses"].flatten()
+    term = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["uses"]).to_numpy())
+    return uses.field("row").to_numpy(), term, np.rint(np.log1p(uses.field("occurrences").to_numpy()) * 2**8)
+
+
+def _tf_idf(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    article, term, frequency = _uses(batch)
+    return article, term, frequency * batch["idf"].to_numpy()[term]
 
 
 def _sparse_product(
@@ -116,3 +142,34 @@ def _sparse_product(
 ) -> np.ndarray:
     columns = [np.bincount(row, weight * values[column], rows) for values in np.ascontiguousarray(dense.T)]
     return np.stack(columns, axis=1, dtype=float)
+
+
+def _sum_of(column: str) -> Column:
+    return vector_to_array(Summarizer.sum(array_to_vector(F.col(column)))).alias(column)
+
+
+def _whitening(terms: DataFrame, width: int) -> np.ndarray:
+    """The matrix that makes the columns of the term vectors orthonormal, strongest first. Surplus ones become zero."""
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gram = np.zeros((width, width))
+        for batch in batches:
+            vectors = to_matrix(batch["vector"], width)
+            gram += vectors.T @ vectors
+        yield pa.record_batch({"row": np.arange(width), "numbers": from_matrix(gram)})
+
+    parts = terms.select("vector").mapInArrow(products, "row bigint, numbers array<double>")
+    rows = parts.groupBy("row").agg(_sum_of("numbers")).toArrow()
+    gram = np.zeros((width, width))
+    gram[rows["row"].to_numpy()] = to_matrix(rows["numbers"], width)
+    strengths, axes = np.linalg.eigh(gram)
+    return (axes / np.sqrt(np.where(strengths > 1e-10 * strengths[-1], strengths, np.inf)))[:, ::-1]
+
+
+def _rotated(terms: DataFrame, rotation: np.ndarray) -> DataFrame:
+    def rotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = (to_matrix(batch["vector"], len(rotation)) @ rotation).astype(np.float32)
+            yield batch.drop_columns("vector").append_column("vector", from_matrix(vectors))
+
+    return terms.mapInArrow(rotate, _TERMS)

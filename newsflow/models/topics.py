@@ -37,12 +37,10 @@ def find_topics(
 
 
 def _assign_clusters(points: DataFrame, clusters: int, starts: int) -> DataFrame:
-    # KMeans fails if its seeding finds fewer than k different points, so a store with few is seeded more thoroughly.
-    plenty = 10 * clusters
-    different = points.select(F.xxhash64(vector_to_array(F.col("features")))).distinct().limit(plenty).count()
-    if min(different, clusters) < 2:
+    different = points.select(F.xxhash64(vector_to_array(F.col("features")))).distinct().limit(clusters).count()
+    if different < 2:
         return points.withColumn("cluster", F.lit(0))
-    kmeans = KMeans(k=min(different, clusters), predictionCol="cluster", maxIter=30, tol=1e-3)
-    kmeans.setInitSteps(2 if different == plenty else 8)
+    # KMeans fails if its seeding finds fewer than k different points, which the default of two steps can.
+    kmeans = KMeans(k=different, predictionCol="cluster", initSteps=8, maxIter=30, tol=1e-3)
     fits = [kmeans.setSeed(seed).fit(points) for seed in range(starts)]
     return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points)

@@ -1,8 +1,8 @@
-"""Approximate neighbours across the whole store, with an inverted file that tunes itself.
+"""Approximate neighbours across the whole store, by hashing with random hyperplanes (Charikar, 2002).
 
-About ``6√n`` sampled articles serve as pivots, and each article joins the cells of its nearest few pivots; dense
-regions draw more pivots, which keeps the cells even. Only articles that share a cell are compared. How many cells an
-article joins is measured: a fixed sample is searched exactly, and the number rises until nearly all of it is found.
+An article's cell in a table is the side that it lies on of each of the table's planes, and only articles that share a
+cell are compared. The planes per table grow with the logarithm of the store, which keeps cells small. The number of
+tables then follows from the recall asked for, by a formula that holds for any data, so nothing is sampled or gathered.
 """
 
 import math
@@ -11,49 +11,38 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsflow.functions.matrices import from_matrix, to_matrix, unit_rows
+from newsflow.functions.matrices import from_matrix, to_matrix
 from newsflow.functions.vectors import has_direction
 from newsflow.operators.copies import neighbours_sparing_copies
 from newsflow.operators.similarity import NEIGHBOURS, best_in_tile, rank_neighbours
 from newsflow.plans.staging import materialize
-from newsflow.plans.tiles import TileScorer, block_limit, tile_by_cell
+from newsflow.plans.tiles import block_limit, tile_by_cell
 from newsflow.rules import EMBEDDING_SIZE
 
-# Bounds on everything that is gathered or broadcast: numbers in the pivots, and articles in the tuning sample.
-_MAX_PIVOT_NUMBERS = 2**24
-_TUNING_ARTICLES = 512
-
-_MIN_TUNING_PAIRS = 200
-_MIN_PROBES = 3
-_SCORES_AT_ONCE = 2**20
-
 
 def approximate_neighbours(
     articles: DataFrame,
     embedding_size: int = EMBEDDING_SIZE,
     size: int = 5,
     min_similarity: float = 0.75,
-    recall: float = 0.98,
+    recall: float = 0.96,
     max_block_size: int | None = None,
+    cell_size: int = 1024,
 ) -> DataFrame:
-    """Up to ``size`` close neighbours per article, with exact cosines. About ``recall`` of the true ones are found."""
+    """Up to ``size`` close neighbours per article, with exact cosines.
+
+    A pair that only just reaches ``min_similarity`` is found with probability ``recall``, and a closer one more surely.
+    """
     block_size = max_block_size or block_limit(embedding_size)
     best_close = partial(_best_close, embedding_size=embedding_size, size=size, min_similarity=min_similarity)
 
     def search(vectors: DataFrame) -> DataFrame:
         vectors = materialize(vectors)
-        total = vectors.count()
-        pivots = _pivots(vectors, total, embedding_size)
-        sample = _sample(vectors, total, _TUNING_ARTICLES, seed=2)
-        truth = [to_matrix(side, embedding_size) for side in _exact_pairs(sample, vectors, best_close, size)]
-        if len(truth[0]) < _MIN_TUNING_PAIRS and total > _TUNING_ARTICLES:
-            truth = _hardest_pairs(to_matrix(sample["embedding"], embedding_size), min_similarity)
-
-        routed = materialize(_with_cells(vectors, pivots, _probes_needed(*truth, pivots, recall)))
+        route = partial(_with_cells, embedding_size, *hash_shape(vectors.count(), cell_size, min_similarity, recall))
+        routed = materialize(vectors.mapInArrow(route, "id bigint, embedding array<float>, cells array<bigint>"))
         members = routed.select("id", F.explode("cells").alias("cell"), "embedding")
         pairs = tile_by_cell(members, block_size).score(best_close, NEIGHBOURS)
         # A pair that shares several cells is found in each. One shuffle by id serves both the merging and the ranking.
@@ -63,10 +52,20 @@ def approximate_neighbours(
     return neighbours_sparing_copies(directed.select("id", "embedding"), size, search)
 
 
-def _pivots(vectors: DataFrame, total: int, embedding_size: int) -> np.ndarray:
-    wanted = min(6 * math.isqrt(total), _MAX_PIVOT_NUMBERS // embedding_size)
-    chosen = to_matrix(_sample(vectors, total, wanted, seed=1)["embedding"], embedding_size)
-    return np.unique(unit_rows(chosen).astype(np.float32), axis=0)
+def hash_shape(articles: int, cell_size: int, min_similarity: float, recall: float) -> tuple[int, int]:
+    """The planes per table, and the tables. One plane parts two vectors with probability ``angle / π``."""
+    planes = math.ceil(math.log2(max(articles / cell_size, 1)))
+    together = (1 - math.acos(min_similarity) / math.pi) ** planes
+    return planes, 1 if together >= recall else math.ceil(math.log1p(-recall) / math.log1p(-together))
+
+
+def _with_cells(width: int, planes: int, tables: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        vectors, cells = to_matrix(batch["embedding"], width), []
+        for table in range(tables):
+            sides = vectors @ np.random.default_rng(table).standard_normal((width, planes)) > 0
+            cells.append((table << planes) + sides @ (1 << np.arange(planes)))
+        yield batch.append_column("cells", from_matrix(np.column_stack(cells)))
 
 
 def _best_close(
@@ -74,60 +73,3 @@ def _best_close(
 ) -> dict[str, np.ndarray]:
     best = best_in_tile(queries, candidates, embedding_size, size)
     return {name: values[best["similarity"] >= min_similarity] for name, values in best.items()}
-
-
-def _sample(vectors: DataFrame, total: int, wanted: int, seed: int) -> pa.Table:
-    """At most ``wanted`` rows, chosen by a hash of the id so that the choice does not depend on partitioning."""
-    lot = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(max(total, 1)))
-    return vectors.where(lot < 2 * wanted).orderBy(lot, "id").limit(wanted).toArrow()
-
-
-def _exact_pairs(
-    sample: pa.Table, vectors: DataFrame, best_close: TileScorer, size: int
-) -> tuple[pa.ChunkedArray, pa.ChunkedArray]:
-    """The vectors of each sampled article and of each of its true neighbours, row by row."""
-    shared = vectors.sparkSession.sparkContext.broadcast(sample)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch(best_close(shared.value, batch.sort_by("id")))
-
-    # At most ``size`` pairs per sampled article, so they are safe to broadcast and to gather.
-    pairs = rank_neighbours(vectors.mapInArrow(search, NEIGHBOURS), size).select("id", "related_id")
-    found = vectors.toDF("related_id", "embedding").join(F.broadcast(pairs), "related_id").toArrow()
-    return sample["embedding"].take(pc.index_in(found["id"], sample["id"])), found["embedding"]
-
-
-def _hardest_pairs(vectors: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Where true neighbours are too rare to tune on: each vector, and one that only just counts as its neighbour."""
-    own = unit_rows(vectors)
-    noise = np.random.default_rng(0).standard_normal(own.shape)
-    sideways = unit_rows(noise - own * (noise * own).sum(axis=1, keepdims=True))
-    return own, cosine * own + math.sqrt(1 - cosine**2) * sideways
-
-
-def _probes_needed(own: np.ndarray, neighbours: np.ndarray, pivots: np.ndarray, recall: float) -> int:
-    probes = _MIN_PROBES
-    while len(own) and probes < len(pivots):
-        cells = np.sort(np.hstack([_nearest_cells(side, pivots, probes) for side in (own, neighbours)]))
-        if (cells[:, 1:] == cells[:, :-1]).any(axis=1).mean() >= recall:
-            break
-        probes += max(1, probes // 4)
-    return probes
-
-
-def _with_cells(vectors: DataFrame, pivots: np.ndarray, probes: int) -> DataFrame:
-    shared = vectors.sparkSession.sparkContext.broadcast(pivots)
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cells = _nearest_cells(to_matrix(batch["embedding"], shared.value.shape[1]), shared.value, probes)
-            yield batch.append_column("cells", from_matrix(cells))
-
-    return vectors.mapInArrow(route, "id bigint, embedding array<float>, cells array<bigint>")
-
-
-def _nearest_cells(vectors: np.ndarray, pivots: np.ndarray, probes: int) -> np.ndarray:
-    probes = min(probes, len(pivots))
-    chunks = np.array_split(unit_rows(vectors).astype(np.float32), len(vectors) * len(pivots) // _SCORES_AT_ONCE + 1)
-    return np.concatenate([np.argpartition(-chunk @ pivots.T, probes - 1)[:, :probes].copy() for chunk in chunks])

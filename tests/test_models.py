@@ -1,5 +1,8 @@
 """The models on a tiny made-up store: they learn the obvious, and answer the same after being saved."""
 
+from itertools import product
+from string import ascii_lowercase
+
 import pytest
 
 from newsflow.models.embedding_classifier import EmbeddingClassifier
@@ -53,6 +56,14 @@ def test_an_embedder_that_knows_no_terms_gives_zero_vectors(store):
     assert TextEmbedder.fit(store.limit(1), 4).embed(store, "id").first().embedding == [0.0] * 4
 
 
+@pytest.mark.parametrize("size", [64, 1536])
+def test_the_embedder_keeps_every_term_that_two_articles_share(spark, size):
+    shared = ["".join(letters) for letters in product(ascii_lowercase, repeat=3)][:6000]
+    texts = [(id, " ".join([*shared[id // 2 :: 30], f"only{shared[id]}"])) for id in range(60)]
+    embedder = TextEmbedder.fit(spark.createDataFrame(texts, "id bigint, content string").coalesce(1), size)
+    assert_same_rows(embedder.terms.where("exists(vector, x -> x != 0)").select("term"), [(term,) for term in shared])
+
+
 def test_offline_models_give_every_article_a_vector_of_the_full_size(spark):
     texts = spark.createDataFrame([(1, ""), (2, "증시 증시 금리")], "seq bigint, content string")
     empty, filled = OfflineModels()(texts).orderBy("seq").collect()
