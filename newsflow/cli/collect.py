@@ -18,8 +18,10 @@ from newsflow.cli.options import (
     required,
     runner_from,
 )
+from newsflow.functions.rss import DEFAULT_FORMATS, FEED_FORMATS
 from newsflow.jobs.extract import crawl, dump_raw_articles, forward_messages, publish_new_articles
 from newsflow.jobs.ingest import Sinks, ingest, quarantine_invalid
+from newsflow.jobs.replies import collect_answers, saved_replies
 from newsflow.jobs.store import upsert_corrections
 from newsflow.models.hosted import HostedModel
 from newsflow.models.lexicon import Lexicon
@@ -40,15 +42,23 @@ from newsflow.streaming.messages import ingest_continuously
 
 SOURCE = required("--source", "the messages: a folder, an outbox, or kafka://host:port/topic")
 CONNECTIONS = option("--connections", "the most requests in flight (default: as many as the cluster can run)", type=int)
-PAGES = (
+WEB = (
     CONNECTIONS,
+    option("--host-connections", "the most requests in flight to one site (default: %(default)s)", type=int, default=4),
+    option("--host-pause", "seconds between a connection's requests to one site", type=float, default=0.0),
+    option("--formats", "the feed formats (default: rss2)", nargs="+", choices=FEED_FORMATS, default=DEFAULT_FORMATS),
+)
+PAGES = (
+    *WEB,
     option("--responses", "recorded page responses to use instead of the live web"),
     option("--body-class", "the class of an article's paragraphs (default: %(default)s)", default=BODY_CLASS),
 )
+HOSTED = {"nargs": 3, "metavar": ("URL", "CHAT_MODEL", "EMBEDDING_MODEL")}
+VOCABULARY = option("--vocabulary", "the hosted model's byte-pair ranks; without them each byte counts as a token")
 MODELS = (
     option("--replies", "enrich from these recorded model replies"),
-    option("--hosted", "enrich with a hosted model", nargs=3, metavar=("URL", "CHAT_MODEL", "EMBEDDING_MODEL")),
-    option("--vocabulary", "the hosted model's byte-pair ranks, to cut its input by tokens"),
+    option("--hosted", "enrich with a hosted model", **HOSTED),
+    VOCABULARY,
     option("--trained", "enrich with the models that 'train' saved in this folder"),
     option("--lexicon", "the word list of the offline models, which enrich when nothing else is chosen"),
     CONNECTIONS,
@@ -61,12 +71,12 @@ MODELS = (
     required("--feeds", "a text file with one feed url per line"),
     required("--polls", "the table that records the polls"),
     required("--responses", "the table that records the page responses"),
-    CONNECTIONS,
+    *WEB,
 )
 def crawl_feeds(spark: SparkSession, args: Namespace) -> None:
     """Poll live feeds once, fetch their new article pages, and record every response."""
     polls, responses = layouts.POLLS.at(spark, args.polls), layouts.RESPONSES.at(spark, args.responses)
-    crawl(_feed_list(spark, args.feeds), _live_web(args), polls, responses)
+    crawl(_feed_list(spark, args.feeds), _live_web(args), polls, responses, formats=args.formats)
 
 
 @command(
@@ -85,7 +95,7 @@ def extract(spark: SparkSession, args: Namespace) -> None:
     outbox, fetcher = layouts.OUTBOX.at(spark, args.outbox), _fetcher(spark, args)
 
     def publish(polls: DataFrame) -> None:
-        publish_new_articles(polls, fetcher, outbox, args.body_class)
+        publish_new_articles(polls, fetcher, outbox, args.body_class, args.formats)
         if args.topic:
             forward_messages(outbox, open_topic(args.topic).send, args.topic)
 
@@ -102,8 +112,8 @@ def extract(spark: SparkSession, args: Namespace) -> None:
 @command("dump-raw", required("--polls", "recorded feed polls"), required("--dump", "the raw article table"), *PAGES)
 def dump_raw(spark: SparkSession, args: Namespace) -> None:
     """Save each new article, unenriched, as JSON by fetch day."""
-    dump = layouts.RAW_ARTICLES.at(spark, args.dump)
-    dump_raw_articles(read_rows(spark, args.polls, FEED_POLLS), _fetcher(spark, args), dump, args.body_class)
+    polls, dump = read_rows(spark, args.polls, FEED_POLLS), layouts.RAW_ARTICLES.at(spark, args.dump)
+    dump_raw_articles(polls, _fetcher(spark, args), dump, args.body_class, args.formats)
 
 
 @command(
@@ -114,7 +124,8 @@ def dump_raw(spark: SparkSession, args: Namespace) -> None:
     LANDING,
     JOURNAL,
     option("--landing-key", "what makes landing records equal", choices=("file_name", "link"), default="file_name"),
-    option("--print", "show the decoded articles of each streamed batch", action="store_true"),
+    option("--print", "print the decoded articles of each streamed batch", action="store_true"),
+    option("--batch-limit", "the most files, or Kafka messages, in one streamed batch", type=int),
     *MODELS,
     *AS_STREAM,
 )
@@ -130,17 +141,34 @@ def load_messages(spark: SparkSession, args: Namespace) -> None:
     )
     topic, enrich = open_topic(args.source), _enricher(spark, args)
     if args.checkpoint:
-        ingest_continuously(topic.stream(spark), enrich, sinks, runner_from(args), args.print).awaitTermination()
+        messages = topic.stream(spark, args.batch_limit)
+        ingest_continuously(messages, enrich, sinks, runner_from(args), args.print).awaitTermination()
     else:
         count_outcomes(ingest(topic.read(spark), enrich, sinks)).show()
 
 
-@command("correct", SOURCE, STORE, JOURNAL, *MODELS)
+@command(
+    "ask-model",
+    SOURCE,
+    required("--hosted", "the model", **HOSTED),
+    required("--replies", "the table of replies per message, for 'ingest --replies'"),
+    VOCABULARY,
+    CONNECTIONS,
+)
+def ask_model(spark: SparkSession, args: Namespace) -> None:
+    """Collect a hosted model's replies to messages. A rerun sends only the requests that have no answer yet."""
+    inputs = layouts.MODEL_INPUTS.at(spark, f"{args.replies}/_inputs")
+    answers = layouts.MODEL_ANSWERS.at(spark, f"{args.replies}/_answers")
+    collect_answers(to_articles(open_topic(args.source).read(spark)), _hosted_model(spark, args), inputs, answers)
+    layouts.REPLIES.at(spark, args.replies).replace(saved_replies(inputs, answers))
+
+
+@command("correct", SOURCE, STORE, JOURNAL, INDEX, *MODELS)
 def correct(spark: SparkSession, args: Namespace) -> None:
     """Let the latest message per url replace the stored article."""
     articles = _enricher(spark, args)(to_articles(open_topic(args.source).read(spark)))
-    store = layouts.STORE.at(spark, args.store)
-    changes = upsert_corrections(articles, store, args.embedding_size, journal_from(spark, args))
+    store, index = layouts.STORE.at(spark, args.store), layouts.INDEX.at(spark, args.index)
+    changes = upsert_corrections(articles, store, args.embedding_size, journal_from(spark, args), index)
     changes.groupBy("action").count().show()
 
 
@@ -150,7 +178,7 @@ def quarantine(spark: SparkSession, args: Namespace) -> None:
     quarantine_invalid(open_topic(args.source).read(spark), layouts.QUARANTINE.at(spark, args.quarantine))
 
 
-COMMANDS = (crawl_feeds, extract, dump_raw, load_messages, correct, quarantine)
+COMMANDS = (crawl_feeds, extract, dump_raw, load_messages, ask_model, correct, quarantine)
 
 
 def _feed_list(spark: SparkSession, path: str) -> DataFrame:
@@ -158,7 +186,7 @@ def _feed_list(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _live_web(args: Namespace) -> Fetcher:
-    return LiveWeb(connections=args.connections)
+    return LiveWeb(connections=args.connections, host_connections=args.host_connections, host_pause=args.host_pause)
 
 
 def _fetcher(spark: SparkSession, args: Namespace) -> Fetcher:
@@ -171,14 +199,18 @@ def _enricher(spark: SparkSession, args: Namespace) -> Enricher:
     if args.replies:
         return partial(_with_latest_replies, args.replies, bool(args.checkpoint))
     if args.hosted:
-        vocabulary = read_rows(spark, args.vocabulary, TOKEN_RANKS) if args.vocabulary else None
-        return HostedModel(*args.hosted, connections=args.connections, vocabulary=vocabulary)
+        return _hosted_model(spark, args)
     if args.trained:
         return TrainedModels.load(spark, args.trained)
     lexicon = Lexicon(read_rows(spark, args.lexicon, CATEGORY_TERMS)) if args.lexicon else None
     return OfflineModels(lexicon, args.embedding_size)
 
 
+def _hosted_model(spark: SparkSession, args: Namespace) -> HostedModel:
+    vocabulary = read_rows(spark, args.vocabulary, TOKEN_RANKS) if args.vocabulary else None
+    return HostedModel(*args.hosted, connections=args.connections, vocabulary=vocabulary)
+
+
 def _with_latest_replies(path: str, small_batches: bool, articles: DataFrame) -> DataFrame:
     replies = read_rows(articles.sparkSession, path, MODEL_REPLIES)
     return RecordedReplies(replies, small_batches=small_batches)(articles)

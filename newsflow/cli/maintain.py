@@ -1,17 +1,34 @@
 """Commands that look after the store, the search index and the self-trained models."""
 
 from argparse import Namespace
+from hashlib import sha256
 
 from pyspark.sql import SparkSession
 
-from newsflow.cli.options import ARCHIVE, INDEX, JOURNAL, STORE, VECTOR_SIZE, command, journal_from, required
+from newsflow.cli.collect import CONNECTIONS
+from newsflow.cli.options import (
+    ARCHIVE,
+    INDEX,
+    JOURNAL,
+    LANDING,
+    REPORTS,
+    STORE,
+    VECTOR_SIZE,
+    command,
+    journal_from,
+    required,
+)
+from newsflow.cli.report import LANDING_KIND, open_landing
+from newsflow.jobs.export import sync_engine
 from newsflow.jobs.index import delete_orphans, rebuild, repair
+from newsflow.jobs.purge import Purge
 from newsflow.jobs.store import reclassify, restore_from_archive
 from newsflow.models.lexicon import Lexicon
 from newsflow.models.trained import TrainedModels
 from newsflow.schemas import ARTICLE_STORE, CATEGORY_TERMS
 from newsflow.sources import layouts
 from newsflow.sources.dataset import read_rows
+from newsflow.sources.search_engine import BulkEngine, LoggingEngine
 from newsflow.sources.table import Table
 
 
@@ -33,19 +50,39 @@ def rebuild_index(spark: SparkSession, args: Namespace) -> None:
     rebuild(*_store_and_index(spark, args))
 
 
+@command("sync-engine", INDEX, required("--engine", "an engine's index url, or a table to log actions in"), CONNECTIONS)
+def sync_search_engine(spark: SparkSession, args: Namespace) -> None:
+    """Send a search engine the documents that were created, changed or deleted since it was last brought up to date."""
+    if args.engine.startswith(("http://", "https://")):
+        engine = BulkEngine(args.engine, connections=args.connections)
+    else:
+        engine = LoggingEngine(layouts.ENGINE_ACTIONS.at(spark, args.engine))
+    exports = layouts.EXPORTS.at(spark, f"{args.index}/_exports/{sha256(args.engine.encode()).hexdigest()[:16]}")
+    sync_engine(layouts.INDEX.at(spark, args.index), engine, exports).groupBy("action").count().show()
+
+
+@command("purge", STORE, INDEX, LANDING, LANDING_KIND, ARCHIVE, REPORTS)
+def purge(spark: SparkSession, args: Namespace) -> None:
+    """Remove deleted articles everywhere, and list them in STORE/_purged. Run it before the index is reconciled."""
+    archive, reports = layouts.ARCHIVE.at(spark, args.archive), layouts.REPORTS.at(spark, args.reports)
+    purged = layouts.PURGED.at(spark, f"{args.store}/_purged")
+    removed = Purge(*_store_and_index(spark, args), open_landing(spark, args), archive, reports, purged).run()
+    removed.groupBy("sink").count().show()
+
+
 @command("reclassify", STORE, INDEX, required("--lexicon", "the weighted word list"))
 def reclassify_articles(spark: SparkSession, args: Namespace) -> None:
     """Classify the unclassified articles, in both store and index."""
     reclassify(*_store_and_index(spark, args), Lexicon(read_rows(spark, args.lexicon, CATEGORY_TERMS)))
 
 
-@command("restore", ARCHIVE, STORE, JOURNAL, VECTOR_SIZE)
+@command("restore", ARCHIVE, STORE, JOURNAL, INDEX, VECTOR_SIZE)
 def restore(spark: SparkSession, args: Namespace) -> None:
     """Reload the archived articles that the store lacks. Refused records go to STORE/_unrestorable."""
     archived = read_rows(spark, args.archive, layouts.ARCHIVE.schema)
     refused = layouts.UNRESTORABLE.at(spark, f"{args.store}/_unrestorable")
-    store = layouts.STORE.at(spark, args.store)
-    restore_from_archive(archived, store, refused, args.embedding_size, journal_from(spark, args))
+    store, index = _store_and_index(spark, args)
+    restore_from_archive(archived, store, refused, args.embedding_size, journal_from(spark, args), index)
 
 
 @command("train", STORE, required("--models", "a new folder for the models"), VECTOR_SIZE)
@@ -54,7 +91,7 @@ def train(spark: SparkSession, args: Namespace) -> None:
     TrainedModels.fit(read_rows(spark, args.store, ARTICLE_STORE), args.embedding_size).save(spark, args.models)
 
 
-COMMANDS = (reconcile, repair_index, rebuild_index, reclassify_articles, restore, train)
+COMMANDS = (reconcile, repair_index, rebuild_index, sync_search_engine, purge, reclassify_articles, restore, train)
 
 
 def _store_and_index(spark: SparkSession, args: Namespace) -> tuple[Table, Table]:

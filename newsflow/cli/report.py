@@ -6,15 +6,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsflow.cli.options import ARCHIVE, INDEX, LANDING, REPORT_DATE, REPORTS, STORE, command, option, required
+from newsflow.cli.options import ARCHIVE, LANDING, REPORT_DATE, REPORTS, command, option, required
 from newsflow.functions.times import local_now
-from newsflow.jobs.archive import archive_all, compact_finished_days
+from newsflow.jobs.archive import Landing, archive_all, compact_finished_days
 from newsflow.jobs.nightly import NightlyRun
 from newsflow.jobs.report import save_all_reports, save_daily_report
 from newsflow.operators.landing import archived_or_landed, read_files
 from newsflow.schemas import LANDING_FILES
 from newsflow.sources import layouts
-from newsflow.sources.dataset import read_landing_folder, read_rows
+from newsflow.sources.dataset import read_rows
+from newsflow.sources.landing_folder import LandingFolder, read_landing_folder
 
 LANDING_FORM = option(
     "--landing-form",
@@ -22,6 +23,12 @@ LANDING_FORM = option(
     choices=("table", "json", "parquet"),
     default="table",
 )
+LANDING_KIND = option(
+    "--landing-form",
+    "what --landing is: a landing table (default), or a folder of JSON files; those are retired in ARCHIVE/_retired",
+    choices=("table", "json"),
+    default="table",
+)
 
 
 @command("report", REPORT_DATE, LANDING, LANDING_FORM, REPORTS)
@@ -36,40 +43,44 @@ def report(spark: SparkSession, args: Namespace) -> None:
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the report of every day, late articles included."""
     archived = read_rows(spark, args.archive, layouts.ARCHIVE.schema)
-    records = archived_or_landed(archived, read_landing(spark, args.landing, args.landing_form))
-    save_all_reports(records, layouts.REPORTS.at(spark, args.reports))
+    is_dump = args.landing_form == "parquet"
+    landed = read_landing(spark, args.landing, "parquet") if is_dump else open_landing(spark, args).read()
+    save_all_reports(archived_or_landed(archived, landed), layouts.REPORTS.at(spark, args.reports))
 
 
-@command("archive", LANDING, ARCHIVE)
+@command("archive", LANDING, LANDING_KIND, ARCHIVE)
 def archive(spark: SparkSession, args: Namespace) -> None:
     """Move all landing records to the archive."""
-    landing = layouts.LANDING.at(spark, args.landing).existing()
-    archive_all(landing, layouts.ARCHIVE.at(spark, args.archive), local_now())
+    archive_all(open_landing(spark, args), layouts.ARCHIVE.at(spark, args.archive), local_now())
 
 
-@command("archive-by-day", REPORT_DATE, LANDING, ARCHIVE, required("--compacted", "the typed archive table"))
+@command("archive-by-day", REPORT_DATE, LANDING, LANDING_KIND, ARCHIVE, required("--compacted", "the typed archive"))
 def archive_by_day(spark: SparkSession, args: Namespace) -> None:
     """Compact the archive and the landing records of finished days into a typed table by day."""
-    landing, compacted = layouts.LANDING.at(spark, args.landing), layouts.COMPACT_ARCHIVE.at(spark, args.compacted)
+    landing, compacted = open_landing(spark, args), layouts.COMPACT_ARCHIVE.at(spark, args.compacted)
     archived = read_rows(spark, args.archive, layouts.ARCHIVE.schema)
-    compact_finished_days(landing.existing(), archived, compacted, args.date)
+    compact_finished_days(landing, archived, compacted, args.date)
 
 
 @command(
     "nightly",
-    *(REPORT_DATE, LANDING, ARCHIVE, REPORTS, STORE, INDEX),
+    *(REPORT_DATE, LANDING, LANDING_KIND, ARCHIVE, REPORTS),
+    option("--store", "the article store, to reconcile the index with"),
+    option("--index", "the search index"),
     option("--retry-delay", "seconds before a failed step is retried (default: %(default)s)", type=float, default=300),
 )
 def nightly(spark: SparkSession, args: Namespace) -> None:
     """Report, archive, notify and reconcile. Schedule it for 01:00 Seoul time."""
+    if bool(args.store) != bool(args.index):
+        raise SystemExit("Give both --store and --index, or neither.")
     run = NightlyRun(
         args.date,
-        landing=layouts.LANDING.at(spark, args.landing).existing(),
+        landing=open_landing(spark, args),
         archive=layouts.ARCHIVE.at(spark, args.archive),
         reports=layouts.REPORTS.at(spark, args.reports),
-        store=layouts.STORE.at(spark, args.store).existing(),
-        index=layouts.INDEX.at(spark, args.index),
-        deleted=layouts.DELETED_DOCUMENTS.at(spark, f"{args.index}/_deleted"),
+        store=args.store and layouts.STORE.at(spark, args.store).existing(),
+        index=args.index and layouts.INDEX.at(spark, args.index),
+        deleted=args.index and layouts.DELETED_DOCUMENTS.at(spark, f"{args.index}/_deleted"),
         runs=layouts.NIGHTLY_RUNS.at(spark, f"{args.reports}/_runs/{args.date}"),
         retry_delay=timedelta(seconds=args.retry_delay),
     )
@@ -79,6 +90,12 @@ def nightly(spark: SparkSession, args: Namespace) -> None:
 COMMANDS = (report, backfill, archive, archive_by_day, nightly)
 
 
+def open_landing(spark: SparkSession, args: Namespace) -> Landing:
+    if args.landing_form == "json":
+        return LandingFolder(args.landing, layouts.RETIRED_FILES.at(spark, f"{args.archive}/_retired"))
+    return layouts.LANDING.at(spark, args.landing).existing()
+
+
 def read_landing(spark: SparkSession, path: str, form: str) -> DataFrame:
     if form == "table":
         return layouts.LANDING.at(spark, path).existing().read()

@@ -11,6 +11,8 @@ from newsflow.cli.options import command, option, required
 from newsflow.cli.report import read_landing
 from newsflow.sources import database, layouts, search_engine
 from newsflow.sources.dataset import read_rows
+from newsflow.sources.folder import Folder
+from newsflow.sources.keys import KeySet
 from newsflow.sources.table import Table
 
 _LAYOUTS = {layout.name: layout for layout in vars(layouts).values() if isinstance(layout, layouts.Layout)}
@@ -81,10 +83,15 @@ def export_table(spark: SparkSession, args: Namespace) -> None:
 
 @command("compact", *TABLE)
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge a table's small files, and list the folders that it no longer needs."""
+    """Merge a table's small files, and list the folders and files that it no longer needs."""
     table = _table(spark, args).existing()
     table.compact()
-    print("\n".join(table.unused_folders()))
+    if args.kind == layouts.LANDING.name:
+        # What has landed must stay known when the files of archived records are removed.
+        for key in ("file_name", "link"):
+            KeySet(table, key, lasting=True).catch_up()
+    key_tables = [KeySet(table, key).saved for key in Folder(spark, f"{table.path}/_keys").names()]
+    print("\n".join(path for one in (table, *key_tables) for path in one.unused_paths()))
 
 
 @command(

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from newsflow.cli.collect import SOURCE
-from newsflow.cli.options import LANDING, PACE, command, required
+from newsflow.cli.options import LANDING, PACE, Option, command, option, required
 from newsflow.schemas import FEED_POLLS, MODEL_REPLIES
 from newsflow.sources import layouts
 from newsflow.sources.dataset import stream_rows
@@ -19,6 +19,11 @@ POLLS = required("--polls", "a folder that receives feed polls")
 OUTPUT = (required("--output", "the folder for this stream's results and progress"), *PACE)
 
 
+def _disorder(default: timedelta) -> Option:
+    description = "seconds by which rows may be out of order; later ones are dropped and logged (default: %(default)s)"
+    return option("--disorder", description, type=lambda text: timedelta(seconds=float(text)), default=default)
+
+
 @command("watch-links", POLLS, *OUTPUT)
 def watch_links(spark: SparkSession, args: Namespace) -> None:
     """Pass on each feed link that was not seen in the last five minutes."""
@@ -41,12 +46,18 @@ def watch_messages(spark: SparkSession, args: Namespace) -> None:
     messages.monitor(open_topic(args.source).stream(spark), counts, _runner(args)).awaitTermination()
 
 
-@command("watch-replies", SOURCE, required("--replies", "a folder that receives model replies"), *OUTPUT)
+@command(
+    "watch-replies",
+    SOURCE,
+    required("--replies", "a folder that receives model replies"),
+    _disorder(messages.DISORDER),
+    *OUTPUT,
+)
 def watch_replies(spark: SparkSession, args: Namespace) -> None:
     """Pair each message with its model reply, if that comes within five minutes."""
     replies = stream_rows(spark, args.replies, MODEL_REPLIES)
-    pairs = messages.pair_with_replies(open_topic(args.source).stream(spark), replies)
-    _runner(args).to_folder(pairs, f"{args.output}/pairs").awaitTermination()
+    pairs = messages.pair_with_replies(open_topic(args.source).stream(spark), replies, lateness=args.disorder)
+    await_all([_runner(args).to_folder(pairs, f"{args.output}/pairs")])
 
 
 @command("watch-categories", SOURCE, required("--models", "the folder that 'train' wrote"), *OUTPUT)
@@ -63,17 +74,17 @@ def watch_reports(spark: SparkSession, args: Namespace) -> None:
     keywords.keep_reports_current(_landed(spark, args), reports, _runner(args)).awaitTermination()
 
 
-@command("watch-windows", LANDING, *OUTPUT)
+@command("watch-windows", LANDING, _disorder(keywords.DISORDER), *OUTPUT)
 def watch_windows(spark: SparkSession, args: Namespace) -> None:
     """Count keywords over sliding six-hour windows of publication time."""
     closed, aside = f"{args.output}/windows", f"{args.output}/aside"
-    await_all(keywords.count_windows(_landed(spark, args), closed, aside, _runner(args)))
+    await_all(keywords.count_windows(_landed(spark, args), closed, aside, _runner(args), args.disorder))
 
 
-@command("watch-bursts", LANDING, *OUTPUT)
+@command("watch-bursts", LANDING, _disorder(keywords.DISORDER), *OUTPUT)
 def watch_bursts(spark: SparkSession, args: Namespace) -> None:
     """Record each run of continuous coverage of a keyword."""
-    keywords.detect_bursts(_landed(spark, args), f"{args.output}/bursts", _runner(args)).awaitTermination()
+    await_all([keywords.detect_bursts(_landed(spark, args), f"{args.output}/bursts", _runner(args), args.disorder)])
 
 
 COMMANDS = (

@@ -1,12 +1,13 @@
 """From feed polls and article pages to published messages."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.functions.names import raw_name
+from newsflow.functions.rss import DEFAULT_FORMATS
 from newsflow.operators.feeds import ENTRY_ORDER, first_sightings, sightings
 from newsflow.operators.messages import encode
 from newsflow.operators.pages import attach_content, poll_feeds
@@ -14,22 +15,30 @@ from newsflow.plans.joins import absent_from
 from newsflow.plans.ordering import numbered
 from newsflow.plans.staging import materialize
 from newsflow.rules import BODY_CLASS
+from newsflow.sources.keys import KeySet
 from newsflow.sources.table import Batch, Table
 from newsflow.sources.web import Fetcher
 
 log = logging.getLogger(__name__)
 
 
-def publish_new_articles(polls: DataFrame, fetcher: Fetcher, outbox: Table, css_class: str = BODY_CLASS) -> None:
+def publish_new_articles(
+    polls: DataFrame,
+    fetcher: Fetcher,
+    outbox: Table,
+    css_class: str = BODY_CLASS,
+    formats: Sequence[str] = DEFAULT_FORMATS,
+) -> None:
     """Publish one message for each link that the outbox has not seen, numbered in order of arrival.
 
     The outbox is its own record of seen links, so a link is fetched and published once however often this runs, and
     a failed fetch is not tried again.
     """
-    published = outbox.read()
-    new = absent_from(materialize(first_sightings(polls)), published, "link")
-    entries = numbered(new, ENTRY_ORDER, "seq", start=_next_number(published, "seq"))
-    outbox.append(encode(attach_content(entries, fetcher, css_class)).withColumnRenamed("polled_at", "sent_at"))
+    last_seq = outbox.highest("seq")
+    new = _unseen(materialize(first_sightings(polls, formats)), outbox, "link")
+    entries = numbered(new, ENTRY_ORDER, "seq", start=last_seq + 1)
+    messages = encode(attach_content(entries, fetcher, css_class)).withColumnRenamed("polled_at", "sent_at")
+    outbox.append(messages, highest=last_seq + entries.count())
 
 
 def forward_messages(outbox: Table, send: Callable[[DataFrame], None], destination: str) -> None:
@@ -38,17 +47,22 @@ def forward_messages(outbox: Table, send: Callable[[DataFrame], None], destinati
     A stop right after sending repeats those messages, which is harmless: loading a message again changes no sink.
     """
     sent = outbox.last_batch(f"forwarded to {destination}")
-    waiting = outbox.read().where(F.col("seq") > sent.number)
-    newest = waiting.agg(F.max("seq")).first()[0]
-    if newest is not None:
-        send(waiting)
+    newest = outbox.highest("seq")
+    if newest > max(sent.number, 0):
+        send(outbox.read().where(F.col("seq").between(sent.number + 1, newest)))
         outbox.mark(Batch(sent.writer, newest))
 
 
-def dump_raw_articles(polls: DataFrame, fetcher: Fetcher, dump: Table, css_class: str = BODY_CLASS) -> int:
+def dump_raw_articles(
+    polls: DataFrame,
+    fetcher: Fetcher,
+    dump: Table,
+    css_class: str = BODY_CLASS,
+    formats: Sequence[str] = DEFAULT_FORMATS,
+) -> int:
     """Save each new link's entry and crawled text, unenriched. Returns the number of distinct links in the polls."""
-    entries = materialize(first_sightings(polls))
-    articles = attach_content(absent_from(entries, dump.read(), "link"), fetcher, css_class)
+    entries = materialize(first_sightings(polls, formats))
+    articles = attach_content(_unseen(entries, dump, "link"), fetcher, css_class)
     polled_at = F.col("polled_at")
     named = articles.withColumn("file_name", raw_name(F.col("title"), polled_at))
     dump.append(named.withColumn("fetch_day", polled_at.cast("date")))
@@ -57,7 +71,14 @@ def dump_raw_articles(polls: DataFrame, fetcher: Fetcher, dump: Table, css_class
     return links
 
 
-def crawl(feeds: DataFrame, fetcher: Fetcher, polls: Table, responses: Table, seen: DataFrame | None = None) -> None:
+def crawl(
+    feeds: DataFrame,
+    fetcher: Fetcher,
+    polls: Table,
+    responses: Table,
+    seen: DataFrame | None = None,
+    formats: Sequence[str] = DEFAULT_FORMATS,
+) -> None:
     """Poll each ``feed_url`` once and fetch the listed pages, recording every response and every failure.
 
     A ``url`` that has a recorded response, or is among those ``seen`` elsewhere, is not fetched. The pages of a crawl
@@ -68,16 +89,18 @@ def crawl(feeds: DataFrame, fetcher: Fetcher, polls: Table, responses: Table, se
         batch = polls.passed_on("crawl")
         if responses.has(batch):
             return
-        recorded = responses.read()
-        known = recorded.select("url") if seen is None else recorded.select("url").union(seen.select("url"))
-        listed = sightings(polls.read_last_batch("crawl")).select(F.col("link").alias("url")).distinct()
-        pages = fetcher(absent_from(materialize(listed), known, "url"))
-        responses.append(numbered(pages, ["fetched_at", "url"], "fetch_id", _next_number(recorded, "fetch_id")), batch)
+        listed = sightings(polls.read_last_batch("crawl"), formats).select(F.col("link").alias("url")).distinct()
+        wanted = materialize(listed if seen is None else listed.join(seen.select("url").distinct(), "url", "left_anti"))
+        last_id = responses.highest("fetch_id")
+        pages = numbered(fetcher(_unseen(wanted, responses, "url")), ["fetched_at", "url"], "fetch_id", last_id + 1)
+        responses.append(pages, batch, highest=last_id + pages.count())
 
     fetch_listed_pages()
-    polls.append(poll_feeds(feeds, fetcher, _next_number(polls.read(), "poll_id")), polls.next_batch("crawl"))
+    last_poll = polls.highest("poll_id")
+    polled = poll_feeds(feeds, fetcher, last_poll + 1)
+    polls.append(polled, polls.next_batch("crawl"), highest=last_poll + polled.count())
     fetch_listed_pages()
 
 
-def _next_number(rows: DataFrame, column: str) -> int:
-    return (rows.agg(F.max(column)).first()[0] or 0) + 1
+def _unseen(batch: DataFrame, table: Table, key: str) -> DataFrame:
+    return absent_from(batch, KeySet(table, key).near(batch), key) if table.version().parts else batch

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from newsflow.jobs.extract import forward_messages, publish_new_articles
 from newsflow.jobs.ingest import Sinks, load, quarantine_invalid
-from newsflow.jobs.report import save_all_reports
+from newsflow.jobs.report import save_reports_on
 from newsflow.operators.enrichment import Enricher
 from newsflow.operators.messages import to_articles
 from newsflow.sources.table import Table
@@ -15,15 +15,15 @@ from newsflow.sources.web import Fetcher
 def collect_and_report(
     polls: DataFrame, fetcher: Fetcher, enrich: Enricher, outbox: Table, quarantine: Table, sinks: Sinks, reports: Table
 ) -> None:
-    """Publish new articles, load the valid messages, set the others aside, and report on each day that has landed.
+    """Publish new articles, load the valid messages, set the others aside, and report on the days that they touch.
 
     A rerun enriches only the messages that no earlier run finished loading, and changes no output.
     """
 
     def consume(messages: DataFrame) -> None:
         quarantine_invalid(messages, quarantine)
-        load(enrich(to_articles(messages).where(F.col("is_valid"))), sinks)
+        loaded = load(enrich(to_articles(messages).where(F.col("is_valid"))), sinks)
+        save_reports_on(loaded.select("write_date"), sinks.landing.read(), reports)
 
     publish_new_articles(polls, fetcher, outbox)
     forward_messages(outbox, consume, destination=sinks.journal.path)
-    save_all_reports(sinks.landing.read(), reports)

@@ -3,12 +3,15 @@
 The sinks share no transaction. Each load therefore first writes its enriched articles, ids and decisions to a
 journal, and then feeds the sinks from there under one batch number. After a stop, the sinks that lack the journal's
 last batch receive it unchanged: the model is not asked again and no id is given twice.
+
+A load does not scan the sinks. It takes the highest id from their manifests, and looks urls, names and finished
+messages up in key sets.
 """
 
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.functions.times import local_now, time_literal
@@ -17,12 +20,16 @@ from newsflow.operators.index import document_id, to_documents
 from newsflow.operators.landing import new_records, to_records, with_file_name
 from newsflow.operators.messages import faults, to_articles
 from newsflow.operators.outcomes import with_outcomes
-from newsflow.operators.store import check_constraints, highest_id, new_urls, with_new_ids
+from newsflow.operators.store import check_constraints, new_urls, with_new_ids
+from newsflow.plans.joins import absent_from
 from newsflow.plans.staging import staged
 from newsflow.rules import EMBEDDING_SIZE
+from newsflow.sources.keys import KeySet
 from newsflow.sources.table import Batch, Table
 
 _WRITER = "load"
+# Refusals that another call to the model may overcome.
+_RETRIED_REASONS = ("no_embedding", "bad_embedding")
 
 
 @dataclass(frozen=True)
@@ -41,19 +48,28 @@ class Sinks:
 
 
 def ingest(messages: DataFrame, enrich: Enricher, sinks: Sinks, *batches: Batch) -> DataFrame:
-    """Validate, complete, enrich and load messages. Returns their journal rows; a replay changes no sink."""
-    return load(enrich(to_articles(messages)), sinks, *batches)
+    """Validate, complete, enrich and load messages, and return their journal rows. A replay changes no sink.
+
+    A message that an earlier load finished is dropped before the model sees it. One that the store refused only for its
+    embedding is tried again.
+    """
+    if not sinks.journal.version().parts:
+        return load(enrich(to_articles(messages)), sinks, *batches)
+    with staged(to_articles(messages).withColumn("finished_as", _message_key())) as articles:
+        finished = KeySet(sinks.journal, "finished_as", lasting=True).near(articles)
+        return load(enrich(absent_from(articles, finished, "finished_as")), sinks, *batches)
 
 
 def load(articles: DataFrame, sinks: Sinks, *batches: Batch) -> DataFrame:
     """Load enriched articles with distinct seqs, and return their journal rows. The journal records ``batches`` too.
 
     The store takes the first acceptable article per new url, the index takes exactly what the store took, and the
-    landing folder takes the first article per new name whatever the store did.
+    landing folder takes the first article per new name whatever the store did. A name stays taken once archived.
     """
     finish_load(sinks)
     with staged(with_file_name(check_constraints(articles, sinks.embedding_size))) as checked:
-        sinks.journal.append(_decide(checked, sinks), sinks.journal.next_batch(_WRITER), *batches)
+        decisions, last_id = _decide(checked, sinks)
+        sinks.journal.append(decisions, sinks.journal.next_batch(_WRITER), *batches, highest=last_id)
     finish_load(sinks)
     return sinks.journal.read_last_batch(_WRITER)
 
@@ -64,7 +80,7 @@ def finish_load(sinks: Sinks) -> None:
     shapes = ((sinks.store, _store_rows), (sinks.index, _index_rows), (sinks.landing, _landing_rows))
     for sink, shape in shapes:
         if sink and not sink.has(batch):
-            sink.append(shape(sinks.journal.read_last_batch(_WRITER)), batch)
+            sink.append(shape(sinks.journal.read_last_batch(_WRITER)), batch, highest=sinks.journal.highest("id"))
 
 
 def quarantine_invalid(messages: DataFrame, quarantine: Table) -> None:
@@ -78,15 +94,28 @@ def sort_by_verdict(articles: DataFrame, checked: Table, embedding_size: int = E
     checked.replace(check_constraints(articles, embedding_size).withColumn("verdict", verdict))
 
 
-def _decide(checked: DataFrame, sinks: Sinks) -> DataFrame:
-    landings = checked.select("seq").limit(0)
+def last_used_id(*tables: Table | None) -> int:
+    """The highest id that any of the tables holds or has held. Every job gives out ids from here on."""
+    return max(table.highest("id") for table in tables if table)
+
+
+def _decide(checked: DataFrame, sinks: Sinks) -> tuple[DataFrame, int]:
+    """The journal rows of a staged batch, and the highest id after it."""
+    landings, last_id = checked.select("seq").limit(0), last_used_id(sinks.journal, sinks.store, sinks.index)
     inserts = landings.withColumn("id", F.col("seq"))
     if sinks.store:
-        used = highest_id([table.read() for table in (sinks.store, sinks.index) if table])
-        inserts = with_new_ids(new_urls(checked, sinks.store.read()), checked, used)
+        inserts, last_id = with_new_ids(new_urls(checked, KeySet(sinks.store, "url").near(checked)), last_id)
     if sinks.landing:
-        landings = new_records(checked, sinks.landing.read(), sinks.landing_key)
-    return with_outcomes(checked, inserts, landings).withColumn("loaded_at", time_literal(local_now()))
+        taken = KeySet(sinks.landing, sinks.landing_key, lasting=True).near(checked.withColumnRenamed("url", "link"))
+        landings = new_records(checked, taken, sinks.landing_key)
+    finished_as = F.when(F.col("reject_reason").isin(*_RETRIED_REASONS), None).otherwise(_message_key())
+    stamps = {"loaded_at": time_literal(local_now()), "finished_as": finished_as}
+    return with_outcomes(checked, inserts, landings).withColumns(stamps), last_id
+
+
+def _message_key() -> Column:
+    """With a hash of the article, so that a new topic whose offsets start again is not taken for a replay."""
+    return F.concat_ws(" ", "seq", F.xxhash64("url", "title", "writer", "write_date", "content"))
 
 
 def _store_rows(journal: DataFrame) -> DataFrame:

@@ -1,62 +1,71 @@
 """Changes to the store that the insert-only load does not make.
 
-Jobs that add articles take the ``journal`` of the store's loads, if it has one. A stopped load has already claimed its
-urls and ids there, so it is finished first, and no id that a load gave out is used again.
+Only the files that hold a changed row are written again.
+
+Jobs that add articles take the store's ``journal`` and ``index``, if it has them. A stopped load has already claimed
+its urls and ids in the journal, so it is finished first, and no id that either of the two knows is used again.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsflow.jobs.ingest import Sinks, finish_load
+from newsflow.jobs.ingest import Sinks, finish_load, last_used_id
 from newsflow.models.lexicon import Lexicon
 from newsflow.operators.landing import with_types
-from newsflow.operators.store import check_constraints, corrections, highest_id, with_new_ids
+from newsflow.operators.store import check_constraints, corrections, shadowed_ids, with_new_ids
 from newsflow.plans.joins import lookup, sized
-from newsflow.plans.ordering import numbered
 from newsflow.plans.ranking import first_per
 from newsflow.plans.staging import materialize
 from newsflow.rules import EMBEDDING_SIZE, UNCLASSIFIED
+from newsflow.sources import layouts
 from newsflow.sources.table import Table
 
 
 def upsert_corrections(
-    articles: DataFrame, store: Table, embedding_size: int = EMBEDDING_SIZE, journal: Table | None = None
+    articles: DataFrame,
+    store: Table,
+    embedding_size: int = EMBEDDING_SIZE,
+    journal: Table | None = None,
+    index: Table | None = None,
 ) -> DataFrame:
     """Let the latest acceptable version of each url replace the stored one, which keeps its id.
 
+    Of stored rows that share a url only the lowest id stays; the others go, unchanged, to ``shadowed_articles``.
     Returns ``(id, seq, action)`` for the rows that were ``inserted`` or ``updated``.
     """
-    last_id = _settle_loads(store, journal)
-    version = store.version()
-    stored = store.read(version)
+    last_id = _settle_loads(store, journal, index)
+    stored, aside = store.read(), shadowed_articles(store)
+    shadowed = materialize(shadowed_ids(stored))
+    if not shadowed.isEmpty():
+        aside.append(stored.join(sized(shadowed.join(aside.read(), "id", "left_anti")), "id"))
+        stored = stored.join(sized(shadowed), "id", "left_anti")
     changed = materialize(corrections(check_constraints(articles, embedding_size), stored))
     updates = changed.where(F.col("id").isNotNull()).withColumn("action", F.lit("updated"))
-    inserts = with_new_ids(changed.where(F.col("id").isNull()).drop("id"), changed, last_id)
+    inserts, last_id = with_new_ids(changed.where(F.col("id").isNull()).drop("id"), last_id)
     changes = updates.unionByName(inserts.withColumn("action", F.lit("inserted")))
-    if updates.isEmpty():
-        store.append(inserts)
-    else:
-        untouched = stored.join(sized(updates.select("id")), "id", "left_anti")
-        store.replace(untouched.unionByName(changes.select(*stored.columns)), of=version)
+    store.exchange(shadowed.union(updates.select("id")), changes, highest=last_id)
     return changes.select("id", "seq", "action")
 
 
+def shadowed_articles(store: Table) -> Table:
+    return layouts.SHADOWED_ARTICLES.at(store.spark, f"{store.path}/_shadowed")
+
+
 def reclassify(store: Table, index: Table, lexicon: Lexicon) -> DataFrame:
     """Classify the unclassified articles, and write their new categories to both index and store.
 
     Returns ``(id, docs_updated)`` for the articles that changed. The index is written first: after a stop in between,
     the store still asks for the same changes, and the next run completes them.
     """
-    store_version, index_version = store.version(), index.version()
-    stored, documents = store.read(store_version), index.read(index_version)
+    stored, documents = store.read(), index.read()
     unclassified = F.col("category") == UNCLASSIFIED
     guesses = lexicon.classify(stored.where(unclassified), "id")
     changes = materialize(guesses.where(~unclassified).select("id", F.col("category").alias("new_category")))
     if not changes.isEmpty():
         doc = F.col("doc").withField("category", F.coalesce("new_category", "doc.category"))
-        index.replace(lookup(documents, changes, "id", "index_id", "left").withColumn("doc", doc), of=index_version)
-        category = F.coalesce("new_category", "category")
-        store.replace(stored.join(sized(changes), "id", "left").withColumn("category", category), of=store_version)
+        ids, category = changes.select("id"), F.coalesce("new_category", "category")
+        index.rewrite(ids, lambda rows: lookup(rows, changes, "id", "index_id", "left").withColumn("doc", doc))
+        store.rewrite(ids, lambda rows: rows.join(sized(changes), "id", "left").withColumn("category", category))
     counts = documents.where(F.col("doc").isNotNull()).groupBy("id").agg(F.count("*").alias("docs_updated"))
     return changes.select("id").join(counts, "id", "left").fillna(0, ["docs_updated"])
 
@@ -67,6 +76,7 @@ def restore_from_archive(
     unrestorable: Table,
     embedding_size: int = EMBEDDING_SIZE,
     journal: Table | None = None,
+    index: Table | None = None,
 ) -> DataFrame:
     """Append the first acceptable archived record of each url that the store lacks, with its saved enrichment.
 
@@ -77,7 +87,7 @@ def restore_from_archive(
         articles = with_types(records).withColumnRenamed("link", "url")
         return articles.withColumn("keywords", F.coalesce("keywords", F.array()))
 
-    last_id = _settle_loads(store, journal)
+    last_id = _settle_loads(store, journal, index)
     stored, order = store.read(), ["landed_at", "file_name"]
     checked = check_constraints(as_articles(archive), embedding_size)
     verdicts = materialize(checked.select(*order, "url", "reject_reason"))
@@ -86,14 +96,14 @@ def restore_from_archive(
     unrestorable.replace(archive.join(sized(refusals), "file_name"))
 
     missing = first_per(verdicts.where(acceptable), ["url"], order).join(stored, "url", "left_anti")
-    restored = numbered(missing.select(*order), order, "id", start=last_id + 1).select("file_name", "id")
-    store.append(as_articles(archive.join(sized(restored), "file_name")))
+    numbered, last_id = with_new_ids(missing.select(*order), last_id, order)
+    restored = numbered.select("file_name", "id")
+    store.append(as_articles(archive.join(sized(restored), "file_name")), highest=last_id)
     return restored
 
 
-def _settle_loads(store: Table, journal: Table | None) -> int:
-    """Bring the store up to the journal's last load, and return the highest id that either of them knows."""
-    if journal is None:
-        return highest_id([store.read()])
-    finish_load(Sinks(journal, store))
-    return highest_id([store.read(), journal.read()])
+def _settle_loads(store: Table, journal: Table | None, index: Table | None) -> int:
+    """Bring the store up to the journal's last load, and return the highest id that any of the tables knows."""
+    if journal:
+        finish_load(Sinks(journal, store))
+    return last_used_id(store, journal, index)

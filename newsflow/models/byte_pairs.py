@@ -1,12 +1,12 @@
 """Counting and cutting text in the byte-pair tokens of a supplied vocabulary, as a hosted model does."""
 
 import heapq
-import re
 from collections.abc import Callable, Iterator, Mapping
 from functools import lru_cache
-from itertools import chain, repeat
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,16 +32,14 @@ def truncate_to_tokens(articles: DataFrame, vocabulary: DataFrame, limit: int =
     else:
         texts = texts.join(_own_ranks(texts, vocabulary), "id", "left")
 
-    def truncate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        common = repeat(_splitter(shared.value)) if shared else None
+    def truncate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = _splitter(shared.value) if shared else None
         for batch in batches:
-            splitters = common or (_splitter(own or {}) for own in batch["ranks"])
-            cuts = (_cut(text, split, limit) for text, split in zip(batch["content"], splitters))
-            rows = [(key, *cut) for key, cut in zip(batch["id"], cuts)]
-            yield pd.DataFrame(rows, columns=["id", "tokens", "truncated", "model_input"])
+            split = common or _splitter(dict(zip(batch["ranks"].keys.to_pylist(), batch["ranks"].items.to_pylist())))
+            yield pa.record_batch({"id": batch["id"], **_cut(batch["content"], split, limit)})
 
     id_type = texts.schema["id"].dataType.simpleString()
-    return texts.mapInPandas(truncate, f"id {id_type}, tokens int, truncated boolean, model_input string")
+    return texts.mapInArrow(truncate, f"id {id_type}, tokens int, truncated boolean, model_input string")
 
 
 def _own_ranks(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -63,11 +61,25 @@ def _splitter(ranks: Mapping[bytes, int]) -> Splitter:
     return lru_cache(maxsize=2**18)(lambda piece: token_lengths(piece.encode(), ranks))
 
 
-def _cut(text: str, split: Splitter, limit: int) -> tuple[int, bool, str]:
-    lengths = list(chain.from_iterable(map(split, re.findall(_PIECE, text))))
-    if len(lengths) <= limit:
-        return len(lengths), False, text
-    return len(lengths), True, text.encode()[: sum(lengths[:limit])].decode(errors="replace")
+def _cut(texts: pa.Array, split: Splitter, limit: int) -> dict:
+    """Only a batch's distinct pieces are split in Python. Their tokens are counted and cut as arrays."""
+    words = pc.split_pattern(texts, " ")
+    bounds, coded = words.offsets.to_numpy(), words.flatten().dictionary_encode()
+    # All but the first word of a text had a space before them, which belongs to the piece.
+    spaced = np.ones(len(coded), np.int64)
+    spaced[bounds[:-1]] = 0
+    pieces = pa.array(coded.indices.to_numpy() * 2 + spaced).dictionary_encode()
+    spellings = coded.dictionary.to_pylist()
+    lengths = [split(" " * (code % 2) + spellings[code // 2]) for code in pieces.dictionary.to_pylist()]
+    tokens = pa.array(lengths, pa.large_list(pa.int32())).take(pieces.indices)
+    firsts, sizes = tokens.offsets.to_numpy()[bounds], tokens.values.to_numpy()
+    truncated = np.diff(firsts) > limit
+    shortened = [
+        texts[row].as_py().encode()[: sizes[firsts[row] : firsts[row] + limit].sum()].decode(errors="replace")
+        for row in np.flatnonzero(truncated)
+    ]
+    cut = pc.replace_with_mask(texts, pa.array(truncated), pa.array(shortened, texts.type))
+    return {"tokens": np.diff(firsts).astype(np.int32), "truncated": truncated, "model_input": cut}
 
 
 def token_lengths(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:

@@ -1,6 +1,6 @@
 """Running any Python model over article text, so that a failing call costs only its own answer."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -12,44 +12,49 @@ from pyspark.sql.types import DataType, StructType
 from newsflow.functions.text import model_input
 
 Model = Callable[[str], Any]
+BatchModel = Callable[[list[str]], Sequence[Any]]
+# An answer, or the message of the error in its place.
+Outcome = tuple[pa.Scalar | None, str | None]
 
 
 def apply_model(
-    articles: DataFrame, key: str, new_model: Callable[[], Model], reply_type: str = "string"
+    articles: DataFrame,
+    key: str,
+    new_model: Callable[[], Model | BatchModel],
+    reply_type: str = "string",
+    batch_size: int | None = None,
 ) -> DataFrame:
-    """``(key, reply, error)`` from calling a model on each article. ``new_model`` runs once per task."""
-    answers = apply_models(articles, key, lambda: {"reply": new_model()}, {"reply": reply_type})
-    return answers.withColumnRenamed("reply_error", "error")
+    """``(key, reply, error)`` from calling a model on each article. ``new_model`` runs once per task.
 
-
-def apply_models(
-    articles: DataFrame, key: str, new_models: Callable[[], Mapping[str, Model]], reply_types: Mapping[str, str]
-) -> DataFrame:
-    """Call several models in one pass. Each gives a column ``<name>``, or its error message in ``<name>_error``."""
-    schema = StructType([articles.schema[key]])
-    for name, data_type in reply_types.items():
-        schema.add(name, DataType.fromDDL(data_type)).add(f"{name}_error", "string")
+    With a ``batch_size`` the model takes a list of up to that many texts and returns as many answers.
+    """
+    schema = StructType([articles.schema[key]]).add("reply", DataType.fromDDL(reply_type)).add("error", "string")
     layout = to_arrow_schema(schema)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models = new_models()
+        model = new_model() if batch_size else one_by_one(new_model())
         for batch in batches:
-            texts, columns = batch["text"].to_pylist(), [batch[key]]
-            for name in reply_types:
-                reply_type = layout.field(name).type
-                columns += zip(*(_attempt(models[name], text, reply_type) for text in texts))
-            yield pa.record_batch(columns, layout)
+            outcomes = attempt(model, batch["text"].to_pylist(), layout.field("reply").type, batch_size or 1)
+            yield pa.record_batch([batch[key], *zip(*outcomes)], layout)
 
     return articles.select(key, model_input(F.coalesce("content", F.lit(""))).alias("text")).mapInArrow(answer, schema)
 
 
-def _attempt(model: Model, text: str, reply_type: pa.DataType) -> tuple[pa.Scalar | None, str | None]:
-    # Each answer is converted on its own, so that one of the wrong type cannot fail the whole batch.
-    try:
-        reply = pa.scalar(model(text), reply_type)
-    except Exception as error:
-        return None, str(error) or type(error).__name__
-    return (reply, None) if reply.is_valid else (None, "no answer")
+def one_by_one(model: Model) -> BatchModel:
+    return lambda texts: [model(text) for text in texts]
+
+
+def attempt(model: BatchModel, texts: list[str], reply_type: pa.DataType, batch_size: int) -> Iterator[Outcome]:
+    """The outcome for each text. The texts of a call that fails are tried again singly, so a bad one fails alone."""
+    for first in range(0, len(texts), batch_size):
+        together = texts[first : first + batch_size]
+        try:
+            replies = [pa.scalar(reply, reply_type) for _, reply in zip(together, model(together), strict=True)]
+        except Exception as error:
+            failure = [(None, str(error) or type(error).__name__)]
+            yield from attempt(model, together, reply_type, 1) if len(together) > 1 else failure
+        else:
+            yield from ((reply, None) if reply.is_valid else (None, "no answer") for reply in replies)
 
 
 class LeadWords:

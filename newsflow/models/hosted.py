@@ -4,21 +4,29 @@ import logging
 import os
 import random
 import time
-from collections.abc import Callable
-from contextlib import suppress
+from collections.abc import Callable, Iterator
+from contextlib import closing, suppress
 from dataclasses import dataclass, replace
 from typing import Any
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from newsflow.functions.times import local_now
 from newsflow.models.byte_pairs import truncate_to_tokens
-from newsflow.models.hook import Model, apply_models
+from newsflow.models.hook import BatchModel, attempt, one_by_one
 from newsflow.operators.enrichment import interpret_replies
 from newsflow.plans.joins import lookup
-from newsflow.plans.staging import task_count
-from newsflow.rules import CATEGORIES, KEYWORDS_PER_ARTICLE
+from newsflow.plans.ranking import last_per
+from newsflow.plans.staging import materialize, task_count
+from newsflow.rules import CATEGORIES, KEYWORDS_PER_ARTICLE, MODEL_INPUT_TOKENS
+from newsflow.schemas import MODEL_ANSWERS, TOKEN_RANKS
+from newsflow.sources.dataset import read_rows
+from newsflow.sources.web import http_session
 
 log = logging.getLogger(__name__)
 
@@ -27,26 +35,21 @@ KEYWORD_PROMPT = (
     f"List the {KEYWORDS_PER_ARTICLE} most important keywords of the news article, in its own language, "
     "separated by commas. Answer with nothing else."
 )
-_MAX_REPLY_TOKENS = 100
+TASKS = ("category", "keywords", "embedding")
 _MAX_PAUSE_SECONDS = 60
 # HTTP statuses that say nothing about the request itself: a timeout, a rate limit, or a fault of the server.
 _PASSING_STATUSES = frozenset((408, 429, *range(500, 600)))
-_CALLS = {"category_reply": "string", "keyword_reply": "string", "embedding": "array<float>"}
-
-
-def _http_session() -> Any:
-    import requests
-
-    return requests.Session()
 
 
 @dataclass(frozen=True)
 class HostedModel:
-    """Asks for each article's category, keywords and embedding, in three calls that fail separately.
+    """Asks for the category, keywords and embedding of each distinct text, in calls that fail separately.
 
     The API key is read on the executors from the environment variable ``key_variable``, so it is in no plan or log.
-    ``connections`` caps how many requests are in flight. With the model's ``vocabulary``, text is cut by its tokens
-    as well as by words, so that a long article stays within the model's limit.
+    ``connections`` caps how many requests are in flight, and one request embeds up to ``embedding_batch`` texts.
+
+    Text is cut to ``input_tokens`` tokens of the model's ``vocabulary``. Without one, every byte counts as a token,
+    which is shorter than need be but never more tokens than that for any model.
 
     The store refuses an article without an embedding, so a call that meets a rate limit, a server fault or a broken
     connection is repeated up to ``retries`` times before it counts as failed.
@@ -61,39 +64,64 @@ class HostedModel:
     retry_seconds: float = 0.5
     connections: int | None = None
     vocabulary: DataFrame | None = None
-    new_session: Callable[[], Any] = _http_session
+    input_tokens: int = MODEL_INPUT_TOKENS
+    category_reply_tokens: int | None = None
+    keyword_reply_tokens: int | None = 100
+    embedding_batch: int = 32
+    new_session: Callable[[], Any] = http_session
 
     @classmethod
-    def from_session(cls, spark: SparkSession) -> "HostedModel":
-        """Read the settings ``spark.newsflow.model.url``, ``.chat`` and ``.embedding``."""
-        model = cls(*(spark.conf.get(f"spark.newsflow.model.{name}", "") for name in ("url", "chat", "embedding")))
-        if not model.base_url:
+    def from_session(cls, spark: SparkSession, vocabulary: DataFrame | None = None) -> "HostedModel":
+        """Read the settings ``spark.newsflow.model.url``, ``.chat``, ``.embedding`` and ``.vocabulary``, a path."""
+        url, chat, embedding, path = (
+            spark.conf.get(f"spark.newsflow.model.{name}", "") for name in ("url", "chat", "embedding", "vocabulary")
+        )
+        if not url:
             log.warning("spark.newsflow.model.url is not set, so every model call will be recorded as failed.")
-        return model
+        return cls(url, chat, embedding, vocabulary=read_rows(spark, path, TOKEN_RANKS) if path else vocabulary)
 
     def __call__(self, articles: DataFrame) -> DataFrame:
-        return interpret_replies(self._with_replies(articles).drop("replied_at", "errors"))
+        articles = materialize(articles)
+        return interpret_replies(articles.join(self.ask(articles).drop("replied_at", "errors"), "seq"))
 
     def ask(self, articles: DataFrame) -> DataFrame:
-        """The raw replies per ``seq``. A failed call leaves null, and its message in ``errors``."""
-        return self._with_replies(articles.select("seq", "content")).drop("content")
-
-    def _with_replies(self, articles: DataFrame) -> DataFrame:
-        """Ask about each distinct text once. The replies are staged, so reading them again repeats no call."""
-        keyed = articles.withColumn("digest", F.sha2(F.coalesce("content", F.lit("")), 256))
-        texts = keyed.select(F.col("digest").alias("id"), "content").dropDuplicates(["id"])
-        replies = self._answer(texts).withColumnRenamed("id", "digest")
-        return lookup(keyed, replies, "digest", spread_by="seq", how="left").drop("digest")
-
-    def _answer(self, texts: DataFrame) -> DataFrame:
-        if self.vocabulary is not None:
-            texts = truncate_to_tokens(texts, self.vocabulary).select("id", F.col("model_input").alias("content"))
-        work = texts.repartition(self.connections or task_count(texts.sparkSession), "id")
+        """The raw replies per ``seq``. A failed call leaves null, and its message in ``errors``.
+
+        The replies are staged, so reading them again repeats no call.
+        """
+        inputs = materialize(self.inputs(articles))
+        replies = as_replies(materialize(self.send(requests_for(inputs))))
+        return lookup(inputs.select("seq", "digest"), replies, "digest", spread_by="seq").drop("digest")
+
+    def inputs(self, articles: DataFrame) -> DataFrame:
+        """``(seq, model_input, input_tokens, digest)``. Articles whose inputs are equal share the digest."""
+        vocabulary = self.vocabulary or articles.sparkSession.createDataFrame([], TOKEN_RANKS).limit(0)
+        return truncate_to_tokens(articles.selectExpr("seq AS id", "content"), vocabulary, self.input_tokens).select(
+            F.col("id").alias("seq"),
+            "model_input",
+            F.least("tokens", F.lit(self.input_tokens)).alias("input_tokens"),
+            F.sha2("model_input", 256).alias("digest"),
+        )
+
+    def send(self, requests: DataFrame) -> DataFrame:
+        """The answer to each of ``requests_for``. Every evaluation sends them, so write or stage the result."""
+        work = requests.repartition(self.connections or task_count(requests.sparkSession), "digest")
         # Tasks get the settings without the vocabulary, because a DataFrame cannot be sent to them.
-        connect = replace(self, vocabulary=None)._connect
-        answers = apply_models(work, "id", connect, {**_CALLS, "replied_at": "timestamp_ntz"})
-        errors = F.array(*(F.concat(F.lit(f"{name}: "), f"{name}_error") for name in _CALLS))
-        return answers.select("id", "replied_at", *_CALLS, F.array_compact(errors).alias("errors"))
+        model, layout = replace(self, vocabulary=None), to_arrow_schema(StructType.fromDDL(MODEL_ANSWERS))
+        return work.mapInArrow(lambda batches: model._answer(batches, layout), MODEL_ANSWERS)
+
+    def _answer(self, batches: Iterator[pa.RecordBatch], layout: pa.Schema) -> Iterator[pa.RecordBatch]:
+        with closing(self.new_session()) as session:
+            calls = self._connect(session)
+            for batch, task in ((batch, task) for batch in batches for task in TASKS):
+                asked = batch.filter(pc.equal(batch["task"], task))
+                column, size = ("embedding", self.embedding_batch) if task == "embedding" else ("reply", 1)
+                outcomes = attempt(calls[task], asked["model_input"].to_pylist(), layout.field(column).type, size)
+                rows = [
+                    {"digest": digest, "task": task, "replied_at": local_now(), column: reply, "error": error}
+                    for digest, (reply, error) in zip(asked["digest"].to_pylist(), outcomes)
+                ]
+                yield pa.RecordBatch.from_pylist(rows, layout)
 
     def _send(self, request: Callable[[], Any]) -> Any:
         """Repeat a request that met a passing fault. The pauses double, and vary so that tasks do not return as one."""
@@ -108,9 +136,8 @@ class HostedModel:
             time.sleep(min(pause, _MAX_PAUSE_SECONDS) * random.uniform(1, 1.5))
         return request()
 
-    def _connect(self) -> dict[str, Model]:
-        """The calls to make for each article, in order. The last one only reads the clock."""
-        session = self.new_session()
+    def _connect(self, session: Any) -> dict[str, BatchModel]:
+        """The call behind each task."""
         if self.key_variable in os.environ:
             session.headers["Authorization"] = f"Bearer {os.environ[self.key_variable].strip()}"
 
@@ -122,17 +149,36 @@ class HostedModel:
             response.raise_for_status()
             return response.json()
 
-        def chat(prompt: str, text: str) -> str:
+        def chat(prompt: str, text: str, limit: int | None) -> str:
             turns = [{"role": "system", "content": prompt}, {"role": "user", "content": text}]
-            reply = post("chat/completions", model=self.chat_model, messages=turns, max_tokens=_MAX_REPLY_TOKENS)
+            limits = {} if limit is None else {"max_tokens": limit}
+            reply = post("chat/completions", model=self.chat_model, messages=turns, **limits)
             return reply["choices"][0]["message"]["content"]
 
-        def embed(text: str) -> list[float]:
-            return post("embeddings", model=self.embedding_model, input=text)["data"][0]["embedding"]
+        def embed(texts: list[str]) -> list[list[float]]:
+            vectors = post("embeddings", model=self.embedding_model, input=texts)["data"]
+            return [vector["embedding"] for vector in sorted(vectors, key=lambda vector: vector.get("index", 0))]
 
         return {
-            "category_reply": lambda text: chat(CATEGORY_PROMPT, text),
-            "keyword_reply": lambda text: chat(KEYWORD_PROMPT, text),
+            "category": one_by_one(lambda text: chat(CATEGORY_PROMPT, text, self.category_reply_tokens)),
+            "keywords": one_by_one(lambda text: chat(KEYWORD_PROMPT, text, self.keyword_reply_tokens)),
             "embedding": embed,
-            "replied_at": lambda text: local_now(),
         }
+
+
+def requests_for(inputs: DataFrame) -> DataFrame:
+    """``(digest, model_input, task)``: each of ``TASKS`` once per distinct input."""
+    texts = inputs.select("digest", "model_input").dropDuplicates(["digest"])
+    return texts.withColumn("task", F.explode(F.lit(list(TASKS))))
+
+
+def as_replies(answers: DataFrame) -> DataFrame:
+    """One row per ``digest`` with the three replies, and the latest ``errors`` of the tasks that have none."""
+    attempts = answers.withColumn("answered", F.isnull("error"))
+    return last_per(attempts, ["digest", "task"], ["answered", "replied_at"]).groupBy("digest").agg(
+        F.max("replied_at").alias("replied_at"),
+        F.max(F.when(F.col("task") == "category", F.col("reply"))).alias("category_reply"),
+        F.max(F.when(F.col("task") == "keywords", F.col("reply"))).alias("keyword_reply"),
+        F.first("embedding", ignorenulls=True).alias("embedding"),
+        F.sort_array(F.collect_list(F.concat("task", F.lit(": "), "error"))).alias("errors"),
+    )

@@ -13,13 +13,16 @@ from newsflow.rules import CATEGORIES, UNCLASSIFIED
 _LABELS = sorted(CATEGORIES)
 
 
-def best_labels(articles: DataFrame, key: str, weights: DataFrame, labels: Sequence[str]) -> DataFrame:
+def best_labels(
+    articles: DataFrame, key: str, weights: DataFrame, labels: Sequence[str], terms: str | None = None
+) -> DataFrame:
     """``(key, category, score)``: the label whose weights add up highest over each article's terms.
 
+    The terms are found in its ``content``, unless a column named by ``terms`` already lists them.
     ``weights`` has one row per ``term``, with one whole number for each of ``labels``; the earlier label wins a tie.
     Sums are taken where an article is read, so only one row per article is shuffled.
     """
-    occurrences = articles.select(key, F.explode_outer(model_terms(F.col("content"))).alias("term"))
+    occurrences = articles.select(key, F.explode_outer(terms or model_terms(F.col("content"))).alias("term"))
     sums = ", ".join(f"coalesce(sum(weights[{place}]), 0)" for place in range(len(labels)))
     scores = lookup(occurrences, weights, "term", key, "left").groupBy(key).agg(F.expr(f"array({sums})").alias("sums"))
     best = F.array_position("sums", F.array_max("sums")).cast("int")
@@ -32,11 +35,11 @@ class Lexicon:
 
     entries: DataFrame
 
-    def classify(self, articles: DataFrame, key: str) -> DataFrame:
+    def classify(self, articles: DataFrame, key: str, terms: str | None = None) -> DataFrame:
         """``(key, category, score)``. An article stays unclassified, with score 0, unless a label scores above 0."""
         usable = self.entries.dropna().where(F.col("category").isin(_LABELS)).distinct()
         weights = usable.groupBy("term").pivot("category", _LABELS).sum("weight")
-        best = best_labels(articles, key, weights.select("term", F.array(*_LABELS).alias("weights")), _LABELS)
+        best = best_labels(articles, key, weights.select("term", F.array(*_LABELS).alias("weights")), _LABELS, terms)
         return best.withColumns(
             {
                 "category": F.when(F.col("score") > 0, F.col("category")).otherwise(UNCLASSIFIED),

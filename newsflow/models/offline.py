@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from newsflow.functions.text import model_terms
 from newsflow.models.lexicon import Lexicon
 from newsflow.models.term_weights import hashed_embedding, most_frequent
-from newsflow.plans.staging import with_costly_column
+from newsflow.plans.staging import materialize, with_costly_column
 from newsflow.rules import EMBEDDING_SIZE, UNCLASSIFIED
 
 
@@ -23,13 +23,14 @@ class OfflineModels:
     embedding_size: int = EMBEDDING_SIZE
 
     def __call__(self, articles: DataFrame) -> DataFrame:
+        tokenized = with_costly_column(articles, "terms", model_terms(F.col("content")))
         if self.lexicon:
-            classified = articles.join(self.lexicon.classify(articles, "seq").drop("score"), "seq")
+            tokenized = materialize(tokenized)
+            classified = tokenized.join(self.lexicon.classify(tokenized, "seq", "terms").drop("score"), "seq")
         else:
-            classified = articles.withColumn("category", F.lit(UNCLASSIFIED))
+            classified = tokenized.withColumn("category", F.lit(UNCLASSIFIED))
         return (
-            with_costly_column(classified, "terms", model_terms(F.col("content")))
-            .withColumn("keywords", most_frequent(F.col("terms"))["term"])
+            classified.withColumn("keywords", most_frequent(F.col("terms"))["term"])
             .withColumn("embedding", hashed_embedding(F.col("terms"), self.embedding_size).cast("array<float>"))
             .drop("terms")
         )

@@ -37,16 +37,36 @@ def hashed_embedding(found: Column, size: int = EMBEDDING_SIZE) -> Column:
 
     @F.arrow_udf("array<double>")
     def embed(lists: pa.Array) -> pa.Array:
-        encoded = pc.list_flatten(lists).dictionary_encode()
-        digests = [int(hashlib.md5(term.encode()).hexdigest()[:9], 16) for term in encoded.dictionary.to_pylist()]
-        leading, ninth = np.divmod(np.array(digests, dtype=np.int64)[encoded.indices.to_numpy()], 16)
-        cells = pc.list_parent_indices(lists).to_numpy() * size + leading % size
-        sums = np.bincount(cells, np.where(ninth < 8, 1.0, -1.0), len(lists) * size)
-        return from_matrix(unit_rows(sums.reshape(-1, size)))
+        cells, signs = _hashed_cells(lists, size)
+        return from_matrix(unit_rows(np.bincount(cells, signs, len(lists) * size).reshape(-1, size)))
 
     return embed(found)
 
 
+def sparse_hashed_embedding(found: Column, size: int = EMBEDDING_SIZE) -> Column:
+    """The ``(slot, weight)`` of each number of ``hashed_embedding`` that is not zero. No dense vector is formed."""
+
+    @F.arrow_udf("array<struct<slot int, weight double>>")
+    def embed(lists: pa.Array) -> pa.Array:
+        cells, signs = _hashed_cells(lists, size)
+        used, place = np.unique(cells, return_inverse=True)
+        sums = np.bincount(place, signs)
+        (row, slot), sums = np.divmod(used[sums != 0], size), sums[sums != 0]
+        weight = sums / np.sqrt(np.bincount(row, sums**2))[row]
+        slots = pa.StructArray.from_arrays([slot.astype(np.int32), weight], ["slot", "weight"])
+        return pa.ListArray.from_arrays(np.searchsorted(row, np.arange(len(lists) + 1)).astype(np.int32), slots)
+
+    return embed(found)
+
+
+def _hashed_cells(lists: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each term, its place in the flattened matrix of all vectors, and its sign."""
+    encoded = pc.list_flatten(lists).dictionary_encode()
+    digests = [int(hashlib.md5(term.encode()).hexdigest()[:9], 16) for term in encoded.dictionary.to_pylist()]
+    leading, ninth = np.divmod(np.array(digests, dtype=np.int64)[encoded.indices.to_numpy()], 16)
+    return pc.list_parent_indices(lists).to_numpy() * size + leading % size, np.where(ninth < 8, 1.0, -1.0)
+
+
 def distinctive_keywords(articles: DataFrame, size: int = KEYWORDS_PER_ARTICLE) -> DataFrame:
     """``(id, rank, keyword, score)``: each article's terms with the highest smoothed tf-idf."""
     counted = materialize(articles.select("id", term_counts(model_terms(F.col("content"))).alias("counts")))

@@ -4,33 +4,48 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsflow.plans.joins import lookup
-from newsflow.plans.staging import materialize
+from newsflow.plans.joins import lookup, sized
+from newsflow.plans.staging import materialize, write_out
 
-_EDGES_PER_TASK = 500_000
 _EDGES_PER_CHUNK = 4096
 _STEPS_PER_CHECKPOINT = 7
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK) -> DataFrame:
-    """``(node, root)`` for each node of ``edges`` that is not itself the lowest node, the root, of its component.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, root)`` for each node of ``edges``, the root being the lowest node of its component.
 
-    Each pass reduces the edges within each task to stars, and then points every node at its root's root, which
-    halves the length of all chains. Edges are spread by their higher node, so a root with many members is no hot key.
+    Each round merges every node into the first of its neighbourhood, until no edge is left. The first round goes by
+    id, which settles stars and cliques at once. Later ones draw a new order each, under which any graph shrinks by a
+    constant factor (Bögeholz, Brand and Todor, 2020). A hub is reduced in each map task, so it is no hot key.
     """
-    edges = materialize(edges.toDF("node", "root"))
-    while True:
-        tasks = edges.count() // edges_per_task + 1
-        stars = materialize(edges.repartition(tasks, "node").mapInArrow(_to_stars, "node bigint, root bigint"))
-        if _are_disjoint(stars):
-            return stars
-        onward = stars.groupBy("node").agg(F.min("root")).toDF("root", "onward")
-        jumped = lookup(stars, onward, "root", spread_by="node", how="left")
-        edges = materialize(jumped.select("node", F.coalesce("onward", "root").alias("root")))
+    edges = write_out(edges.toDF("node", "other"))
+    rounds: list[DataFrame] = []
+    while not (rounds and edges.isEmpty()):
+        order = F.xxhash64("other", F.lit(len(rounds))) if rounds else F.col("other")
+        ends = F.explode(F.array("node", "other"))
+        arcs = edges.select("*", ends.alias("member")).select("member", ends.alias("other"))
+        rounds.append(write_out(arcs.groupBy("member").agg(F.min_by("other", order).alias("leader"))))
+        merged = _following(edges, rounds[-1], "node", "other")
+        edges = write_out(merged.where("node != other").distinct())
+
+    members = rounds[0].toDF("node", "label")
+    for leaders in rounds[1:]:
+        members = _following(members, leaders, "label")
+    members = write_out(members)
+    roots = write_out(members.groupBy("label").agg(F.min("node").alias("root")))
+    return members.join(sized(roots), "label").select("node", "root")
+
+
+def _following(rows: DataFrame, leaders: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in ``columns`` by their leaders, where they have one."""
+    leaders = sized(leaders)
+    for column in columns:
+        led = rows.join(leaders.toDF(column, "leader"), column, "left")
+        rows = led.withColumn(column, F.coalesce("leader", column)).select(*rows.columns)
+    return rows
 
 
 def stars_of(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> dict[str, np.ndarray]:
@@ -46,18 +61,6 @@ def stars_of(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> dict[str,
     return {"node": ids[member], "root": ids[root[member]]}
 
 
-def _to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.stack([batch["node"].to_numpy(), batch["root"].to_numpy()]) for batch in batches]
-    if ends:
-        ids, places = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
-        yield pa.record_batch(stars_of(ids, *places.reshape(2, -1)))
-
-
-def _are_disjoint(stars: DataFrame) -> bool:
-    memberships = stars.union(stars.select("root", "root"))
-    return memberships.groupBy("node").agg((F.min("root") != F.max("root")).alias("shared")).where("shared").isEmpty()
-
-
 def pagerank(
     edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, edges_per_chunk: int = _EDGES_PER_CHUNK
 ) -> DataFrame:

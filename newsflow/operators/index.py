@@ -26,13 +26,17 @@ def document_id(series: str) -> Column:
 
 
 def flag_orphans(index: DataFrame, store: DataFrame) -> DataFrame:
-    """Add ``orphan``: true for a document whose id is null or not in the store.
+    """``(index_id, id, orphan)``, the last being true for a document whose id is null or not in the store."""
+    ids = index.select("index_id", "id")
+    unknown_ids = ids.select("id").dropna().distinct().join(store.select("id"), "id", "left_anti")
+    flagged = lookup(ids, unknown_ids.withColumn("orphan", F.lit(True)), "id", spread_by="index_id", how="left")
+    return flagged.select("index_id", "id", F.coalesce("orphan", F.col("id").isNull()).alias("orphan"))
 
-    Orphaned ids are found among the ids alone. They are usually few enough to broadcast, so documents stay in place.
-    """
-    unknown_ids = index.select("id").dropna().distinct().join(store.select("id"), "id", "left_anti")
-    flagged = lookup(index, unknown_ids.withColumn("orphan", F.lit(True)), "id", spread_by="index_id", how="left")
-    return flagged.select(*index.columns, F.coalesce("orphan", F.col("id").isNull()).alias("orphan"))
+
+def fingerprints(index: DataFrame) -> DataFrame:
+    """``(index_id, id, fingerprint)``. The fingerprint changes with any of a document's nine fields as written."""
+    fingerprint = F.xxhash64(*map(_fingerprint, ("id", *ARTICLE_FIELDS)))
+    return index.select("index_id", "id", "doc.*").select("index_id", "id", fingerprint.alias("fingerprint"))
 
 
 def drift(index: DataFrame, store: DataFrame) -> DataFrame:

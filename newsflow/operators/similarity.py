@@ -72,7 +72,8 @@ def stories(
     listed = _directed(articles, embedding_size).select("id", "at", "embedding", keywords)
     scored, copy_links = split_off_inner_copies(listed.where(F.size("keywords") > 0), span)
     rows = scored.select("id", "at", "embedding", F.explode("keywords").alias("group"))
-    links = tile_by_time(rows, max_gap, block_size).score(connections, "node bigint, root bigint")
+    tiling = tile_by_time(rows, max_gap, block_size).within_angle(min_similarity, embedding_size)
+    links = tiling.score(connections, "node bigint, root bigint")
     roots = connected_components(links.union(copy_links))
     members = articles.join(roots.toDF("id", "root"), "id", "left").select(
         "id", "write_date", F.coalesce("root", "id").alias("story_id")

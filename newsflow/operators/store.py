@@ -1,7 +1,6 @@
 """The rules of the article store: what it accepts, which article owns a url, and how ids are given out."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,6 @@ from newsflow.plans.ranking import last_per
 from newsflow.rules import EMBEDDING_SIZE, STORE_LIMITS
 
 _REQUIRED_FIELDS = ("title", "writer", "write_date", "category", "content", "url")
-_MAX_IDS_PER_BATCH = 2**40
 
 
 def check_constraints(articles: DataFrame, embedding_size: int = EMBEDDING_SIZE) -> DataFrame:
@@ -33,22 +31,15 @@ def new_urls(checked: DataFrame, store: DataFrame) -> DataFrame:
     return first_claims(checked.where(F.col("reject_reason").isNull()), store, "url")
 
 
-def highest_id(tables: Sequence[DataFrame]) -> int:
-    """The highest ``id`` in any of the tables, or 0."""
-    ids = reduce(DataFrame.union, (table.select("id") for table in tables))
-    return ids.agg(F.greatest(F.max("id"), F.lit(0))).first()[0]
+def with_new_ids(rows: DataFrame, after: int, order: Sequence[str] = ("seq",)) -> tuple[DataFrame, int]:
+    """Give ``rows`` the consecutive ids that follow ``after``, rising with ``order``. Also returns the last one."""
+    with_ids = numbered(rows, order, "id", start=after + 1)
+    return with_ids, after + with_ids.count()
 
 
-def with_new_ids(rows: DataFrame, batch: DataFrame, after: int) -> DataFrame:
-    """Give ``rows``, which are part of a staged ``batch``, ids above ``after`` that rise with ``seq``.
-
-    Ids may have gaps, so shifting ``seq`` is enough and nothing has to be sorted. Only a batch whose sequence numbers
-    lie so far apart that this would eat into the range of ids is numbered row by row.
-    """
-    lowest, highest = (bound or 0 for bound in batch.agg(F.min("seq"), F.max("seq")).first())
-    if highest - lowest < _MAX_IDS_PER_BATCH:
-        return rows.withColumn("id", F.col("seq") - lowest + (after + 1))
-    return numbered(rows, ["seq"], "id", start=after + 1)
+def shadowed_ids(store: DataFrame) -> DataFrame:
+    """The ``id`` of each stored row whose url a lower id holds too, as can happen in an imported store."""
+    return store.select("id").join(store.groupBy("url").agg(F.min("id").alias("id")), "id", "left_anti")
 
 
 def corrections(checked: DataFrame, store: DataFrame) -> DataFrame:

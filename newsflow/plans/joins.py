@@ -34,7 +34,7 @@ def lookup(rows: DataFrame, dimension: DataFrame, on: str, spread_by: str, how:
     dimension = materialize(dimension)
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), on, how)
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(task_count(rows.sparkSession))))
+    salted = materialize(rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(task_count(rows.sparkSession)))))
     copies = salted.select(on, "salt").distinct().join(dimension, on)
     return salted.join(copies, [on, "salt"], how).drop("salt")
 
@@ -44,7 +44,7 @@ def narrowed_to(table: DataFrame, batch: DataFrame, on: str) -> DataFrame:
 
     Use it before a shuffle, which would otherwise move the entire table even for a tiny batch.
     """
-    keys = batch.select(on)
+    keys = batch.select(on).distinct()
     return table.join(F.broadcast(keys), on, "left_semi") if fits_broadcast(keys) else table
 
 

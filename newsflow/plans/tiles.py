@@ -5,6 +5,7 @@ scores it with matrix products and emits only the few results that matter. Pairs
 rows, and a group of any size is spread over the cluster as tiles of equal cost.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import timedelta
@@ -14,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsflow.functions.matrices import to_matrix, unit_rows
 from newsflow.functions.times import span_micros
 from newsflow.plans.joins import lookup
 from newsflow.plans.ordering import numbered
@@ -33,6 +35,24 @@ class Tiling:
     blocks: DataFrame
     tiles: DataFrame
 
+    def within_angle(self, min_cosine: float, embedding_size: int) -> "Tiling":
+        """Without the tiles in which no two vectors can reach ``min_cosine``.
+
+        Each block lies in a cone around its mean direction, and no two vectors are closer than their cones.
+        """
+
+        def enclose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                cones = (_cone(to_matrix(rows.values.field("embedding"), embedding_size)) for rows in batch["rows"])
+                yield pa.record_batch([batch["block"], *map(list, zip(*cones))], ["block", "axis", "radius"])
+
+        cones = materialize(self.blocks.mapInArrow(enclose, "block bigint, axis array<double>, radius double"))
+        paired = self.tiles.join(cones.withColumnRenamed("block", "query_block"), "query_block")
+        paired = paired.join(cones.toDF("candidate_block", "other_axis", "other_radius"), "candidate_block")
+        cosine = "aggregate(zip_with(axis, other_axis, (x, y) -> x * y), 0D, (total, term) -> total + term)"
+        gap = F.expr(f"acos(greatest(least({cosine}, 1), -1)) - radius - other_radius")
+        return Tiling(self.blocks, paired.where(gap <= math.acos(min_cosine) + 1e-6).select(*self.tiles.columns))
+
     def score(self, scorer: TileScorer, schema: str) -> DataFrame:
         """Call ``scorer`` with each strip of a tile's queries and all of its candidates, the latter ordered by id."""
 
@@ -55,6 +75,11 @@ class Tiling:
         return loaded.select("queries", "candidates").mapInArrow(score_tiles, schema)
 
 
+def _cone(vectors: np.ndarray) -> tuple[np.ndarray, float]:
+    axis = unit_rows(unit_rows(vectors).sum(axis=0, keepdims=True))[0]
+    return axis, math.acos((unit_rows(vectors) @ axis).min().clip(-1, 1)) if axis.any() else math.pi
+
+
 def block_limit(embedding_size: int) -> int:
     """How many rows a block may hold so that it stays within a few megabytes."""
     return min(_MAX_BLOCK_ROWS, _MAX_BLOCK_NUMBERS // embedding_size)

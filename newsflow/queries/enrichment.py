@@ -1,16 +1,19 @@
 """Model input, and enrichment that needs no training."""
 
 from collections.abc import Callable
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsflow.functions.text import model_input, model_terms, word_count
+from newsflow.jobs.replies import collect_answers
 from newsflow.models.byte_pairs import truncate_to_tokens
 from newsflow.models.hook import LeadWords, Model, apply_model
-from newsflow.models.hosted import HostedModel
+from newsflow.models.hosted import CATEGORY_PROMPT, KEYWORD_PROMPT, HostedModel
 from newsflow.models.lexicon import Lexicon
-from newsflow.models.term_weights import distinctive_keywords, hashed_embedding, most_frequent
+from newsflow.models.term_weights import distinctive_keywords, most_frequent, sparse_hashed_embedding
 from newsflow.models.textrank import textrank_keywords
 from newsflow.operators.enrichment import call_health
 from newsflow.operators.messages import to_articles
@@ -19,6 +22,8 @@ from newsflow.queries.workspace import STORED_EMBEDDING_SIZE, Workspace
 from newsflow.rules import EMBEDDING_SIZE, MODEL_INPUT_TOKENS
 from newsflow.sources import layouts
 from newsflow.sources.dataset import read_table
+from newsflow.sources.folder import Folder
+from newsflow.sources.recorder import RecordingSession, recorded_texts
 
 
 def read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,9 +66,8 @@ def extract_keywords_textrank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embed_text_hashed(spark: SparkSession, data_dir: str, size: int = EMBEDDING_SIZE) -> DataFrame:
     """Give every article a vector of ``size`` numbers by feature hashing, and list the slots that are not zero."""
-    embedding = hashed_embedding(model_terms(F.col("content")), size)
-    slots = read_texts(spark, data_dir).select("id", F.posexplode(embedding).alias("slot", "weight"))
-    return slots.where(F.col("weight") != 0)
+    slots = sparse_hashed_embedding(model_terms(F.col("content")), size)
+    return read_texts(spark, data_dir).select("id", F.inline(slots))
 
 
 def model_hook_apply(spark: SparkSession, data_dir: str, new_model: Callable[[], Model] = LeadWords) -> DataFrame:
@@ -77,10 +81,34 @@ def hosted_model_enrich(spark: SparkSession, data_dir: str, model: HostedModel |
     The model is the one that the session's settings name. Without one, every call is recorded as failed.
     """
     replies = Workspace(spark, data_dir).table(layouts.REPLIES)
-    replies.append((model or HostedModel.from_session(spark)).ask(to_articles(read_messages(spark, data_dir))))
+    model = model or HostedModel.from_session(spark, read_table(spark, data_dir, "token_ranks"))
+    replies.append(model.ask(to_articles(read_messages(spark, data_dir))))
     return replies.read()
 
 
+def hosted_model_requests(spark: SparkSession, data_dir: str, **settings: Any) -> DataFrame:
+    """A dry run of the hosted model: the requests that its endpoint receives, with their tokens and their messages.
+
+    Each distinct text is sent once per task. ``settings`` are those of ``HostedModel``.
+    """
+    work, vocabulary = Workspace(spark, data_dir), read_table(spark, data_dir, "token_ranks")
+    inputs, received = work.table(layouts.MODEL_INPUTS), Folder(spark, work.path("received")).uri()
+    dry_run = {"vocabulary": vocabulary, "new_session": partial(RecordingSession, received)}
+    model = HostedModel("recorder", "chat", "embedding", **dry_run | settings)
+    collect_answers(to_articles(read_messages(spark, data_dir)), model, inputs, work.table(layouts.MODEL_ANSWERS))
+
+    instruction = F.col("instruction")
+    task = F.when(instruction == CATEGORY_PROMPT, "category").when(instruction == KEYWORD_PROMPT, "keywords")
+    labels = {"task": task.otherwise("embedding"), "digest": F.sha2("text", 256)}
+    # A Spark task that ran twice, after the loss of an executor, has left its requests twice.
+    requests = recorded_texts(spark, received).withColumns(labels).dropDuplicates(list(labels))
+    users = inputs.read().groupBy("digest").agg(
+        F.min("seq").alias("seq"), F.count("*").alias("messages"), F.min_by("input_tokens", "seq").alias("input_tokens")
+    )
+    listed = requests.join(users, "digest").withColumnRenamed("text", "model_input")
+    return listed.select("seq", "task", "model_input", "messages", "input_tokens", "reply_limit")
+
+
 def model_call_health(spark: SparkSession, data_dir: str, embedding_size: int = STORED_EMBEDDING_SIZE) -> DataFrame:
     """Per day: how often each of the three model calls failed or answered in another form than was asked for."""
     return call_health(read_table(spark, data_dir, "model_replies"), embedding_size)

@@ -150,7 +150,7 @@ class UnavailableSink(Table):
     def __init__(self, table: Table):
         super().__init__(table.spark, table.path, table.schema.toDDL(), table.file_format, table.partition_by)
 
-    def append(self, rows: DataFrame, *batches: Batch) -> None:
+    def append(self, rows: DataFrame, *batches: Batch, highest: int | None = None) -> None:
         raise SinkUnavailable(self.path)
 
 

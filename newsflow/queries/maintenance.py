@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsflow.jobs.export import sync_engine
 from newsflow.jobs.index import delete_orphans, rebuild, repair
+from newsflow.jobs.purge import Purge
 from newsflow.jobs.store import reclassify, restore_from_archive
 from newsflow.models.lexicon import Lexicon
 from newsflow.operators.index import drift
@@ -11,6 +13,7 @@ from newsflow.operators.outcomes import partly_loaded
 from newsflow.queries.workspace import STORED_EMBEDDING_SIZE, Workspace, landing_records
 from newsflow.sources import layouts
 from newsflow.sources.dataset import read_table
+from newsflow.sources.search_engine import LoggingEngine
 
 
 def reconcile_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +43,29 @@ def index_repair_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.join(index.read().select("id", "doc.title", "doc.category"), "id")
 
 
+def search_engine_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the index to an empty search engine, repair it, export again, and list what the engine received then."""
+    work = Workspace(spark, data_dir)
+    index, exports = work.copy_index(), work.table(layouts.EXPORTS)
+    engine = LoggingEngine(work.table(layouts.ENGINE_ACTIONS))
+    sync_engine(index, engine, exports)
+    first_deliveries = engine.deliveries()
+    repair(work.copy_store(), index)
+    sync_engine(index, engine, exports)
+
+    changes = engine.received.read().where(F.col("delivery") >= first_deliveries).drop("doc")
+    item = F.when(F.col("action") == "create", F.col("id").cast("string")).otherwise(F.col("index_id"))
+    described = changes.join(engine.documents().select("index_id", "doc.title", "doc.category"), "index_id", "left")
+    return described.select("action", item.alias("item"), "id", "title", "category")
+
+
+def deleted_article_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the articles deleted from the store from index, landing folder, archive and reports, and list them."""
+    work = Workspace(spark, data_dir)
+    copies = work.copy_store(), work.copy_index(), work.copy_landing(), work.copy_archive()
+    return Purge(*copies, work.table(layouts.REPORTS), work.table(layouts.PURGED)).run()
+
+
 def sink_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the articles that reached some of the three sinks but not all."""
     return partly_loaded(

@@ -1,6 +1,6 @@
 """DuckDB statements of the audits and repairs."""
 
-from newsflow.queries.shared_sql import LANDED, LEXICON_SCORES, iso_text, iso_time
+from newsflow.queries.shared_sql import ARCHIVED, LANDED, LEXICON_SCORES, iso_text, iso_time
 from newsflow.rules import UNCLASSIFIED
 from newsflow.schemas import ARTICLE_FIELDS
 
@@ -35,6 +35,24 @@ SELECT id, CASE WHEN docs = 0 THEN 'inserted' WHEN differing_in_first = 0 THEN '
     first_index_id AS kept_index_id, greatest(docs - 1, 0) AS copies_deleted, title, category
 FROM compared JOIN article_store USING (id)"""
 
+ENGINE_CHANGES = f"""
+WITH {_COMPARED}
+SELECT 'delete' AS action, index_id AS item, id, NULL AS title, NULL AS category FROM search_index
+    WHERE index_id NOT IN (SELECT first_index_id FROM compared WHERE stored AND docs > 0)
+UNION ALL
+SELECT if(docs = 0, 'create', 'update'), coalesce(first_index_id, id::VARCHAR), id, title, category
+    FROM compared JOIN article_store USING (id) WHERE docs = 0 OR differing_in_first > 0"""
+
+PURGED_ITEMS = f"""
+WITH {LANDED}, {ARCHIVED},
+orphans AS (SELECT index_id, id, doc.url FROM search_index ANTI JOIN article_store USING (id)),
+withdrawn AS (SELECT url FROM orphans ANTI JOIN article_store USING (url) WHERE id IS NOT NULL AND url != ''),
+copies AS (
+    SELECT 'index' AS sink, index_id AS item, url, NULL::DATE AS data_date FROM orphans
+    UNION ALL SELECT 'landing', file_name, link, day FROM landed
+    UNION ALL SELECT 'archive', file_name, link, day FROM archived)
+FROM copies SEMI JOIN withdrawn USING (url)"""
+
 PARTLY_LOADED_URLS = f"""
 WITH {LANDED},
 places AS (

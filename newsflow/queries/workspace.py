@@ -8,7 +8,8 @@ from newsflow.jobs.ingest import Sinks
 from newsflow.operators.landing import read_files
 from newsflow.plans.staging import scratch_folder
 from newsflow.sources import layouts
-from newsflow.sources.dataset import read_landing_folder, read_table, table_path
+from newsflow.sources.dataset import read_table, table_path
+from newsflow.sources.landing_folder import read_landing_folder
 from newsflow.sources.layouts import Layout
 from newsflow.sources.table import Table
 from newsflow.streaming.runner import Runner

@@ -14,6 +14,9 @@ TOPIC_MESSAGES = "seq bigint, sent_at timestamp_ntz, payload string"
 MODEL_REPLIES = (
     "seq bigint, replied_at timestamp_ntz, category_reply string, keyword_reply string, embedding array<float>"
 )
+MODEL_ANSWERS = (
+    "digest string, task string, replied_at timestamp_ntz, reply string, embedding array<float>, error string"
+)
 ARTICLE = (
     "title string, writer string, write_date timestamp_ntz, category string, content string, url string, "
     "keywords array<string>, embedding array<float>"

@@ -16,11 +16,6 @@ _AT_START = {
 }
 
 _UNLESS_SET = {
-    # Some streams keep state for good, which must not have to fit on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Spark renders the plan again after every stage, even with the web UI off.
     "spark.sql.ui.explainMode": "simple",
 }

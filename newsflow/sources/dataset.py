@@ -1,10 +1,7 @@
-"""Input tables: a dataset folder with one ``<name>.parquet`` per table, or a folder of one-article JSON files."""
+"""Input tables: a dataset folder with one ``<name>.parquet`` per table, or any folder of Parquet files."""
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from newsflow.functions.times import from_instant, local_now, time_literal
 from newsflow.schemas import DATASET_TABLES
 from newsflow.sources.folder import Folder
 from newsflow.sources.table import Table, is_table
@@ -43,26 +40,9 @@ def read_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def stream_rows(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Follow a folder into which Parquet files are dropped."""
+def stream_rows(spark: SparkSession, folder: str, schema: str, batch_files: int | None = None) -> DataFrame:
+    """Follow a folder into which Parquet files are dropped, working off a backlog ``batch_files`` at a time."""
     if is_table(spark, folder):
         raise ValueError(f"{folder} is a versioned table. A stream needs a plain folder that only ever gains files.")
-    return spark.readStream.schema(schema).parquet(folder)
-
-
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row ``(file_name, landed_at, body)`` per ``*.json`` file, read as text so that broken files stay visible."""
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json")
-    name = _decoded(F.col("_metadata.file_name")).alias("file_name")
-    written = from_instant(F.col("_metadata.file_modification_time")).alias("landed_at")
-    # A scan passes over files of zero bytes. Their names are in the listing that Spark made to plan it.
-    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
-    filled = spark.read.load(folder, "binaryFile", pathGlobFilter="*.json").select(name)
-    empty = listed.select(_decoded(F.substring_index("path", "/", -1))).subtract(filled)
-    scanned = files.select(name, written, F.col("value").alias("body"))
-    return scanned.union(empty.select("*", time_literal(local_now()), F.lit("")))
-
-
-def _decoded(name: Column) -> Column:
-    # Names come percent-encoded, but with "+" standing for itself.
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    pace = {"maxFilesPerTrigger": batch_files} if batch_files else {}
+    return spark.readStream.schema(schema).options(**pace).parquet(folder)

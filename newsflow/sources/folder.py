@@ -1,7 +1,9 @@
-"""Small files and listings on any file system that Spark can reach. Nothing here deletes or overwrites."""
+"""Small files and listings on any file system that Spark can reach. No existing file is changed."""
 
 import uuid
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -52,3 +54,20 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._new_path(self._path, name)):
             error = FileExistsError if self.has(name) else OSError
             raise error(f"Could not create {self.uri()}/{name}")
+
+
+class NewFolder(Folder):
+    """A child of ``parent`` under a name that has never been used, so that all it will hold is its maker's own."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
+        super().__init__(spark, self.path)
+
+    def discard(self) -> None:
+        self._files.delete(self._path, True)
+
+
+def open_in_task(uri: str) -> tuple[FileSystem, str]:
+    """A ``Folder.uri`` as pyarrow's file system and path, for Python tasks, which cannot call Hadoop."""
+    return FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))

@@ -34,12 +34,15 @@ RAW_ARTICLES = Layout(
 )
 QUARANTINE = Layout("quarantine", "seq bigint, reason string, bad_field string, payload string, deliveries bigint")
 REPLIES = Layout("replies", f"{schemas.MODEL_REPLIES}, errors array<string>")
+# A hosted model's answers by the digest of their input, and which input each message has.
+MODEL_ANSWERS = Layout("model_answers", schemas.MODEL_ANSWERS)
+MODEL_INPUTS = Layout("model_inputs", "seq bigint, digest string, input_tokens int")
 
 # Every loaded message with what became of it. The three sinks are written from here.
 JOURNAL = Layout(
     "journal",
     f"seq bigint, loaded_at timestamp_ntz, {schemas.ARTICLE_STORE}, "
-    "store_status string, reject_reason string, file_name string, landed boolean",
+    "store_status string, reject_reason string, file_name string, landed boolean, finished_as string",
 )
 CHECKED_ARTICLES = Layout(
     "checked_articles",
@@ -49,6 +52,10 @@ CHECKED_ARTICLES = Layout(
 STORE = Layout("store", schemas.ARTICLE_STORE)
 INDEX = Layout("index", schemas.SEARCH_INDEX)
 DELETED_DOCUMENTS = Layout("deleted_documents", "index_id string, id bigint")
+SHADOWED_ARTICLES = Layout("shadowed_articles", schemas.ARTICLE_STORE)
+EXPORTS = Layout("exports", "export_no bigint, action string, index_id string, id bigint, fingerprint bigint")
+ENGINE_ACTIONS = Layout("engine_actions", f"delivery bigint, action string, {schemas.SEARCH_INDEX}")
+PURGED = Layout("purged", "sink string, item string, url string, data_date date")
 
 # One JSON line per landed file name. A file that is no JSON object keeps its text in unreadable_text.
 LANDING = Layout(
@@ -57,6 +64,7 @@ LANDING = Layout(
     "json",
     "day",
 )
+RETIRED_FILES = Layout("retired_files", "file_name string")
 ARCHIVE = Layout("archive", f"{schemas.ARCHIVE_RECORDS}, unreadable_text string")
 COMPACT_ARCHIVE = Layout(
     "compact_archive",

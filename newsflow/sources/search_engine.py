@@ -1,9 +1,84 @@
-"""The form that documents have inside a search engine: nine flat fields under the engine's own ``_id``."""
+"""Search engines, in which a document is nine flat fields under the engine's own ``_id``."""
 
+import os
+from collections.abc import Callable, Iterator
+from contextlib import closing
+from dataclasses import dataclass
+from typing import Any
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsflow.schemas import DOCUMENT
+from newsflow.functions.json_text import to_json_object
+from newsflow.plans.staging import task_count
+from newsflow.schemas import ARTICLE_FIELDS, DOCUMENT
+from newsflow.sources.table import Table
+from newsflow.sources.web import http_session
+
+# Applies rows ``(action, index_id, id, doc)``, or raises. Being given the same rows again must do no harm.
+Engine = Callable[[DataFrame], None]
+
+
+@dataclass(frozen=True)
+class LoggingEngine:
+    """An engine without a server: it keeps the actions that it receives, numbered by ``delivery``, in a table."""
+
+    received: Table
+
+    def __call__(self, actions: DataFrame) -> None:
+        batch = self.received.next_batch("deliveries")
+        self.received.append(actions.withColumn("delivery", F.lit(batch.number)), batch)
+
+    def deliveries(self) -> int:
+        return self.received.next_batch("deliveries").number
+
+    def documents(self) -> DataFrame:
+        actions = self.received.read()
+        latest = actions.groupBy("index_id").agg(F.max("delivery").alias("delivery"))
+        return actions.join(latest, latest.columns).where("action != 'delete'").select("index_id", "id", "doc")
+
+
+@dataclass(frozen=True)
+class BulkEngine:
+    """An index at ``index_url`` that takes the common newline-delimited ``_bulk`` requests, sent from the executors.
+
+    If the environment variable ``key_variable`` is set there, it is sent as the ``Authorization`` header.
+    """
+
+    index_url: str
+    key_variable: str = "NEWSFLOW_ENGINE_AUTHORIZATION"
+    batch_size: int = 200
+    connections: int | None = None
+    timeout_seconds: float = 60.0
+    new_session: Callable[[], Any] = http_session
+
+    def __call__(self, actions: DataFrame) -> None:
+        deleting = F.col("action") == "delete"
+        verb = F.when(deleting, "delete").otherwise("index")
+        command = F.to_json(F.create_map(verb, F.struct(F.col("index_id").alias("_id"))))
+        lines = F.concat_ws("\n", command, F.when(~deleting, to_json_object("id", *ARTICLE_FIELDS)), F.lit(""))
+        work = actions.select("*", "doc.*").select(lines.alias("lines"))
+        tasks = self.connections or task_count(actions.sparkSession)
+        work.repartition(tasks).mapInArrow(self._post_all, "sent bigint").agg(F.sum("sent")).first()
+
+    def _post_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with closing(self.new_session()) as session:
+            session.headers["Content-Type"] = "application/x-ndjson"
+            if self.key_variable in os.environ:
+                session.headers["Authorization"] = os.environ[self.key_variable].strip()
+            for batch in batches:
+                for first in range(0, batch.num_rows, self.batch_size):
+                    self._post(session, batch["lines"].slice(first, self.batch_size).to_pylist())
+                yield pa.record_batch({"sent": [batch.num_rows]})
+
+    def _post(self, session: Any, lines: list[str]) -> None:
+        url = f"{self.index_url.rstrip('/')}/_bulk"
+        response = session.post(url, data="".join(lines).encode(), timeout=self.timeout_seconds)
+        response.raise_for_status()
+        refusals = [result for item in response.json()["items"] for result in item.values() if "error" in result]
+        if refusals:
+            raise RuntimeError(f"The search engine refused {len(refusals)} actions, first: {refusals[0]}")
 
 
 def read_hits(spark: SparkSession, path: str) -> DataFrame:

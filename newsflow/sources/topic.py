@@ -21,8 +21,9 @@ class FolderTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return read_rows(spark, self.path, TOPIC_MESSAGES)
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        return stream_rows(spark, self.path, TOPIC_MESSAGES)
+    def stream(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
+        """``batch_limit`` counts files."""
+        return stream_rows(spark, self.path, TOPIC_MESSAGES, batch_limit)
 
     def send(self, messages: DataFrame) -> None:
         messages.select("seq", "sent_at", "payload").write.mode("append").parquet(self.path)
@@ -38,8 +39,10 @@ class KafkaTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(spark.read.format("kafka").options(**self._subscription()).load())
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_records(spark.readStream.format("kafka").options(**self._subscription()).load())
+    def stream(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
+        """``batch_limit`` counts messages."""
+        pace = {"maxOffsetsPerTrigger": batch_limit} if batch_limit else {}
+        return from_kafka_records(spark.readStream.format("kafka").options(**self._subscription(), **pace).load())
 
     def send(self, messages: DataFrame) -> None:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}

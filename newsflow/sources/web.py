@@ -1,12 +1,16 @@
 """Fetchers. Each takes staged, distinct ``url`` values and returns at most one response row for each."""
 
+import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import Protocol
+from itertools import islice
+from typing import Any, Protocol
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from newsflow.functions.names import host_of
 from newsflow.functions.times import local_now
 from newsflow.plans.joins import narrowed_to
 from newsflow.plans.ranking import first_per
@@ -37,13 +41,18 @@ class RecordedWeb:
         return earliest.join(urls, "url", "left_semi").drop("fetch_id")
 
 
+def http_session() -> Any:
+    """A session of the optional ``requests`` package."""
+    import requests
+
+    return requests.Session()
+
+
 class HttpClient:
-    """A connection pool for one task. It needs the optional ``requests`` package."""
+    """A connection pool for one task."""
 
     def __init__(self, user_agent: str = USER_AGENT, timeout_seconds: float = 10.0):
-        import requests
-
-        self.session = requests.Session()
+        self.session = http_session()
         self.session.headers["User-Agent"] = user_agent
         self.timeout_seconds = timeout_seconds
 
@@ -59,25 +68,34 @@ class HttpClient:
 class LiveWeb:
     """Requests each url from the executors, with one client per task and no retry.
 
-    Urls are spread by their own hash, so that a site with most of the links does not hold up one task, and sorted, so
-    that requests to one site share a connection. ``connections`` caps how many requests are in flight. The responses
-    are staged, so reading them again never repeats a request.
+    A site's urls are dealt into ``host_connections`` lanes, each worked off by one task with ``host_pause`` seconds
+    between requests, so no site sees more than that however large the cluster. ``connections`` caps the requests in
+    flight to all sites. The responses are staged, so reading them again never repeats a request.
     """
 
     new_client: Callable[[], Client] = HttpClient
     connections: int | None = None
+    host_connections: int = 4
+    host_pause: float = 0.0
 
     def __call__(self, urls: DataFrame) -> DataFrame:
         tasks = self.connections or task_count(urls.sparkSession)
-        work = urls.select("url").repartition(tasks, "url").sortWithinPartitions("url")
-        return materialize(work.mapInPandas(self._request_all, RESPONSE))
+        lane = F.pmod(F.xxhash64("url"), F.lit(self.host_connections))
+        work = urls.select("url", host_of(F.col("url")).alias("host")).repartition(tasks, "host", lane)
+        return materialize(work.sortWithinPartitions("host", "url").mapInPandas(self._request_all, RESPONSE))
 
     def _request_all(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        client = self.new_client()
-        for batch in batches:
-            for start in range(0, len(batch), _PAGES_PER_BATCH):
-                responses = [_request(client, url) for url in batch["url"].iloc[start : start + _PAGES_PER_BATCH]]
-                yield pd.DataFrame(responses, columns=["url", "fetched_at", "http_status", "html"])
+        responses = self._responses(row for batch in batches for row in zip(batch["url"], batch["host"]))
+        while some := list(islice(responses, _PAGES_PER_BATCH)):
+            yield pd.DataFrame(some, columns=["url", "fetched_at", "http_status", "html"])
+
+    def _responses(self, pages: Iterator[tuple[str, str]]) -> Iterator[tuple]:
+        client, last_host = self.new_client(), None
+        for url, host in pages:
+            if host == last_host:
+                time.sleep(self.host_pause)
+            yield _request(client, url)
+            last_host = host
 
 
 def _request(client: Client, url: str) -> tuple:

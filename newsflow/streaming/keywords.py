@@ -12,6 +12,7 @@ from newsflow.operators.keywords import mentions
 from newsflow.operators.landing import with_day
 from newsflow.operators.reports import count_keywords_by_day, top_keywords_by_day
 from newsflow.plans.staging import materialize, with_costly_column
+from newsflow.sources.appends import appended_rows
 from newsflow.sources.table import Batch, Table
 from newsflow.streaming.runner import Runner
 
@@ -22,13 +23,13 @@ MIN_WINDOW_FILES = 2
 BURST_GAP = timedelta(hours=6)
 MIN_BURST_MENTIONS = 3
 
-# How far records may arrive out of landing order.
-_DISORDER = timedelta(minutes=1)
+# How far records may arrive out of landing order, unless a job is told otherwise. ``await_all`` reports later ones.
+DISORDER = timedelta(minutes=1)
 
 
 def follow_landing(landing: Table) -> DataFrame:
     """Every record that is ever appended to a landing table, once, even if it has since been archived."""
-    return with_day(landing.appended_rows().dropDuplicates(["file_name", "seq"]))
+    return with_day(appended_rows(landing))
 
 
 def keep_reports_current(records: DataFrame, reports: Table, runner: Runner) -> StreamingQuery:
@@ -47,7 +48,9 @@ def keep_reports_current(records: DataFrame, reports: Table, runner: Runner) ->
     return runner.each_batch(count_keywords_by_day(records), refresh, "update")
 
 
-def count_windows(records: DataFrame, closed_path: str, aside_path: str, runner: Runner) -> list[StreamingQuery]:
+def count_windows(
+    records: DataFrame, closed_path: str, aside_path: str, runner: Runner, disorder: timedelta = DISORDER
+) -> list[StreamingQuery]:
     """Count the files per keyword in sliding windows of publication time, writing each window once it has closed.
 
     Whether a file is on time depends on its own landing time, not on the batch it came in; the others are written to
@@ -57,7 +60,7 @@ def count_windows(records: DataFrame, closed_path: str, aside_path: str, runner:
     in_range = F.col("written_at").between(F.col("landed_at") - LATE_ALLOWANCE, F.col("landed_at") + EARLY_ALLOWANCE)
     on_time = F.coalesce(in_range, F.lit(False))
     counts = (
-        _mentions_at(timed.where(on_time), "written_at", LATE_ALLOWANCE + EARLY_ALLOWANCE + _DISORDER)
+        _mentions_at(timed.where(on_time), "written_at", LATE_ALLOWANCE + EARLY_ALLOWANCE + disorder)
         .groupBy(F.window("at", WINDOW_LENGTH, WINDOW_STEP), "keyword")
         .count()
     )
@@ -72,13 +75,15 @@ def open_windows(spark: SparkSession, runner: Runner) -> DataFrame:
     return _window_rows(runner.state(spark).select("key.*", "value.count"))
 
 
-def detect_bursts(records: DataFrame, ended_path: str, runner: Runner) -> StreamingQuery:
+def detect_bursts(
+    records: DataFrame, ended_path: str, runner: Runner, disorder: timedelta = DISORDER
+) -> StreamingQuery:
     """Write each run of continuous coverage of a keyword once it has ended.
 
     Each task merges its own mentions into sessions before the shuffle, so a ubiquitous keyword sends few rows.
     """
     session = F.session_window("at", f"{BURST_GAP.total_seconds()} seconds")
-    sessions = _mentions_at(records, "landed_at", _DISORDER).groupBy(session, "keyword").count()
+    sessions = _mentions_at(records, "landed_at", disorder).groupBy(session, "keyword").count()
     return runner.to_folder(_burst_rows(sessions), ended_path)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from newsflow.functions.json_text import to_json_object
 from newsflow.functions.text import is_filled
 from newsflow.functions.times import hour_start, parse_iso_time, to_event_time
 from newsflow.jobs.ingest import Sinks, finish_load, ingest
@@ -16,16 +17,21 @@ from newsflow.operators.enrichment import Enricher
 from newsflow.operators.messages import decode, to_articles, without_redeliveries
 from newsflow.plans.joins import absent_from
 from newsflow.plans.staging import materialize
+from newsflow.schemas import MESSAGE_FIELDS
+from newsflow.sources.keys import KeySet
 from newsflow.sources.table import Batch, Table
 from newsflow.streaming.runner import Runner
 
+# How far a sender's clock may lag, unless a job is told otherwise.
+DISORDER = timedelta(days=2)
+
 
 def ingest_continuously(
     messages: DataFrame, enrich: Enricher, sinks: Sinks, runner: Runner, print_articles: bool = False
 ) -> StreamingQuery:
     """Run the batch load on every micro-batch. A retried batch is finished from the journal, without the model.
 
-    ``print_articles`` shows the first decoded articles of each batch.
+    ``print_articles`` prints every decoded article whole, as a line of JSON, holding one partition at a time.
     """
 
     def load(rows: DataFrame, batch: Batch) -> None:
@@ -34,7 +40,8 @@ def ingest_continuously(
         else:
             ingest(rows, enrich, sinks, batch)
         if print_articles:
-            decode(rows).show(truncate=40)
+            for (line,) in decode(rows).select(to_json_object("seq", *MESSAGE_FIELDS)).toLocalIterator():
+                print(line)
 
     return runner.each_batch(messages, load)
 
@@ -60,7 +67,7 @@ def monitor(messages: DataFrame, counts: Table, runner: Runner) -> StreamingQuer
 
     def save(rows: DataFrame, batch: Batch) -> None:
         changed = materialize(rows)
-        counts.replace(counts.read().join(changed, "hour_start", "left_anti").unionByName(changed), batch)
+        counts.exchange(changed.select("hour_start"), changed, batch)
 
     return runner.each_batch(hourly, save, "update")
 
@@ -70,12 +77,12 @@ def pair_with_replies(
     replies: DataFrame,
     early: timedelta = timedelta(minutes=1),
     patience: timedelta = timedelta(minutes=5),
-    lateness: timedelta = timedelta(days=2),
+    lateness: timedelta = DISORDER,
 ) -> DataFrame:
     """Pair each distinct message with its reply, if that is stamped from ``early`` before to ``patience`` after it.
 
     A message without one is released as unanswered once both streams have moved past its deadline. ``lateness``
-    is how far either stream may run out of time order; Spark drops rows that come later than that.
+    is how far either stream may run out of time order; later rows are dropped, which ``await_all`` reports.
     """
     delay = f"{lateness.total_seconds()} seconds"
     asked = (
@@ -111,7 +118,8 @@ def score_categories(messages: DataFrame, model_path: str, predictions: Table, r
 
     def score(rows: DataFrame, batch: Batch) -> None:
         texts = materialize(to_articles(rows).where("is_valid").select("seq", "content"))
-        predictions.append(classifier.predict(absent_from(texts, predictions.read(), "seq"), "seq"), batch)
+        new = absent_from(texts, KeySet(predictions, "seq").near(texts), "seq")
+        predictions.append(classifier.predict(new, "seq"), batch)
 
     return runner.each_batch(messages, score)
 

@@ -38,10 +38,15 @@ class Replay:
         return self._rows.sparkSession.readStream.schema(self._rows.schema).parquet(self._inbox)
 
 
-def run_with_restarts(start: Callable[..., StreamingQuery | Sequence[StreamingQuery]], *replays: Replay) -> None:
-    """After each delivery, start the job afresh on the replays' streams and wait until it has drained them."""
+def run_with_restarts(start: Callable[..., StreamingQuery | Sequence[StreamingQuery]], *replays: Replay) -> int:
+    """After each delivery, start the job afresh on the replays' streams and wait until it has drained them.
+
+    Returns the number of rows that were dropped as late.
+    """
+    late_rows = 0
     for step in range(replays[0].deliveries):
         for replay in replays:
             replay.deliver(step)
         started = start(*(replay.stream() for replay in replays))
-        await_all([started] if isinstance(started, StreamingQuery) else started)
+        late_rows += await_all([started] if isinstance(started, StreamingQuery) else started)
+    return late_rows

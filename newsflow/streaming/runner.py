@@ -1,6 +1,7 @@
 """Starting streams, and looking into the state of a stopped one."""
 
 import json
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -8,10 +9,19 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from newsflow.plans.staging import task_count
+from newsflow.plans.staging import task_count, with_settings
 from newsflow.sources.folder import Folder
 from newsflow.sources.table import Batch
 
+log = logging.getLogger(__name__)
+
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+# Unless the caller chose a store. Some streams keep state for good, which must not have to fit on the heap.
+_STATE_ON_DISK = {
+    _STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Runner:
@@ -55,28 +65,28 @@ class Runner:
             "spark.sql.shuffle.partitions": str(task_count(spark)),
             "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
         }
-        before = {key: spark.conf.get(key, None) for key in settings}
-        try:
-            _apply(spark, settings)
+        if spark.conf.get(_STATE_STORE_SETTING, None) is None:
+            settings |= _STATE_ON_DISK
+        with with_settings(spark, settings):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
-        finally:
-            _apply(spark, before)
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for the streams of one job. If one fails, the others are stopped and its error is raised."""
+def await_all(queries: Sequence[StreamingQuery]) -> int:
+    """Wait for the streams of one job. If one fails, the others are stopped and its error is raised.
+
+    Each batch that drops rows for coming after their watermark is logged as a warning. Returns how many there were.
+    """
+    running, reported, late_rows = list(queries), dict.fromkeys(queries, -1), 0
     try:
-        running = list(queries)
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
+            for query in queries:
+                for batch in query.recentProgress:
+                    late = sum(step.numRowsDroppedByWatermark for step in batch.stateOperators)
+                    if late and batch.batchId > reported[query]:
+                        log.warning("Batch %d dropped %d rows that came too far out of order.", batch.batchId, late)
+                        reported[query], late_rows = batch.batchId, late_rows + late
     finally:
         for query in queries:
             query.stop()
-
-
-def _apply(spark: SparkSession, settings: dict[str, str | None]) -> None:
-    for key, value in settings.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    return late_rows

@@ -13,7 +13,7 @@ from tests.support.builders import write_dataset
 def spark():
     # A zone with daylight saving, far from Seoul, shows up any result that depends on the session's time zone.
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": os.environ.get("TEST_SPARK_MASTER", "local[*]"),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "6g",
@@ -27,6 +27,8 @@ def spark():
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample datasets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to run the tests on the sample datasets.")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -16,5 +16,8 @@ def answering(
             response.raw, response.url, response.request = io.BytesIO(text.encode()), request.url, request
             return response
 
+        def close(self):
+            """There is no connection to close."""
+
     session.mount("https://", Adapter())
     return session

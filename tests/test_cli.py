@@ -1,11 +1,14 @@
 """The commands, run one after another as a deployment would."""
 
+import json
+
 import pytest
 
 from newsflow.cli import build_parser, main
 from newsflow.operators.index import drift
+from newsflow.schemas import TOPIC_MESSAGES
 from newsflow.sources import layouts
-from tests.support.builders import NOON, item, landing_file, page, rss, write_dataset
+from tests.support.builders import NOON, item, landing_file, page, payload, rss, write_dataset
 from tests.support.compare import assert_same_rows
 
 
@@ -41,7 +44,7 @@ def test_from_feeds_to_the_nightly_run(spark, run, tmp_path):
         assert_same_rows(saved.select("keyword", "count"), [("요약", 2), ("증시", 1)])
     assert layouts.LANDING.at(spark, tmp_path / "landing").read().isEmpty()
 
-    run("restore --archive @archive --store @restored")
+    run("restore --archive @archive --store @restored --index @index")
     run("archive-by-day --date 2024-01-03 --landing @landing --archive @archive --compacted @compacted")
     assert layouts.STORE.at(spark, tmp_path / "restored").read().count() == 2
     assert layouts.COMPACT_ARCHIVE.at(spark, tmp_path / "compacted").read().count() == 2
@@ -51,10 +54,13 @@ def test_maintenance_commands(spark, run, tmp_path):
     run(EXTRACT)
     run(f"ingest --source @outbox {SINKS} --embedding-size 8")
     run("train --store @store --models @models --embedding-size 8")
-    run("correct --source @outbox --store @store --trained @models --embedding-size 8")
+    run("correct --source @outbox --store @store --index @index --trained @models --embedding-size 8")
     run("quarantine --source @outbox --quarantine @quarantine")
     for job in ("reclassify --lexicon @category_terms.parquet", "reconcile", "repair-index", "rebuild-index"):
         run(f"{job} --store @store --index @index")
+    run("sync-engine --index @index --engine @engine")
+    assert layouts.ENGINE_ACTIONS.at(spark, tmp_path / "engine").read().count() == 2
+    run(f"purge {SINKS} --archive @archive --reports @reports")
     run("compact store --table @store")
     run("export store --table @store --target @exported")
     run("import store --table @copy --source @exported")
@@ -101,6 +107,35 @@ def test_report_from_a_folder_of_json_files(run, tmp_path, capsys):
     assert "금리" in capsys.readouterr().out
 
 
+def test_two_nights_over_a_plain_folder_archive_each_file_once(spark, run, tmp_path):
+    def land(name: str, **fields: str) -> None:
+        (tmp_path / "files" / name).write_text(landing_file(name, **fields)[2] if fields else "")
+
+    nightly = "nightly --landing @files --landing-form json --archive @archive --reports @reports --date"
+    (tmp_path / "files").mkdir()
+    land("first.json", keywords='["금리"]')
+    land("early.json", keywords='["early"]', write_date="2024-01-03")
+    land("empty.json")
+    run(f"{nightly} 2024-01-03")
+    land("second.json", keywords='["증시"]', write_date="2024-01-03")
+    for date in ("2024-01-03", "2024-01-04", "2024-01-04"):
+        run(f"{nightly} {date}")
+    archived = layouts.ARCHIVE.at(spark, tmp_path / "archive").read().select("file_name")
+    assert_same_rows(archived, [(file.name,) for file in (tmp_path / "files").iterdir()])
+    reports = layouts.REPORTS.at(spark, tmp_path / "reports").read().selectExpr("day(report_date)", "keyword")
+    assert_same_rows(reports, [(3, "금리"), (4, "증시")])
+
+
+def test_every_streamed_article_is_printed_whole_in_limited_batches(spark, run, tmp_path, capsys):
+    contents = {seq: f"기사 {seq} " * 30 for seq in range(45)}
+    messages = [(seq, NOON, payload(content=content)) for seq, content in contents.items()]
+    spark.createDataFrame(messages, TOPIC_MESSAGES).repartition(2).write.parquet(str(tmp_path / "topic"))
+    run(f"ingest --source @topic {SINKS} --embedding-size 8 --checkpoint @progress --drain --print --batch-limit 1")
+    printed = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+    assert_same_rows([(article["seq"], article["content"]) for article in printed], contents.items())
+    assert layouts.JOURNAL.at(spark, tmp_path / "store" / "_journal").version().number == 2
+
+
 def test_search_documents_come_in_as_hits_and_go_out_flat(spark, run, tmp_path):
     (tmp_path / "hits.json").write_text('{"_id": "x", "_score": 1, "_source": {"id": 7, "keywords": ["a"]}}')
     run("import index --table @index --source @hits.json --json")

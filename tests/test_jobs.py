@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import Observation
@@ -149,6 +150,16 @@ def test_a_report_replaces_only_its_own_date_and_an_empty_day_writes_nothing(spa
     assert_same_rows(reports.read(), [*others, (date(2024, 1, 2), 1, "new", 1, REPORT_DATE)])
 
 
+@pytest.mark.parametrize("rerun", [partial(report.save_daily_report, report_date=REPORT_DATE), report.save_all_reports])
+def test_a_rerun_on_a_day_without_keywords_clears_its_report(spark, awkward, work, rerun):
+    records, reports = landing_records(spark, awkward), work.table(layouts.REPORTS)
+    report.save_all_reports(records, reports)
+    others = reports.read().where(F.col("report_date") != REPORT_DATE)
+    assert reports.partition_folders(REPORT_DATE)
+    rerun(records.where("day = '2024-01-02'").withColumn("keywords", F.lit("[]")), reports=reports)
+    assert_same_rows(reports.read(), others)
+
+
 def test_keyword_totals_count_each_file_once_across_stops_and_repeats(spark, awkward, work):
     records = with_day(read_table(spark, awkward, "archive_records"))
     totals, counted = work.table(layouts.KEYWORD_TOTALS), work.table(layouts.COUNTED_FILES)
@@ -184,13 +195,13 @@ def test_an_interrupted_archive_run_loses_and_doubles_nothing(spark, awkward, wo
 def test_a_file_that_lands_during_archiving_stays(work, monkeypatch, differs_in):
     landing, target = work.copy_landing(), work.table(layouts.ARCHIVE)
     changes = {name: F.expr(value) for name, value in differs_in.items()}
-    newcomer, replace = landing.read().where("file_name = '1.json'").withColumns(changes), landing.replace
+    newcomer, remove = landing.read().where("file_name = '1.json'").withColumns(changes), landing.remove
 
-    def land_then_replace(*args, **options):
+    def land_then_remove(*args):
         landing.append(newcomer)
-        replace(*args, **options)
+        remove(*args)
 
-    monkeypatch.setattr(landing, "replace", land_then_replace)
+    monkeypatch.setattr(landing, "remove", land_then_remove)
     archive.archive_all(landing, target, NOON)
     assert landing.read().count() == 1
     assert_same_rows(landing.read(), newcomer)

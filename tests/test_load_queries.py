@@ -1,5 +1,7 @@
 """The queries that hand out ids: their other columns match SQL or plain Python, and their ids obey the rules."""
 
+from statistics import mean
+
 from newsflow.queries import ingest, learning, maintenance, streams
 from newsflow.queries.shared_sql import ARCHIVED, ARTICLES, ENRICHED, OUTCOMES, full_vector, json_list
 from newsflow.rules import CATEGORIES
@@ -56,6 +58,16 @@ def test_load_with_trained_models_stores_the_same_articles_fully_enriched(spark,
     assert_ids_rise_with_seq(result, awkward, "article_store", "search_index")
 
 
+def test_a_load_with_trained_models_mostly_agrees_with_the_hosted_model(spark, samples):
+    data_dir = str(samples / "sf0.1")
+    replies = run_sql(data_dir, f"WITH {ENRICHED} SELECT seq, category, keywords FROM enriched")[1]
+    hosted = {seq: answers for seq, *answers in replies if answers[0] in CATEGORIES}
+    loaded = [row for row in learning.ingest_messages_trained(spark, data_dir).collect() if row.seq in hosted]
+    assert mean(row.category == hosted[row.seq][0] for row in loaded) >= 0.75
+    assert mean(len(plain.clean_keywords(hosted[row.seq][1]) & set(row.keywords)) for row in loaded) >= 1.5
+    assert mean(any(row.embedding) for row in loaded) >= 0.95
+
+
 def test_recovery_drill_leaves_each_item_once(spark, data_dir):
     rows = rows_of(ingest.ingest_crash_recovery(spark, data_dir))
     sql = f"""WITH {OUTCOMES}
@@ -73,10 +85,11 @@ def test_corrections_replace_stored_articles(spark, data_dir, as_if_large):
     sql = f"""
         WITH {ENRICHED},
         winners AS (FROM enriched WHERE is_valid AND reason IS NULL QUALIFY seq = max(seq) OVER (PARTITION BY url)),
-        changes AS (FROM winners ANTI JOIN article_store USING (url, title, content))
+        stored AS (FROM article_store QUALIFY id = min(id) OVER (PARTITION BY url)),
+        changes AS (FROM winners ANTI JOIN stored USING (url, title, content))
         SELECT url, id, CASE WHEN id IS NULL THEN 'inserted' WHEN seq IS NULL THEN 'unchanged' ELSE 'updated' END,
             seq, coalesce(c.title, s.title), coalesce(c.content, s.content)
-        FROM article_store s FULL JOIN changes c USING (url)"""
+        FROM stored s FULL JOIN changes c USING (url)"""
     rows = rows_of(result)
     without_new_ids = [(url, None if action == "inserted" else id, action, *rest) for url, id, action, *rest in rows]
     assert_same_rows(without_new_ids, run_sql(data_dir, sql)[1])

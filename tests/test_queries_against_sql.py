@@ -49,6 +49,8 @@ STATEMENTS = {
     maintenance.index_rebuild: maintenance_sql.REBUILT_INDEX,
     maintenance.index_drift_audit: maintenance_sql.INDEX_DRIFT,
     maintenance.index_repair_merge: maintenance_sql.REPAIRED_INDEX,
+    maintenance.search_engine_sync: maintenance_sql.ENGINE_CHANGES,
+    maintenance.deleted_article_purge: maintenance_sql.PURGED_ITEMS,
     maintenance.sink_consistency_audit: maintenance_sql.PARTLY_LOADED_URLS,
     maintenance.store_reclassify_merge: maintenance_sql.RECLASSIFIED_STORE,
     analytics.weekly_category_keywords: analytics_sql.WEEKLY_CATEGORY_TOP_TEN,
@@ -73,6 +75,7 @@ WITH_MEASURED_BROADCASTS = [
     reports.archive_landing,
     maintenance.reconcile_index,
     maintenance.index_repair_merge,
+    maintenance.deleted_article_purge,
     maintenance.store_reclassify_merge,
     analytics.keyword_cooccurrence,
     analytics.report_keyword_search,

@@ -10,18 +10,23 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.errors import PythonException
 
 from newsflow.jobs.extract import crawl, publish_new_articles
+from newsflow.jobs.replies import collect_answers, saved_replies
 from newsflow.models.hook import apply_model
 from newsflow.models.hosted import CATEGORY_PROMPT, HostedModel
 from newsflow.queries import enrichment, extract
-from newsflow.schemas import TOKEN_RANKS
+from newsflow.queries.shared_sql import ARTICLES
+from newsflow.schemas import SEARCH_INDEX, TOKEN_RANKS
 from newsflow.sources import layouts
+from newsflow.sources.search_engine import BulkEngine
 from newsflow.sources.web import USER_AGENT, HttpClient, LiveWeb
 from newsflow.streaming.feeds import follow_live_feeds
 from newsflow.streaming.runner import Runner
-from tests.support.builders import NOON, item, page, payload, rss, write_dataset
-from tests.support.compare import assert_same_rows
+from tests.support import plain
+from tests.support.builders import NOON, article, document, item, page, payload, rss, write_dataset
+from tests.support.compare import assert_same_rows, run_sql
 from tests.support.http import answering
 
 cloudpickle.register_pickle_by_value(sys.modules["tests"])
@@ -49,7 +54,8 @@ def model_session():
     def answer(request):
         body = json.loads(request.body)
         if request.url.endswith("/v1/embeddings"):
-            return (429, "") if body["input"] == "busy" else (200, json.dumps({"data": [{"embedding": [0.5, 1]}]}))
+            vectors = [{"index": at, "embedding": [0.5, len(text) / 2]} for at, text in enumerate(body["input"])]
+            return (429, "") if "busy" in body["input"] else (200, json.dumps({"data": vectors[::-1]}))
         prompt, text = (turn["content"] for turn in body["messages"])
         reply = "카테고리: 경제" if prompt == CATEGORY_PROMPT else f"{text},{request.headers.get('Authorization')}"
         return 200, json.dumps({"choices": [{"message": {"content": reply}}]})
@@ -131,11 +137,11 @@ def test_copies_of_a_text_share_one_set_of_calls(spark, request, large):
     texts = [*["wire story"] * 50, "own story", "", None]
     articles = spark.createDataFrame(list(enumerate(texts)), "seq bigint, content string")
     vocabulary = spark.createDataFrame([(0, b"st")], TOKEN_RANKS)
-    replies = replace(MODEL, new_session=counting_session, vocabulary=vocabulary).ask(articles)
+    replies = replace(MODEL, new_session=counting_session, vocabulary=vocabulary, connections=1).ask(articles)
     expected = [(seq, f"{text or ''},None") for seq, text in enumerate(texts)]
     for _ in range(2):
         assert_same_rows(replies.select("seq", "keyword_reply"), expected)
-    assert calls.value == 3 * 3
+    assert calls.value == 2 * 3 + 1
 
 
 @pytest.mark.parametrize(
@@ -150,9 +156,9 @@ def test_only_passing_faults_are_retried(monkeypatch, statuses, succeeds):
         return status, json.dumps({"data": [{"embedding": [0.5]}]})
 
     monkeypatch.setattr(time, "sleep", pauses.append)
-    embed = replace(MODEL, new_session=lambda: answering(HttpClient().session, answer))._connect()["embedding"]
+    embed = MODEL._connect(answering(HttpClient().session, answer))["embedding"]
     with nullcontext() if succeeds else pytest.raises(OSError):
-        assert embed("text") == [0.5]
+        assert embed(["text"]) == [[0.5]]
     assert not waiting and len(pauses) == len(statuses) - 1 and pauses == sorted(pauses)
 
 
@@ -166,7 +172,7 @@ def test_a_retry_waits_as_long_as_the_server_asks_within_reason(monkeypatch, ask
 
 def test_the_key_comes_from_the_environment(monkeypatch):
     monkeypatch.setenv(MODEL.key_variable, "made-up")
-    assert MODEL._connect()["keyword_reply"]("text") == "text,Bearer made-up"
+    assert MODEL._connect(model_session())["keywords"](["text"]) == ["text,Bearer made-up"]
 
 
 def test_a_model_is_set_up_once_per_task(spark):
@@ -187,3 +193,63 @@ def test_an_answer_of_the_wrong_type_costs_only_its_own_row(spark):
     replies = apply_model(articles, "id", lambda: {"0": [1.5], "1": {"error": "quota"}}.get, "array<float>")
     expected = [(0, [1.5], True), (1, None, False), (2, None, False)]
     assert_same_rows(replies.selectExpr("id", "reply", "error IS NULL"), expected)
+
+
+def test_without_a_vocabulary_hosted_input_is_cut_by_bytes(spark):
+    reply = MODEL.ask(spark.createDataFrame([(1, "가" * 3000)], "seq bigint, content string")).first()
+    assert reply.keyword_reply == "가" * 1666 + "\ufffd,None"
+
+
+def test_the_session_can_name_the_vocabulary(spark, awkward, set_conf):
+    set_conf("spark.newsflow.model.vocabulary", f"{awkward}/token_ranks.parquet")
+    assert HostedModel.from_session(spark).vocabulary.count() == len(plain.table(awkward, "token_ranks"))
+
+
+def test_a_refused_text_fails_alone_in_its_batch_and_only_it_is_sent_again(spark, tmp_path):
+    inputs, answers = (kind.at(spark, tmp_path / kind.name) for kind in (layouts.MODEL_INPUTS, layouts.MODEL_ANSWERS))
+    articles = spark.createDataFrame([(1, "ab"), (2, "busy"), (3, "abcdef"), (4, "ab")], "seq bigint, content string")
+    for _ in range(2):
+        collect_answers(articles, replace(MODEL, connections=1, retries=0), inputs, answers)
+    assert answers.read().count() == 3 * 3 + 1
+    replies = saved_replies(inputs, answers).selectExpr("seq", "embedding[1]", "size(errors)")
+    assert_same_rows(replies, [(1, 1.0, 0), (2, None, 1), (3, 3.0, 0), (4, 1.0, 0)])
+
+
+def test_the_dry_run_lists_three_requests_per_distinct_input(spark, data_dir):
+    ranks = {row.token_bytes: row.token_rank for row in plain.table(data_dir, "token_ranks")}
+    contents = sorted(run_sql(data_dir, f"WITH {ARTICLES} SELECT seq, content FROM articles")[1])
+    cuts = [(seq, plain.byte_pair_tokens(content, ranks)[:5000]) for seq, content in contents]
+    by_input = plain.grouped(cuts, lambda cut: b"".join(cut[1]).decode(errors="replace"))
+    expected = [
+        (same[0][0], task, text, len(same), len(same[0][1]), limit)
+        for text, same in by_input.items()
+        for task, limit in (("category", None), ("keywords", 100), ("embedding", None))
+    ]
+    assert_same_rows(enrichment.hosted_model_requests(spark, data_dir), expected)
+
+
+def test_one_site_gets_only_its_own_number_of_connections_and_its_pauses(spark):
+    urls = spark.range(12).selectExpr("concat('https://', if(id < 8, 'busy', string(id)), '.example/', id) AS url")
+    responses = LiveWeb(site_client, connections=8, host_connections=1, host_pause=0.1)(urls)
+    times = sorted(row.fetched_at for row in responses.where("url LIKE '%busy%'").collect())
+    assert responses.count() == 12 and len(times) == 8
+    assert min(later - earlier for earlier, later in zip(times, times[1:])) >= timedelta(seconds=0.1)
+
+
+def test_a_search_engine_gets_whole_documents_and_deletions_and_its_refusals_stop_the_job(spark):
+    def answer(request):
+        lines = [json.loads(line) for line in request.body.decode().splitlines()]
+        assert request.url == "https://engine.example/news/_bulk" and request.body.endswith(b"\n") and len(lines) == 3
+        assert len(lines[lines.index({"index": {"_id": "a"}}) + 1]) == 9
+        refused = {"delete": {"_id": "locked"}} in lines
+        return 200, json.dumps({"items": [{"delete": {"error": "read-only"} if refused else {"status": 404}}]})
+
+    def send(deleted: str) -> None:
+        rows = [document("a", article(1)) | {"action": "create"}, {"index_id": deleted, "action": "delete"}]
+        engine(spark.createDataFrame(rows, f"action string, {SEARCH_INDEX}"))
+
+    engine = BulkEngine("https://engine.example/news/", connections=1)
+    engine = replace(engine, new_session=lambda: answering(HttpClient().session, answer))
+    send("gone already")
+    with pytest.raises(PythonException, match="refused 1 actions"):
+        send("locked")

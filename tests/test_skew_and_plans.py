@@ -12,6 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsflow.models.byte_pairs import truncate_to_tokens
+from newsflow.models.lexicon import Lexicon
+from newsflow.models.offline import OfflineModels
 from newsflow.operators import graph, keywords, similarity, sketches
 from newsflow.operators.nearest import approximate_neighbours
 from newsflow.operators.reports import previous_day
@@ -51,17 +53,20 @@ def test_numbers_and_totals_follow_an_order_with_a_hot_leading_value(spark, as_i
     assert_same_rows(totals, enumerate(accumulate(id % 7 for id in range(1000))))
 
 
-def test_far_apart_seqs_get_consecutive_ids(spark):
-    batch = spark.createDataFrame([(2**63 - 1,), (-(2**63),), (0,)], "seq bigint")
-    assert_same_rows(with_new_ids(batch, batch, after=10), [(-(2**63), 11), (0, 12), (2**63 - 1, 13)])
+@pytest.mark.parametrize("seqs", [(2**63 - 1, -(2**63), 0), (0, 600_000 * 4096 + 1, 7)])
+def test_far_apart_seqs_get_consecutive_ids(spark, seqs):
+    batch = spark.createDataFrame([(seq,) for seq in seqs], "seq bigint")
+    with_ids, last_id = with_new_ids(batch, after=10)
+    assert_same_rows(with_ids, zip(sorted(seqs), (11, 12, 13)))
+    assert last_id == 13
 
 
 def test_components_of_a_long_chain_and_a_hub_across_many_tasks(spark):
     nodes = random.Random(1).sample(range(-50, 550), 600)
     chain, hub = zip(nodes[:300], nodes[1:300]), ((nodes[300], node) for node in nodes[301:590])
     edges = [*chain, *hub, (nodes[598], nodes[599])]
-    found = graph.connected_components(spark.createDataFrame(edges, "a bigint, b bigint"), edges_per_task=100)
-    assert_same_rows(found, [(node, root) for node, root in plain.components(nodes, edges).items() if node != root])
+    found = graph.connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))
+    assert_same_rows(found, plain.components({node for edge in edges for node in edge}, edges).items())
 
 
 def test_pagerank_of_a_split_hub_and_a_slowly_mixing_chain(spark):
@@ -88,6 +93,14 @@ def test_tiles_cover_only_what_is_within_reach(spark):
     assert tile_by_time(rows, timedelta(seconds=10), max_block_size=10).tiles.count() == 40 + 39
 
 
+def test_tiles_whose_blocks_point_too_far_apart_are_skipped(spark):
+    turning = "array(float(cos(id / 50)), float(sin(id / 50))) AS embedding"
+    rows = spark.range(100).selectExpr("id", "'one' AS group", "id AS at", turning)
+    tiling = tile_by_time(rows, timedelta(seconds=1), max_block_size=10)
+    assert tiling.tiles.count() == 55
+    assert_same_rows(tiling.within_angle(0.99, 2).tiles, tiling.tiles.where("query_block - candidate_block <= 1"))
+
+
 @pytest.fixture(scope="module")
 def many_copies(tmp_path_factory) -> str:
     draw = random.Random(3)
@@ -158,6 +171,13 @@ def test_frequent_keywords_need_neither_python_nor_a_keyed_shuffle(spark, awkwar
     assert "Python" not in plan and "hashpartitioning" not in plan
 
 
+def test_the_offline_models_tokenise_each_text_once(spark, awkward, capsys):
+    articles = read_table(spark, awkward, "article_store").selectExpr("id AS seq", "content")
+    assert plan_of(OfflineModels()(articles), capsys).count("regexp_extract_all") == 1
+    with_word_list = OfflineModels(Lexicon(read_table(spark, awkward, "category_terms")))
+    assert "regexp_extract_all" not in plan_of(with_word_list(articles), capsys)
+
+
 def test_staged_rows_are_cleaned_up(spark):
     with staged(spark.range(3)) as rows:
         folder = Path(rows.inputFiles()[0].removeprefix("file://")).parent

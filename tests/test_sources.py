@@ -7,7 +7,8 @@ import pytest
 from newsflow.operators.landing import read_files
 from newsflow.queries.reports import landing_scan
 from newsflow.sources.database import from_database_rows, to_database_rows
-from newsflow.sources.dataset import read_landing_folder, read_table
+from newsflow.sources.dataset import read_table
+from newsflow.sources.landing_folder import read_landing_folder
 from newsflow.sources.topic import FolderTopic, KafkaTopic, from_kafka_records, open_topic
 from tests.support.builders import landing_file
 from tests.support.compare import assert_same_rows

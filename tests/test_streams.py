@@ -14,11 +14,12 @@ from newsflow.queries.ingest import loaded_articles, recorded_replies
 from newsflow.queries.workspace import Workspace
 from newsflow.sources import layouts
 from newsflow.sources.dataset import read_table
+from newsflow.sources.folder import Folder
 from newsflow.streaming import feeds, keywords, messages
 from newsflow.streaming.replay import Replay, run_with_restarts
 from tests.support.builders import NOON, item, landing_file, record, rss, write_dataset
 from tests.support.compare import assert_matches_sql, assert_same_rows
-from tests.support.faults import fail_writes
+from tests.support.faults import Stopped, fail_writes
 
 
 def replay(work: Workspace, table: str, time: str, deliveries: int) -> Replay:
@@ -131,6 +132,34 @@ def test_a_burst_is_written_only_when_it_has_ended(spark, tmp_path):
     assert_same_rows(keywords.open_bursts(spark, work.runner()).select("started_at"), [(NOON + timedelta(hours=19),)])
 
 
+@pytest.mark.parametrize(("disorder", "dropped"), [(timedelta(minutes=1), 1), (timedelta(days=9), 0)])
+def test_records_further_out_of_order_than_allowed_are_counted(spark, tmp_path, caplog, disorder, dropped):
+    days = {"1": 5, "2": 6, "3": 0}
+    records = [record(file_name=name, landed_at=NOON + timedelta(at), archived_at=NOON) for name, at in days.items()]
+    work = Workspace(spark, write_dataset(tmp_path, archive_records=records))
+    start = partial(keywords.detect_bursts, ended_path=work.path("ended"), runner=work.runner(), disorder=disorder)
+    deliveries = Replay(read_table(spark, work.data_dir, "archive_records"), F.col("file_name").cast("int"))
+    assert run_with_restarts(start, deliveries) == caplog.text.count("dropped 1 rows") == dropped
+    assert "RocksDB" in Folder(spark, work.runner().checkpoint).read_text("offsets/0")
+
+
+def test_watchers_see_only_committed_appends(spark, tmp_path):
+    work = Workspace(spark, write_dataset(tmp_path, landing_files=[landing_file("a.json")]))
+    landing = work.copy_landing()
+    again = landing.read().withColumn("file_name", F.lit("b.json"))
+
+    def watched() -> list[str]:
+        work.runner().to_folder(keywords.follow_landing(landing), work.path("seen")).awaitTermination()
+        return sorted(row.file_name for row in spark.read.parquet(work.path("seen")).collect())
+
+    fail_writes(landing)
+    with pytest.raises(Stopped):
+        landing.append(again)
+    assert watched() == ["a.json"]
+    landing.append(again)
+    assert watched() == ["a.json", "b.json"]
+
+
 def test_a_message_is_released_once_its_time_has_passed(spark, tmp_path):
     sent = [(seq, NOON + timedelta(hours=seq), "") for seq in range(3)]
     replies = [(1, sent[1][1], "경제", None, None)]
