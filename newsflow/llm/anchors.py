@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsflow.llm import words
-from newsflow.llm.corpus import map_texts, stage
-from newsflow.plans.staging import staged
+from newsflow.llm.corpus import LEAN_SETTINGS, map_texts, stage
+from newsflow.plans.staging import staged, with_settings
 
 # From texts: the hash of the gram at each symbol, with all texts laid end to end, and the offsets that divide them.
 GramHasher = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -52,11 +52,14 @@ def find_seeds(texts: DataFrame, hash_grams: GramHasher, gram: int, window: int,
         place = np.ravel_multi_index((at - bounds[row], least_lead, most_lead, 0), _PLACE_DIGITS)
         return {"anchor": hashes[at].view(np.int64), "doc_id": batch["doc_id"].take(row), "place": place}
 
-    with staged(map_texts(texts, anchors_of, "anchor bigint, doc_id bigint, place bigint", 2**17)) as anchors:
-        # Staged, so that both sides of the join are plain shuffles, whose hot keys adaptive execution splits.
-        with staged(anchors.groupBy("anchor").count().where("count > 1")) as shared:
-            seed = F.col("place") + (F.col("count") > crowd).cast("int")
-            return stage(anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list(seed).alias("seeds")))
+    # Both sides of the join are staged, so they are plain shuffles, whose hot keys adaptive execution splits.
+    with (
+        with_settings(texts.sparkSession, LEAN_SETTINGS),
+        staged(map_texts(texts, anchors_of, "anchor bigint, doc_id bigint, place bigint", 2**17)) as anchors,
+        staged(anchors.groupBy("anchor").count().where("count > 1")) as shared,
+    ):
+        seed = F.col("place") + (F.col("count") > crowd).cast("int")
+        return stage(anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list(seed).alias("seeds")))
 
 
 def winnow(hashes: np.ndarray, bounds: np.ndarray, gram: int, window: int) -> tuple[np.ndarray, ...]:

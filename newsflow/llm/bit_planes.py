@@ -12,6 +12,7 @@ High planes of token ids are nearly constant and low ones nearly random, so they
 Ids are 32 bits wide, a plane of zeros takes no bytes, and all numbers are little-endian.
 """
 
+import io
 import os
 import struct
 from typing import BinaryIO
@@ -64,7 +65,8 @@ class ShardWriter:
 
     def _write_chunk(self) -> None:
         block, self._waiting = self._waiting[: self._block_size], self._waiting[self._block_size :]
-        frames = [self._compressor.compress(plane) if plane.any() else b"" for plane in to_planes(block, self._plane_bits)]
+        planes = to_planes(block, self._plane_bits)
+        frames = [self._compressor.compress(plane) if plane.any() else b"" for plane in planes]
         self._frame_sizes += map(len, frames)
         self._stream.write(b"".join(frames))
 
@@ -94,9 +96,9 @@ class ShardReader:
         count = min(self._block_size, self.n_tokens - number * self._block_size)
         offsets = self._frame_offsets[number * self._planes : (number + 1) * self._planes + 1].tolist()
         self._stream.seek(offsets[0])
-        frames = self._stream.read(offsets[-1] - offsets[0])
+        frames = io.BytesIO(self._stream.read(offsets[-1] - offsets[0]))
         planes = np.zeros((self._planes, -(-count * self._plane_bits // 8)), np.uint8)
-        for plane, start, end in zip(planes, offsets, offsets[1:]):
-            if start < end:
-                plane[:] = np.frombuffer(self._decompressor.decompress(frames[start - offsets[0] : end - offsets[0]]), "u1")
+        for plane, size in zip(planes, np.diff(offsets)):
+            if size:
+                plane[:] = np.frombuffer(self._decompressor.decompress(frames.read(size)), np.uint8)
         return from_planes(planes, self._plane_bits, count)

@@ -32,8 +32,8 @@ class Role(NamedTuple):
 class Template:
     """A turn is ``start``, the role's label, ``after_label``, the text, ``end`` and ``after_end``.
 
-    In a text, a backslash becomes ``\\0``, ``start`` becomes ``\\1`` and ``end`` becomes ``\\2``, so no text can forge a
-    turn. A role that the template lacks is labelled with its URL-encoded name in brackets.
+    In a text, a backslash becomes ``\\0``, ``start`` becomes ``\\1`` and ``end`` becomes ``\\2``, so no text can forge
+    a turn. A role that the template lacks is labelled with its URL-encoded name in brackets.
     """
 
     roles: Mapping[str, Role]
@@ -158,7 +158,7 @@ def _in_order(turns: DataFrame) -> DataFrame:
     """
     role = F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role")
     order = [F.asc_nulls_last("turn"), "role", "text"]
-    rows = turns.select("conv_id", "turn", role, text_or_empty(), F.monotonically_increasing_id().alias("copy"))
+    rows = turns.select("conv_id", "turn", role, text_or_empty(), F.spark_partition_id().alias("copy"))
     sliced = stage(rows.repartitionByRange("conv_id", *order, "copy").withColumn("slice", F.spark_partition_id()))
 
     last = F.max(F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsflow.plans.joins import sized
-from newsflow.plans.staging import scratch_folder
+from newsflow.plans.staging import with_settings, write_out
 from newsflow.sources.dataset import read_parquet, table_path
 
 CORPUS_TABLES = {
@@ -22,6 +22,11 @@ CORPUS_TABLES = {
 }
 WORD = r"[^\x20\x09-\x0D]+"
 _SLICE_BYTES = 2**20
+LEAN_SETTINGS = {
+    # Local disks then hold the shuffles of one step at a time, instead of until some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+}
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -59,9 +64,8 @@ def without(documents: DataFrame, ids: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Write ``rows`` as Parquet to the shared folder and read them from there, safe from the loss of any executor."""
-    folder = scratch_folder(rows.sparkSession, "corpus")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    with with_settings(rows.sparkSession, LEAN_SETTINGS):
+        return write_out(rows)
 
 
 def share(spark: SparkSession, value: object) -> Broadcast:

@@ -32,7 +32,9 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
-def forward(weights: Weights, inputs: np.ndarray, present: np.ndarray, learn: bool = False) -> tuple[np.ndarray, Backward]:
+def forward(
+    weights: Weights, inputs: np.ndarray, present: np.ndarray, learn: bool = False
+) -> tuple[np.ndarray, Backward]:
     """The logit of each sequence, attending only to the ``present`` steps. The backward pass needs ``learn``."""
     steps, _, batch = inputs.shape
     hidden = weights["recurrent"].shape[2]

@@ -127,7 +127,7 @@ def _bisect(sources: DataFrame, may_rise: Column, round_up_if: Column) -> tuple[
 
 
 def _permuted_blocks(dealt: DataFrame, seed: int) -> DataFrame:
-    """``(source_key, block, epoch, spent_before)`` for each reading of a block that begins within the source's quota."""
+    """``(source_key, block, epoch, spent_before)`` for each reading of a block that begins within the quota."""
     epochs = F.sequence(F.lit(0), F.ceil(F.col("quota") / F.col("source_tokens")).cast("int") - 1)
     readings = stage(
         dealt.groupBy("source_key", "block", "quota", "source_tokens")
@@ -139,5 +139,5 @@ def _permuted_blocks(dealt: DataFrame, seed: int) -> DataFrame:
     summed = running_total(readings, ["source_key", "epoch", "turn", "block"], "block_tokens", "spent")
     summed = stage(summed.withColumn("spent", F.col("spent") - F.col("block_tokens")))
     origins = summed.groupBy("source_key").agg(F.min("spent").alias("origin"))
-    placed = lookup(summed, origins, "source_key", spread_by="turn").withColumn("spent_before", F.expr("spent - origin"))
-    return placed.where("spent_before < quota").select("source_key", "block", "epoch", "spent_before")
+    placed = lookup(summed, origins, "source_key", spread_by="turn").where("spent - origin < quota")
+    return placed.selectExpr("source_key", "block", "epoch", "spent - origin AS spent_before")

@@ -61,7 +61,7 @@ def judge_quality(
     measured = stage(measure(documents))
     limits = adaptive_limits(sketch_signals(measured, signals), signals, reach, min_documents)
     fences = F.map_from_entries(F.collect_list(F.struct("signal", F.struct("low", "high")))).alias("fences")
-    fenced = lookup(measured.select("*", stratum), limits.groupBy(stratum).agg(fences), "stratum", "word_chars", "left")
+    fenced = lookup(measured.select("*", stratum), limits.groupBy(stratum).agg(fences), "stratum", "doc_id", "left")
     outliers = F.array_compact(F.array(*(F.when(_is_outside(signal), signal.name) for signal in signals)))
     kept = ~F.col("base_failed") & (F.size("outliers") == 0)
     return fenced.withColumn("outliers", outliers).select(*measured.columns, kept.alias("kept"), "outliers")

@@ -33,8 +33,9 @@ class CharacterClass(NamedTuple):
     min_bits: float
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6, 2),
+    Rule("assign", _ASSIGNMENT, 6, group=2),
     Rule("access", "AKIA[A-Z0-9]+", 20),
     Rule("hex", "[0-9a-f]{24,}", 24),
 )
@@ -79,7 +80,7 @@ def find_secrets(
     kinds = F.lit([finder.kind for finder in (*rules, *classes)])
 
     def named(finding: Column) -> Column:
-        return F.struct(kinds[finding["rank"]].alias("kind"), finding["start"].alias("start"), finding["end"].alias("end"))
+        return F.struct(kinds[finding["rank"]].alias("kind"), *(finding[edge].alias(edge) for edge in ("start", "end")))
 
     findings = F.transform(F.sort_array(F.concat(*found)), named)
     return with_costly_column(texts_of(documents), "findings", findings).drop("text")
@@ -172,6 +173,7 @@ def _running_sums(numbers: Column) -> Column:
     def summed(blocks: Column) -> Column:
         totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda total, n: total + n))
         starts = F.slice(sums_from(F.lit(0), totals), 1, F.size(blocks))
-        return F.flatten(F.zip_with(starts, blocks, lambda start, block: F.slice(sums_from(start, block), 2, _SUM_BLOCK)))
+        sums = F.zip_with(starts, blocks, lambda start, block: F.slice(sums_from(start, block), 2, _SUM_BLOCK))
+        return F.flatten(sums)
 
     return let(let(numbers, in_blocks), summed)

@@ -1,8 +1,8 @@
 """Writing a corpus as binary shards of token ids in the ``bit_planes`` format, and reading it back.
 
 Texts are sorted by id, and each task tokenizes and writes its own range, so token ids are never shuffled. Every attempt
-of a task writes to a new file name, and only the ``manifest``, which Spark commits last, says which shards count. What a
-lost executor leaves behind is therefore never read.
+of a task writes to a new file name, and only the ``manifest``, which Spark commits last, says which shards count. What
+a lost executor leaves behind is therefore never read.
 """
 
 import os
@@ -12,11 +12,9 @@ from functools import partial
 from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,11 +26,12 @@ from newsflow.llm.corpus import share, stage, text_slices, texts_of
 from newsflow.llm.tokenizing import Encoder
 from newsflow.plans.ordering import running_total
 from newsflow.plans.staging import task_count
-from newsflow.sources.folder import Folder
+from newsflow.sources.folder import Folder, open_in_task
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 MANIFEST = "file string, start bigint, n_tokens bigint, n_documents bigint, n_bytes bigint"
-_WRITTEN = pa.schema({"file": pa.string(), **dict.fromkeys(("order", "n_tokens", "n_documents", "n_bytes"), pa.int64())})
+_COUNTS = ("n_tokens", "n_documents", "n_bytes")
+_WRITTEN = pa.schema({"file": pa.string(), **dict.fromkeys(("order", *_COUNTS), pa.int64())})
 _IDS_AT_ONCE = 2**20
 
 
@@ -68,11 +67,12 @@ def write_token_shards(
         raise FileExistsError(f"{folder} already holds token shards.")
     definition = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
     encoder = share(spark, Encoder(definition))
-    # The last key lets the copies of one row, which may be many, spread over several ranges.
+    # The last key lets the copies of one row, which may be many, spread over several ranges. It does not depend on the
+    # order within a partition, so a repeated task sends each row where its first attempt did.
     order = [F.asc_nulls_last("doc_id"), "tie", "copy"]
     written = stage(
         texts_of(documents)
-        .withColumns({"tie": F.xxhash64("text"), "copy": F.monotonically_increasing_id()})
+        .withColumns({"tie": F.xxhash64("text"), "copy": F.spark_partition_id()})
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .select("doc_id", "text", F.monotonically_increasing_id().alias("order"))
@@ -80,7 +80,7 @@ def write_token_shards(
     )
     encoder.destroy()
     manifest = running_total(written, ["order"], "n_tokens", "end").withColumn("start", F.expr("end - n_tokens"))
-    manifest.select("file", "start", "n_tokens", "n_documents", "n_bytes").write.parquet(f"{folder}/manifest")
+    manifest.select("file", "start", *_COUNTS).write.parquet(f"{folder}/manifest")
 
 
 def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,7 +100,7 @@ def _write_shards(
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     slices = text_slices(batches, 2**21)
     for first in slices:
-        files, path = _locate(folder)
+        files, path = open_in_task(folder)
         files.create_dir(path)
         shard = {"order": first["order"][0].as_py(), "n_tokens": 0, "n_documents": 0}
         shard["file"] = f"shard-{shard['order']:016x}-{uuid.uuid4().hex}.bin"
@@ -122,7 +122,7 @@ def _write_shards(
 
 
 def _read_shards(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, path = _locate(folder)
+    files, path = open_in_task(folder)
     for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
         with files.open_input_file(f"{path}/{shard['file']}") as stream:
             reader = ShardReader(stream)
@@ -139,8 +139,3 @@ def _read_shards(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
                         "ids": words.from_bytes(ids, 4 * (offsets - offsets[0]), pa.binary()),
                     }
                 )
-
-
-def _locate(folder: str) -> tuple[FileSystem, str]:
-    """Hadoop's spelling of a location, which leaves the path unescaped, as pyarrow's file system and path."""
-    return FileSystem.from_uri(quote(folder.replace("s3a://", "s3://", 1), safe=":/@"))

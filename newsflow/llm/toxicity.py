@@ -28,9 +28,9 @@ def train_toxicity(
     ``one_per_id``. Without examples of both labels, every text gets the same score: the smoothed share of toxic ones.
     """
     texts = texts_of(one_per_id(documents))
-    known = labels.where(F.isnotnull("toxic")).groupBy("doc_id").agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic"))
+    known = labels.groupBy("doc_id").agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic")).dropna()
     known = stage(known.join(texts, "doc_id", "left_semi").withColumn("draw", F.xxhash64("doc_id", F.lit(seed))))
-    clean, toxic = (known.where(F.col("toxic") == label).orderBy("draw").limit(max_documents // 2) for label in (False, True))
+    clean, toxic = (known.where(label).orderBy("draw").limit(max_documents // 2) for label in ("NOT toxic", "toxic"))
     drawn = stage(texts.join(F.broadcast(clean.union(toxic)), "doc_id").withColumn("bytes", F.octet_length("text")))
 
     room, too_long = dict.fromkeys((False, True), max_bytes // 2), []

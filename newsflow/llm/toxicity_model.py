@@ -164,8 +164,9 @@ def encode(texts: pa.Array) -> Encoded:
         counts.append(found.counts())
     coded = pa.chunked_array(spellings).unify_dictionaries().combine_chunks()
     firsts = range(0, len(coded.dictionary) + 1, _WORDS_AT_ONCE)
-    features, sizes = map(np.concatenate, zip(*(_features(coded.dictionary.slice(at, _WORDS_AT_ONCE)) for at in firsts)))
-    return Encoded(coded.indices.to_numpy(), words.offsets_of(np.concatenate(counts)), features, words.offsets_of(sizes))
+    described = (_features(coded.dictionary.slice(first, _WORDS_AT_ONCE)) for first in firsts)
+    features, sizes, counts = map(np.concatenate, (*zip(*described), counts))
+    return Encoded(coded.indices.to_numpy(), words.offsets_of(counts), features, words.offsets_of(sizes))
 
 
 def _features(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
