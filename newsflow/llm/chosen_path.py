@@ -4,28 +4,33 @@ Each set is embedded as ``TOKENS`` min-hash tokens. A run starts with all sets i
 it samples about ``1 / threshold`` token places, and sets that share a sampled token meet again in a child bucket. A
 similar pair thus keeps about one common path at every depth, while dissimilar pairs part. Small buckets are compared
 by brute force, and runs are repeated until the recall that the depths reached imply meets the target.
+
+Spark does the splitting until a bucket fits into a task, and the task does the rest.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from newsflow.functions.matrices import from_matrix
 from newsflow.llm import words
-from newsflow.llm.corpus import stage
+from newsflow.llm.corpus import sparse_batch, stage
 from newsflow.operators.graph import stars_of
-from newsflow.plans.joins import lookup
+from newsflow.plans.joins import sized
 
 TOKENS = 128
 # ``brief`` has one byte of each token, and ``bits`` one bit of the first 64.
 SKETCH_COLUMNS = "tokens array<int>, brief binary, bits bigint"
-_MEMBERS_AT_ONCE = 50_000
+_USUAL_DEPTH = 7
+_EDGES = pa.schema(dict.fromkeys(("node", "root", "depth"), pa.int64()))
 
 
 def sketch(items: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array | np.ndarray]:
@@ -41,35 +46,38 @@ def sketch(items: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array | np.nda
     return {"tokens": from_matrix(tokens), "brief": words.rows_as_binary(brief), "bits": bits}
 
 
-def candidate_edges(sets: DataFrame, threshold: float, target_recall: float, bucket_size: int, seed: int) -> DataFrame:
-    """Edges whose components keep together at least ``target_recall`` of the pairs of Jaccard similarity ``threshold``.
+class Search(NamedTuple):
+    """Find ``target_recall`` of the pairs of similarity ``threshold``.
 
-    ``sets`` is staged and has a ``set_id`` and ``SKETCH_COLUMNS``. A bucket yields at most one edge per member.
+    Buckets of up to ``bucket_size`` sets are compared by brute force, and a task is given none above ``task_size``.
     """
-    cut = least_agreement(threshold, (1 - target_recall) / 10)
-    small, dense, depths = [], [], []
-    while expected_recall(threshold, cut, depths) < target_recall:
+
+    threshold: float = 0.8
+    target_recall: float = 0.999
+    bucket_size: int = 128
+    task_size: int = 4096
+    seed: int = 0
+
+
+def candidate_edges(sets: DataFrame, search: Search) -> DataFrame:
+    """Edges whose components keep similar sets together. A bucket yields at most one edge per member.
+
+    ``sets`` is staged and has a ``set_id`` and ``SKETCH_COLUMNS``.
+    """
+    cut = least_agreement(search.threshold, (1 - search.target_recall) / 10)
+
+    def suffice(depths: list[int]) -> bool:
+        return expected_recall(search.threshold, cut, depths) >= search.target_recall
+
+    found, depths = [], []
+    while not suffice(depths):
         # Runs go side by side. As their depth is not known yet, plan for the deepest so far.
-        planned = [max(depths, default=6)]
-        while expected_recall(threshold, cut, depths + planned) < target_recall:
-            planned.append(planned[0])
-        runs = F.explode(F.sequence(F.lit(len(depths)), F.lit(len(depths + planned) - 1)))
-        buckets, depth = sets.withColumn("path", runs).withColumn("path", F.xxhash64("path", F.lit(seed))), 0
-        while True:
-            members, depth = _split(buckets, threshold), depth + 1
-            small.append(members.where(F.col("size") <= bucket_size).select("path", "set_id"))
-            large = members.where(F.col("size") > bucket_size)
-            if large.isEmpty():
-                break
-            large = _with_likeness(stage(large.join(sets.select("set_id", "tokens", "bits"), "set_id")))
-            # Splitting cannot shrink a bucket whose sets are mostly alike. It goes on whole to the exact comparison.
-            is_dense = F.col("likeness") >= min(cut / TOKENS, 0.9)
-            dense.append(large.where(is_dense).select("set_id", "first_id"))
-            buckets = large.where(~is_dense)
-        depths += [depth] * len(planned)
-    briefs = reduce(DataFrame.union, small).join(sets.select("set_id", "brief"), "set_id")
-    gathered = briefs.groupBy("path").agg(F.collect_list(F.struct("set_id", "brief")).alias("members"))
-    return reduce(DataFrame.union, dense, gathered.mapInArrow(partial(_brute_force, cut), "node bigint, root bigint"))
+        runs = next(runs for runs in count(1) if suffice(depths + [max(depths, default=_USUAL_DEPTH)] * runs))
+        numbers = F.explode(F.sequence(F.lit(len(depths)), F.lit(len(depths) + runs - 1)))
+        roots = sets.withColumn("path", numbers).withColumn("path", F.xxhash64("path", F.lit(search.seed)))
+        found.append(stage(_descend(roots, search, cut)))
+        depths += [found[-1].agg(F.max("depth")).first()[0] or 1] * runs
+    return reduce(DataFrame.union, found).select("node", "root").dropna()
 
 
 def expected_recall(similarity: float, cut: int, depths: list[int]) -> float:
@@ -90,45 +98,104 @@ def least_agreement(similarity: float, risk: float) -> int:
 
 
 def _agreement_chances(similarity: float) -> np.ndarray:
-    return np.array([math.comb(TOKENS, n) * similarity**n * (1 - similarity) ** (TOKENS - n) for n in range(TOKENS + 1)])
+    ways = np.array([math.comb(TOKENS, shared) for shared in range(TOKENS + 1)], float)
+    return ways * similarity ** np.arange(TOKENS + 1) * (1 - similarity) ** np.arange(TOKENS, -1, -1)
+
+
+def _descend(buckets: DataFrame, search: Search, cut: int) -> DataFrame:
+    """Follow the runs to their ends. Returns their edges, and the depths that they reached.
+
+    Splitting cannot shrink a bucket whose sets are mostly alike. Such a bucket goes on whole to the exact comparison.
+    """
+    fitting, dense = [], []
+    for depth in count(1):
+        members = _split(buckets, search.threshold).withColumn("depth", F.lit(depth).cast("bigint"))
+        too_large = stage(members.groupBy("path").count().where(F.col("count") > search.task_size).select("path"))
+        if too_large.isEmpty():
+            fitting.append(members)
+            break
+        too_large = sized(too_large)
+        fitting.append(members.join(too_large, "path", "left_anti"))
+        large = stage(members.join(too_large, "path", "left_semi"))
+        alike = sized(stage(_likeness(large).where(F.col("likeness") >= _dense_from(cut)).select("path", "root")))
+        dense.append(large.join(alike, "path").select("set_id", "root", "depth"))
+        buckets = large.join(alike, "path", "left_anti")
+    dealt = reduce(DataFrame.union, (rows.select("path", "depth", "set_id", "brief") for rows in fitting))
+    in_buckets = dealt.repartition("path").sortWithinPartitions("path", "set_id")
+    finished = in_buckets.mapInArrow(partial(_finish_buckets, search, cut), from_arrow_schema(_EDGES))
+    return reduce(DataFrame.union, dense, finished)
 
 
 def _split(buckets: DataFrame, threshold: float) -> DataFrame:
-    """``(path, set_id, size, first_id)`` for the child buckets with two or more members."""
+    """Move each set to its child buckets, whose number and token places a hash of the path samples."""
     extra_child, children = math.modf(1 / threshold)
     children = int(children) + (F.pmod(F.xxhash64("path"), F.lit(2**20)) < extra_child * 2**20).cast("int")
     token = F.col("tokens")[F.pmod(F.xxhash64("path", "child"), F.lit(TOKENS)).cast("int")]
-    members = stage(
-        buckets.withColumn("child", F.explode(F.sequence(F.lit(1), children))).select(
-            F.xxhash64("path", "child", token).alias("path"), "set_id"
-        )
-    )
-    sizes = members.groupBy("path").agg(F.count("*").alias("size"), F.min("set_id").alias("first_id"))
-    # Staged, so that both sides of the join are plain shuffles, whose hot keys adaptive execution splits.
-    return stage(members.join(stage(sizes.where("size > 1")), "path"))
-
-
-def _with_likeness(members: DataFrame) -> DataFrame:
-    """Add each bucket's mean similarity over all its pairs, estimated from how one-sided its sketch bits are."""
+    branched = buckets.withColumn("child", F.explode(F.sequence(F.lit(1), children)))
+    return branched.withColumn("path", F.xxhash64("path", "child", token)).drop("child")
+
+
+def _likeness(members: DataFrame) -> DataFrame:
+    """Each bucket's lowest id and its mean similarity over all pairs, estimated from how one-sided its bits are."""
     leanings = " + ".join(f"pow(2 * sum(getbit(bits, {bit})) / count(*) - 1, 2)" for bit in range(64))
-    likeness = members.groupBy("path").agg(F.expr(f"({leanings}) / 64").alias("likeness"))
-    return lookup(members, likeness, "path", spread_by="set_id")
+    return members.groupBy("path").agg(F.min("set_id").alias("root"), F.expr(f"({leanings}) / 64").alias("likeness"))
+
 
+def _dense_from(cut: int) -> float:
+    return min(cut / TOKENS, 0.9)
 
-def _brute_force(cut: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _finish_buckets(search: Search, cut: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stream over members sorted by bucket, holding back the bucket that a batch ends in."""
+    held = []
     for batch in batches:
-        filled = np.cumsum(pc.list_value_length(batch["members"]).to_numpy()) // _MEMBERS_AT_ONCE
-        for part in np.unique(filled):
-            yield pa.record_batch(_link_members(batch["members"].filter(filled == part), cut))
-
-
-def _link_members(buckets: pa.ListArray, cut: int) -> dict[str, np.ndarray]:
-    sizes, members = pc.list_value_length(buckets).to_numpy(), buckets.flatten()
-    briefs = words.bytes_of(members.field("brief"))[0].reshape(-1, TOKENS)
-    ids, place = np.unique(members.field("set_id").to_numpy(), return_inverse=True)
-    ends, left, pairs = np.repeat(np.cumsum(sizes), sizes), np.arange(len(briefs)), []
-    for distance in range(1, sizes.max()):
-        left = left[left + distance < ends[left]]
-        alike = left[(briefs[left] == briefs[left + distance]).sum(axis=1, dtype=np.uint8) >= cut]
-        pairs.append([place[alike], place[alike + distance]])
-    return stars_of(ids, *np.concatenate(pairs, axis=1))
+        members = pa.concat_batches([*held, batch])
+        paths = members["path"].to_numpy()
+        whole = np.searchsorted(paths, paths[-1])
+        yield from _recurse(members.slice(0, whole), search, cut)
+        held = [members.slice(whole)]
+    for members in held:
+        yield from _recurse(members, search, cut)
+
+
+def _recurse(members: pa.RecordBatch, search: Search, cut: int) -> Iterator[pa.RecordBatch]:
+    """The rest of the recursion for whole buckets, a level at a time, on the brief tokens."""
+    briefs = words.bytes_of(members["brief"])[0].reshape(-1, TOKENS)
+    ids, place = np.unique(members["set_id"].to_numpy(), return_inverse=True)
+    path, row = members["path"].to_numpy().view(np.uint64), np.arange(len(briefs))
+    depth, pairs = members["depth"].to_numpy().copy(), [np.zeros((2, 0), np.int64)]
+    while len(row):
+        firsts = np.flatnonzero(words.differs_from_previous(path))
+        sizes = np.diff(firsts, append=len(row))
+        bucket, rank = words.enumerate_groups(sizes)
+        is_large = sizes[bucket] > search.bucket_size
+        pairs += _brute_force(briefs, row[~is_large], (sizes[bucket] - rank)[~is_large], cut)
+
+        large, bucket = np.flatnonzero(is_large), bucket[is_large]
+        opposite = firsts[bucket] + (rank[large] + sizes[bucket] // 2) % sizes[bucket]
+        likeness = np.bincount(bucket, (briefs[row[large]] == briefs[row[opposite]]).mean(axis=1) / sizes[bucket])
+        is_dense = likeness[bucket] >= _dense_from(cut)
+        pairs.append(row[np.stack([large, firsts[bucket]])[:, is_dense]])
+        path, row = _split_rows(briefs, path[large[~is_dense]], row[large[~is_dense]], search.threshold)
+        depth[row] += 1
+    yield sparse_batch(_EDGES, **stars_of(ids, *place[np.hstack(pairs)]))
+    yield sparse_batch(_EDGES, depth=np.unique(depth)[-1:])
+
+
+def _brute_force(briefs: np.ndarray, row: np.ndarray, remaining: np.ndarray, cut: int) -> Iterator[np.ndarray]:
+    """The pairs of rows that agree in ``cut`` tokens, where a row's bucket ends ``remaining`` places after it."""
+    left = np.arange(len(row))
+    for distance in range(1, remaining.max(initial=0)):
+        left = left[remaining[left] > distance]
+        pair = np.stack([row[left], row[left + distance]])
+        yield pair[:, (briefs[pair[0]] == briefs[pair[1]]).sum(axis=1, dtype=np.uint8) >= cut]
+
+
+def _split_rows(briefs: np.ndarray, path: np.ndarray, row: np.ndarray, threshold: float) -> tuple[np.ndarray, ...]:
+    """As ``_split``, with the result sorted by path."""
+    extra_child, children = math.modf(1 / threshold)
+    parent, child = words.enumerate_groups(int(children) + (words.mix(path) / 2.0**64 < extra_child))
+    branch, row = words.mix(words.mix(path[parent]) + child.astype(np.uint64)), row[parent]
+    path = branch + briefs[row, branch % TOKENS]
+    order = np.argsort(path, kind="stable")
+    return path[order], row[order]

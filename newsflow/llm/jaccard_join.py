@@ -14,52 +14,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.llm import chosen_path, words
+from newsflow.llm.chosen_path import Search
 from newsflow.llm.corpus import map_texts, one_per_id, stage, texts_of, without
 from newsflow.operators.graph import connected_components, stars_of
-from newsflow.plans.joins import lookup, sized
+from newsflow.plans.joins import sized
 
 _SHINGLES_PER_BLOCK = 500_000
 _COLUMNS_AT_ONCE = 4096
 
 
 def similarity_classes(
-    documents: DataFrame,
-    threshold: float = 0.8,
-    shingle_words: int = 5,
-    target_recall: float = 0.999,
-    bucket_size: int = 256,
-    block_size: int = 512,
-    seed: int = 0,
+    documents: DataFrame, search: Search = Search(), shingle_words: int = 5, block_size: int = 512
 ) -> DataFrame:
     """``(doc_id, class_id, n_links)`` for each document.
 
-    Two documents are linked if their sets of ``shingle_words``-word shingles have a Jaccard similarity of at least
-    ``threshold``. A class is a chain of links, named by its lowest id, and ``n_links`` counts a document's direct
-    partners, exact copies included. No link is false. A link right at the threshold is found with probability
-    ``target_recall`` or more, and stronger ones more surely.
+    Two documents are linked if their sets of ``shingle_words``-word shingles have a Jaccard similarity of at least the
+    search's threshold. A class is a chain of links, named by its lowest id, and ``n_links`` counts a document's direct
+    partners, exact copies included. No link is false. A link right at the threshold is found with the target
+    recall or better, and stronger ones more surely.
 
     A text with fewer words than a shingle is one shingle, so null, empty and blank texts are copies of one another. Ids
     are made unique by ``one_per_id``. Other columns are ignored, and an empty table gives no rows.
     """
-    if not (0 < threshold <= 1 and 0 < target_recall < 1):
+    if not (0 < search.threshold <= 1 and 0 < search.target_recall < 1):
         raise ValueError("The threshold must lie in (0, 1], and the target recall in (0, 1).")
     texts = texts_of(one_per_id(documents))
     schema = f"doc_id bigint, digest binary, n_shingles bigint, {chosen_path.SKETCH_COLUMNS}"
     sketches = stage(map_texts(texts, partial(_sketch, shingle_words), schema, size=2**18))
-    distinct = stage(sketches.groupBy("digest").agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies")))
-    sets = stage(distinct.drop("digest").join(sketches.drop("digest").withColumnRenamed("doc_id", "set_id"), "set_id"))
+    alike = (F.first(name).alias(name) for name in sketches.columns[2:])
+    sets = stage(sketches.groupBy("digest").agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies"), *alike))
 
-    groups = connected_components(chosen_path.candidate_edges(sets, threshold, target_recall, bucket_size, seed))
-    members = groups.union(groups.select("root").distinct().select("root", "root")).toDF("set_id", "group_id")
-    members = stage(members.join(sets.select("set_id", "copies", "n_shingles"), "set_id"))
-    compare = partial(_compare_tiles, threshold, shingle_words)
+    groups = stage(connected_components(chosen_path.candidate_edges(sets, search)).toDF("set_id", "group_id"))
+    members = stage(sets.select("set_id", "copies", "n_shingles").join(sized(groups), "set_id"))
+    compare = partial(_compare_tiles, search.threshold, shingle_words)
     links = stage(_tiles(members, texts, block_size).mapInArrow(compare, "set_id bigint, root bigint, partners bigint"))
 
-    classes = connected_components(links.where("set_id != root").select("set_id", "root")).toDF("set_id", "root")
-    counts = links.groupBy("set_id").agg(F.sum("partners").alias("partners"))
-    verdicts = distinct.join(classes, "set_id", "left").join(counts, "set_id", "left")
-    verdicts = verdicts.selectExpr("digest", "nvl(root, set_id) AS class_id", "copies - 1 + nvl(partners, 0) AS n_links")
-    return sketches.select("doc_id", "digest").join(stage(verdicts), "digest").drop("digest")
+    classes = connected_components(links.select("set_id", "root")).toDF("set_id", "root")
+    linked = stage(links.groupBy("set_id").agg(F.sum("partners").alias("partners")).join(classes, "set_id"))
+    verdicts = sets.join(sized(linked), "set_id", "left").selectExpr(
+        "digest", "nvl(root, set_id) AS class_id", "copies - 1 + nvl(partners, 0) AS n_links"
+    )
+    return sketches.select("doc_id", "digest").join(verdicts, "digest").drop("digest")
 
 
 def drop_near_duplicates(documents: DataFrame, **settings) -> DataFrame:
@@ -96,8 +91,9 @@ def _sketch(shingle_words: int, batch: pa.RecordBatch) -> dict:
 
 def _tiles(members: DataFrame, texts: DataFrame, block_size: int) -> DataFrame:
     """Deal each group into bounded blocks, and gather the ``members`` of each pair of blocks into a row."""
-    blocks = F.ceil(F.greatest(F.count("*") / block_size, F.sum("n_shingles") / _SHINGLES_PER_BLOCK)).alias("blocks")
-    dealt = stage(lookup(members, members.groupBy("group_id").agg(blocks), "group_id", spread_by="set_id"))
+    room = F.greatest(F.lit(1 / block_size), F.least(F.col("n_shingles") / _SHINGLES_PER_BLOCK, F.lit(1)))
+    blocks = F.ceil(F.sum(room)).alias("blocks")
+    dealt = stage(members.join(sized(stage(members.groupBy("group_id").agg(blocks))), "group_id"))
     member = F.struct("set_id", "copies", F.expr("sign(block - partner) AS side"), "text")
     return (
         texts.withColumnRenamed("doc_id", "set_id")
