@@ -2,10 +2,10 @@
 
     python corpus_pipeline.py DATA_FOLDER SHARD_FOLDER
 
-Each stage takes ``(spark, docs, sf_dir)``, and its result is written as Parquet to the shared checkpoint folder and read
-again as the next stage's ``docs``. All stages but the last return the columns that they were given, whatever those are
-named. They leave out rows without a ``doc_id`` and keep one row per id; only the mix repeats documents, on purpose, and
-the last stage writes every repeat. A null text is an empty one, and an empty table passes through as empty.
+Each stage takes ``(spark, docs, sf_dir)``, and its result is written as Parquet to the shared checkpoint folder and
+read again as the next stage's ``docs``. All stages but the last return the columns that they were given, whatever those
+are named. They leave out rows without a ``doc_id`` and keep one row per id; only the mix repeats documents, on purpose,
+and the last stage writes every repeat. A null text is an empty one, and an empty table passes through as empty.
 """
 
 import argparse
@@ -59,7 +59,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the dataset's documents, and return ``(doc_id, start, n_tokens, ids_crc32)`` of the shards."""
+    """Apply all stages to the dataset's documents. Returns ``(doc_id, start, n_tokens, ids_crc32)`` of the shards."""
     docs = read_corpus(spark, sf_dir)
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
