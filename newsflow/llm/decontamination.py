@@ -9,12 +9,13 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -42,9 +43,9 @@ class Search:
     item's words in order, or ``min_overlap_with_answer`` of them and the item's answer. Items of under ``min_words``
     cannot be told from chance and are passed over.
 
-    The latent space has ``rank`` axes. It is fitted on the whole benchmark and on about ``fit_passages`` passages of the
-    corpus, or on all if that is None, with equal weight for both. Document frequencies and the search always cover the
-    whole corpus, which is read once per ``block_size`` pieces of the benchmark.
+    The latent space has ``rank`` axes. It is fitted on the whole benchmark and on about ``fit_passages`` passages of
+    the corpus, or on all if that is None, with equal weight for both. Document frequencies and the search always cover
+    the whole corpus, which is read once per ``block_size`` pieces of the benchmark.
     """
 
     min_cosine: float = 0.25
@@ -61,7 +62,7 @@ class _Block(NamedTuple):
     """Pieces of benchmark items, and what a task needs to search for them."""
 
     term_vectors: np.ndarray
-    squared_idf: np.ndarray
+    idf: np.ndarray
     probes: np.ndarray
     pieces: list[dict]
 
@@ -125,14 +126,14 @@ def _pieces(benchmark: DataFrame, min_words: int) -> DataFrame:
         cuts = [hashes[start:end] for start, end in zip(starts, ends)]
         return {
             "item_id": batch["item_id"].take(item),
-            "slots": pa.array(map(latent.term_slots, cuts), pa.list_(pa.int64())),
+            "slots": pa.array([np.unique(latent.term_slots(piece)) for piece in cuts], pa.list_(pa.int32())),
             "words": pa.array([piece.tobytes() for piece in cuts], pa.binary()),
             "answer": pa.array([(stated[n] if len(stated[n]) else closing[n]).tobytes() for n in item], pa.binary()),
         }
 
     answer = F.coalesce(F.col("answer").cast("string"), F.lit("")) if "answer" in benchmark.columns else F.lit("")
     items = benchmark.select(F.col("item_id").cast("bigint"), text_or_empty(), answer.alias("answer"))
-    return map_texts(items, cut, "item_id bigint, slots array<bigint>, words binary, answer binary")
+    return map_texts(items, cut, "item_id bigint, slots array<int>, words binary, answer binary")
 
 
 def _fitting_rows(texts: DataFrame, passages: int, search: Search) -> DataFrame:
@@ -142,10 +143,10 @@ def _fitting_rows(texts: DataFrame, passages: int, search: Search) -> DataFrame:
 
     wanted = passages if search.fit_passages is None else min(passages, search.fit_passages)
     drawn = texts.where(F.pmod(F.xxhash64("doc_id", "text", F.lit(search.seed)), F.lit(passages + 1)) <= wanted)
-    return map_texts(drawn, cut, "slots array<bigint>").select("slots", _weight(wanted))
+    return map_texts(drawn, cut, "slots array<int>").select("slots", _weight(wanted))
 
 
-def _weight(rows: int):
+def _weight(rows: int) -> Column:
     return F.lit(1 / math.sqrt(max(rows, 1))).alias("weight")
 
 
@@ -156,10 +157,10 @@ def _to_block(pieces: list[dict], idf: np.ndarray, term_vectors: np.ndarray) ->
     well and badly represented items alike.
     """
     lists = [piece.pop("slots") for piece in pieces]
-    slots = latent.padded_rows(np.array([slot for one in lists for slot in one], int), np.array([*map(len, lists)], int))
+    slots = latent.padded_rows(np.fromiter(chain.from_iterable(lists), int), np.fromiter(map(len, lists), int))
     vectors = latent.sum_rows(term_vectors, slots) / latent.tfidf_norms(slots, idf)[:, None]
     probes = vectors / np.maximum(np.square(vectors).sum(axis=1, keepdims=True), 1e-6)
-    return _Block(term_vectors, np.square(idf), np.ascontiguousarray(probes.T, np.float32), pieces)
+    return _Block(term_vectors, idf, np.ascontiguousarray(probes.T, np.float32), pieces)
 
 
 def _search(shared: Broadcast, search: Search, batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -178,8 +179,7 @@ def _search(shared: Broadcast, search: Search, batch: pa.RecordBatch) -> pa.Reco
 
 
 def _candidates(passages: latent.Passages, block: _Block, min_cosine: float) -> Iterator[tuple[int, int, float]]:
-    # Taking a passage's words as all different understates its length, which can only add candidates.
-    vectors = passages.sums(block.term_vectors) / np.sqrt(passages.sums(block.squared_idf))[:, None]
+    vectors = passages.sums(block.term_vectors) / latent.tfidf_norms(passages.slots(), block.idf)[:, None]
     for first in range(0, len(vectors), _PASSAGES_AT_ONCE):
         cosines = (vectors[first : first + _PASSAGES_AT_ONCE] @ block.probes).ravel()
         for at in np.flatnonzero(cosines >= min_cosine).tolist():

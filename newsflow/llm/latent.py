@@ -22,6 +22,10 @@ from newsflow.llm.corpus import text_slices
 TERM_SLOTS = 2**15
 STRIDE = 16
 PASSAGE_WORDS = 2 * STRIDE
+# Added to each term's share of the documents, so that the rare words around a much-copied passage cannot drown it.
+_SMOOTHING = 0.02
+# Added to the number of documents, so that a handful of them cannot make a term look common.
+_PRIOR_DOCUMENTS = 20
 _OVERSAMPLING = 8
 _SLOTS_PER_SLAB = 512
 _ROWS_AT_ONCE = 64
@@ -48,18 +52,20 @@ class Passages(NamedTuple):
 
 
 def term_slots(hashes: np.ndarray) -> np.ndarray:
-    return ((hashes >> 32) * np.uint64(TERM_SLOTS - 1) >> 32).astype(np.int64) + 1
+    return ((hashes >> 32) * np.uint64(TERM_SLOTS - 1) >> 32).astype(np.int32) + 1
 
 
 def cut_passages(hashes: np.ndarray, bounds: np.ndarray) -> Passages:
-    """Cover every word of the texts that ``bounds`` divide. A text without words has no passage."""
+    """Cover every word of the texts that ``bounds`` divide. Term frequency is damped: once per stride."""
     counts = np.diff(bounds)
     rows = np.where(counts > 0, np.maximum(-(-counts // STRIDE), 2), 0)
     first_rows = words.offsets_of(rows)
-    strides = np.zeros(first_rows[-1] * STRIDE, np.int64)
+    strides = np.zeros(first_rows[-1] * STRIDE, np.int32)
     strides[words.ranges(first_rows[:-1] * STRIDE, counts)] = term_slots(hashes)
     owner, rank = words.enumerate_groups(np.maximum(rows - 1, 0))
-    return Passages(strides.reshape(-1, STRIDE), first_rows[owner] + rank, owner, rank * STRIDE)
+    strides = np.sort(strides.reshape(-1, STRIDE), axis=1)
+    strides[:, 1:] *= strides[:, 1:] != strides[:, :-1]
+    return Passages(strides, first_rows[owner] + rank, owner, rank * STRIDE)
 
 
 def sum_rows(table: np.ndarray, slots: np.ndarray) -> np.ndarray:
@@ -72,7 +78,7 @@ def sum_rows(table: np.ndarray, slots: np.ndarray) -> np.ndarray:
 
 
 def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
-    """The smoothed inverse document frequency of each slot over all ``texts``, and about how many passages they have."""
+    """Each slot's smoothed inverse document frequency over all ``texts``, and about how many passages they have."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Two further slots count the texts and their words.
@@ -87,7 +93,7 @@ def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
     totals = texts.select("text").mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n")).toArrow()
     counts = np.zeros(TERM_SLOTS + 2)
     counts[totals[0].to_numpy()] = totals[1].to_numpy()
-    weights = 1 + np.log((1 + counts[-2]) / (1 + counts[:-2]))
+    weights = np.log((1 + _SMOOTHING) / (counts[:-2] / (counts[-2] + _PRIOR_DOCUMENTS) + _SMOOTHING))
     weights[0] = 0
     return weights.astype(np.float32), int(counts[-1] // STRIDE)
 
@@ -164,6 +170,6 @@ def padded_rows(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def tfidf_norms(slots: np.ndarray, idf: np.ndarray) -> np.ndarray:
     """The length of each row's TF-IDF vector. The square of a count is the sum of as many odd numbers."""
-    ordered, place = np.sort(slots, axis=1), np.arange(slots.shape[1])
-    run_start = np.maximum.accumulate(np.where(np.diff(ordered, axis=1, prepend=-1) != 0, place, 0), axis=1)
-    return np.sqrt((np.square(idf)[ordered] * (2 * (place - run_start) + 1)).sum(axis=1))
+    ordered, place = np.sort(slots, axis=1), np.arange(slots.shape[1], dtype=np.int16)
+    run_start = np.maximum.accumulate((np.diff(ordered, axis=1, prepend=np.int32(-1)) != 0) * place, axis=1)
+    return np.sqrt((np.square(idf).take(ordered) * (2 * (place - run_start) + 1)).sum(axis=1))
