@@ -1,6 +1,7 @@
 """Encoding texts with a ``tokenizers`` file, asking the tokenizer about each distinct word only once."""
 
 import json
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +11,12 @@ from tokenizers import Tokenizer
 from newsflow.llm import words
 
 # The pre-tokenizer rule under which words can be encoded apart: white space ends a token and adds none, and no token
-# holds both a letter and a full stop or comma.
+# has punctuation after a letter.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_SPLIT = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
-_WORD_NORMALIZERS = ({"type": "NFC"}, {"type": "Lowercase"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "})
-_ALSO_CUT_BEFORE = b".,"
-_CALL_SIZE = 2000
+_LOWERCASE = {"type": "Lowercase"}
+_WORD_NORMALIZERS = (_LOWERCASE, {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "})
+_CALL_SIZE = 64
 
 
 class Encoder:
@@ -26,19 +27,37 @@ class Encoder:
     """
 
     def __init__(self, definition: str, remembered_words: int = 1_500_000):
-        self._definition, self._capacity = definition, remembered_words
-        self.by_word = _words_are_independent(json.loads(definition))
+        self._definition, self._capacity, rules = definition, remembered_words, json.loads(definition)
+        normalizers = _steps(rules["normalizer"], "normalizers")
+        self._special = [token["content"].encode() for token in rules["added_tokens"]]
+        self._punctuation = string.punctuation.encode().translate(None, b"".join(self._special))
+        self._ignores_case = _LOWERCASE in normalizers
+        self.by_word = (
+            _steps(rules["pre_tokenizer"], "pretokenizers")[:1] == [_WORD_SPLIT]
+            and all(step in _WORD_NORMALIZERS for step in normalizers)
+            and all(token.split() == [token] for token in self._special)
+            and not rules["model"].get("dropout")
+        )
         self._tokenizer = self._memory = None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that divide them."""
         if not self.by_word:
             return _unpack(self._ask(texts))
-        found = words.split_words(texts, _ALSO_CUT_BEFORE)
+        found = words.split_words(self._folded(texts) if self._ignores_case else texts, self._punctuation)
         coded = found.to_arrow().dictionary_encode()
         ids, offsets = _unpack(self._recall(coded.dictionary).take(coded.indices))
         return ids, offsets[found.bounds]
 
+    def _folded(self, texts: pa.Array) -> pa.Array:
+        """Lower the ASCII capitals that no accent can follow, unless that would make or break a special token."""
+        data, offsets = words.bytes_of(texts)
+        folded = data.copy()
+        folded[:-1] |= (words.between(data[:-1], "A", "Z") & (data[1:] < 0x80)).view(np.uint8) << 5
+        haystack = data.tobytes().lower()
+        is_safe = not any(token.lower() in haystack for token in self._special)
+        return words.from_bytes(folded, offsets, pa.large_binary()) if is_safe else texts
+
     def _recall(self, spellings: pa.Array) -> pa.Array:
         if self._memory is None or self._memory.is_full:
             self._memory = _Memory(self._capacity)
@@ -53,17 +72,16 @@ class Encoder:
             self._tokenizer = Tokenizer.from_str(self._definition)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
-        ids, counts = [], []
+        lists = []
         for first in range(0, len(texts), _CALL_SIZE):
             strings = texts.slice(first, _CALL_SIZE).cast(pa.large_string()).to_pylist()
-            for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False):
-                ids += encoding.ids
-                counts.append(len(encoding))
-        return words.from_bytes(np.array(ids, "<u4").view(np.uint8), 4 * words.offsets_of(counts), pa.large_binary())
+            lists += [one.ids for one in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+        ids = pa.array(lists, pa.large_list(pa.uint32()))
+        return words.from_bytes(ids.values.to_numpy().view(np.uint8), 4 * ids.offsets.to_numpy(), pa.large_binary())
 
 
 class _Memory:
-    """A table from bytes to bytes of fixed size, looked up many keys at a time. A key can lose its slot to a later one."""
+    """A fixed-size table from bytes to bytes, asked for many keys at once. A key can lose its slot to a later one."""
 
     def __init__(self, capacity: int):
         # Entry 0 is the empty key, which no word equals.
@@ -100,14 +118,5 @@ def _unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data.view("<u4"), offsets // 4
 
 
-def _words_are_independent(definition: dict) -> bool:
-    def steps(stage: str, sequence: str) -> list[dict]:
-        return (definition[stage] or {sequence: []}).get(sequence, [definition[stage]])
-
-    added = "".join(token["content"] for token in definition["added_tokens"])
-    return (
-        steps("pre_tokenizer", "pretokenizers")[:1] == [_WORD_SPLIT]
-        and all(step in _WORD_NORMALIZERS for step in steps("normalizer", "normalizers"))
-        and not any(character.isspace() or character.encode() in _ALSO_CUT_BEFORE for character in added)
-        and not definition["model"].get("dropout")
-    )
+def _steps(stage: dict | None, sequence: str) -> list[dict]:
+    return stage.get(sequence, [stage]) if stage else []

@@ -55,13 +55,14 @@ def rows_as_binary(rows: np.ndarray) -> pa.BinaryArray:
 def split_words(texts: pa.Array, cut_before: bytes = b"") -> Words:
     """Maximal runs without ASCII white space, unchanged.
 
-    A run is also cut where one of the bytes ``cut_before`` follows a small ASCII letter.
+    A run is also cut where one of the bytes ``cut_before`` follows an ASCII letter.
     """
     data, offsets = bytes_of(texts)
     cuts = offsets
-    for mark in cut_before:
-        marks = np.flatnonzero(data[1:] == mark)
-        cuts = np.append(cuts, marks[between(data[marks], "a", "z")] + 1)
+    if cut_before:
+        is_letter = between(data | 0x20, "a", "z")
+        after_letters = np.flatnonzero(is_letter[:-1] & ~is_letter[1:]) + 1
+        cuts = np.append(cuts, after_letters[np.isin(data[after_letters], list(cut_before), kind="table")])
     return _runs(data, (data != ord(" ")) & ~between(data, "\t", "\r"), cuts, offsets)
 
 
