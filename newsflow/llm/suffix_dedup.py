@@ -8,9 +8,11 @@ tell exactly which strings are equal: hashes only decide where suffixes meet.
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,16 +20,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from newsflow.llm import anchors, suffix_runs, words
 from newsflow.llm.corpus import map_texts, one_per_id, sparse_batch, stage, text_slices, texts_of
-from newsflow.plans.staging import releasing_shuffles, task_count
+from newsflow.plans.staging import task_count
 
-_BUCKETS_PER_TASK = 4
+_BUCKETS_PER_TASK = 2
 # A row is either a run on its way to its ``bucket``, or a finished span to remove.
-_ROWS = pa.schema(
-    {
-        **dict.fromkeys(("bucket", "doc_id", "start", "end"), pa.int64()),
-        **dict.fromkeys(("tails", "entries"), pa.binary()),
-    }
-)
+_ROWS = pa.schema({**dict.fromkeys(("bucket", "size", "doc_id", "start", "end"), pa.int64()), "run": pa.binary()})
 
 
 def remove_repeated_bytes(
@@ -52,19 +49,19 @@ def remove_repeated_bytes(
         data, offsets = words.bytes_of(column)
         return words.hash_grams(words.eight_bytes_at(data).copy(), anchor_bytes // 8, step=8), offsets
 
-    with releasing_shuffles(spark):
-        seeds = anchors.find_seeds(texts, hash_anchors, anchor_bytes, min_bytes, crowd)
-        suffixes = seeds.agg(F.sum(F.size("seeds"))).first()[0] or 0
-        buckets = max(2 * suffixes // run_size, _BUCKETS_PER_TASK * task_count(spark))
-        repeats = (
-            texts.join(seeds, "doc_id")
-            .mapInArrow(partial(_sort_into_runs, layout, min_bytes, run_size, buckets), from_arrow_schema(_ROWS))
-            .repartition("bucket")
-            .sortWithinPartitions("bucket")
-            .mapInArrow(partial(_merge_buckets, layout, min_bytes, run_size), from_arrow_schema(_ROWS))
-        )
-        united = anchors.merge_spans(repeats.select("doc_id", "start", "end")).groupBy("doc_id")
-        spans = stage(united.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")))
+    seeds = anchors.find_seeds(texts, hash_anchors, anchor_bytes, min_bytes, crowd)
+    suffixes = seeds.agg(F.sum(F.size("seeds"))).first()[0] or 0
+    tasks = max(2 * suffixes // (run_size * _BUCKETS_PER_TASK), task_count(spark))
+    buckets = tasks * _BUCKETS_PER_TASK
+    repeats = (
+        texts.join(seeds, "doc_id")
+        .mapInArrow(partial(_sort_into_runs, layout, min_bytes, run_size, buckets), from_arrow_schema(_ROWS))
+        .repartitionById(tasks, F.pmod("bucket", F.lit(tasks)).cast("int"))
+        .sortWithinPartitions("bucket")
+        .mapInArrow(partial(_merge_buckets, layout, min_bytes, run_size), from_arrow_schema(_ROWS))
+    )
+    united = anchors.merge_spans(repeats.select("doc_id", "start", "end")).groupBy("doc_id")
+    spans = stage(united.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")))
     marked = texts.join(spans, "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array()))
     schema = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
     return map_texts(marked, _cut, schema).withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
@@ -128,17 +125,14 @@ def _split_crowded(suffixes: np.ndarray, entries: np.ndarray) -> tuple[np.ndarra
 
 
 def _encode_runs(suffixes: np.ndarray, entries: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
-    """One front-coded run per bucket, from suffixes sorted by bucket and bytes."""
-    opens_run = words.differs_from_previous(bucket)
+    """One compressed run per bucket, its entries and then its front-coded suffixes, from rows sorted that way."""
+    opens_run, depth = words.differs_from_previous(bucket), suffixes.shape[1]
     bounds = np.append(np.flatnonzero(opens_run), len(bucket))
     entries["shared"] = np.where(opens_run, 0, suffix_runs.common_prefixes(suffixes))
-    tail_offsets = words.offsets_of(suffixes.shape[1] - entries["shared"])
-    return sparse_batch(
-        _ROWS,
-        bucket=bucket[opens_run],
-        tails=words.from_bytes(suffix_runs.front_code(suffixes, entries["shared"]), tail_offsets[bounds], pa.binary()),
-        entries=words.from_bytes(entries.view(np.uint8), bounds * entries.itemsize, pa.binary()),
-    )
+    tails, ends = suffix_runs.front_code(suffixes, entries["shared"]), words.offsets_of(depth - entries["shared"])
+    compress = zstandard.ZstdCompressor(level=1).compress
+    runs = [compress(entries[a:b].tobytes() + tails[ends[a] : ends[b]].tobytes()) for a, b in pairwise(bounds)]
+    return sparse_batch(_ROWS, bucket=bucket[opens_run], size=np.diff(bounds), run=runs)
 
 
 def _merge_buckets(
@@ -147,8 +141,8 @@ def _merge_buckets(
     """Merge the runs of each bucket. A bucket of over ``run_size`` suffixes is merged in steps."""
     held, count = [], 0
     for batch in batches:
-        yield pa.record_batch(batch.filter(batch["tails"].is_null()).columns, schema=_ROWS)
-        for run in batch.filter(batch["tails"].is_valid()).to_pylist():
+        yield pa.record_batch(batch.filter(batch["run"].is_null()).columns, schema=_ROWS)
+        for run in batch.filter(batch["run"].is_valid()).to_pylist():
             if held and (count >= run_size or run["bucket"] != held[0]["bucket"]):
                 suffixes, entries = _merge(held, layout, depth)
                 spans, unsettled = _find_repeats(entries, depth)
@@ -157,17 +151,21 @@ def _merge_buckets(
                 rest = _encode_runs(suffixes[unsettled], entries[unsettled], np.full(unsettled.sum(), run["bucket"]))
                 held, count = rest.to_pylist(), 0
             held.append(run)
-            count += len(run["entries"]) // layout.itemsize
+            count += run["size"]
     if held:
         yield _find_repeats(_merge(held, layout, depth)[1], depth)[0]
 
 
 def _merge(runs: list[dict], layout: np.dtype, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    parts = [np.frombuffer(run["entries"], layout) for run in runs]
-    decoded = [suffix_runs.front_decode(run["tails"], part["shared"].tolist(), depth) for run, part in zip(runs, parts)]
+    decompress, packed, decoded = zstandard.ZstdDecompressor().decompress, [], []
+    for run in runs:
+        content, cut = decompress(run["run"]), run["size"] * layout.itemsize
+        packed.append(content[:cut])
+        known = np.frombuffer(packed[-1], layout)["shared"].tolist()
+        decoded.append(suffix_runs.front_decode(content[cut:], known, depth))
     origins, suffixes, shared = zip(*suffix_runs.merge_runs(decoded))
     entries = np.empty(len(origins), layout)
-    entries[np.argsort(origins, kind="stable")] = np.frombuffer(b"".join(run["entries"] for run in runs), layout)
+    entries[np.argsort(origins, kind="stable")] = np.frombuffer(b"".join(packed), layout)
     entries["shared"] = shared
     return np.frombuffer(b"".join(suffixes), np.uint8).reshape(-1, depth), entries
 
@@ -198,7 +196,7 @@ def _find_repeats(entries: np.ndarray, depth: int) -> tuple[pa.RecordBatch, np.n
     hit = repeats > 0
     doc_id, position = entries["doc_id"][hit], entries["position"][hit].astype(np.int64)
     start, end = position - farthest[hit], position - nearest[hit] + depth
-    spans = sparse_batch(_ROWS, bucket=doc_id ^ position << 32, doc_id=doc_id, start=start, end=end)
+    spans = sparse_batch(_ROWS, bucket=doc_id ^ position, doc_id=doc_id, start=start, end=end)
     return spans, repeats <= entries["most_lead"] - entries["least_lead"]
 
 
