@@ -27,7 +27,7 @@ from newsflow.operators.graph import stars_of
 from newsflow.plans.joins import sized
 
 TOKENS = 128
-# ``brief`` has one byte of each token, and ``bits`` one bit of the first 64.
+# ``brief`` has four bits of each token, and ``bits`` one bit of the first 64.
 SKETCH_COLUMNS = "tokens array<int>, brief binary, bits bigint"
 _USUAL_DEPTH = 7
 _EDGES = pa.schema(dict.fromkeys(("node", "root", "depth"), pa.int64()))
@@ -41,8 +41,8 @@ def sketch(items: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array | np.nda
         np.multiply(low if place % 2 else high, multiplier, out=permuted)
         least[:, place] = np.minimum.reduceat(permuted, bounds[:-1])
     tokens = words.mix(least).astype(np.int32)
-    brief = tokens.astype(np.uint8)
-    bits = np.packbits(brief[:, :64] & 1, axis=1).view(np.int64).ravel()
+    brief = (tokens[:, TOKENS // 2 :] << 4 | tokens[:, : TOKENS // 2] & 15).astype(np.uint8)
+    bits = np.packbits(brief & 1, axis=1).view(np.int64).ravel()
     return {"tokens": from_matrix(tokens), "brief": words.rows_as_binary(brief), "bits": bits}
 
 
@@ -159,8 +159,12 @@ def _finish_buckets(search: Search, cut: int, batches: Iterator[pa.RecordBatch])
 
 
 def _recurse(members: pa.RecordBatch, search: Search, cut: int) -> Iterator[pa.RecordBatch]:
-    """The rest of the recursion for whole buckets, a level at a time, on the brief tokens."""
-    briefs = words.bytes_of(members["brief"])[0].reshape(-1, TOKENS)
+    """The rest of the recursion for whole buckets, a level at a time.
+
+    It works on the brief tokens, whose chance agreements can only add candidates.
+    """
+    packed = words.bytes_of(members["brief"])[0].reshape(-1, TOKENS // 2)
+    briefs = np.hstack([packed & 15, packed >> 4])
     ids, place = np.unique(members["set_id"].to_numpy(), return_inverse=True)
     path, row = members["path"].to_numpy().view(np.uint64), np.arange(len(briefs))
     depth, pairs = members["depth"].to_numpy().copy(), [np.zeros((2, 0), np.int64)]

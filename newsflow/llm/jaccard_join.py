@@ -1,11 +1,9 @@
 """Joining documents by the Jaccard similarity of their word n-grams, and removing near duplicates.
 
 Documents with equal n-gram sets are joined once, through the lowest id. ``chosen_path`` gathers the different sets
-into groups of candidates, and within those the similarities are computed exactly, by matrix products over bounded
-tiles. Pairs are counted and reduced to spanning edges inside a tile, and never become rows.
+into groups of candidates, and ``exact_links`` settles which of those are really similar.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -16,11 +14,10 @@ from pyspark.sql import functions as F
 from newsflow.llm import chosen_path, words
 from newsflow.llm.chosen_path import Search
 from newsflow.llm.corpus import map_texts, one_per_id, stage, texts_of, without
-from newsflow.operators.graph import connected_components, stars_of
+from newsflow.llm.exact_links import links_within_groups, shingle_sets
+from newsflow.operators.graph import connected_components
 from newsflow.plans.joins import sized
-
-_SHINGLES_PER_BLOCK = 500_000
-_COLUMNS_AT_ONCE = 4096
+from newsflow.plans.staging import staged
 
 
 def similarity_classes(
@@ -40,21 +37,23 @@ def similarity_classes(
         raise ValueError("The threshold must lie in (0, 1], and the target recall in (0, 1).")
     texts = texts_of(one_per_id(documents))
     schema = f"doc_id bigint, digest binary, n_shingles bigint, {chosen_path.SKETCH_COLUMNS}"
-    sketches = stage(map_texts(texts, partial(_sketch, shingle_words), schema, size=2**18))
-    alike = (F.first(name).alias(name) for name in sketches.columns[2:])
-    sets = stage(sketches.groupBy("digest").agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies"), *alike))
+    with staged(map_texts(texts, partial(_sketch, shingle_words), schema, size=2**18)) as sketches:
+        alike = (F.first(name).alias(name) for name in sketches.columns[2:])
+        lowest, copies = F.min("doc_id").alias("set_id"), F.count("*").alias("copies")
+        sets = stage(sketches.groupBy("digest").agg(lowest, copies, *alike))
+        digests = stage(sketches.select("doc_id", "digest"))
 
     groups = stage(connected_components(chosen_path.candidate_edges(sets, search)).toDF("set_id", "group_id"))
     members = stage(sets.select("set_id", "copies", "n_shingles").join(sized(groups), "set_id"))
-    compare = partial(_compare_tiles, search.threshold, shingle_words)
-    links = stage(_tiles(members, texts, block_size).mapInArrow(compare, "set_id bigint, root bigint, partners bigint"))
+    members = stage(texts.toDF("set_id", "text").join(sized(members), "set_id"))
+    links = stage(links_within_groups(members, search.threshold, shingle_words, block_size))
 
     classes = connected_components(links.select("set_id", "root")).toDF("set_id", "root")
     linked = stage(links.groupBy("set_id").agg(F.sum("partners").alias("partners")).join(classes, "set_id"))
     verdicts = sets.join(sized(linked), "set_id", "left").selectExpr(
         "digest", "nvl(root, set_id) AS class_id", "copies - 1 + nvl(partners, 0) AS n_links"
     )
-    return sketches.select("doc_id", "digest").join(verdicts, "digest").drop("digest")
+    return digests.join(verdicts, "digest").drop("digest")
 
 
 def drop_near_duplicates(documents: DataFrame, **settings) -> DataFrame:
@@ -63,21 +62,6 @@ def drop_near_duplicates(documents: DataFrame, **settings) -> DataFrame:
     return without(documents, similarity_classes(documents, **settings).where("doc_id != class_id").select("doc_id"))
 
 
-def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingle hashes of each text, end to end, and the offsets that divide them."""
-    found = words.split_words(texts)
-    bounds = words.offsets_of(np.maximum(found.counts(), size))
-    padded = np.zeros(bounds[-1], np.uint64)
-    padded[words.ranges(bounds[:-1], found.counts())] = found.hashes()
-    shingles = words.hash_grams(padded, size)[words.window_starts(bounds, size)]
-    bounds = words.offsets_of(np.diff(bounds) - size + 1)
-    for start, end in zip(bounds, bounds[1:]):
-        shingles[start:end].sort()
-    is_new = words.differs_from_previous(shingles)
-    is_new[bounds[:-1]] = True
-    return shingles[is_new], words.offsets_of(is_new)[bounds]
-
-
 def _sketch(shingle_words: int, batch: pa.RecordBatch) -> dict:
     shingles, bounds = shingle_sets(batch["text"], shingle_words)
     digest = np.column_stack([np.add.reduceat(half, bounds[:-1]) for half in (shingles, words.mix(shingles))])
@@ -87,56 +71,3 @@ def _sketch(shingle_words: int, batch: pa.RecordBatch) -> dict:
         "n_shingles": np.diff(bounds),
         **chosen_path.sketch(shingles, bounds),
     }
-
-
-def _tiles(members: DataFrame, texts: DataFrame, block_size: int) -> DataFrame:
-    """Deal each group into bounded blocks, and gather the ``members`` of each pair of blocks into a row."""
-    room = F.greatest(F.lit(1 / block_size), F.least(F.col("n_shingles") / _SHINGLES_PER_BLOCK, F.lit(1)))
-    blocks = F.ceil(F.sum(room)).alias("blocks")
-    dealt = stage(members.join(sized(stage(members.groupBy("group_id").agg(blocks))), "group_id"))
-    member = F.struct("set_id", "copies", F.expr("sign(block - partner) AS side"), "text")
-    return (
-        texts.withColumnRenamed("doc_id", "set_id")
-        .join(sized(dealt), "set_id")
-        .withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .groupBy("group_id", F.least("block", "partner"), F.greatest("block", "partner"))
-        .agg(F.collect_list(member).alias("members"))
-        .select("members")
-    )
-
-
-def _compare_tiles(threshold: float, shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if batch.num_rows:
-            found = [_compare(tile.values, threshold, shingle_words) for tile in batch["members"]]
-            yield pa.record_batch(list(np.concatenate(found, axis=1)), ["set_id", "root", "partners"])
-
-
-def _compare(members: pa.StructArray, threshold: float, shingle_words: int) -> np.ndarray:
-    """For each linked member of a tile: its id, the lowest id that it is chained to, and its number of partners."""
-    members = members.sort(by="set_id")
-    ids, copies, side = (members.field(name).to_numpy() for name in ("set_id", "copies", "side"))
-    shingles, bounds = shingle_sets(members.field("text"), shingle_words)
-    sizes = np.diff(bounds)
-    common = _intersections(shingles, sizes)
-    linked = (common / (sizes[:, None] + sizes - common) >= threshold) & (side[:, None] == -side)
-    np.fill_diagonal(linked, False)
-    stars, roots = stars_of(np.arange(len(ids)), *np.nonzero(np.triu(linked))), ids.copy()
-    roots[stars["node"]] = ids[stars["root"]]
-    return np.stack([ids, roots, linked @ copies])[:, linked.any(axis=1)]
-
-
-def _intersections(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """How many shingles each two different sets share. Only shingles that occur twice or more become columns."""
-    order = np.argsort(shingles)
-    is_new = words.differs_from_previous(shingles[order])
-    is_shared = ~(is_new & np.append(is_new[1:], True))
-    row, column = np.repeat(np.arange(len(sizes)), sizes)[order[is_shared]], np.cumsum(is_new[is_shared]) - 1
-    common = np.zeros((len(sizes), len(sizes)))
-    for first in range(0, column.max(initial=-1) + 1, _COLUMNS_AT_ONCE):
-        start, end = np.searchsorted(column, [first, first + _COLUMNS_AT_ONCE])
-        incidence = np.zeros((len(sizes), column[end - 1] - first + 1), np.float32)
-        incidence[row[start:end], column[start:end] - first] = 1
-        common += incidence @ incidence.T
-    return common

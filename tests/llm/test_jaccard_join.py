@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from newsflow.llm import chosen_path, queries
+from newsflow.llm import chosen_path, exact_links, queries
 from newsflow.llm.chosen_path import Search
 from newsflow.llm.corpus import read_corpus
 from newsflow.llm.jaccard_join import drop_near_duplicates, similarity_classes
@@ -41,6 +41,14 @@ def test_crowds_templates_and_chains_with_tiny_buckets_and_blocks(spark, set_con
     assert_same_rows(found, plain_classes(texts))
 
 
+def test_a_crowd_of_close_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    story, tiles, compared = prose(300, "story"), exact_links._tiles, []
+    monkeypatch.setattr(exact_links, "_tiles", lambda rows: compared.append(tiles(rows).count()) or tiles(rows))
+    found = similarity_classes(documents_of(spark, [edited(story, [seed % 300], seed) for seed in range(5000)]))
+    assert_same_rows(found, [(id, 0, 4999) for id in range(5000)])
+    assert compared == [0]
+
+
 def test_pairs_right_at_the_threshold_reach_the_recall_and_those_just_under_it_are_not_linked(spark):
     def pair(seed: int, shorter: int) -> list[str]:
         return [prose(104, seed), " ".join(prose(104, seed).split()[:shorter])]
