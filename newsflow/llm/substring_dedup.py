@@ -16,7 +16,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from newsflow.llm import anchors, words
 from newsflow.llm.corpus import map_texts, one_per_id, sparse_batch, stage, text_slices, texts_of
-from newsflow.plans.staging import releasing_shuffles
 
 _SEEDS_AT_ONCE = 20_000
 # A row is either a seed on its way to the other seeds of its ``key``, or a finished match.
@@ -60,16 +59,15 @@ def _find_repeats(texts: DataFrame, min_words: int, anchor_words: int, crowd: in
         found = words.split_words(column)
         return words.hash_grams(found.hashes(), anchor_words), found.bounds
 
-    with releasing_shuffles(texts.sparkSession):
-        matches = (
-            texts.join(anchors.find_seeds(texts, hash_anchors, anchor_words, min_words, crowd), "doc_id")
-            .mapInArrow(partial(_extend_nearby, layout, anchor_words), from_arrow_schema(_ROWS))
-            .repartition("key")
-            .sortWithinPartitions("key")
-            .mapInArrow(partial(_extend_by_anchor, layout, anchor_words), from_arrow_schema(_ROWS))
-        )
-        repeats = anchors.merge_spans(matches.drop("key", "seed"), within=["source_id", "shift"])
-        return stage(repeats.selectExpr("doc_id", "start", "end", "source_id", "start + shift AS source_start"))
+    matches = (
+        texts.join(anchors.find_seeds(texts, hash_anchors, anchor_words, min_words, crowd), "doc_id")
+        .mapInArrow(partial(_extend_nearby, layout, anchor_words), from_arrow_schema(_ROWS))
+        .repartition("key")
+        .sortWithinPartitions("key")
+        .mapInArrow(partial(_extend_by_anchor, layout, anchor_words), from_arrow_schema(_ROWS))
+    )
+    repeats = anchors.merge_spans(matches.drop("key", "seed"), within=["source_id", "shift"])
+    return stage(repeats.selectExpr("doc_id", "start", "end", "source_id", "start + shift AS source_start"))
 
 
 def _extend_nearby(layout: np.dtype, anchor_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +97,11 @@ def _addressed(seeds: np.ndarray) -> pa.RecordBatch:
     split = crowded[owner]
     split["open"] = lead[:, None] == np.arange(split["open"].shape[1])
     keys = np.append(quiet["anchor"], _extensions(crowded)[owner, lead])
-    return sparse_batch(_ROWS, key=keys.view(np.int64), seed=words.rows_as_binary(np.append(quiet, split)))
+    sent = np.append(quiet, split)
+    # Words that no open window reaches are blanked, which the shuffle compresses away.
+    sent["left"] *= np.logical_or.accumulate(sent["open"][:, :0:-1], axis=1)[:, ::-1]
+    sent["right"] *= np.logical_or.accumulate(sent["open"][:, :-1], axis=1)[:, ::-1]
+    return sparse_batch(_ROWS, key=keys.view(np.int64), seed=words.rows_as_binary(sent))
 
 
 def _extend_by_anchor(
