@@ -37,7 +37,7 @@ SIGNALS = (
     Signal("word_length", "try_divide(word_chars, n_words)", 0.7, two_sided=True),
     Signal("symbols", "try_divide(n_symbols, n_words)", 0.04),
     Signal("duplicate_lines", "try_divide(n_dup_lines, n_lines)", 0.12),
-    Signal("repeated_words", "try_divide(n_repeat_words, n_words)", 0.12),
+    Signal("repeated_words", "try_divide(n_repeat_words, n_words)", 0.15),
     Signal("capitals", "try_divide(n_capitals, word_chars)", 0.06),
     Signal("digits", "try_divide(n_digits, word_chars)", 0.08),
 )
