@@ -1,7 +1,8 @@
 """Chat formatting from a declarative template, in built-in functions only.
 
 The template holds a finite-state machine over roles, which validates the order of turns, and the markers that frame
-each turn. The output is text segments with loss flags, turn by turn, so no conversation has to fit into one task.
+each turn. The output is text segments with loss flags, and a long conversation is dealt into parts, so that none has
+to fit into one task.
 """
 
 import re
@@ -14,8 +15,11 @@ from pyspark.sql import functions as F
 
 from newsflow.functions.arrays import let
 from newsflow.llm.corpus import stage, text_or_empty
+from newsflow.plans.joins import lookup, sized
+from newsflow.plans.ordering import numbered
 
 _ESCAPE = "\\"
+_ORDER = ("unnumbered", "turn", "role", "text")
 
 
 class Role(NamedTuple):
@@ -70,13 +74,13 @@ DEFAULT_TEMPLATE = Template(
 )
 
 
-def format_turns(turns: DataFrame, template: Template = DEFAULT_TEMPLATE) -> DataFrame:
-    """``(conv_id, position, role, fault, segments)`` for each row of ``turns`` (conv_id, turn, role, text).
+def format_turns(turns: DataFrame, template: Template = DEFAULT_TEMPLATE, turns_per_part: int = 1024) -> DataFrame:
+    """``(example, position, is_last, role, fault, segments)`` for each row of ``turns`` (conv_id, turn, role, text).
 
-    ``segments`` lists ``(text, loss)``: the header, the escaped text and the closing marker. ``position`` counts a
-    conversation's turns from 0. ``fault`` is null if the machine accepts the turn, and otherwise ``unknown_role``,
-    ``bad_opening``, ``bad_order``, ``repeated_turn`` or ``unfinished``. Faulty turns are formatted like the others, and
-    the machine goes on from their role, so every fault is reported.
+    ``example`` is the ``conv_id`` and the ``part`` of the conversation, and ``position`` counts its turns, both from 0.
+    ``segments`` lists ``(text, loss)``: the header, the escaped text and the closing marker. ``fault`` is null if the
+    machine accepts the turn, and otherwise ``unknown_role``, ``bad_opening``, ``bad_order``, ``repeated_turn`` or
+    ``unfinished``. Faulty turns are formatted like the others, and the machine goes on from their role.
 
     Turns are ordered by ``turn``, nulls last, and ties by role and text; repeated rows all stay. A null role or text is
     empty. The rows without a ``conv_id`` form one conversation. Other columns are ignored, and an empty table gives no
@@ -87,7 +91,7 @@ def format_turns(turns: DataFrame, template: Template = DEFAULT_TEMPLATE) -> Dat
     def is_role(quality: str) -> Column:
         return role.isin([name for name, rule in template.roles.items() if getattr(rule, quality)])
 
-    may_follow = _lookup({name: list(rule.then) for name, rule in template.roles.items()}, state)
+    may_follow = _mapped({name: list(rule.then) for name, rule in template.roles.items()}, state)
     fault = (
         F.when(~role.isin(list(template.roles)), "unknown_role")
         .when(state.isNull() & ~is_role("may_open"), "bad_opening")
@@ -95,25 +99,24 @@ def format_turns(turns: DataFrame, template: Template = DEFAULT_TEMPLATE) -> Dat
         .when(state.isNotNull() & F.col("turn").eqNullSafe(F.col("previous_turn")), "repeated_turn")
         .when(F.col("is_last") & ~is_role("may_close"), "unfinished")
     )
-    known = _lookup({name: rule.label for name, rule in template.roles.items()}, role)
+    known = _mapped({name: rule.label for name, rule in template.roles.items()}, role)
     label = F.coalesce(known, F.concat(F.lit("("), F.url_encode(role), F.lit(")")))
     segments = F.array(
         _segment(F.concat(F.lit(template.start), label, F.lit(template.after_label)), F.lit(False)),
         _segment(escape(F.col("text"), template), is_role("loss")),
         _segment(F.lit(template.end + template.after_end), is_role("loss") & F.lit(template.loss_on_end)),
     )
-    return _in_order(turns).select("conv_id", "position", "role", fault.alias("fault"), segments.alias("segments"))
+    ordered = _in_order(_in_parts(turns, turns_per_part))
+    return ordered.select("example", "position", "is_last", "role", fault.alias("fault"), segments.alias("segments"))
 
 
-def assemble(formatted: DataFrame, turns_per_part: int = 1024) -> DataFrame:
-    """Join formatted turns into training examples: ``(conv_id, part, n_faults, segments, text)``.
-
-    A conversation of over ``turns_per_part`` turns continues in further parts, numbered from 0.
-    """
-    parts = formatted.groupBy("conv_id", F.floor(F.col("position") / turns_per_part).alias("part"))
+def assemble(formatted: DataFrame) -> DataFrame:
+    """Join formatted turns into training examples ``(conv_id, part, is_last, n_faults, segments, text)``."""
     segments = F.flatten(F.sort_array(F.collect_list(F.struct("position", "segments")))["segments"])
-    gathered = parts.agg(F.count("fault").alias("n_faults"), segments.alias("segments"))
-    return gathered.withColumn("text", F.array_join("segments.text", ""))
+    gathered = formatted.groupBy("example").agg(
+        F.bool_or("is_last").alias("is_last"), F.count("fault").alias("n_faults"), segments.alias("segments")
+    )
+    return gathered.select("example.*", "*", F.array_join("segments.text", "").alias("text")).drop("example")
 
 
 def parse(text: Column, template: Template = DEFAULT_TEMPLATE) -> Column:
@@ -122,7 +125,7 @@ def parse(text: Column, template: Template = DEFAULT_TEMPLATE) -> Column:
 
     def turn(halves: Column) -> Column:
         label = F.substr(halves[0], F.lit(len(template.start) + 1))
-        role = F.coalesce(_lookup(names, label), F.try_url_decode(F.btrim(label, F.lit("()"))))
+        role = F.coalesce(_mapped(names, label), F.try_url_decode(F.btrim(label, F.lit("()"))))
         return F.struct(role.alias("role"), unescape(halves[1], template).alias("text"))
 
     framed = F.array_remove(F.split(text, re.escape(template.end + template.after_end)), "")
@@ -145,42 +148,48 @@ def _segment(text: Column, loss: Column) -> Column:
     return F.struct(text.alias("text"), loss.alias("loss"))
 
 
-def _lookup(values: Mapping[str, object], key: Column) -> Column:
+def _mapped(values: Mapping[str, object], key: Column) -> Column:
     return F.create_map(*(F.lit(item) for pair in values.items() for item in pair))[key]
 
 
-def _in_order(turns: DataFrame) -> DataFrame:
+def _in_parts(turns: DataFrame, size: int) -> DataFrame:
+    """Add ``example``. Only the turns of long conversations are numbered for that, in balanced slices."""
+    role = F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role")
+    # As a struct, a null id joins like any other.
+    key = F.struct("conv_id").alias("conversation")
+    rows = turns.select(key, F.isnull("turn").alias("unnumbered"), "turn", role, text_or_empty())
+    long = sized(stage(rows.groupBy("conversation").count().where(F.col("count") > size).drop("count")))
+    of_long = rows.join(long, "conversation", "left_semi").withColumn("copy", F.spark_partition_id())
+    ranked = numbered(of_long, ["conversation", *_ORDER, "copy"], "rank")
+    firsts = ranked.groupBy("conversation").agg(F.min("rank").alias("first"))
+    parted = lookup(ranked, firsts, "conversation", "rank").selectExpr(*rows.columns, f"(rank - first) div {size}")
+    whole = rows.join(long, "conversation", "left_anti").withColumn("part", F.lit(0))
+    return whole.union(parted).withColumn("example", F.struct("conversation.conv_id", "part"))
+
+
+def _in_order(rows: DataFrame) -> DataFrame:
     """Add ``position``, ``is_last``, and the role (``state``) and number of the previous turn.
 
-    All rows are sorted into balanced slices, so a long conversation spreads over many. Windows run within a slice, and
-    one summary row per conversation and slice carries the state across the cuts. The slices are staged because the cuts
-    come from a sample and could move if they were computed again.
+    Windows run within a part, and one summary row per part carries the machine's state across the cuts.
     """
-    role = F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role")
-    order = [F.asc_nulls_last("turn"), "role", "text"]
-    rows = turns.select("conv_id", "turn", role, text_or_empty(), F.spark_partition_id().alias("copy"))
-    sliced = stage(rows.repartitionByRange("conv_id", *order, "copy").withColumn("slice", F.spark_partition_id()))
-
-    last = F.max(F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role"))
-    summaries = sliced.groupBy("conv_id", "slice").agg(F.count("*").alias("size"), last.alias("last"))
-    across = Window.partitionBy("conv_id").orderBy("slice")
+    last = F.max(F.struct(*_ORDER[:-1]))
+    summaries = rows.groupBy("example").agg(F.count("*").alias("size"), last.alias("last"))
+    conversation = Window.partitionBy("example.conv_id")
+    across = conversation.orderBy("example.part")
     carried = summaries.select(
-        F.struct("conv_id", "slice").alias("piece"),
+        "example",
         (F.sum("size").over(across) - F.col("size")).alias("turns_before"),
-        F.sum("size").over(Window.partitionBy("conv_id")).alias("turns_in_all"),
+        F.sum("size").over(conversation).alias("turns_in_all"),
         F.lag("last").over(across).alias("entry"),
     )
-    within = Window.partitionBy("piece").orderBy(*order)
+    within = Window.partitionBy("example").orderBy(*_ORDER)
     position = F.col("turns_before") + F.row_number().over(within) - 1
-    return (
-        sliced.withColumn("piece", F.struct("conv_id", "slice"))
-        .join(carried, "piece")
-        .withColumns(
-            {
-                "position": position,
-                "is_last": position == F.col("turns_in_all") - 1,
-                "state": F.coalesce(F.lag("role").over(within), "entry.role"),
-                "previous_turn": F.coalesce(F.lag(F.struct("turn")).over(within), F.struct("entry.turn"))["turn"],
-            }
-        )
+    previous = F.coalesce(F.lag(F.struct(*_ORDER[:-1])).over(within), "entry")
+    return rows.join(carried, "example").withColumns(
+        {
+            "position": position,
+            "is_last": position == F.col("turns_in_all") - 1,
+            "state": previous["role"],
+            "previous_turn": previous["turn"],
+        }
     )

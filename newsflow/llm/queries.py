@@ -106,28 +106,30 @@ def token_round_trip(documents: DataFrame, folder: str) -> DataFrame:
 def chat_round_trip(turns: DataFrame) -> DataFrame:
     """Format ``turns`` and describe each conversation from the output alone, to show that nothing was lost.
 
-    A digest cannot be computed in pieces, so this last step needs each conversation's parts in one row.
+    A digest cannot be computed in pieces, so the texts of a conversation of several parts must meet in one row.
     """
-    learned = F.array_join(F.filter("segments", lambda segment: segment["loss"])["text"], "")
+
+    def digests(transcript: Column, learned: Column) -> Column:
+        return F.struct(
+            F.sha2(transcript, 256).alias("turns_sha256"),
+            F.length(learned).cast("bigint").alias("loss_chars"),
+            F.sha2(learned, 256).alias("loss_sha256"),
+        )
+
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    parts = (
-        chat.assemble(chat.format_turns(turns))
-        .withColumn("turns", chat.parse(F.col("text")))
-        .withColumns({"transcript": F.array_join(lines, ""), "learned": chat.unescape(learned)})
-    )
-    whole = parts.groupBy("conv_id").agg(
+    transcript = F.array_join(lines, "")
+    learned = chat.unescape(F.array_join(F.filter("segments", lambda segment: segment["loss"])["text"], ""))
+    is_whole = F.expr("part = 0 AND is_last")
+    piece = F.when(~is_whole, F.struct("part", transcript.alias("transcript"), learned.alias("learned")))
+    parts = chat.assemble(chat.format_turns(turns)).withColumn("turns", chat.parse(F.col("text")))
+    conversations = parts.groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),
-        F.sort_array(F.collect_list(F.struct("part", "transcript", "learned"))).alias("parts"),
+        F.max(F.when(is_whole, digests(transcript, learned))).alias("digests"),
+        F.sort_array(F.collect_list(piece)).alias("pieces"),
         F.sum(F.length("text")).alias("formatted_chars"),
         F.sum("n_faults").alias("n_faults"),
     )
-    return whole.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("parts.transcript", ""), 256).alias("turns_sha256"),
-        F.length(F.array_join("parts.learned", "")).cast("bigint").alias("loss_chars"),
-        F.sha2(F.array_join("parts.learned", ""), 256).alias("loss_sha256"),
-        "formatted_chars",
-        (F.col("n_faults") == 0).alias("valid"),
-        "n_faults",
+    of_pieces = digests(F.array_join("pieces.transcript", ""), F.array_join("pieces.learned", ""))
+    return conversations.withColumn("digests", F.coalesce("digests", of_pieces)).selectExpr(
+        "conv_id", "n_turns", "digests.*", "formatted_chars", "n_faults = 0 AS valid", "n_faults"
     )

@@ -58,7 +58,7 @@ def test_the_machine_names_every_fault(spark):
     }
     rows = [(id, 10 * turn, role, "") for id, roles in enumerate(cases) for turn, role in enumerate(roles.split())]
     rows += [(9, 0, "user", ""), (9, 1, "assistant", ""), (9, 1, "user", ""), (9, 2, "assistant", "")]
-    faults = [row.fault for row in chat.format_turns(turns_of(spark, rows)).orderBy("conv_id", "position").collect()]
+    faults = [row.fault for row in chat.format_turns(turns_of(spark, rows)).orderBy("example", "position").collect()]
     assert faults == [*sum(cases.values(), []), None, None, "repeated_turn", None]
 
 
