@@ -18,14 +18,24 @@ from newsflow.llm import words
 from newsflow.llm.corpus import LEAN_SETTINGS, map_texts, stage
 from newsflow.plans.staging import staged, with_settings
 
-# From texts: the hash of the gram at each symbol, with all texts laid end to end, and the offsets that divide them.
-GramHasher = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+_SYMBOLS_AT_ONCE = 2**16
 
 # Anchors are the largest shuffle, so a position, both leads and the crowded flag travel as digits of one number.
 _MAX_GRAMS = 2**12
 _PLACE_DIGITS = (2**32, _MAX_GRAMS, _MAX_GRAMS, 2)
 
 
+class Alphabet(NamedTuple):
+    """``symbols_of`` gives texts' symbols end to end and the offsets that divide them.
+
+    ``hash_grams`` gives the hash of the ``gram`` symbols from each position.
+    """
+
+    symbols_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+    hash_grams: Callable[[np.ndarray], np.ndarray]
+    gram: int
+
+
 class Seeds(NamedTuple):
     """Occurrences of shared anchors, each at ``position`` in the text of ``row``.
 
@@ -40,28 +50,39 @@ class Seeds(NamedTuple):
     crowded: np.ndarray
 
 
-def find_seeds(texts: DataFrame, hash_grams: GramHasher, gram: int, window: int, crowd: int) -> DataFrame:
+def find_seeds(texts: DataFrame, alphabet: Alphabet, window: int, crowd: int) -> DataFrame:
     """``(doc_id, seeds)`` for the texts that hold an anchor found twice or more. ``read_seeds`` unpacks the lists."""
-    if not 0 < window - gram < _MAX_GRAMS:
+    if not 0 < window - alphabet.gram < _MAX_GRAMS:
         raise ValueError(f"A repeat must be 1 to {_MAX_GRAMS - 1} symbols longer than its anchor.")
 
     def anchors_of(batch: pa.RecordBatch) -> dict:
-        hashes, bounds = hash_grams(batch["text"])
-        at, least_lead, most_lead = winnow(hashes, bounds, gram, window)
+        symbols, bounds = alphabet.symbols_of(batch["text"])
+        found = []
+        for first in range(0, len(symbols) + 1, _SYMBOLS_AT_ONCE):
+            strip = symbols[first : first + _SYMBOLS_AT_ONCE + window - 1]
+            hashes = alphabet.hash_grams(strip)
+            at, *leads = winnow(hashes, np.clip(bounds - first, 0, len(strip)), alphabet.gram, window)
+            found.append((hashes[at], first + at, *leads))
+        anchor, at, *leads = map(np.concatenate, zip(*found))
         row = np.searchsorted(bounds, at, "right") - 1
-        place = np.ravel_multi_index((at - bounds[row], least_lead, most_lead, 0), _PLACE_DIGITS)
-        return {"anchor": hashes[at].view(np.int64), "doc_id": batch["doc_id"].take(row), "place": place}
+        place = np.ravel_multi_index((at - bounds[row], *leads, 0), _PLACE_DIGITS)
+        return {"anchor": anchor.view(np.int64), "doc_id": batch["doc_id"].take(row), "place": place}
 
     # Both sides of the join are staged, so they are plain shuffles, whose hot keys adaptive execution splits.
     with (
         with_settings(texts.sparkSession, LEAN_SETTINGS),
-        staged(map_texts(texts, anchors_of, "anchor bigint, doc_id bigint, place bigint", 2**17)) as anchors,
+        staged(map_texts(texts, anchors_of, "anchor bigint, doc_id bigint, place bigint")) as anchors,
         staged(anchors.groupBy("anchor").count().where("count > 1")) as shared,
     ):
         seed = F.col("place") + (F.col("count") > crowd).cast("int")
         return stage(anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list(seed).alias("seeds")))
 
 
+def seeded(texts: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The texts that have seeds, with those. The fixed order makes a repeated task settle and send the same rows."""
+    return texts.join(seeds, "doc_id").sortWithinPartitions("doc_id")
+
+
 def winnow(hashes: np.ndarray, bounds: np.ndarray, gram: int, window: int) -> tuple[np.ndarray, ...]:
     """The positions of all windows' anchors, each with the least and the most lead of its windows. Ties go left."""
     least = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64)

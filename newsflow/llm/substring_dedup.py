@@ -55,12 +55,9 @@ def _find_repeats(texts: DataFrame, min_words: int, anchor_words: int, crowd: in
     # ``open[lead]`` says that the window starting ``lead`` words before the anchor has yet to find a match.
     layout = np.dtype([*scalars, ("open", "?", (flank + 1,)), ("left", "u8", (flank,)), ("right", "u8", (flank,))])
 
-    def hash_anchors(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        found = words.split_words(column)
-        return words.hash_grams(found.hashes(), anchor_words), found.bounds
-
+    alphabet = anchors.Alphabet(_hashed_words, partial(words.hash_grams, size=anchor_words), anchor_words)
     matches = (
-        texts.join(anchors.find_seeds(texts, hash_anchors, anchor_words, min_words, crowd), "doc_id")
+        anchors.seeded(texts, anchors.find_seeds(texts, alphabet, min_words, crowd))
         .mapInArrow(partial(_extend_nearby, layout, anchor_words), from_arrow_schema(_ROWS))
         .repartition("key")
         .sortWithinPartitions("key")
@@ -70,14 +67,18 @@ def _find_repeats(texts: DataFrame, min_words: int, anchor_words: int, crowd: in
     return stage(repeats.selectExpr("doc_id", "start", "end", "source_id", "start + shift AS source_start"))
 
 
+def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    found = words.split_words(texts)
+    return found.hashes(), found.bounds
+
+
 def _extend_nearby(layout: np.dtype, anchor_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Match seeds before the shuffle as well, so that of a passage's many copies only one per slice travels."""
     for batch in text_slices(batches):
-        found = words.split_words(batch["text"])
-        hashes = found.hashes()
+        hashes, bounds = _hashed_words(batch["text"])
         grams = words.hash_grams(hashes, anchor_words)
         for places in anchors.read_seeds(batch["seeds"], _SEEDS_AT_ONCE):
-            first, end = found.bounds[places.row, None], found.bounds[places.row + 1, None]
+            first, end = bounds[places.row, None], bounds[places.row + 1, None]
             at, leads = first + places.position[:, None], np.arange(layout["open"].shape[0])
             seeds = np.zeros(len(at), layout)
             seeds["anchor"], seeds["crowded"] = grams[at[:, 0]], places.crowded
@@ -122,7 +123,7 @@ def _extend_by_anchor(
 
 
 def _extensions(seeds: np.ndarray) -> np.ndarray:
-    """Labels by lead: two seeds share one if they agree for ``lead`` words leftward and the rest of a flank rightward."""
+    """Labels by lead. Two seeds share one if they agree for ``lead`` words left and the rest of a flank right."""
     left, right = [seeds["anchor"]], [~seeds["anchor"]]
     for step in range(seeds["left"].shape[1]):
         left.append(words.mix(left[-1]) + seeds["left"][:, step])

@@ -4,11 +4,16 @@ The array holds the suffixes that start at shared anchors, which is enough to fi
 task sorts its suffixes and sends them as front-coded runs, one per bucket of leading bytes. A loser tree merges a
 bucket's runs and yields the common prefixes of neighbours on the way. Those, with the few bytes before each suffix,
 tell exactly which strings are equal: hashes only decide where suffixes meet.
+
+With very many buckets, runs would shrink to single suffixes. The exchange therefore has as many levels as it takes to
+split each sorted sequence at most ``fan_out`` ways: a level merges its runs and splits them into finer buckets.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,44 +27,50 @@ from newsflow.llm import anchors, suffix_runs, words
 from newsflow.llm.corpus import map_texts, one_per_id, sparse_batch, stage, text_slices, texts_of
 from newsflow.plans.staging import task_count
 
-_BUCKETS_PER_TASK = 2
 # A row is either a run on its way to its ``bucket``, or a finished span to remove.
 _ROWS = pa.schema({**dict.fromkeys(("bucket", "size", "doc_id", "start", "end"), pa.int64()), "run": pa.binary()})
 
 
+class _Shape(NamedTuple):
+    """Suffixes are cut to ``depth`` bytes and bucketed by their first ``head``. A task holds about ``run_size``."""
+
+    depth: int
+    head: int
+    run_size: int
+
+    @property
+    def entry(self) -> np.dtype:
+        """What goes with a suffix: its place, its prefix ``shared`` with the previous one, and its seed's windows."""
+        leads = [("least_lead", "i2"), ("most_lead", "i2"), ("before", "u1", (self.depth - self.head,))]
+        return np.dtype([("doc_id", "i8"), ("position", "i4"), ("shared", "i2"), ("crowded", "?"), *leads])
+
+
 def remove_repeated_bytes(
-    documents: DataFrame, min_bytes: int = 100, anchor_bytes: int = 32, run_size: int = 50_000, crowd: int = 1000
+    documents: DataFrame,
+    min_bytes: int = 100,
+    anchor_bytes: int = 32,
+    run_size: int = 50_000,
+    fan_out: int = 512,
+    crowd: int = 1000,
 ) -> DataFrame:
     """Remove each byte in a string of ``min_bytes`` that also starts earlier, in a lower doc_id or the same text.
 
     Returns ``(doc_id, n_bytes, spans, kept, text)``: the maximal removed spans of the UTF-8 text, end exclusive, the
     bytes that stay, and those as text with U+FFFD for a character that was cut. Strings are judged on the input and
-    never cross documents. The other settings shape the work, not the result; a task holds about ``run_size`` suffixes.
+    never cross documents. The other settings shape the work, not the result.
 
     Ids are made unique by ``one_per_id``. A null text is empty, and a text shorter than ``min_bytes`` loses nothing.
     Other columns are ignored, and an empty table gives no rows.
     """
     if anchor_bytes <= 0 or anchor_bytes % 8:
         raise ValueError("anchor_bytes must be a positive multiple of 8.")
-    spark, texts = documents.sparkSession, texts_of(one_per_id(documents))
-    leads = [("least_lead", "i2"), ("most_lead", "i2"), ("before", "u1", (max(min_bytes - anchor_bytes, 0),))]
-    layout = np.dtype([("doc_id", "i8"), ("position", "i4"), ("shared", "i2"), ("crowded", "?"), *leads])
 
-    def hash_anchors(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data, offsets = words.bytes_of(column)
-        return words.hash_grams(words.eight_bytes_at(data).copy(), anchor_bytes // 8, step=8), offsets
+    def hash_anchors(data: np.ndarray) -> np.ndarray:
+        return words.hash_grams(words.eight_bytes_at(data).copy(), anchor_bytes // 8, step=8)
 
-    seeds = anchors.find_seeds(texts, hash_anchors, anchor_bytes, min_bytes, crowd)
-    suffixes = seeds.agg(F.sum(F.size("seeds"))).first()[0] or 0
-    tasks = max(2 * suffixes // (run_size * _BUCKETS_PER_TASK), task_count(spark))
-    buckets = tasks * _BUCKETS_PER_TASK
-    repeats = (
-        texts.join(seeds, "doc_id")
-        .mapInArrow(partial(_sort_into_runs, layout, min_bytes, run_size, buckets), from_arrow_schema(_ROWS))
-        .repartitionById(tasks, F.pmod("bucket", F.lit(tasks)).cast("int"))
-        .sortWithinPartitions("bucket")
-        .mapInArrow(partial(_merge_buckets, layout, min_bytes, run_size), from_arrow_schema(_ROWS))
-    )
+    texts = texts_of(one_per_id(documents))
+    seeds = anchors.find_seeds(texts, anchors.Alphabet(words.bytes_of, hash_anchors, anchor_bytes), min_bytes, crowd)
+    repeats = _merge_sort(texts, seeds, _Shape(min_bytes, anchor_bytes, run_size), fan_out)
     united = anchors.merge_spans(repeats.select("doc_id", "start", "end")).groupBy("doc_id")
     spans = stage(united.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")))
     marked = texts.join(spans, "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array()))
@@ -67,31 +78,40 @@ def remove_repeated_bytes(
     return map_texts(marked, _cut, schema).withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
 
-def _sort_into_runs(
-    layout: np.dtype, depth: int, run_size: int, buckets: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _merge_sort(texts: DataFrame, seeds: DataFrame, shape: _Shape, fan_out: int) -> DataFrame:
+    """Sort the suffixes at ``seeds`` across the cluster, and return the repeated spans that show on the way."""
+    suffixes = seeds.agg(F.sum(F.size("seeds"))).first()[0] or 0
+    tasks = max(2 * suffixes // shape.run_size, task_count(texts.sparkSession))
+    levels = math.ceil(math.log(tasks, fan_out)) or 1
+    ways = math.ceil(tasks ** (1 / levels))
+    rows = anchors.seeded(texts, seeds).mapInArrow(partial(_sort_into_runs, shape, ways), from_arrow_schema(_ROWS))
+    for level in range(1, levels + 1):
+        # Before the last level, a bucket is shared by several tasks, each taking the runs of some of the senders.
+        sender = F.expr(f"spark_partition_id() div {ways ** (level - 1)}")
+        task = F.pmod(F.col("bucket") + sender * ways**level, F.lit(ways**levels))
+        routed = rows.withColumn("task", task.cast("int")).repartitionById(ways**levels, "task").drop("task")
+        merge = partial(_merge_bucket, shape, ways ** (level + 1) if level < levels else None)
+        rows = routed.sortWithinPartitions("run").mapInArrow(merge, from_arrow_schema(_ROWS))
+    return rows
+
+
+def _sort_into_runs(shape: _Shape, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeats within a run are settled here, so that of a passage's many copies only one per run travels."""
-    anchor_bytes = depth - layout["before"].shape[0]
-    for suffixes, entries in _gather_suffixes(layout, depth, run_size, batches):
+    for suffixes, entries in _gather_suffixes(shape, batches):
         order = suffix_runs.sort_order(suffixes)
         suffixes, entries = suffixes[order], entries[order]
         entries["shared"] = suffix_runs.common_prefixes(suffixes)
-        spans, unsettled = _find_repeats(entries, depth)
+        spans, unsettled = _find_repeats(entries, shape.depth)
         yield spans
         suffixes, entries = _split_crowded(suffixes[unsettled], entries[unsettled])
-        starts = np.arange(len(entries)) * depth
-        heads = words.hash_spans(suffixes.ravel(), starts, starts + np.where(entries["crowded"], depth, anchor_bytes))
-        bucket = (heads % np.uint64(buckets)).astype(np.int64)
         order = suffix_runs.sort_order(suffixes)
-        order = order[np.argsort(bucket[order], kind="stable")]
-        yield _encode_runs(suffixes[order], entries[order], bucket[order])
+        yield _split_into_runs(suffixes[order], entries[order], shape, buckets)
 
 
-def _gather_suffixes(
-    layout: np.dtype, depth: int, run_size: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[tuple[np.ndarray, ...]]:
-    """About ``run_size`` suffixes at a time, cut to ``depth``, with their entries. Bytes of no window are blanked."""
-    reach, held, count = layout["before"].shape[0], [], 0
+def _gather_suffixes(shape: _Shape, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """A run's worth of suffixes at a time, with their entries. Bytes that belong to no window are blanked."""
+    depth, layout, run_size = shape.depth, shape.entry, shape.run_size
+    reach, held, count = depth - shape.head, [], 0
     for batch in text_slices(batches):
         data, offsets = words.bytes_of(batch["text"])
         surroundings = sliding_window_view(np.pad(data, (reach, depth)), reach + depth)
@@ -124,9 +144,14 @@ def _split_crowded(suffixes: np.ndarray, entries: np.ndarray) -> tuple[np.ndarra
     return np.vstack([suffixes[~crowded], windows[owner, reach - lead]]), np.append(entries[~crowded], split)
 
 
-def _encode_runs(suffixes: np.ndarray, entries: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
-    """One compressed run per bucket, its entries and then its front-coded suffixes, from rows sorted that way."""
-    opens_run, depth = words.differs_from_previous(bucket), suffixes.shape[1]
+def _split_into_runs(suffixes: np.ndarray, entries: np.ndarray, shape: _Shape, buckets: int) -> pa.RecordBatch:
+    """Deal sorted suffixes into one compressed run per bucket: its entries, and then its front-coded suffixes."""
+    depth, starts = shape.depth, np.arange(len(entries)) * shape.depth
+    heads = words.hash_spans(suffixes.ravel(), starts, starts + np.where(entries["crowded"], depth, shape.head))
+    bucket = (heads % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    suffixes, entries, bucket = suffixes[order], entries[order], bucket[order]
+    opens_run = words.differs_from_previous(bucket)
     bounds = np.append(np.flatnonzero(opens_run), len(bucket))
     entries["shared"] = np.where(opens_run, 0, suffix_runs.common_prefixes(suffixes))
     tails, ends = suffix_runs.front_code(suffixes, entries["shared"]), words.offsets_of(depth - entries["shared"])
@@ -135,25 +160,33 @@ def _encode_runs(suffixes: np.ndarray, entries: np.ndarray, bucket: np.ndarray)
     return sparse_batch(_ROWS, bucket=bucket[opens_run], size=np.diff(bounds), run=runs)
 
 
-def _merge_buckets(
-    layout: np.dtype, depth: int, run_size: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Merge the runs of each bucket. A bucket of over ``run_size`` suffixes is merged in steps."""
+def _merge_bucket(shape: _Shape, buckets: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge the runs of one bucket, a bounded number of suffixes at a time.
+
+    Those that still stand for a first occurrence go on to finer ``buckets``, or at the last level into the next merge.
+    """
     held, count = [], 0
+
+    def settle(is_final: bool) -> Iterator[pa.RecordBatch]:
+        suffixes, entries = _merge(held, shape.entry, shape.depth)
+        spans, unsettled = _find_repeats(entries, shape.depth)
+        yield spans
+        held.clear()
+        if buckets:
+            yield _split_into_runs(suffixes[unsettled], entries[unsettled], shape, buckets)
+        elif not is_final:
+            held.extend(_split_into_runs(suffixes[unsettled], entries[unsettled], shape, 1).to_pylist())
+
     for batch in batches:
         yield pa.record_batch(batch.filter(batch["run"].is_null()).columns, schema=_ROWS)
-        for run in batch.filter(batch["run"].is_valid()).to_pylist():
-            if held and (count >= run_size or run["bucket"] != held[0]["bucket"]):
-                suffixes, entries = _merge(held, layout, depth)
-                spans, unsettled = _find_repeats(entries, depth)
-                yield spans
-                unsettled &= run["bucket"] == held[0]["bucket"]
-                rest = _encode_runs(suffixes[unsettled], entries[unsettled], np.full(unsettled.sum(), run["bucket"]))
-                held, count = rest.to_pylist(), 0
+        for run in batch.select(["size", "run"]).drop_null().to_pylist():
+            if count >= shape.run_size:
+                yield from settle(is_final=False)
+                count = 0
             held.append(run)
             count += run["size"]
     if held:
-        yield _find_repeats(_merge(held, layout, depth)[1], depth)[0]
+        yield from settle(is_final=True)
 
 
 def _merge(runs: list[dict], layout: np.dtype, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -196,7 +229,7 @@ def _find_repeats(entries: np.ndarray, depth: int) -> tuple[pa.RecordBatch, np.n
     hit = repeats > 0
     doc_id, position = entries["doc_id"][hit], entries["position"][hit].astype(np.int64)
     start, end = position - farthest[hit], position - nearest[hit] + depth
-    spans = sparse_batch(_ROWS, bucket=doc_id ^ position, doc_id=doc_id, start=start, end=end)
+    spans = sparse_batch(_ROWS, bucket=(doc_id ^ position) % 2**31, doc_id=doc_id, start=start, end=end)
     return spans, repeats <= entries["most_lead"] - entries["least_lead"]
 
 

@@ -46,14 +46,17 @@ def merge_runs(runs: Sequence[Run]) -> Iterator[tuple[int, bytes, int]]:
     """
     size = len(runs)
     heads, shared = map(list, zip(*(next(run, _EXHAUSTED) for run in runs)))
+    width = max(map(len, heads))
 
     def play(one: int, other: int) -> tuple[int, int]:
         known = shared[one]
         if known != shared[other] or known < 0:
             return (one, other) if known > shared[other] else (other, one)
+        if known < width and heads[one][known] != heads[other][known]:
+            return (one, other) if heads[one][known] < heads[other][known] else (other, one)
         rest, other_rest = int.from_bytes(heads[one][known:]), int.from_bytes(heads[other][known:])
         winner, loser = (one, other) if rest <= other_rest else (other, one)
-        shared[loser] = len(heads[one]) - ((rest ^ other_rest).bit_length() + 7) // 8
+        shared[loser] = width - ((rest ^ other_rest).bit_length() + 7) // 8
         return winner, loser
 
     winners, losers = [0] * size + list(range(size)), [0] * size

@@ -84,10 +84,10 @@ def test_words_are_removed_exactly_however_anchors_are_split(spark, small_batche
     assert_same_rows(words_left(cleaned), plain_words(texts, 14))
 
 
-@pytest.mark.parametrize("crowd", [1, 20, 10**6])
-def test_bytes_are_removed_exactly_however_runs_are_split(spark, small_batches, crowd):
+@pytest.mark.parametrize(("crowd", "fan_out"), [(1, 512), (20, 3), (10**6, 512)])
+def test_bytes_are_removed_exactly_however_runs_are_split(spark, small_batches, crowd, fan_out):
     texts = tangled(["\x00", "é"], crowd)
-    cleaned = remove_repeated_bytes(documents_of(spark, texts), min_bytes=21, anchor_bytes=8, run_size=30, crowd=crowd)
+    cleaned = remove_repeated_bytes(documents_of(spark, texts), 21, 8, run_size=200, fan_out=fan_out, crowd=crowd)
     assert_same_rows(cleaned.selectExpr("doc_id", "n_bytes", "size(spans)", "kept"), plain_bytes(texts, 21))
 
 
