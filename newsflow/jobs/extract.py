@@ -12,7 +12,7 @@ from newsflow.operators.feeds import ENTRY_ORDER, first_sightings, sightings
 from newsflow.operators.messages import encode
 from newsflow.operators.pages import attach_content, poll_feeds
 from newsflow.plans.joins import absent_from
-from newsflow.plans.ordering import numbered
+from newsflow.plans.ordering import numbered_up_to
 from newsflow.plans.staging import materialize
 from newsflow.rules import BODY_CLASS
 from newsflow.sources.keys import KeySet
@@ -34,11 +34,10 @@ def publish_new_articles(
     The outbox is its own record of seen links, so a link is fetched and published once however often this runs, and
     a failed fetch is not tried again.
     """
-    last_seq = outbox.highest("seq")
     new = _unseen(materialize(first_sightings(polls, formats)), outbox, "link")
-    entries = numbered(new, ENTRY_ORDER, "seq", start=last_seq + 1)
+    entries, last_seq = numbered_up_to(new, ENTRY_ORDER, "seq", start=outbox.highest("seq") + 1)
     messages = encode(attach_content(entries, fetcher, css_class)).withColumnRenamed("polled_at", "sent_at")
-    outbox.append(messages, highest=last_seq + entries.count())
+    outbox.append(messages, highest=last_seq)
 
 
 def forward_messages(outbox: Table, send: Callable[[DataFrame], None], destination: str) -> None:
@@ -91,9 +90,9 @@ def crawl(
             return
         listed = sightings(polls.read_last_batch("crawl"), formats).select(F.col("link").alias("url")).distinct()
         wanted = materialize(listed if seen is None else listed.join(seen.select("url").distinct(), "url", "left_anti"))
-        last_id = responses.highest("fetch_id")
-        pages = numbered(fetcher(_unseen(wanted, responses, "url")), ["fetched_at", "url"], "fetch_id", last_id + 1)
-        responses.append(pages, batch, highest=last_id + pages.count())
+        pages, first_id = fetcher(_unseen(wanted, responses, "url")), responses.highest("fetch_id") + 1
+        pages, last_id = numbered_up_to(pages, ["fetched_at", "url"], "fetch_id", first_id)
+        responses.append(pages, batch, highest=last_id)
 
     fetch_listed_pages()
     last_poll = polls.highest("poll_id")

@@ -64,8 +64,8 @@ def reclassify(store: Table, index: Table, lexicon: Lexicon) -> DataFrame:
     if not changes.isEmpty():
         doc = F.col("doc").withField("category", F.coalesce("new_category", "doc.category"))
         ids, category = changes.select("id"), F.coalesce("new_category", "category")
-        index.rewrite(ids, lambda rows: lookup(rows, changes, "id", "index_id", "left").withColumn("doc", doc))
-        store.rewrite(ids, lambda rows: rows.join(sized(changes), "id", "left").withColumn("category", category))
+        index.rewrite(ids, lambda rows, _: lookup(rows, changes, "id", "index_id", "left").withColumn("doc", doc))
+        store.rewrite(ids, lambda rows, _: rows.join(sized(changes), "id", "left").withColumn("category", category))
     counts = documents.where(F.col("doc").isNotNull()).groupBy("id").agg(F.count("*").alias("docs_updated"))
     return changes.select("id").join(counts, "id", "left").fillna(0, ["docs_updated"])
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from newsflow.functions.vectors import is_full_vector
 from newsflow.plans.joins import first_claims
-from newsflow.plans.ordering import numbered
+from newsflow.plans.ordering import numbered_up_to
 from newsflow.plans.ranking import last_per
 from newsflow.rules import EMBEDDING_SIZE, STORE_LIMITS
 
@@ -33,8 +33,7 @@ def new_urls(checked: DataFrame, store: DataFrame) -> DataFrame:
 
 def with_new_ids(rows: DataFrame, after: int, order: Sequence[str] = ("seq",)) -> tuple[DataFrame, int]:
     """Give ``rows`` the consecutive ids that follow ``after``, rising with ``order``. Also returns the last one."""
-    with_ids = numbered(rows, order, "id", start=after + 1)
-    return with_ids, after + with_ids.count()
+    return numbered_up_to(rows, order, "id", start=after + 1)
 
 
 def shadowed_ids(store: DataFrame) -> DataFrame:

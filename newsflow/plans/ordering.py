@@ -23,22 +23,28 @@ def in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
     """Add consecutive numbers from ``start`` that follow ``order``."""
+    return numbered_up_to(rows, order, name, start)[0]
+
+
+def numbered_up_to(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> tuple[DataFrame, int]:
+    """``numbered`` rows, and the last number that was given out."""
     sliced = in_slices(rows, order)
-    number = _total_before_slice(sliced, F.count("*")) + F.col("position") + start
-    return sliced.select(*rows.columns, number.alias(name))
+    before, count = _total_before_slice(sliced, F.count("*"))
+    return sliced.select(*rows.columns, (before + F.col("position") + start).alias(name)), start + count - 1
 
 
 def running_total(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the sum of the whole numbers in ``value`` over all rows up to and including this one in ``order``."""
     sliced = in_slices(rows, order)
     so_far = Window.partitionBy("slice").orderBy("position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = _total_before_slice(sliced, F.sum(value)) + F.sum(value).over(so_far)
+    total = _total_before_slice(sliced, F.sum(value))[0] + F.sum(value).over(so_far)
     # One slice per task; hashing the slice numbers would give some tasks several and others none.
     return sliced.repartitionById(task_count(rows.sparkSession), "slice").select(*rows.columns, total.alias(name))
 
 
-def _total_before_slice(sliced: DataFrame, total: Column) -> Column:
+def _total_before_slice(sliced: DataFrame, total: Column) -> tuple[Column, int]:
+    """The ``total`` over the slices before a row's own, and over all slices."""
     # One number per shuffle partition, whatever the size of the table.
     totals = dict(sliced.groupBy("slice").agg(total).collect())
     before = accumulate((totals.get(number) or 0 for number in range(max(totals, default=0))), initial=0)
-    return F.expr(f"array({', '.join(f'{value}L' for value in before)})[slice]")
+    return F.expr(f"array({', '.join(f'{value}L' for value in before)})[slice]"), sum(filter(None, totals.values()))

@@ -7,6 +7,7 @@ from newsflow.plans.staging import materialize, with_settings
 from newsflow.sources.table import Batch, Table
 
 _WRITER = "keys up to version"
+_MOST_UNSAVED_WRITES = 3
 _MOST_PUSHED_KEYS = 1000
 _MOST_SMALL_PARTS = 16
 
@@ -26,8 +27,8 @@ class KeySet:
 
     def near(self, batch: DataFrame) -> DataFrame:
         """Keys of the set, among them all that the staged ``batch`` has. They may repeat."""
-        # The latest write is read where it lies, so a table that is loaded only once never pays for a set.
-        if self._table.version().number > self._saved_version() + 1 or self._is_outdated():
+        # The last few writes are read where they lie, which is cheaper than saving keys after every one.
+        if self._table.version().number > self._saved_version() + _MOST_UNSAVED_WRITES or self._is_outdated():
             self.catch_up()
         latest = self._table.written_since(self._saved_version()).select(self._column)
         if not self.saved.version().parts:

@@ -44,7 +44,7 @@ def test_a_load_opens_no_older_file_of_any_sink(spark, tmp_path):
     work = Workspace(spark, write_dataset(tmp_path, **data, landing_files=[landing_file("20240102_title_3.json")]))
     sinks = work.copy_sinks(64)
     older = files_of(sinks.store) | files_of(sinks.index) | files_of(sinks.landing)
-    for number in (10, 11):
+    for number in (10, 11, 12, 13):
         ingest.ingest(messages(spark, number), MODELS, sinks)
     # Damaged on purpose: reading any of them would now fail the load.
     for file in older:
@@ -52,7 +52,7 @@ def test_a_load_opens_no_older_file_of_any_sink(spark, tmp_path):
 
     reopened = ingest.Sinks(*map(work.table, (layouts.JOURNAL, layouts.STORE, layouts.INDEX, layouts.LANDING)), 64)
     outcomes = ingest.ingest(messages(spark, 2, 3, 11), MODELS, reopened)
-    assert_same_rows(outcomes.select("seq", "id", "landed"), [(2, None, True), (3, 43, False)])
+    assert_same_rows(outcomes.select("seq", "id", "landed"), [(2, None, True), (3, 45, False)])
 
 
 def test_a_small_batch_reads_a_small_share_of_the_saved_keys(spark, tmp_path, monkeypatch):
