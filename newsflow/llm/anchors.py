@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsflow.llm import words
-from newsflow.llm.corpus import LEAN_SETTINGS, map_texts, stage
-from newsflow.plans.staging import staged, with_settings
+from newsflow.llm.corpus import map_texts, stage, stage_briefly
 
 _SYMBOLS_AT_ONCE = 2**16
 
@@ -70,9 +69,8 @@ def find_seeds(texts: DataFrame, alphabet: Alphabet, window: int, crowd: int) ->
 
     # Both sides of the join are staged, so they are plain shuffles, whose hot keys adaptive execution splits.
     with (
-        with_settings(texts.sparkSession, LEAN_SETTINGS),
-        staged(map_texts(texts, anchors_of, "anchor bigint, doc_id bigint, place bigint")) as anchors,
-        staged(anchors.groupBy("anchor").count().where("count > 1")) as shared,
+        stage_briefly(map_texts(texts, anchors_of, "anchor bigint, doc_id bigint, place bigint")) as anchors,
+        stage_briefly(anchors.groupBy("anchor").count().where("count > 1")) as shared,
     ):
         seed = F.col("place") + (F.col("count") > crowd).cast("int")
         return stage(anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list(seed).alias("seeds")))

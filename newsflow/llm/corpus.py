@@ -2,6 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsflow.plans.joins import sized
-from newsflow.plans.staging import with_settings, write_out
+from newsflow.plans.staging import staged, with_settings, write_out
 from newsflow.sources.dataset import read_parquet, table_path
 
 CORPUS_TABLES = {
@@ -22,7 +23,7 @@ CORPUS_TABLES = {
 }
 WORD = r"[^\x20\x09-\x0D]+"
 _SLICE_BYTES = 2**20
-LEAN_SETTINGS = {
+_LEAN_SETTINGS = {
     # Local disks then hold the shuffles of one step at a time, instead of until some later garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
@@ -64,10 +65,17 @@ def without(documents: DataFrame, ids: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Write ``rows`` as Parquet to the shared folder and read them from there, safe from the loss of any executor."""
-    with with_settings(rows.sparkSession, LEAN_SETTINGS):
+    with with_settings(rows.sparkSession, _LEAN_SETTINGS):
         return write_out(rows)
 
 
+@contextmanager
+def stage_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """As ``stage``, for large rows that are needed only within a ``with`` block."""
+    with with_settings(rows.sparkSession, _LEAN_SETTINGS), staged(rows) as written:
+        yield written
+
+
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of bounded size together with its class, so that executors need no copy of this package."""
     return spark.sparkContext.broadcast(_WithCode(cloudpickle.dumps(value)))

@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from newsflow.llm import chosen_path, words
 from newsflow.llm.chosen_path import Search
-from newsflow.llm.corpus import map_texts, one_per_id, stage, texts_of, without
+from newsflow.llm.corpus import map_texts, one_per_id, stage, stage_briefly, texts_of, without
 from newsflow.llm.exact_links import links_within_groups, shingle_sets
 from newsflow.operators.graph import connected_components
 from newsflow.plans.joins import sized
-from newsflow.plans.staging import staged
 
 
 def similarity_classes(
@@ -37,7 +36,7 @@ def similarity_classes(
         raise ValueError("The threshold must lie in (0, 1], and the target recall in (0, 1).")
     texts = texts_of(one_per_id(documents))
     schema = f"doc_id bigint, digest binary, n_shingles bigint, {chosen_path.SKETCH_COLUMNS}"
-    with staged(map_texts(texts, partial(_sketch, shingle_words), schema, size=2**18)) as sketches:
+    with stage_briefly(map_texts(texts, partial(_sketch, shingle_words), schema, size=2**18)) as sketches:
         alike = (F.first(name).alias(name) for name in sketches.columns[2:])
         lowest, copies = F.min("doc_id").alias("set_id"), F.count("*").alias("copies")
         sets = stage(sketches.groupBy("digest").agg(lowest, copies, *alike))
