@@ -191,8 +191,8 @@ def _features(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.mix(keys).astype(np.int32), outer + inner
 
 
-def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 3, steps: int = 100, seed: int = 0) -> ToxicityModel:
-    """Train for ``rounds`` of ``steps`` minibatches, choosing each document's worst window anew for each round.
+def fit(texts: pa.Array, toxic: np.ndarray, phases: int = 3, steps: int = 100, seed: int = 0) -> ToxicityModel:
+    """Train for ``phases`` of ``steps`` minibatches, choosing each document's worst window anew for each phase.
 
     A document's evidence is counted without its own fold, so the network learns how far evidence holds on unseen text.
     """
@@ -212,7 +212,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 3, steps: int = 100, s
         return model
 
     optimiser, (owner, start) = gru.Adam(model.weights), encoded.windows()
-    for done in range(rounds):
+    for done in range(phases):
         badness = np.empty(len(owner), np.float32)
         for number, evidence in enumerate(unseen):
             own = fold[owner] == number
@@ -222,7 +222,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 3, steps: int = 100, s
                 badness[own] = np.square(evidence).sum(axis=1)[encoded.window_ids(owner[own], start[own])].sum(axis=0)
         worst = start[np.lexsort((-badness, owner))[words.differs_from_previous(owner)]]
         for step in range(steps):
-            pace = 1 - (done * steps + step) / (rounds * steps)
+            pace = 1 - (done * steps + step) / (phases * steps)
             batch = random.integers(len(toxic), size=_BATCH_WINDOWS)
             ids = encoded.window_ids(batch, worst[batch])
             gradients = model._descend(encoded, ids, unseen[fold[batch], ids], toxic[batch], _EMBEDDING_RATE * pace)
