@@ -17,22 +17,22 @@ _STEPS_PER_CHECKPOINT = 7
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, root)`` for each node of ``edges``, the root being the lowest node of its component.
 
-    Each round merges every node into the first of its neighbourhood, until no edge is left. The first round goes by
+    Each step merges every node into the first of its neighbourhood, until no edge is left. The first step goes by
     id, which settles stars and cliques at once. Later ones draw a new order each, under which any graph shrinks by a
     constant factor (Bögeholz, Brand and Todor, 2020). A hub is reduced in each map task, so it is no hot key.
     """
     edges = write_out(edges.toDF("node", "other"))
-    rounds: list[DataFrame] = []
-    while not (rounds and edges.isEmpty()):
-        order = F.xxhash64("other", F.lit(len(rounds))) if rounds else F.col("other")
+    merges: list[DataFrame] = []
+    while not (merges and edges.isEmpty()):
+        order = F.xxhash64("other", F.lit(len(merges))) if merges else F.col("other")
         ends = F.explode(F.array("node", "other"))
         arcs = edges.select("*", ends.alias("member")).select("member", ends.alias("other"))
-        rounds.append(write_out(arcs.groupBy("member").agg(F.min_by("other", order).alias("leader"))))
-        merged = _following(edges, rounds[-1], "node", "other")
+        merges.append(write_out(arcs.groupBy("member").agg(F.min_by("other", order).alias("leader"))))
+        merged = _following(edges, merges[-1], "node", "other")
         edges = write_out(merged.where("node != other").distinct())
 
-    members = rounds[0].toDF("node", "label")
-    for leaders in rounds[1:]:
+    members = merges[0].toDF("node", "label")
+    for leaders in merges[1:]:
         members = _following(members, leaders, "label")
     members = write_out(members)
     roots = write_out(members.groupBy("label").agg(F.min("node").alias("root")))
