@@ -5,7 +5,6 @@ candidate is then checked word by word, by the longest common subsequence and by
 benchmark travels to the documents in bounded blocks, so no document is shuffled.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -15,11 +14,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from newsflow.functions.matrices import from_matrix
 from newsflow.llm import latent, words
 from newsflow.llm.corpus import map_texts, one_per_id, share, stage, text_or_empty, texts_of, without
 
@@ -43,9 +41,9 @@ class Search:
     item's words in order, or ``min_overlap_with_answer`` of them and the item's answer. Items of under ``min_words``
     cannot be told from chance and are passed over.
 
-    The latent space has ``rank`` axes. It is fitted on the whole benchmark and on about ``fit_passages`` passages of
-    the corpus, or on all if that is None, with equal weight for both. Document frequencies and the search always cover
-    the whole corpus, which is read once per ``block_size`` pieces of the benchmark.
+    The latent space has ``rank`` axes. It is fitted on all pieces of the benchmark and all passages of the corpus, with
+    equal weight for both. The corpus is read once for document frequencies, ``svd_passes`` times for that fit, and once
+    per ``block_size`` pieces of the benchmark for the search.
     """
 
     min_cosine: float = 0.25
@@ -53,7 +51,7 @@ class Search:
     min_overlap_with_answer: float = 0.45
     min_words: int = 6
     rank: int = 128
-    fit_passages: int | None = 20_000
+    svd_passes: int = 1
     block_size: int = 20_000
     seed: int = 0
 
@@ -79,9 +77,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: Search = Sear
     """
     spark, texts, pieces = documents.sparkSession, texts_of(documents), stage(_pieces(benchmark, search.min_words))
     count = pieces.count()
-    idf, passages = latent.inverse_frequencies(texts)
-    rows = _fitting_rows(texts, passages, search).unionByName(pieces.select("slots", _weight(count)))
-    term_vectors = idf[:, None] * latent.randomised_svd(stage(rows), idf, search.rank, seed=search.seed)
+    idf, term_vectors = _fit(texts, pieces, count, search)
 
     blocks, found = count // search.block_size + 1, []
     for number in range(blocks):
@@ -136,18 +132,16 @@ def _pieces(benchmark: DataFrame, min_words: int) -> DataFrame:
     return map_texts(items, cut, "item_id bigint, slots array<int>, words binary, answer binary")
 
 
-def _fitting_rows(texts: DataFrame, passages: int, search: Search) -> DataFrame:
-    def cut(batch: pa.RecordBatch) -> dict:
-        found = words.split_terms(batch["text"])
-        return {"slots": from_matrix(latent.cut_passages(found.hashes(), found.bounds).slots())}
-
-    wanted = passages if search.fit_passages is None else min(passages, search.fit_passages)
-    drawn = texts.where(F.pmod(F.xxhash64("doc_id", "text", F.lit(search.seed)), F.lit(passages + 1)) <= wanted)
-    return map_texts(drawn, cut, "slots array<int>").select("slots", _weight(wanted))
+def _fit(texts: DataFrame, pieces: DataFrame, count: int, search: Search) -> tuple[np.ndarray, np.ndarray]:
+    """Each term slot's IDF and latent vector. Starting from the ``count`` pieces spares passes over the corpus."""
+    idf, passages = latent.inverse_frequencies(texts)
+    of_benchmark, of_corpus = latent.gram_of_rows(pieces, idf), latent.gram_of_passages(texts, idf, passages)
 
+    def of_both(basis: np.ndarray) -> np.ndarray:
+        return of_benchmark(basis) / max(count, 1) + of_corpus(basis) / max(passages, 1)
 
-def _weight(rows: int) -> Column:
-    return F.lit(1 / math.sqrt(max(rows, 1))).alias("weight")
+    start = latent.random_start(search.rank, search.seed, towards=of_benchmark)
+    return idf, idf[:, None] * latent.randomised_svd(of_both, start, search.rank, search.svd_passes)
 
 
 def _to_block(pieces: list[dict], idf: np.ndarray, term_vectors: np.ndarray) -> _Block:

@@ -4,7 +4,7 @@ The SVD follows Halko, Martinsson and Tropp, "Finding Structure with Randomness"
 formed: tasks multiply their rows with a basis whose size, term slots by rank, does not depend on the corpus.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -29,6 +29,12 @@ _PRIOR_DOCUMENTS = 20
 _OVERSAMPLING = 8
 _SLOTS_PER_SLAB = 512
 _ROWS_AT_ONCE = 64
+_SLOTS_AT_ONCE = 2**17
+# Each task returns a matrix as large as the basis, so it should have read several times as much.
+_PASSAGES_PER_TASK = 2**20
+
+# Given a basis, returns ``A.T @ A @ basis`` for a matrix ``A`` whose rows are spread over the cluster.
+Gram = Callable[[np.ndarray], np.ndarray]
 
 
 class Passages(NamedTuple):
@@ -98,33 +104,61 @@ def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
     return weights.astype(np.float32), int(counts[-1] // STRIDE)
 
 
-def randomised_svd(rows: DataFrame, idf: np.ndarray, rank: int, power_steps: int = 2, seed: int = 0) -> np.ndarray:
-    """The leading right singular vectors, one per column, of the staged passages ``rows`` (slots, weight).
+def random_start(rank: int, seed: int = 0, towards: Gram | None = None) -> np.ndarray:
+    """A Gaussian test matrix, optionally turned ``towards`` the rows of a matrix that is cheap to multiply with."""
+    noise = np.random.default_rng(seed).standard_normal((TERM_SLOTS, rank + _OVERSAMPLING), np.float32)
+    if towards is None:
+        return noise
+    turned = randomised_svd(towards, noise, noise.shape[1], passes=2)
+    return np.hstack([turned, noise[:, turned.shape[1] :] / TERM_SLOTS**0.5])
+
+
+def randomised_svd(gram: Gram, start: np.ndarray, rank: int, passes: int = 3) -> np.ndarray:
+    """The leading right singular vectors, one per column, after multiplying ``start`` with the matrix ``passes`` times.
 
-    A row of the matrix is a passage's TF-IDF vector scaled to the length ``weight``. If the matrix has a lower rank
-    than asked for, so has the result.
+    The Nyström form gets them from the last product, where the plain one would read the matrix once more. If the
+    matrix has a lower rank than asked for, so has the result.
     """
-    image = np.random.default_rng(seed).standard_normal((TERM_SLOTS, rank + _OVERSAMPLING), np.float32)
-    for _ in range(power_steps + 1):
+    if passes < 1:
+        raise ValueError("The SVD needs at least one pass.")
+    image = start
+    for _ in range(passes):
         basis = _orthonormal(image)
         if not basis.size:
             return basis
-        image = _gram_product(rows, idf, basis)
-    return basis @ np.linalg.eigh(basis.T @ image)[1][:, ::-1][:, :rank]
+        image = gram(basis)
+    return _orthonormal(image @ _inverse_root(basis.T @ image, floor=1e-6))[:, ::-1][:, :rank]
+
+
+def gram_of_rows(rows: DataFrame, idf: np.ndarray) -> Gram:
+    """For the matrix of the unit TF-IDF vectors of the staged ``rows``, each of which lists its ``slots``."""
+    return partial(_gram_product, rows.select("slots"), _project_rows, idf)
+
+
+def gram_of_passages(texts: DataFrame, idf: np.ndarray, passages: int) -> Gram:
+    """For the matrix of the unit TF-IDF vectors of all passages of ``texts``, of which there are about ``passages``."""
+    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, passages // _PASSAGES_PER_TASK)
+    return partial(_gram_product, texts.select("text").coalesce(tasks), _project_passages, idf)
 
 
 def _orthonormal(columns: np.ndarray) -> np.ndarray:
+    """The left singular vectors of ``columns``, weakest first."""
     precise = columns.astype(np.float64)
-    strengths, axes = np.linalg.eigh(precise.T @ precise)
-    real = strengths > 1e-10 * strengths[-1]
-    return (precise @ (axes[:, real] / np.sqrt(strengths[real]))).astype(np.float32)
+    return (precise @ _inverse_root(precise.T @ precise, floor=1e-10)).astype(np.float32)
+
+
+def _inverse_root(square: np.ndarray, floor: float) -> np.ndarray:
+    """Eigenvectors over the roots of their eigenvalues, without those under ``floor`` times the largest."""
+    strengths, axes = np.linalg.eigh(square)
+    real = strengths > floor * strengths.max(initial=0)
+    return axes[:, real] / np.sqrt(strengths[real])
 
 
-def _gram_product(rows: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
+def _gram_product(rows: DataFrame, project: Callable, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """``A.T @ A @ basis``. The tasks' parts are added up in the cluster, slab by slab."""
     schema = "slab bigint, numbers binary"
-    shared = rows.sparkSession.sparkContext.broadcast((idf, basis))
-    parts = rows.mapInArrow(partial(_multiply, shared), schema)
+    shared = rows.sparkSession.sparkContext.broadcast((idf, idf[:, None] * basis))
+    parts = rows.mapInArrow(partial(_multiply, shared, project), schema)
     slabs = parts.groupBy("slab").applyInArrow(_add_slabs, schema).toArrow()
     shared.destroy()
     product = np.zeros((TERM_SLOTS // _SLOTS_PER_SLAB, _SLOTS_PER_SLAB * basis.shape[1]), np.float32)
@@ -133,24 +167,51 @@ def _gram_product(rows: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.nda
     return product.reshape(basis.shape)
 
 
-def _multiply(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    idf, basis = shared.value
-    product, weighted = np.zeros_like(basis), idf[:, None] * basis
-    for batch in batches:
-        if batch.num_rows:
-            slots = padded_rows(batch["slots"].flatten().to_numpy(), pc.list_value_length(batch["slots"]).to_numpy())
-            scale = np.square(batch["weight"].to_numpy() / tfidf_norms(slots, idf), dtype=np.float32)
-            _add_to_rows(product, slots, sum_rows(weighted, slots) * scale[:, None])
+def _multiply(shared: Broadcast, project: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One task's part of the product. ``project`` yields rows of slots, each with the vector that its slots gain."""
+    idf, term_vectors = shared.value
+    product = np.zeros_like(term_vectors)
+    for slots, vectors in project(batches, idf, term_vectors):
+        step = max(_SLOTS_AT_ONCE // slots.shape[1], 1)
+        for first in range(0, len(slots), step):
+            _add_to_rows(product, slots[first : first + step], vectors[first : first + step])
     slabs = (idf[:, None] * product).reshape(TERM_SLOTS // _SLOTS_PER_SLAB, -1)
     used = np.flatnonzero(slabs.any(axis=1))
     yield pa.record_batch({"slab": used, "numbers": words.rows_as_binary(slabs[used])})
 
 
+def _project_rows(batches: Iterator[pa.RecordBatch], idf: np.ndarray, term_vectors: np.ndarray) -> Iterator[tuple]:
+    for batch in batches:
+        slots = padded_rows(batch["slots"].flatten().to_numpy(), pc.list_value_length(batch["slots"]).to_numpy())
+        yield slots, sum_rows(term_vectors, slots) / np.square(tfidf_norms(slots, idf))[:, None]
+
+
+def _project_passages(batches: Iterator[pa.RecordBatch], idf: np.ndarray, term_vectors: np.ndarray) -> Iterator[tuple]:
+    """A stride gains the vectors of both passages that it is in, so that each word is again visited only once."""
+    for batch in text_slices(batches):
+        found = words.split_terms(batch["text"])
+        passages = cut_passages(found.hashes(), found.bounds)
+        vectors = passages.sums(term_vectors) / np.square(tfidf_norms(passages.slots(), idf))[:, None]
+        gains = np.zeros((len(passages.strides), vectors.shape[1]), np.float32)
+        gains[passages.first] = vectors
+        gains[passages.first + 1] += vectors
+        yield passages.strides, gains
+
+
 def _add_to_rows(table: np.ndarray, slots: np.ndarray, vectors: np.ndarray) -> None:
-    for column in slots.T:
-        order = np.argsort(column)[np.count_nonzero(column == 0) :]
-        firsts = np.flatnonzero(words.differs_from_previous(column[order]))
-        table[column[order[firsts]]] += np.add.reduceat(vectors[order], firsts)
+    """``table[slot] += vectors[row]`` for each slot of each row but the padding.
+
+    Slots that are used about equally often have their rows listed in one matrix, which ``sum_rows`` adds up.
+    """
+    uses = np.bincount(slots.ravel())
+    users, firsts = np.argsort(slots.astype(np.uint16), None, "stable") // slots.shape[1], words.offsets_of(uses)
+    after_blank = np.vstack([np.zeros_like(vectors[:1]), vectors])
+    used = np.flatnonzero(uses[1:]) + 1
+    magnitudes = np.frexp(uses[used] - 1)[1]
+    for magnitude in np.unique(magnitudes):
+        alike = used[magnitudes == magnitude]
+        listed = padded_rows(users[words.ranges(firsts[alike], uses[alike])] + 1, uses[alike])
+        table[alike] += sum_rows(after_blank, listed)
 
 
 def _add_slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,11 +4,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from newsflow.llm import latent, queries
+from newsflow.llm import latent, queries, words
 from newsflow.llm.corpus import CORPUS_TABLES, read_corpus
 from newsflow.llm.decontamination import Search, common_subsequence, drop_contaminated, find_leaks
 from tests.llm.support import ODD_TEXTS, documents_of, edited, odd_documents, prose
@@ -46,7 +47,7 @@ def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
     loose = edited(question, range(0, 40, 2))
     benchmark = spark.createDataFrame([(7, question, "Forty-two")], "item_id bigint, text string, answer string")
     documents = documents_of(spark, [f"{loose} It is forty two.", f"{loose} It is nine.", f"{prose(40, 1)} forty-two"])
-    leaks = find_leaks(documents, benchmark, Search(fit_passages=None))
+    leaks = find_leaks(documents, benchmark)
     assert_same_rows(leaks.drop("cosine"), [(0, 7, 0.5, True)])
 
 
@@ -56,8 +57,22 @@ def test_the_distributed_svd_spans_the_leading_singular_vectors(spark):
     idf, matrix = draw.uniform(1, 2, latent.TERM_SLOTS).astype(np.float32), np.zeros((300, 31))
     np.add.at(matrix, (np.arange(300)[:, None], slots), idf[slots])
     exact = np.linalg.svd(matrix / np.linalg.norm(matrix, axis=1, keepdims=True))[2][:3]
-    rows = spark.createDataFrame([(row, 1.0) for row in slots.tolist()], "slots array<bigint>, weight double")
-    assert np.abs(exact @ latent.randomised_svd(rows, idf, rank=3)[:31]) == pytest.approx(np.eye(3), abs=0.02)
+    rows = spark.createDataFrame([(row,) for row in slots.tolist()], "slots array<bigint>")
+    found = latent.randomised_svd(latent.gram_of_rows(rows, idf), latent.random_start(3), rank=3)
+    assert np.abs(exact @ found[:31]) == pytest.approx(np.eye(3), abs=0.02)
+
+
+def test_the_fit_multiplies_with_every_passage(spark):
+    texts = ["", "one", "ha " * 400, prose(140_000, "long"), *(prose(7 * seed, seed) for seed in range(30))]
+    idf = np.append(0, np.random.default_rng(0).uniform(1, 2, latent.TERM_SLOTS - 1)).astype(np.float32)
+    basis, found = latent.random_start(1), words.split_terms(pa.array(texts))
+    expected = np.zeros(basis.shape)
+    for passage in latent.cut_passages(found.hashes(), found.bounds).slots():
+        slots, counts = np.unique_counts(passage)
+        row = counts * idf[slots] / np.linalg.norm(counts * idf[slots])
+        expected[slots] += np.outer(row, row @ basis[slots])
+    product = latent.gram_of_passages(documents_of(spark, texts), idf, passages=9000)(basis)
+    np.testing.assert_allclose(product, expected, rtol=1e-3, atol=1e-2)
 
 
 @settings(deadline=None, database=None)
