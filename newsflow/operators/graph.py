@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsflow.plans.joins import lookup, sized
+from newsflow.plans.joins import fits_broadcast, lookup, lookup_staged, salted_join
 from newsflow.plans.staging import materialize, write_out
 
 _EDGES_PER_CHUNK = 4096
@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each step merges every node into the first of its neighbourhood, until no edge is left. The first step goes by
     id, which settles stars and cliques at once. Later ones draw a new order each, under which any graph shrinks by a
-    constant factor (Bögeholz, Brand and Todor, 2020). A hub is reduced in each map task, so it is no hot key.
+    constant factor (Bögeholz, Brand and Todor, 2020). A hub is reduced in each map task and salted in joins.
     """
     edges = write_out(edges.toDF("node", "other"))
     merges: list[DataFrame] = []
@@ -36,16 +36,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
         members = _following(members, leaders, "label")
     members = write_out(members)
     roots = write_out(members.groupBy("label").agg(F.min("node").alias("root")))
-    return members.join(sized(roots), "label").select("node", "root")
+    return lookup_staged(members, roots, "label", spread_by="node").select("node", "root")
 
 
-def _following(rows: DataFrame, leaders: DataFrame, *columns: str) -> DataFrame:
-    """Replace the nodes in ``columns`` by their leaders, where they have one."""
-    leaders = sized(leaders)
+def _following(pairs: DataFrame, leaders: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in ``columns`` by their leaders, where they have one.
+
+    A hub's pairs are spread by their other end, so nothing is replaced until all leaders have been looked up.
+    """
+    led, few = pairs, fits_broadcast(leaders)
     for column in columns:
-        led = rows.join(leaders.toDF(column, "leader"), column, "left")
-        rows = led.withColumn(column, F.coalesce("leader", column)).select(*rows.columns)
-    return rows
+        named, (far_end,) = leaders.toDF(column, f"{column}_leader"), set(pairs.columns) - {column}
+        led = led.join(F.broadcast(named), column, "left") if few else salted_join(led, named, column, far_end, "left")
+    return led.withColumns({column: F.coalesce(f"{column}_leader", column) for column in columns}).select(pairs.columns)
 
 
 def stars_of(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> dict[str, np.ndarray]:

@@ -31,9 +31,18 @@ def lookup(rows: DataFrame, dimension: DataFrame, on: str, spread_by: str, how:
     A small dimension is broadcast. Otherwise the rows are salted by ``spread_by``, a column that varies within a key,
     and a dimension row is copied only for the salts that its key has: all of them for a hot key, one for a rare key.
     """
-    dimension = materialize(dimension)
+    return lookup_staged(rows, materialize(dimension), on, spread_by, how)
+
+
+def lookup_staged(rows: DataFrame, dimension: DataFrame, on: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """``lookup`` in a dimension that is staged already."""
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), on, how)
+    return salted_join(rows, dimension, on, spread_by, how)
+
+
+def salted_join(rows: DataFrame, dimension: DataFrame, on: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """``lookup`` in a staged dimension that is known to be large."""
     salted = materialize(rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(task_count(rows.sparkSession)))))
     copies = salted.select(on, "salt").distinct().join(dimension, on)
     return salted.join(copies, [on, "salt"], how).drop("salt")
@@ -44,8 +53,11 @@ def narrowed_to(table: DataFrame, batch: DataFrame, on: str) -> DataFrame:
 
     Use it before a shuffle, which would otherwise move the entire table even for a tiny batch.
     """
-    keys = batch.select(on).distinct()
-    return table.join(F.broadcast(keys), on, "left_semi") if fits_broadcast(keys) else table
+    # Dropping repeats takes a shuffle, which only a batch that does not fit with them needs.
+    for keys in (batch.select(on), batch.select(on).distinct()):
+        if fits_broadcast(keys):
+            return table.join(F.broadcast(keys), on, "left_semi")
+    return table
 
 
 def absent_from(batch: DataFrame, table: DataFrame, on: str) -> DataFrame:

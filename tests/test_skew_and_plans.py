@@ -18,7 +18,7 @@ from newsflow.operators import graph, keywords, similarity, sketches
 from newsflow.operators.nearest import approximate_neighbours
 from newsflow.operators.reports import previous_day
 from newsflow.operators.store import with_new_ids
-from newsflow.plans.joins import lookup
+from newsflow.plans.joins import BROADCAST_LIMIT_SETTING, lookup, narrowed_to
 from newsflow.plans.ordering import in_slices, numbered, running_total
 from newsflow.plans.staging import shared_folder, staged, task_count
 from newsflow.plans.tiles import tile_by_time
@@ -44,6 +44,12 @@ def test_a_hot_key_is_spread_over_tasks_when_the_dimension_is_large(spark, as_if
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 2000
 
 
+@pytest.mark.parametrize(("limit", "rows"), [(10**6, 2), (1000, 2), (10, 50)])
+def test_a_hot_key_does_not_keep_a_batch_from_narrowing_a_table(spark, set_conf, limit, rows):
+    set_conf(BROADCAST_LIMIT_SETTING, str(limit))
+    assert narrowed_to(spark.range(50), spark.range(900).selectExpr("least(id, 1) AS id"), "id").count() == rows
+
+
 def test_numbers_and_totals_follow_an_order_with_a_hot_leading_value(spark, as_if_large):
     rows = spark.range(1000).select(F.least("id", F.lit(300)).alias("hot"), "id", (F.col("id") % 7).alias("value"))
     order = ["hot", "id"]
@@ -69,6 +75,14 @@ def test_components_of_a_long_chain_and_a_hub_across_many_tasks(spark):
     assert_same_rows(found, plain.components({node for edge in edges for node in edge}, edges).items())
 
 
+def test_one_huge_component_is_spread_over_tasks_when_nothing_fits_a_broadcast(spark, as_if_large, set_conf):
+    set_conf("spark.sql.adaptive.enabled", "false")
+    edges = [*((leaf, 3000) for leaf in range(3000)), (4000, 4001)]
+    found = graph.connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))
+    assert_same_rows(found, [*((node, 0) for node in range(3001)), (4000, 4000), (4001, 4000)])
+    assert found.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1600
+
+
 def test_pagerank_of_a_split_hub_and_a_slowly_mixing_chain(spark):
     hub, chain = {(0, leaf): leaf for leaf in range(1, 60)}, {(node, node + 1): 1 for node in range(100, 130)}
     edges = hub | chain | {(200, 201): 9999}
