@@ -24,7 +24,7 @@ from newsflow.functions.matrices import from_matrix
 from newsflow.llm import words
 from newsflow.llm.corpus import sparse_batch, stage
 from newsflow.operators.graph import stars_of
-from newsflow.plans.joins import sized
+from newsflow.plans.joins import lookup_staged
 
 TOKENS = 128
 # ``brief`` has four bits of each token, and ``bits`` one bit of the first 64.
@@ -110,16 +110,17 @@ def _descend(buckets: DataFrame, search: Search, cut: int) -> DataFrame:
     fitting, dense = [], []
     for depth in count(1):
         members = _split(buckets, search.threshold).withColumn("depth", F.lit(depth).cast("bigint"))
-        too_large = stage(members.groupBy("path").count().where(F.col("count") > search.task_size).select("path"))
+        too_large = stage(members.groupBy("path").count().where(F.col("count") > search.task_size))
         if too_large.isEmpty():
             fitting.append(members)
             break
-        too_large = sized(too_large)
-        fitting.append(members.join(too_large, "path", "left_anti"))
-        large = stage(members.join(too_large, "path", "left_semi"))
-        alike = sized(stage(_likeness(large).where(F.col("likeness") >= _dense_from(cut)).select("path", "root")))
-        dense.append(large.join(alike, "path").select("set_id", "root", "depth"))
-        buckets = large.join(alike, "path", "left_anti")
+        counted = lookup_staged(members, too_large, "path", spread_by="set_id", how="left")
+        fitting.append(counted.where(F.isnull("count")))
+        large = stage(counted.where(F.isnotnull("count")).drop("count"))
+        alike = stage(_likeness(large).where(F.col("likeness") >= _dense_from(cut)).select("path", "root"))
+        rooted = lookup_staged(large, alike, "path", spread_by="set_id", how="left")
+        dense.append(rooted.where(F.isnotnull("root")).select("set_id", "root", "depth"))
+        buckets = rooted.where(F.isnull("root")).drop("root")
     dealt = reduce(DataFrame.union, (rows.select("path", "depth", "set_id", "brief") for rows in fitting))
     in_buckets = dealt.repartition("path").sortWithinPartitions("path", "set_id")
     finished = in_buckets.mapInArrow(partial(_finish_buckets, search, cut), from_arrow_schema(_EDGES))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from newsflow.llm import words
 from newsflow.llm.corpus import map_texts, stage
 from newsflow.operators.graph import stars_of
-from newsflow.plans.joins import sized
+from newsflow.plans.joins import lookup_staged, sized
 from newsflow.plans.ranking import top_per
 
 _SHINGLES_PER_BLOCK = 500_000
@@ -74,11 +74,12 @@ def _with_cores(members: DataFrame, threshold: float, shingle_words: int, block_
     crowds = stage(members.groupBy("group_id").count().where(F.col("count") > block_size).select("group_id"))
     core = members.select("set_id").limit(0)
     if not crowds.isEmpty():
-        crowded = members.join(sized(crowds), "group_id")
+        crowded = lookup_staged(members, crowds, "group_id", spread_by="set_id")
         voters = top_per(crowded, ["group_id"], [F.xxhash64("set_id")], _CONSENSUS_VOTERS).groupBy("group_id")
         ballots = voters.agg(F.collect_list("text").alias("texts"))
         centres = stage(ballots.mapInArrow(consensus, "group_id bigint, consensus binary"))
-        core = sized(stage(map_texts(crowded.join(sized(centres), "group_id"), mark, "set_id bigint")))
+        centred = lookup_staged(crowded, centres, "group_id", spread_by="set_id")
+        core = sized(stage(map_texts(centred, mark, "set_id bigint")))
     marked = members.join(core.withColumn("in_core", F.lit(True)), "set_id", "left").fillna(False, ["in_core"])
     room = f"greatest(1 / {block_size}, least(n_shingles / {_SHINGLES_PER_BLOCK}, 1))"
     totals = marked.groupBy("group_id").agg(
@@ -87,7 +88,7 @@ def _with_cores(members: DataFrame, threshold: float, shingle_words: int, block_
         F.expr(f"ceil(sum(if(in_core, {room}, 0))) AS core_blocks"),
         F.expr(f"ceil(sum(if(in_core, 0, {room}))) AS outer_blocks"),
     )
-    return marked.join(sized(stage(totals)), "group_id")
+    return lookup_staged(marked, stage(totals), "group_id", spread_by="set_id")
 
 
 def _tiles(members: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from newsflow.llm.chosen_path import Search
 from newsflow.llm.corpus import map_texts, one_per_id, stage, stage_briefly, texts_of, without
 from newsflow.llm.exact_links import links_within_groups, shingle_sets
 from newsflow.operators.graph import connected_components
-from newsflow.plans.joins import sized
+from newsflow.plans.joins import lookup_staged, sized
 
 
 def similarity_classes(
@@ -52,7 +52,8 @@ def similarity_classes(
     verdicts = sets.join(sized(linked), "set_id", "left").selectExpr(
         "digest", "nvl(root, set_id) AS class_id", "copies - 1 + nvl(partners, 0) AS n_links"
     )
-    return digests.join(verdicts, "digest").drop("digest")
+    judged = lookup_staged(digests, stage(verdicts.where("n_links > 0")), "digest", spread_by="doc_id", how="left")
+    return judged.selectExpr("doc_id", "nvl(class_id, doc_id) AS class_id", "nvl(n_links, 0) AS n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, **settings) -> DataFrame:

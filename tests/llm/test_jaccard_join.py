@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from newsflow.llm import chosen_path, exact_links, queries
 from newsflow.llm.chosen_path import Search
@@ -49,6 +50,17 @@ def test_a_crowd_of_close_copies_is_counted_without_comparing_its_pairs(spark, m
     assert compared == [0]
 
 
+def test_hot_groups_of_copies_are_spread_over_tasks_when_nothing_fits_a_broadcast(spark, as_if_large):
+    story = prose(200, "story")
+    texts = [*(edited(story, [seed], seed) for seed in range(40)), *(prose(30, seed) for seed in range(20))]
+    texts += [prose(30, "copied")] * 600
+    search = Search(target_recall=0.99, bucket_size=8, task_size=20)
+    found = similarity_classes(documents_of(spark, texts), search, block_size=16)
+    rows = found.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:3] for row in rows) == sorted(plain_classes(dict(enumerate(texts))))
+    assert max(Counter(row.task for row in rows).values()) < 400
+
+
 def test_pairs_right_at_the_threshold_reach_the_recall_and_those_just_under_it_are_not_linked(spark):
     def pair(seed: int, shorter: int) -> list[str]:
         return [prose(104, seed), " ".join(prose(104, seed).split()[:shorter])]
