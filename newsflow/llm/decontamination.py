@@ -1,10 +1,12 @@
 """Finding benchmark items in a corpus, verbatim or paraphrased, by latent semantic retrieval.
 
-Every passage of every document is projected into a latent space and compared with the benchmark by cosine. Each
-candidate is then checked word by word, by the longest common subsequence and by looking for the item's answer. The
-benchmark travels to the documents in bounded blocks, so no document is shuffled.
+Every passage of every document is projected into a latent space and compared with the benchmark by cosine. That is
+an estimate, so verbatim copies are also looked up exactly. Each candidate is then checked word by word, by the longest
+common subsequence and by looking for the item's answer. The benchmark travels to the documents in bounded blocks, so no
+document is shuffled.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -20,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from newsflow.llm import latent, words
 from newsflow.llm.corpus import map_texts, one_per_id, share, stage, text_or_empty, texts_of, without
+from newsflow.llm.phrases import Phrases, index_phrases, index_triples
 
 _PIECE_WORDS = 64
 _CLOSING_WORDS = 5
@@ -37,13 +40,15 @@ _LEAKS = pa.schema(
 class Search:
     """How leaks are looked for.
 
-    A passage is a candidate from ``min_cosine`` on. It is a leak if the words around it hold ``min_overlap`` of the
-    item's words in order, or ``min_overlap_with_answer`` of them and the item's answer. Items of under ``min_words``
-    cannot be told from chance and are passed over.
+    A passage is a candidate from ``min_cosine`` on, and at any cosine if an unbroken run of ``min_overlap`` of the
+    item's words, at least ``min_words``, starts in it. It is a leak if the words around it hold ``min_overlap`` of the
+    item's words in order, or ``min_overlap_with_answer`` of them and the item's answer.
+
+    Items of under ``min_words`` cannot be told from chance and are passed over.
 
     The latent space has ``rank`` axes. It is fitted on all pieces of the benchmark and all passages of the corpus, with
-    equal weight for both. The corpus is read once for document frequencies, ``svd_passes`` times for that fit, and once
-    per ``block_size`` pieces of the benchmark for the search.
+    equal weight for both. The corpus is read ``svd_passes`` times for that fit, and twice per ``block_size`` pieces of
+    the benchmark: for document frequencies, which leave out the copies of those pieces, and for the search.
     """
 
     min_cosine: float = 0.25
@@ -62,6 +67,7 @@ class _Block(NamedTuple):
     term_vectors: np.ndarray
     idf: np.ndarray
     probes: np.ndarray
+    runs: Phrases
     pieces: list[dict]
 
 
@@ -79,10 +85,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: Search = Sear
     count = pieces.count()
     idf, term_vectors = _fit(texts, pieces, count, search)
 
-    blocks, found = count // search.block_size + 1, []
-    for number in range(blocks):
-        chosen = pieces.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(blocks)) == number).toArrow().to_pylist()
-        block = share(spark, _to_block(chosen, idf, term_vectors))
+    found = []
+    for chosen in _in_blocks(pieces, count, search.block_size):
+        block = share(spark, _to_block(chosen, idf, term_vectors, search))
         found.append(stage(map_texts(texts, partial(_search, block, search), from_arrow_schema(_LEAKS), size=2**19)))
         block.destroy()
     best = F.max(F.struct("overlap", "answer_found", "cosine")).alias("best")
@@ -132,9 +137,22 @@ def _pieces(benchmark: DataFrame, min_words: int) -> DataFrame:
     return map_texts(items, cut, "item_id bigint, slots array<int>, words binary, answer binary")
 
 
+def _in_blocks(pieces: DataFrame, count: int, block_size: int) -> Iterator[list[dict]]:
+    blocks = count // block_size + 1
+    for number in range(blocks):
+        yield pieces.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(blocks)) == number).toArrow().to_pylist()
+
+
+def _unpacked(pieces: list[dict], column: str) -> list[np.ndarray]:
+    return [np.frombuffer(piece[column], np.uint64) for piece in pieces]
+
+
 def _fit(texts: DataFrame, pieces: DataFrame, count: int, search: Search) -> tuple[np.ndarray, np.ndarray]:
     """Each term slot's IDF and latent vector. Starting from the ``count`` pieces spares passes over the corpus."""
-    idf, passages = latent.inverse_frequencies(texts)
+    idf = np.zeros(latent.TERM_SLOTS, np.float32)
+    for chosen in _in_blocks(pieces, count, search.block_size):
+        weights, passages = latent.inverse_frequencies(texts, index_triples(_unpacked(chosen, "words")))
+        idf = np.maximum(idf, weights)
     of_benchmark, of_corpus = latent.gram_of_rows(pieces, idf), latent.gram_of_passages(texts, idf, passages)
 
     def of_both(basis: np.ndarray) -> np.ndarray:
@@ -144,7 +162,7 @@ def _fit(texts: DataFrame, pieces: DataFrame, count: int, search: Search) -> tup
     return idf, idf[:, None] * latent.randomised_svd(of_both, start, search.rank, search.svd_passes)
 
 
-def _to_block(pieces: list[dict], idf: np.ndarray, term_vectors: np.ndarray) -> _Block:
+def _to_block(pieces: list[dict], idf: np.ndarray, term_vectors: np.ndarray, search: Search) -> _Block:
     """A piece's probe is its latent vector, scaled up by as much of the piece as the latent space loses.
 
     Its product with a passage's latent vector then estimates their TF-IDF cosine without bias, so one threshold suits
@@ -154,14 +172,22 @@ def _to_block(pieces: list[dict], idf: np.ndarray, term_vectors: np.ndarray) ->
     slots = latent.padded_rows(np.fromiter(chain.from_iterable(lists), int), np.fromiter(map(len, lists), int))
     vectors = latent.sum_rows(term_vectors, slots) / latent.tfidf_norms(slots, idf)[:, None]
     probes = vectors / np.maximum(np.square(vectors).sum(axis=1, keepdims=True), 1e-6)
-    return _Block(term_vectors, idf, np.ascontiguousarray(probes.T, np.float32), pieces)
+    sequences = _unpacked(pieces, "words")
+    runs = index_phrases(sequences, [_least_run(len(sequence), search) for sequence in sequences])
+    return _Block(term_vectors, idf, np.ascontiguousarray(probes.T, np.float32), runs, pieces)
+
+
+def _least_run(size: int, search: Search) -> int:
+    """How many words in a row prove a leak of a piece of ``size`` words."""
+    return next((run for run in range(max(search.min_words, 1), size) if run / size >= search.min_overlap), size)
 
 
 def _search(shared: Broadcast, search: Search, batch: pa.RecordBatch) -> pa.RecordBatch:
     block, found, leaks = shared.value, words.split_terms(batch["text"]), []
     hashes = found.hashes()
     passages = latent.cut_passages(hashes, found.bounds)
-    for passage, number, cosine in _candidates(passages, block, search.min_cosine):
+    copies = block.runs.find(hashes, found.bounds)
+    for passage, number, cosine in _candidates(passages, copies, block, search.min_cosine):
         piece, owner, start = block.pieces[number], passages.owner[passage], passages.start[passage]
         wanted, text = np.frombuffer(piece["words"], np.uint64), hashes[found.bounds[owner] : found.bounds[owner + 1]]
         around, length = text[max(start - len(wanted), 0) :], latent.PASSAGE_WORDS + 2 * len(wanted)
@@ -172,9 +198,20 @@ def _search(shared: Broadcast, search: Search, batch: pa.RecordBatch) -> pa.Reco
     return pa.RecordBatch.from_pylist([dict(zip(_LEAKS.names, leak)) for leak in leaks], _LEAKS)
 
 
-def _candidates(passages: latent.Passages, block: _Block, min_cosine: float) -> Iterator[tuple[int, int, float]]:
+def _candidates(
+    passages: latent.Passages, copies: Iterator[tuple], block: _Block, min_cosine: float
+) -> Iterator[tuple[int, int, float]]:
+    """``(passage, piece, cosine)`` for the pairs that are close, and for those in which one of ``copies`` starts."""
+    bounds, copied = words.offsets_of(np.bincount(passages.owner)).tolist(), defaultdict(list)
+    for owner, word, numbers in copies:
+        passage = min(bounds[owner] + word // latent.STRIDE, bounds[owner + 1] - 1)
+        copied[passage // _PASSAGES_AT_ONCE].append((passage % _PASSAGES_AT_ONCE, numbers))
+
     vectors = passages.sums(block.term_vectors) / latent.tfidf_norms(passages.slots(), block.idf)[:, None]
     for first in range(0, len(vectors), _PASSAGES_AT_ONCE):
-        cosines = (vectors[first : first + _PASSAGES_AT_ONCE] @ block.probes).ravel()
-        for at in np.flatnonzero(cosines >= min_cosine).tolist():
-            yield first + at // len(block.pieces), at % len(block.pieces), min(float(cosines[at]), 1.0)
+        cosines = vectors[first : first + _PASSAGES_AT_ONCE] @ block.probes
+        close = cosines >= min_cosine
+        for row, numbers in copied[first // _PASSAGES_AT_ONCE]:
+            close[row, numbers] = True
+        rows, numbers = np.divmod(np.flatnonzero(close), len(block.pieces))
+        yield from zip((first + rows).tolist(), numbers.tolist(), cosines[rows, numbers].clip(-1, 1).tolist())

@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.llm import words
-from newsflow.llm.corpus import text_slices
+from newsflow.llm.corpus import share, text_slices
+from newsflow.llm.phrases import Triples
 
 # Slot 0 pads passages and weighs nothing.
 TERM_SLOTS = 2**15
 STRIDE = 16
 PASSAGE_WORDS = 2 * STRIDE
-# Added to each term's share of the documents, so that the rare words around a much-copied passage cannot drown it.
+# Added to each term's share of the documents, which bounds the weight of the rarest words.
 _SMOOTHING = 0.02
 # Added to the number of documents, so that a handful of them cannot make a term look common.
 _PRIOR_DOCUMENTS = 20
@@ -83,20 +84,27 @@ def sum_rows(table: np.ndarray, slots: np.ndarray) -> np.ndarray:
     return sums
 
 
-def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
-    """Each slot's smoothed inverse document frequency over all ``texts``, and about how many passages they have."""
+def inverse_frequencies(texts: DataFrame, sought: Triples) -> tuple[np.ndarray, int]:
+    """Each slot's smoothed inverse document frequency over all ``texts``, and about how many passages they have.
+
+    A word is not counted where it stands in one of the ``sought`` triples. Otherwise every copy of a sought passage
+    would make its words weigh less, until the words around them drown it.
+    """
+    shared = share(texts.sparkSession, sought)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Two further slots count the texts and their words.
         counts = np.zeros(TERM_SLOTS + 2, np.int64)
         for batch in text_slices(batches):
             found = words.split_terms(batch["text"])
-            uses = np.sort(found.owners() * TERM_SLOTS + term_slots(found.hashes()))
+            hashes, owners = found.hashes(), found.owners()
+            uses = np.sort((owners * TERM_SLOTS + term_slots(hashes))[~shared.value.cover(hashes, owners)])
             counts[:-2] += np.bincount(uses[words.differs_from_previous(uses)] & TERM_SLOTS - 1, minlength=TERM_SLOTS)
-            counts[-2:] += batch.num_rows, len(uses)
+            counts[-2:] += batch.num_rows, len(hashes)
         yield pa.record_batch({"slot": np.flatnonzero(counts), "n": counts[counts > 0]})
 
     totals = texts.select("text").mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n")).toArrow()
+    shared.destroy()
     counts = np.zeros(TERM_SLOTS + 2)
     counts[totals[0].to_numpy()] = totals[1].to_numpy()
     weights = np.log((1 + _SMOOTHING) / (counts[:-2] / (counts[-2] + _PRIOR_DOCUMENTS) + _SMOOTHING))

@@ -96,3 +96,30 @@ def test_odd_rows_and_items(spark):
 @pytest.mark.parametrize("texts", [[], [None], [prose(50, 0)]])
 def test_an_empty_benchmark_finds_nothing(spark, texts):
     assert find_leaks(documents_of(spark, texts), benchmark_of(spark, [])).isEmpty()
+
+
+def planted(text: str, seed: int) -> str:
+    """``text`` among words that no other document has."""
+    before, after = (edited("x " * n, range(n), f"{seed}{side}") for side, n in (("a", 30 + seed % 16), ("b", 40)))
+    return f"{before} {text} {after}"
+
+
+def leaking_ids(spark, texts: list[str], items: list[str], search: Search = Search()) -> list[tuple]:
+    leaks = find_leaks(documents_of(spark, texts), benchmark_of(spark, items), search)
+    return sorted((leak.doc_id, leak.item_id) for leak in leaks.collect())
+
+
+@pytest.mark.parametrize("every", [3, 1])
+def test_much_copied_items_are_found_as_by_a_substring_search(spark, every):
+    items = [prose(10, "ten"), prose(15, "fifteen"), *(prose(30, ("item", seed)) for seed in range(200))]
+    texts = [" ".join(planted(items[n] * (id % every == 0), 2 * id + n) for n in (0, 1)) for id in range(600)]
+    expected = [(id, n) for id, text in enumerate(texts) for n, item in enumerate(items) if item in text]
+    found = leaking_ids(spark, texts, items)
+    assert len(found) == 1200 // every and found == expected
+
+
+def test_a_much_copied_item_is_also_found_reworded(spark):
+    item = prose(15, "fifteen")
+    texts = [planted(edited(item, [3, 7, 11], id) * (id % 3 == 0), id) for id in range(600)]
+    found = leaking_ids(spark, texts, [item])
+    assert len(found) == 200 and found == [(id, 0) for id in range(0, 600, 3)]
