@@ -75,8 +75,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: Search = Sear
     """``(doc_id, item_id, cosine, overlap, answer_found)`` for each document and each benchmark item that it holds.
 
     ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``; without one, an item's closing words stand for
-    its answer. Case and punctuation do not count. A long item is cut into pieces of up to 64 words, any of which
-    makes a leak, and the figures are those of the best match.
+    its answer. Case and punctuation do not count. A long item is judged by a window that slides over it word by word,
+    as wide as its fewest equal parts of up to 64 words. Any window makes a leak, and the figures are those of the best
+    match.
 
     Null and empty texts match nothing. Rows that share an id, or have none, are all searched and reported together
     under it. Other columns are ignored, and if either table is empty there are no rows.
@@ -114,14 +115,21 @@ def common_subsequence(left: Sequence[int], right: Sequence[int]) -> int:
 
 
 def _pieces(benchmark: DataFrame, min_words: int) -> DataFrame:
-    """``(item_id, slots, words, answer)``, the last two as packed word hashes."""
+    """``(item_id, slots, words, stretch, answer)``, the last three as packed word hashes.
+
+    The pieces of a long item overlap by half. A ``stretch`` is a piece with so much of the item around it that every
+    window of a piece's size lies within one.
+    """
 
     def cut(batch: pa.RecordBatch) -> dict:
         found, answers = words.split_terms(batch["text"]), words.split_terms(batch["answer"])
         hashes, counts = found.hashes(), found.counts()
         parts = np.where(counts >= max(min_words, 1), -(-counts // _PIECE_WORDS), 0)
-        item, rank = words.enumerate_groups(parts)
-        starts, ends = (found.bounds[item] + counts[item] * edge // parts[item] for edge in (rank, rank + 1))
+        item, rank = words.enumerate_groups(np.maximum(2 * parts - 1, 0))
+        sizes = counts[item] // parts[item]
+        starts = found.bounds[item] + (counts[item] - sizes) * rank // np.maximum(2 * parts[item] - 2, 1)
+        ends, margins = starts + sizes, sizes // 4 + 1
+        wider = np.clip([starts - margins, ends + margins], found.bounds[item], found.bounds[item + 1]).T
         stated = np.split(answers.hashes(), answers.bounds[1:-1])
         closing = [whole[-_CLOSING_WORDS:] for whole in np.split(hashes, found.bounds[1:-1])]
         cuts = [hashes[start:end] for start, end in zip(starts, ends)]
@@ -129,12 +137,13 @@ def _pieces(benchmark: DataFrame, min_words: int) -> DataFrame:
             "item_id": batch["item_id"].take(item),
             "slots": pa.array([np.unique(latent.term_slots(piece)) for piece in cuts], pa.list_(pa.int32())),
             "words": pa.array([piece.tobytes() for piece in cuts], pa.binary()),
+            "stretch": pa.array([hashes[start:end].tobytes() for start, end in wider], pa.binary()),
             "answer": pa.array([(stated[n] if len(stated[n]) else closing[n]).tobytes() for n in item], pa.binary()),
         }
 
     answer = F.coalesce(F.col("answer").cast("string"), F.lit("")) if "answer" in benchmark.columns else F.lit("")
     items = benchmark.select(F.col("item_id").cast("bigint"), text_or_empty(), answer.alias("answer"))
-    return map_texts(items, cut, "item_id bigint, slots array<int>, words binary, answer binary")
+    return map_texts(items, cut, "item_id bigint, slots array<int>, words binary, stretch binary, answer binary")
 
 
 def _in_blocks(pieces: DataFrame, count: int, block_size: int) -> Iterator[list[dict]]:
@@ -172,8 +181,8 @@ def _to_block(pieces: list[dict], idf: np.ndarray, term_vectors: np.ndarray, sea
     slots = latent.padded_rows(np.fromiter(chain.from_iterable(lists), int), np.fromiter(map(len, lists), int))
     vectors = latent.sum_rows(term_vectors, slots) / latent.tfidf_norms(slots, idf)[:, None]
     probes = vectors / np.maximum(np.square(vectors).sum(axis=1, keepdims=True), 1e-6)
-    sequences = _unpacked(pieces, "words")
-    runs = index_phrases(sequences, [_least_run(len(sequence), search) for sequence in sequences])
+    sizes = [_least_run(len(piece), search) for piece in _unpacked(pieces, "words")]
+    runs = index_phrases(_unpacked(pieces, "stretch"), sizes)
     return _Block(term_vectors, idf, np.ascontiguousarray(probes.T, np.float32), runs, pieces)
 
 
@@ -189,15 +198,31 @@ def _search(shared: Broadcast, search: Search, batch: pa.RecordBatch) -> pa.Reco
     copies = block.runs.find(hashes, found.bounds)
     for passage, number, cosine in _candidates(passages, copies, block, search.min_cosine):
         piece, owner, start = block.pieces[number], passages.owner[passage], passages.start[passage]
-        wanted, text = np.frombuffer(piece["words"], np.uint64), hashes[found.bounds[owner] : found.bounds[owner + 1]]
-        around, length = text[max(start - len(wanted), 0) :], latent.PASSAGE_WORDS + 2 * len(wanted)
-        overlap = common_subsequence(wanted.tolist(), around[:length].tolist()) / len(wanted)
+        size, text = len(piece["words"]) // 8, hashes[found.bounds[owner] : found.bounds[owner + 1]]
+        around, length = text[max(start - size, 0) :], latent.PASSAGE_WORDS + 2 * size
         answered = piece["answer"] in around[: length + _PIECE_WORDS + len(piece["answer"]) // 8].tobytes()
-        if overlap >= (search.min_overlap_with_answer if answered else search.min_overlap):
+        least = search.min_overlap_with_answer if answered else search.min_overlap
+        overlap = _best_overlap(np.frombuffer(piece["stretch"], np.uint64).tolist(), size, around[:length], least)
+        if overlap >= least:
             leaks.append((batch["doc_id"][owner].as_py(), piece["item_id"], round(cosine, 3), overlap, answered))
     return pa.RecordBatch.from_pylist([dict(zip(_LEAKS.names, leak)) for leak in leaks], _LEAKS)
 
 
+def _best_overlap(stretch: list[int], size: int, around: np.ndarray, least: float) -> float:
+    """The greatest share of any ``size`` words in a row that ``around`` holds in order. Exact from ``least`` on."""
+    text = around.tolist()
+    most = min(common_subsequence(stretch, text), size)
+    if len(stretch) == size or most / size < least:
+        return most / size
+    best = start = 0
+    while best < most and start + size <= len(stretch):
+        matched = common_subsequence(stretch[start : start + size], text)
+        best = max(best, matched)
+        # A window gains at most one match for each word that it moves.
+        start += best - matched + 1
+    return best / size
+
+
 def _candidates(
     passages: latent.Passages, copies: Iterator[tuple], block: _Block, min_cosine: float
 ) -> Iterator[tuple[int, int, float]]:

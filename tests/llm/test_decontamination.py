@@ -123,3 +123,20 @@ def test_a_much_copied_item_is_also_found_reworded(spark):
     texts = [planted(edited(item, [3, 7, 11], id) * (id % 3 == 0), id) for id in range(600)]
     found = leaking_ids(spark, texts, [item])
     assert len(found) == 200 and found == [(id, 0) for id in range(0, 600, 3)]
+
+
+@pytest.mark.parametrize(("size", "least"), [(128, 39), (71, 21), (300, 36)])
+def test_an_excerpt_counts_wherever_it_lies_in_a_long_item(spark, size, least):
+    item = [f"word{at}" for at in range(size)]
+    excerpts = [item[at : at + length] for length in (60, least, least - 1) for at in range(size - length - 4)]
+    texts = [planted(" ".join(excerpt), id) for id, excerpt in enumerate(excerpts)]
+    expected = [(id, 0) for id, excerpt in enumerate(excerpts) if len(excerpt) >= least]
+    found = leaking_ids(spark, texts, [" ".join(item)])
+    assert len(found) == len(expected) and found == expected
+
+
+def test_a_reworded_excerpt_counts_wherever_it_lies_in_a_long_item(spark):
+    item = [f"word{at}" for at in range(128)]
+    texts = [planted(edited(" ".join(item[at : at + 48]), range(4, 48, 5), at), at) for at in range(81)]
+    found = leaking_ids(spark, texts + [prose(50, seed) for seed in range(900)], [" ".join(item)])
+    assert len(found) == 81 and found == [(id, 0) for id in range(81)]
