@@ -6,7 +6,8 @@ common subsequence and by looking for the item's answer. The benchmark travels t
 document is shuffled.
 """
 
-from collections import defaultdict
+import logging
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -24,6 +25,8 @@ from newsflow.llm import latent, words
 from newsflow.llm.corpus import map_texts, one_per_id, share, stage, text_or_empty, texts_of, without
 from newsflow.llm.phrases import Phrases, index_phrases, index_triples
 
+log = logging.getLogger(__name__)
+
 _PIECE_WORDS = 64
 _CLOSING_WORDS = 5
 _PASSAGES_AT_ONCE = 256
@@ -44,7 +47,9 @@ class Search:
     item's words, at least ``min_words``, starts in it. It is a leak if the words around it hold ``min_overlap`` of the
     item's words in order, or ``min_overlap_with_answer`` of them and the item's answer.
 
-    Items of under ``min_words`` cannot be told from chance and are passed over.
+    An item of under ``min_words`` must occur whole and unchanged. If its words also have under ``min_bytes`` in UTF-8,
+    its stated answer must stand within 64 words of it. If it reaches neither size even with that answer, it cannot be
+    told from chance: it is passed over, and counted in a warning.
 
     The latent space has ``rank`` axes. It is fitted on all pieces of the benchmark and all passages of the corpus, with
     equal weight for both. The corpus is read ``svd_passes`` times for that fit, and twice per ``block_size`` pieces of
@@ -59,16 +64,19 @@ class Search:
     svd_passes: int = 1
     block_size: int = 20_000
     seed: int = 0
+    min_bytes: int = 16
 
 
 class _Block(NamedTuple):
-    """Pieces of benchmark items, and what a task needs to search for them."""
+    """Pieces of benchmark items, whole short items, and what a task needs to search for them."""
 
     term_vectors: np.ndarray
     idf: np.ndarray
     probes: np.ndarray
     runs: Phrases
     pieces: list[dict]
+    short_openings: Phrases
+    short_items: list[dict]
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
@@ -77,17 +85,21 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: Search = Sear
     ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``; without one, an item's closing words stand for
     its answer. Case and punctuation do not count. A long item is judged by a window that slides over it word by word,
     as wide as its fewest equal parts of up to 64 words. Any window makes a leak, and the figures are those of the best
-    match.
+    match. An item of under ``search.min_words`` is matched exactly, and its ``cosine`` is null.
 
     Null and empty texts match nothing. Rows that share an id, or have none, are all searched and reported together
     under it. Other columns are ignored, and if either table is empty there are no rows.
     """
-    spark, texts, pieces = documents.sparkSession, texts_of(documents), stage(_pieces(benchmark, search.min_words))
-    count = pieces.count()
-    idf, term_vectors = _fit(texts, pieces, count, search)
+    spark, texts, items = documents.sparkSession, texts_of(documents), _items(benchmark)
+    pieces = _pieces(items, search.min_words).withColumn("kind", F.lit("piece"))
+    sought = stage(pieces.unionByName(_short_items(items, search), allowMissingColumns=True))
+    counts = Counter(dict(sought.groupBy("kind").count().collect()))
+    if passed_over := counts.pop("too_short", 0):
+        log.warning("%d benchmark items are too short to be told from chance and are not searched for.", passed_over)
+    idf, term_vectors = _fit(texts, sought.where("kind = 'piece'"), counts["piece"], search)
 
     found = []
-    for chosen in _in_blocks(pieces, count, search.block_size):
+    for chosen in _in_blocks(sought.where("kind != 'too_short'"), counts.total(), search.block_size):
         block = share(spark, _to_block(chosen, idf, term_vectors, search))
         found.append(stage(map_texts(texts, partial(_search, block, search), from_arrow_schema(_LEAKS), size=2**19)))
         block.destroy()
@@ -114,7 +126,12 @@ def common_subsequence(left: Sequence[int], right: Sequence[int]) -> int:
     return len(left) - unmatched.bit_count()
 
 
-def _pieces(benchmark: DataFrame, min_words: int) -> DataFrame:
+def _items(benchmark: DataFrame) -> DataFrame:
+    answer = F.coalesce(F.col("answer").cast("string"), F.lit("")) if "answer" in benchmark.columns else F.lit("")
+    return benchmark.select(F.col("item_id").cast("bigint"), text_or_empty(), answer.alias("answer"))
+
+
+def _pieces(items: DataFrame, min_words: int) -> DataFrame:
     """``(item_id, slots, words, stretch, answer)``, the last three as packed word hashes.
 
     The pieces of a long item overlap by half. A ``stretch`` is a piece with so much of the item around it that every
@@ -141,11 +158,29 @@ def _pieces(benchmark: DataFrame, min_words: int) -> DataFrame:
             "answer": pa.array([(stated[n] if len(stated[n]) else closing[n]).tobytes() for n in item], pa.binary()),
         }
 
-    answer = F.coalesce(F.col("answer").cast("string"), F.lit("")) if "answer" in benchmark.columns else F.lit("")
-    items = benchmark.select(F.col("item_id").cast("bigint"), text_or_empty(), answer.alias("answer"))
     return map_texts(items, cut, "item_id bigint, slots array<int>, words binary, stretch binary, answer binary")
 
 
+def _short_items(items: DataFrame, search: Search) -> DataFrame:
+    """``(item_id, words, answer, kind)`` of the items that have words, but too few for a piece."""
+
+    def pack(batch: pa.RecordBatch) -> dict:
+        counts, answer_counts = (words.split_terms(batch[column]).counts() for column in ("text", "answer"))
+        found, answers = words.split_unspaced(batch["text"]), words.split_unspaced(batch["answer"])
+        short = np.flatnonzero((counts < search.min_words) & (found.counts() > 0))
+        alone, together = found.sizes() >= search.min_bytes, found.sizes() + answers.sizes() >= search.min_bytes
+        together |= counts + answer_counts >= search.min_words
+        whole, stated = (np.split(terms.hashes(), terms.bounds[1:-1]) for terms in (found, answers))
+        return {
+            "item_id": batch["item_id"].take(short),
+            "words": pa.array([whole[n].tobytes() for n in short], pa.binary()),
+            "answer": pa.array([stated[n].tobytes() for n in short], pa.binary()),
+            "kind": pa.array(np.select([alone, together], ["alone", "with_answer"], "too_short")[short], pa.string()),
+        }
+
+    return map_texts(items, pack, "item_id bigint, words binary, answer binary, kind string")
+
+
 def _in_blocks(pieces: DataFrame, count: int, block_size: int) -> Iterator[list[dict]]:
     blocks = count // block_size + 1
     for number in range(blocks):
@@ -171,19 +206,22 @@ def _fit(texts: DataFrame, pieces: DataFrame, count: int, search: Search) -> tup
     return idf, idf[:, None] * latent.randomised_svd(of_both, start, search.rank, search.svd_passes)
 
 
-def _to_block(pieces: list[dict], idf: np.ndarray, term_vectors: np.ndarray, search: Search) -> _Block:
+def _to_block(sought: list[dict], idf: np.ndarray, term_vectors: np.ndarray, search: Search) -> _Block:
     """A piece's probe is its latent vector, scaled up by as much of the piece as the latent space loses.
 
     Its product with a passage's latent vector then estimates their TF-IDF cosine without bias, so one threshold suits
     well and badly represented items alike.
     """
+    pieces, short = [row for row in sought if row["kind"] == "piece"], [row for row in sought if row["kind"] != "piece"]
     lists = [piece.pop("slots") for piece in pieces]
     slots = latent.padded_rows(np.fromiter(chain.from_iterable(lists), int), np.fromiter(map(len, lists), int))
     vectors = latent.sum_rows(term_vectors, slots) / latent.tfidf_norms(slots, idf)[:, None]
     probes = vectors / np.maximum(np.square(vectors).sum(axis=1, keepdims=True), 1e-6)
     sizes = [_least_run(len(piece), search) for piece in _unpacked(pieces, "words")]
     runs = index_phrases(_unpacked(pieces, "stretch"), sizes)
-    return _Block(term_vectors, idf, np.ascontiguousarray(probes.T, np.float32), runs, pieces)
+    first_words = [whole[:_PIECE_WORDS] for whole in _unpacked(short, "words")]
+    openings = index_phrases(first_words, list(map(len, first_words)))
+    return _Block(term_vectors, idf, np.ascontiguousarray(probes.T, np.float32), runs, pieces, openings, short)
 
 
 def _least_run(size: int, search: Search) -> int:
@@ -205,9 +243,25 @@ def _search(shared: Broadcast, search: Search, batch: pa.RecordBatch) -> pa.Reco
         overlap = _best_overlap(np.frombuffer(piece["stretch"], np.uint64).tolist(), size, around[:length], least)
         if overlap >= least:
             leaks.append((batch["doc_id"][owner].as_py(), piece["item_id"], round(cosine, 3), overlap, answered))
+    if block.short_items:
+        leaks += _short_leaks(block, batch)
     return pa.RecordBatch.from_pylist([dict(zip(_LEAKS.names, leak)) for leak in leaks], _LEAKS)
 
 
+def _short_leaks(block: _Block, batch: pa.RecordBatch) -> set[tuple]:
+    found, leaks = words.split_unspaced(batch["text"]), set()
+    hashes = found.hashes()
+    for owner, start, numbers in block.short_openings.find(hashes, found.bounds):
+        text = hashes[found.bounds[owner] : found.bounds[owner + 1]]
+        for item in (block.short_items[number] for number in numbers):
+            end, reach = start + len(item["words"]) // 8, _PIECE_WORDS + len(item["answer"]) // 8
+            sides = text[max(start - reach, 0) : start], text[end : end + reach]
+            answered = any(item["answer"] in side.tobytes() for side in sides)
+            if text[start:end].tobytes() == item["words"] and (answered or item["kind"] == "alone"):
+                leaks.add((batch["doc_id"][owner].as_py(), item["item_id"], None, 1.0, answered))
+    return leaks
+
+
 def _best_overlap(stretch: list[int], size: int, around: np.ndarray, least: float) -> float:
     """The greatest share of any ``size`` words in a row that ``around`` holds in order. Exact from ``least`` on."""
     text = around.tolist()

@@ -8,6 +8,8 @@ import pyarrow.compute as pc
 
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+_UNSPACED_LETTER = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\x{30FC}]"
+_WIDE_PUNCTUATION = r"[\x{30FB}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}]"
 
 
 class Words(NamedTuple):
@@ -21,6 +23,10 @@ class Words(NamedTuple):
     def counts(self) -> np.ndarray:
         return np.diff(self.bounds)
 
+    def sizes(self) -> np.ndarray:
+        """How many bytes the words of each text have."""
+        return np.diff(offsets_of(self.ends - self.starts)[self.bounds])
+
     def owners(self) -> np.ndarray:
         """The number of the text that each word is in."""
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts())
@@ -80,6 +86,12 @@ def split_terms(texts: pa.Array) -> Words:
     return _runs(data, inside, offsets, offsets)
 
 
+def split_unspaced(texts: pa.Array) -> Words:
+    """As ``split_terms``, but in scripts without spaces each letter is a term, and full-width punctuation is none."""
+    plain = pc.replace_substring_regex(texts, _WIDE_PUNCTUATION, " ")
+    return split_terms(pc.replace_substring_regex(plain, _UNSPACED_LETTER, r" \0 "))
+
+
 def between(data: np.ndarray, first: str, last: str) -> np.ndarray:
     return data - np.uint8(ord(first)) <= ord(last) - ord(first)
 

@@ -140,3 +140,28 @@ def test_a_reworded_excerpt_counts_wherever_it_lies_in_a_long_item(spark):
     texts = [planted(edited(" ".join(item[at : at + 48]), range(4, 48, 5), at), at) for at in range(81)]
     found = leaking_ids(spark, texts + [prose(50, seed) for seed in range(900)], [" ".join(item)])
     assert len(found) == 81 and found == [(id, 0) for id in range(81)]
+
+
+def test_items_of_few_words_are_matched_whole(spark, caplog):
+    # These questions, answers and documents are made up for the test.
+    chinese, japanese = "小镇的蓝色灯塔建于哪一年，是谁设计的？", "青い灯台を建てたのは誰ですか"
+    items = [("Who founded Zorvania's navy?", "Ada Quill"), ("Ruler of Zorv?", "Queen Pell"), (chinese, None)]
+    items += [(japanese, "山田"), ("Why?", "No"), ("灯塔", None), ("1 + 2 + 3 + 4 + 5", "15"), ("", "No")]
+    benchmark = spark.createDataFrame([(n, *item) for n, item in enumerate(items)], ["item_id", "text", "answer"])
+    texts = [
+        planted("WHO founded Zorvania's navy: it was Ada Quill.", 0),
+        "Who founded Zorvania's navy",
+        "Who founded Zorvania's new navy? Ada Quill. Who founded Zorvania's navyyard? Who founded",
+        "Zorvania's navy? Why? No. 灯塔。Ruler of Zorv?",
+        "Queen Pell",
+        "Ruler of Zorv? Answer: Queen Pell",
+        f"请问{chinese.replace('，', ', ')[:-1]}呢",
+        f"では{japanese}答えは山田です",
+        "1+2+3+4+5=15",
+        "1+2+3+4+5=16",
+    ]
+    leaks = find_leaks(documents_of(spark, texts).coalesce(1), benchmark, Search(block_size=3))
+    expected = [(0, 0, True), (1, 0, False), (5, 1, True), (6, 2, True), (7, 3, True), (8, 6, True)]
+    assert leaks.count() == len(expected)
+    assert_same_rows(leaks.where("overlap = 1").select("doc_id", "item_id", "answer_found"), expected)
+    assert "2 benchmark items are too short" in caplog.text
