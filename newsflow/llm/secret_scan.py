@@ -17,7 +17,7 @@ from newsflow.plans.staging import with_costly_column
 
 
 class Rule(NamedTuple):
-    """A known shape of secret. The secret is ``group`` of the pattern, which must end where the match ends."""
+    """A known shape of secret. A match is reported whole if its ``group`` has ``min_length`` characters or more."""
 
     kind: str
     pattern: str
@@ -119,8 +119,9 @@ def peak_entropy(candidate: Column, window: int) -> Column:
 
 def _rule_findings(text: Column, rule: Rule, rank: int) -> Column:
     def finding(match: Column) -> Column:
-        length = F.length(F.regexp_extract(match["value"], rule.pattern, rule.group) if rule.group else match["value"])
-        return F.when(length >= rule.min_length, _finding(F.lit(rank), match["end"], length))
+        value = match["value"]
+        secret = F.regexp_extract(value, rule.pattern, rule.group) if rule.group else value
+        return F.when(F.length(secret) >= rule.min_length, _finding(F.lit(rank), match["end"], F.length(value)))
 
     return F.array_compact(F.transform(_matches(text, rule.pattern), finding))
 

@@ -25,7 +25,7 @@ KINDS = {
 
 def plain_findings(text: str | None) -> list[tuple[str, int, int]]:
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, least) in KINDS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -56,6 +56,15 @@ def test_rules_report_code_point_spans_on_tangled_text(spark):
     assert findings_of(spark, texts, classes=()) == list(map(plain_findings, texts))
 
 
+def test_an_assignment_is_reported_from_its_name_but_measured_by_its_value(spark):
+    cases = {
+        '🌧 Api_Key": "abcdef"': [("assign", 2, 19)],
+        "password = abcde": [],
+        "token=" + "a" * 24: [("assign", 0, 30), ("hex", 6, 30)],
+    }
+    assert findings_of(spark, list(cases)) == list(cases.values())
+
+
 def test_incremental_entropy_equals_counting_each_window_afresh(spark):
     def entropy(window: str) -> float:
         return -sum(n / 20 * math.log2(n / 20) for n in Counter(window).values())
@@ -77,7 +86,7 @@ def test_each_class_has_its_threshold_and_the_allow_list_spares_only_entropy_fin
         "k3j9x7q2m5k3j9x7q2m5": [],
         "uncopyrightableswordfish InternationalBusinessMachines 90817263540918273645": [],
         f"{uuid} sha256-{mixed} EXAMPLE{mixed}": [],
-        f"token=EXAMPLE{mixed}": [("assign", 6, 33)],
+        f"token=EXAMPLE{mixed}": [("assign", 0, 33)],
     }
     assert findings_of(spark, list(cases)) == list(cases.values())
     assert findings_of(spark, [uuid], allow_list=()) == [[("entropy_base64", 0, 36)]]
