@@ -3,10 +3,14 @@
 An article's cell in a table is the side that it lies on of each of the table's planes, and only articles that share a
 cell are compared. The planes per table grow with the logarithm of the store, which keeps cells small. The number of
 tables then follows from the recall asked for, by a formula that holds for any data, so nothing is sampled or gathered.
+
+Sending an embedding to each of its cells takes one copy per table. Where that is more, it is sent to a few panels
+instead, and each task builds all the tables for its own panel. The same pairs are compared either way.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -14,14 +18,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsflow.functions.matrices import from_matrix, to_matrix
+from newsflow.functions.matrices import from_matrix, to_matrix, unit_rows
 from newsflow.functions.vectors import has_direction
 from newsflow.operators.copies import neighbours_sparing_copies
 from newsflow.operators.similarity import NEIGHBOURS, best_in_tile, rank_neighbours
+from newsflow.plans.panels import in_panels, panel_order
 from newsflow.plans.staging import materialize
 from newsflow.plans.tiles import block_limit, tile_by_cell
 from newsflow.rules import EMBEDDING_SIZE
 
+_BLOCKS_PER_PANEL = 72
+_STRIP_SIZE = 256
+
 
 def approximate_neighbours(
     articles: DataFrame,
@@ -41,11 +49,18 @@ def approximate_neighbours(
 
     def search(vectors: DataFrame) -> DataFrame:
         vectors = materialize(vectors)
-        route = partial(_with_cells, embedding_size, *hash_shape(vectors.count(), cell_size, min_similarity, recall))
-        routed = materialize(vectors.mapInArrow(route, "id bigint, embedding array<float>, cells array<bigint>"))
-        members = routed.select("id", F.explode("cells").alias("cell"), "embedding")
-        pairs = tile_by_cell(members, block_size).score(best_close, NEIGHBOURS)
-        # A pair that shares several cells is found in each. One shuffle by id serves both the merging and the ranking.
+        count = vectors.count()
+        planes, tables = hash_shape(count, cell_size, min_similarity, recall)
+        order = panel_order(count, _BLOCKS_PER_PANEL * block_size, vectors.sparkSession.sparkContext.defaultParallelism)
+        if order + 1 < tables:
+            in_panel = _PanelSearch(embedding_size, planes, tables, size, min_similarity, block_size)
+            pairs = in_panels(vectors, order).mapInArrow(in_panel.neighbours, NEIGHBOURS)
+        else:
+            route = partial(_with_cells, embedding_size, planes, tables)
+            routed = materialize(vectors.mapInArrow(route, "id bigint, embedding array<float>, cells array<bigint>"))
+            members = routed.select("id", F.explode("cells").alias("cell"), "embedding")
+            pairs = tile_by_cell(members, block_size).score(best_close, NEIGHBOURS)
+        # A pair may be found by several tasks. One shuffle by id serves both the merging and the ranking.
         return rank_neighbours(pairs.repartition("id").distinct(), size)
 
     directed = articles.where(has_direction(F.col("embedding"), embedding_size))
@@ -61,11 +76,17 @@ def hash_shape(articles: int, cell_size: int, min_similarity: float, recall: flo
 
 def _with_cells(width: int, planes: int, tables: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        vectors, cells = to_matrix(batch["embedding"], width), []
-        for table in range(tables):
-            sides = vectors @ np.random.default_rng(table).standard_normal((width, planes)) > 0
-            cells.append((table << planes) + sides @ (1 << np.arange(planes)))
-        yield batch.append_column("cells", from_matrix(np.column_stack(cells)))
+        cells = _cells(to_matrix(batch["embedding"], width), planes, tables).T.astype(np.int64)
+        yield batch.append_column("cells", from_matrix(cells + (np.arange(tables) << planes)))
+
+
+def _cells(vectors: np.ndarray, planes: int, tables: int) -> np.ndarray:
+    """For each table, the cell of each vector."""
+    cells = np.empty((tables, len(vectors)), np.min_scalar_type(2**planes - 1))
+    for table in range(tables):
+        sides = vectors @ np.random.default_rng(table).standard_normal((vectors.shape[1], planes)) > 0
+        cells[table] = sides @ (1 << np.arange(planes))
+    return cells
 
 
 def _best_close(
@@ -73,3 +94,105 @@ def _best_close(
 ) -> dict[str, np.ndarray]:
     best = best_in_tile(queries, candidates, embedding_size, size)
     return {name: values[best["similarity"] >= min_similarity] for name, values in best.items()}
+
+
+class _Best:
+    """The ``size`` best neighbours so far of each row of a panel, best first. A free place has the row -1."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, size: int, min_similarity: float):
+        self.ids, self.vectors = ids, vectors
+        self.rows = np.full((len(ids), size), -1, np.int32)
+        self.scores = np.full((len(ids), size), float(min_similarity))
+
+    def offer(self, query: np.ndarray, candidate: np.ndarray) -> None:
+        """Score distinct pairs of rows exactly, and keep those that are among the best. Ties go to the lower id."""
+        new = (self.rows[query] != candidate[:, None]).all(axis=1)
+        query, candidate = query[new], candidate[new]
+        left, right = (unit_rows(self.vectors[side].astype(np.float64)) for side in (query, candidate))
+        touched, size = np.unique(query), self.rows.shape[1]
+        owner = np.concatenate([query, touched.repeat(size)])
+        rows = np.concatenate([candidate, self.rows[touched].ravel()])
+        scores = np.concatenate([(left * right).sum(axis=1).clip(-1, 1), self.scores[touched].ravel()])
+        ranked = np.lexsort((self.ids[rows], rows < 0, -scores, owner))
+        kept = ranked[np.searchsorted(owner[ranked], touched)[:, None] + np.arange(size)]
+        self.rows[touched], self.scores[touched] = rows[kept], scores[kept]
+
+    def articles(self, rows: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"id": self.ids[rows], "embedding": from_matrix(self.vectors[rows])})
+
+    def pairs(self) -> pa.RecordBatch:
+        row, place = np.nonzero(self.rows >= 0)
+        related = self.ids[self.rows[row, place]]
+        return pa.record_batch({"id": self.ids[row], "related_id": related, "similarity": self.scores[row, place]})
+
+
+@dataclass(frozen=True)
+class _PanelSearch:
+    """Compares the articles of one panel that share a cell. Single precision picks the pairs worth an exact score."""
+
+    width: int
+    planes: int
+    tables: int
+    size: int
+    min_similarity: float
+    block_size: int
+
+    def neighbours(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, vectors = self._read(batches)
+        if not len(ids) or not self.size:
+            return
+        units, cells = np.empty_like(vectors), []
+        for rows in _chunks(np.arange(len(ids)), self.block_size):
+            exact = vectors[rows].astype(np.float64)
+            units[rows] = unit_rows(exact)
+            cells.append(_cells(exact, self.planes, self.tables))
+        best = _Best(ids, vectors, self.size, self.min_similarity)
+        for table in zip(*cells):
+            found, waiting = [], 0
+            for pairs in self._promising(np.concatenate(table), units, best):
+                found.append(pairs)
+                waiting += len(pairs[0])
+                if waiting >= self.block_size:
+                    best.offer(*map(np.concatenate, zip(*found)))
+                    found, waiting = [], 0
+            if found:
+                best.offer(*map(np.concatenate, zip(*found)))
+        yield best.pairs()
+
+    def _read(self, batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+        """The panel's distinct ids in order, and their vectors."""
+        ids, vectors = [np.empty(0, np.int64)], [np.empty((0, self.width), np.float32)]
+        for batch in batches:
+            ids.append(batch["id"].to_numpy().astype(np.int64))
+            vectors.append(to_matrix(batch["embedding"], self.width).astype(np.float32))
+        ids, vectors = np.concatenate(ids), np.concatenate(vectors)
+        ids, firsts = np.unique(ids, return_index=True)
+        return ids, vectors[firsts]
+
+    def _promising(self, cells: np.ndarray, units: np.ndarray, best: _Best) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs of rows that share a cell of one table and may be among the best."""
+        rounding, floors = (self.width + 4) * np.finfo(np.float32).eps, best.scores[:, -1]
+        by_cell = np.argsort(cells, kind="stable")
+        for members in np.split(by_cell, np.flatnonzero(np.diff(cells[by_cell])) + 1):
+            for candidates in _chunks(members, self.block_size):
+                right = units[candidates].T
+                for queries in _chunks(members, _STRIP_SIZE):
+                    least = (floors[queries] - rounding).astype(np.float32)
+                    close = np.flatnonzero(units[queries] @ right >= least[:, None])
+                    if len(close) > 4 * self.size * len(queries):
+                        yield self._best_of_crowd(queries, candidates, best)
+                        continue
+                    query, candidate = queries[close // len(candidates)], candidates[close % len(candidates)]
+                    others = best.ids[query] != best.ids[candidate]
+                    yield query[others], candidate[others]
+
+    def _best_of_crowd(self, queries: np.ndarray, candidates: np.ndarray, best: _Best) -> tuple[np.ndarray, np.ndarray]:
+        found = best_in_tile(best.articles(queries), best.articles(candidates), self.width, self.size)
+        return (
+            queries[np.searchsorted(best.ids[queries], found["id"])],
+            candidates[np.searchsorted(best.ids[candidates], found["related_id"])],
+        )
+
+
+def _chunks(rows: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (rows[first : first + size] for first in range(0, len(rows), size))
