@@ -2,7 +2,7 @@
 
 The model is a table with one vector per term, so the vocabulary needs no cap, and only a square matrix as wide as a
 vector is ever gathered. Articles are dealt into blocks, and a block is sent each of its terms' vectors once, however
-many of its articles use the term.
+many of its articles use the term. Those vectors outweigh the text, so blocks are as large as a task's memory allows.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,14 +18,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsflow.functions.matrices import from_matrix, to_matrix, unit_rows
-from newsflow.functions.text import model_terms, term_counts
+from newsflow.functions.text import model_terms
 from newsflow.plans.joins import lookup
 from newsflow.plans.staging import materialize, task_count
 from newsflow.sources.folder import Folder
 
 _TERMS = "term string, idf double, vector array<float>"
 _SPARE_DIMENSIONS = 16
-_ARTICLES_PER_BLOCK = 2048
+_MIN_ARTICLES_PER_BLOCK = 2048
+_NUMBERS_PER_BLOCK = 2**22
 _TERMS_AT_ONCE = 4096
 
 
@@ -39,14 +40,16 @@ class TextEmbedder:
     @classmethod
     def fit(cls, articles: DataFrame, size: int, passes: int = 2, seed: int = 0) -> "TextEmbedder":
         """Learn ``size`` dimensions from ``content``, over every term that is found in two articles or more."""
-        bags = _bags_of_terms(articles)
-        postings, width = materialize(_postings(bags)), size + _SPARE_DIMENSIONS
-        spread = postings.groupBy("term").agg(F.sum(F.size("uses")).alias("articles")).where("articles > 1")
+        bags, width = _bags_of_terms(articles), size + _SPARE_DIMENSIONS
+        count, block_size = _measure(bags, width)
+        postings = materialize(_postings(bags, block_size))
+        users = F.size(F.array_distinct("uses"))
+        spread = postings.groupBy("term").agg(F.sum(users).alias("articles")).where("articles > 1")
         noise = F.expr(f"transform(sequence(1, {width}), at -> float(xxhash64(term, at, {seed}) / pow(2, 63)))")
-        idf = F.log((2 + bags.count()) / (1 + F.col("articles")))
+        idf = F.log((2 + count) / (1 + F.col("articles")))
         terms = spread.select("term", idf.alias("idf"), noise.alias("vector"))
         for remaining in reversed(range(passes)):
-            parts = _per_block(postings, terms, partial(_power_step, width), _TERMS)
+            parts = _per_block(postings, terms, partial(_power_step, width, block_size), _TERMS)
             summed = materialize(parts.groupBy("term", "idf").agg(_sum_of("vector")))
             terms = _rotated(summed, _whitening(summed, width)[:, : width if remaining else size])
         return cls(materialize(terms), size)
@@ -54,7 +57,9 @@ class TextEmbedder:
     def embed(self, articles: DataFrame, key: str) -> DataFrame:
         """``(key, embedding)``: a unit vector per article, or zeros if none of its terms is known."""
         bags, schema = _bags_of_terms(articles, key), "article bigint, embedding array<float>"
-        embedded = _per_block(_postings(bags), self.terms, partial(_embed_block, self.size), schema)
+        _, block_size = _measure(bags, self.size)
+        embed_block = partial(_embed_block, self.size, block_size)
+        embedded = _per_block(_postings(bags, block_size), self.terms, embed_block, schema)
         embedding = F.coalesce("embedding", F.array_repeat(F.lit(0).cast("float"), self.size))
         return bags.join(embedded, "article", "left").select(key, embedding.alias("embedding"))
 
@@ -69,16 +74,27 @@ class TextEmbedder:
 
 def _bags_of_terms(articles: DataFrame, *carried: str) -> DataFrame:
     """``article`` numbers the rows of each partition consecutively, so dividing it gives blocks of bounded size."""
-    counts = term_counts(model_terms(F.col("content"))).alias("counts")
-    return materialize(articles.select(*carried, F.monotonically_increasing_id().alias("article"), counts))
+    # One string takes far less room than a list of them.
+    terms = F.array_join(model_terms(F.col("content")), " ").alias("terms")
+    return materialize(articles.select(*carried, F.monotonically_increasing_id().alias("article"), terms))
 
 
-def _postings(bags: DataFrame) -> DataFrame:
-    """For each block and term, the ``uses``: which of the block's articles have it, and how often."""
-    uses = bags.selectExpr(
-        f"article div {_ARTICLES_PER_BLOCK} AS block", f"article % {_ARTICLES_PER_BLOCK} AS row", "inline(counts)"
-    )
-    return uses.groupBy("block", "term").agg(F.collect_list(F.struct("row", "occurrences")).alias("uses"))
+def _listed_terms() -> Column:
+    return F.split(F.nullif("terms", F.lit("")), " ")
+
+
+def _measure(bags: DataFrame, width: int) -> tuple[int, int]:
+    """The number of articles, and the power of two of them whose terms and whose vectors fit a block."""
+    count, length = bags.agg(F.count("*"), F.avg(F.array_size(_listed_terms()))).first()
+    fitting = max(int(_NUMBERS_PER_BLOCK / max(width, length or 0)), _MIN_ARTICLES_PER_BLOCK)
+    return count, 2 ** (fitting.bit_length() - 1)
+
+
+def _postings(bags: DataFrame, block_size: int) -> DataFrame:
+    """For each block and term, the ``uses``: the row in the block of an article, once for each time it has the term."""
+    places = F.expr(f"article div {block_size} AS block"), F.expr(f"int(article % {block_size}) AS row")
+    uses = bags.select(*places, F.explode(_listed_terms()).alias("term"))
+    return uses.groupBy("block", "term").agg(F.collect_list("row").alias("uses"))
 
 
 def _per_block(postings: DataFrame, terms: DataFrame, compute: Callable, schema: str) -> DataFrame:
@@ -92,33 +108,33 @@ def _per_block(postings: DataFrame, terms: DataFrame, compute: Callable, schema:
     return known.repartition(task_count(postings.sparkSession), "block").groupBy("block").applyInArrow(apply, schema)
 
 
-def _project(batches: Iterator[pa.RecordBatch], width: int) -> tuple[np.ndarray, list[pa.RecordBatch]]:
+def _project(batches: Iterator[pa.RecordBatch], width: int, block_size: int) -> tuple[np.ndarray, list[pa.RecordBatch]]:
     """The block's tf-idf matrix times the term vectors, and a copy of its postings without those vectors.
 
     Both factors are rounded to whole numbers, so the sums are exact and equal texts get equal vectors in any block.
     """
-    product, postings = np.zeros((_ARTICLES_PER_BLOCK, width)), []
+    product, postings = np.zeros((block_size, width), order="F"), []
     for whole in batches:
         for first in range(0, len(whole), _TERMS_AT_ONCE):
             batch = whole.slice(first, _TERMS_AT_ONCE)
             vectors = np.rint(to_matrix(batch["vector"], width) * batch["idf"].to_numpy()[:, None] * 2**24)
-            product += _sparse_product(*_uses(batch), vectors, _ARTICLES_PER_BLOCK)
+            product += _sparse_product(*_uses(batch), vectors, block_size)
             postings.append(batch.drop_columns("vector").take(np.arange(len(batch))))
     return product / 2**24, postings
 
 
-def _embed_block(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    product, postings = _project(batches, size)
+def _embed_block(size: int, block_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    product, postings = _project(batches, size, block_size)
     rows = np.flatnonzero(product.any(axis=1))
-    articles = postings[0]["block"][0].as_py() * _ARTICLES_PER_BLOCK + rows
+    articles = postings[0]["block"][0].as_py() * block_size + rows
     yield pa.record_batch({"article": articles, "embedding": from_matrix(unit_rows(product[rows]).astype(np.float32))})
 
 
-def _power_step(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _power_step(width: int, block_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The block's share of ``AᵀA · vectors``, for the tf-idf matrix ``A`` with rows of length 1."""
-    product, postings = _project(batches, width)
+    product, postings = _project(batches, width, block_size)
     entries = list(map(_tf_idf, postings))
-    squares = sum(np.bincount(article, weight**2, _ARTICLES_PER_BLOCK) for article, _, weight in entries)
+    squares = sum(np.bincount(article, weight**2, block_size) for article, _, weight in entries)
     product /= np.maximum(squares, np.finfo(float).tiny)[:, None]
     for batch, (article, term, weight) in zip(postings, entries):
         vectors = _sparse_product(term, article, weight, product, len(batch)).astype(np.float32)
@@ -127,9 +143,9 @@ def _power_step(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 
 def _uses(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Postings as a sparse matrix ``(article, term, frequency)``, the frequency damped and scaled to a whole number."""
-    uses = batch["uses"].flatten()
     term = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["uses"]).to_numpy())
-    return uses.field("row").to_numpy(), term, np.rint(np.log1p(uses.field("occurrences").to_numpy()) * 2**8)
+    entries, occurrences = np.unique(term * 2**32 + batch["uses"].flatten().to_numpy(), return_counts=True)
+    return entries % 2**32, entries // 2**32, np.rint(np.log1p(occurrences) * 2**8)
 
 
 def _tf_idf(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -141,7 +157,7 @@ def _sparse_product(
     row: np.ndarray, column: np.ndarray, weight: np.ndarray, dense: np.ndarray, rows: int
 ) -> np.ndarray:
     columns = [np.bincount(row, weight * values[column], rows) for values in np.ascontiguousarray(dense.T)]
-    return np.stack(columns, axis=1, dtype=float)
+    return np.stack(columns, dtype=float).T
 
 
 def _sum_of(column: str) -> Column:

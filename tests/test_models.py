@@ -3,8 +3,10 @@
 from itertools import product
 from string import ascii_lowercase
 
+import numpy as np
 import pytest
 
+from newsflow.models import text_embedder
 from newsflow.models.embedding_classifier import EmbeddingClassifier
 from newsflow.models.evaluation import accuracy
 from newsflow.models.offline import OfflineModels
@@ -64,6 +66,28 @@ def test_the_embedder_keeps_every_term_that_two_articles_share(spark, size):
     assert_same_rows(embedder.terms.where("exists(vector, x -> x != 0)").select("term"), [(term,) for term in shared])
 
 
+def test_short_articles_share_one_copy_of_each_term_vector_and_embed_as_in_small_blocks(spark, monkeypatch):
+    content = "concat(repeat('aa ', int(id % 3)), 'b', chr(97 + id % 7), ' c', chr(97 + id % 11 % 4)) AS content"
+    texts = spark.range(5000, numPartitions=1).selectExpr("id", content)
+    copies, per_block = [], text_embedder._per_block
+
+    def counting(postings, *others):
+        copies.append(postings.count())
+        return per_block(postings, *others)
+
+    def cosines() -> np.ndarray:
+        rows = TextEmbedder.fit(texts, 4, passes=1).embed(texts, "id").where("id % 100 = 0").collect()
+        vectors = np.array([row.embedding for row in sorted(rows)])
+        return vectors @ vectors.T
+
+    monkeypatch.setattr(text_embedder, "_per_block", counting)
+    in_one_block = cosines()
+    assert copies == [12, 12]
+    monkeypatch.setattr(text_embedder, "_NUMBERS_PER_BLOCK", 1)
+    assert cosines() == pytest.approx(in_one_block, abs=1e-4)
+    assert copies[2:] == [36, 36]
+
+
 def test_offline_models_give_every_article_a_vector_of_the_full_size(spark):
     texts = spark.createDataFrame([(1, ""), (2, "증시 증시 금리")], "seq bigint, content string")
     empty, filled = OfflineModels()(texts).orderBy("seq").collect()
