@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 import pytest
 
 from newsflow.operators.landing import read_files
+from newsflow.plans.staging import task_count
 from newsflow.queries.reports import landing_scan
 from newsflow.sources.database import from_database_rows, to_database_rows
 from newsflow.sources.dataset import read_table
@@ -45,3 +46,12 @@ def test_kafka_records_become_messages(spark):
 def test_articles_survive_the_database_format(spark, awkward):
     articles = read_table(spark, awkward, "article_store")
     assert_same_rows(from_database_rows(to_database_rows(articles)), articles)
+
+
+def test_many_small_files_are_read_by_few_tasks(spark, tmp_path):
+    files = [(f"{number}.json", str(number)) for number in range(200 * task_count(spark))]
+    for name, body in files:
+        (tmp_path / name).write_text(body)
+    found = read_landing_folder(spark, str(tmp_path))
+    assert found.rdd.getNumPartitions() <= 2 * task_count(spark)
+    assert_same_rows(found.select("file_name", "body"), files)
