@@ -10,11 +10,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsflow.functions.batches import text_slices
 from newsflow.plans.joins import fits_broadcast, lookup
 from newsflow.rules import MODEL_INPUT_TOKENS
 
 # Text is cut before every space, and no token spans two pieces.
 _PIECE = " [^ ]*|[^ ]+"
+_REMEMBERED_PIECES = 2**16
+_LONGEST_REMEMBERED = 32
 
 Splitter = Callable[[str], list[int]]
 
@@ -36,7 +39,8 @@ def truncate_to_tokens(articles: DataFrame, vocabulary: DataFrame, limit: int =
         common = _splitter(shared.value) if shared else None
         for batch in batches:
             split = common or _splitter(dict(zip(batch["ranks"].keys.to_pylist(), batch["ranks"].items.to_pylist())))
-            yield pa.record_batch({"id": batch["id"], **_cut(batch["content"], split, limit)})
+            for some in text_slices(batch, "content"):
+                yield pa.record_batch({"id": some["id"], **_cut(some["content"], split, limit)})
 
     id_type = texts.schema["id"].dataType.simpleString()
     return texts.mapInArrow(truncate, f"id {id_type}, tokens int, truncated boolean, model_input string")
@@ -58,7 +62,13 @@ def _own_ranks(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def _splitter(ranks: Mapping[bytes, int]) -> Splitter:
-    return lru_cache(maxsize=2**18)(lambda piece: token_lengths(piece.encode(), ranks))
+    """Remembers only short pieces, so that its memory is bounded in bytes. Long ones seldom come again."""
+
+    def split(piece: str) -> list[int]:
+        return token_lengths(piece.encode(), ranks)
+
+    remembered = lru_cache(maxsize=_REMEMBERED_PIECES)(split)
+    return lambda piece: remembered(piece) if len(piece) <= _LONGEST_REMEMBERED else split(piece)
 
 
 def _cut(texts: pa.Array, split: Splitter, limit: int) -> dict:

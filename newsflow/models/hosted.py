@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from newsflow.functions.batches import text_slices
 from newsflow.functions.times import local_now
 from newsflow.models.byte_pairs import truncate_to_tokens
 from newsflow.models.hook import BatchModel, attempt, one_by_one
@@ -114,14 +115,14 @@ class HostedModel:
         with closing(self.new_session()) as session:
             calls = self._connect(session)
             for batch, task in ((batch, task) for batch in batches for task in TASKS):
-                asked = batch.filter(pc.equal(batch["task"], task))
                 column, size = ("embedding", self.embedding_batch) if task == "embedding" else ("reply", 1)
-                outcomes = attempt(calls[task], asked["model_input"].to_pylist(), layout.field(column).type, size)
-                rows = [
-                    {"digest": digest, "task": task, "replied_at": local_now(), column: reply, "error": error}
-                    for digest, (reply, error) in zip(asked["digest"].to_pylist(), outcomes)
-                ]
-                yield pa.RecordBatch.from_pylist(rows, layout)
+                for asked in text_slices(batch.filter(pc.equal(batch["task"], task)), "model_input", size):
+                    outcomes = attempt(calls[task], asked["model_input"].to_pylist(), layout.field(column).type, size)
+                    rows = [
+                        {"digest": digest, "task": task, "replied_at": local_now(), column: reply, "error": error}
+                        for digest, (reply, error) in zip(asked["digest"].to_pylist(), outcomes)
+                    ]
+                    yield pa.RecordBatch.from_pylist(rows, layout)
 
     def _send(self, request: Callable[[], Any]) -> Any:
         """Repeat a request that met a passing fault. The pauses double, and vary so that tasks do not return as one."""
