stream_reply_join: stop replaying stream state at every restart

Symptom: Pairing messages with replies spent most of its CPU in the state stores, and more after each restart.
Evidence: A draining run ended before any snapshot was taken, so each restart and the final read replayed the whole change log, in five stores per partition. The run was stopped at 0.30 GB of disk in its first batch of the smallest input, so its CPU seconds a GB at size were not measured.
Fix: Draining runs save a snapshot with each batch; continuous ones keep the change log. A join uses one store per partition instead of four, and stores neither count their rows nor reserve disk unless the caller asks. Existing checkpoints resume as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1569 -> 1132 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.25 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 29 -> 29 MB; at 6 GB of input CPU 2166 -> 1442 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.28 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 1 GB of input CPU 1588 -> 1095 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.25 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 29 -> 29 MB.

@@ -16,10 +16,16 @@ from newsflow.sources.table import Batch
 log = logging.getLogger(__name__)
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_CHANGELOG_SETTING = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 # Unless the caller chose a store. Some streams keep state for good, which must not have to fit on the heap.
 _STATE_ON_DISK = {
     _STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A join opens one store per partition instead of four. An existing checkpoint keeps the format that it has.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+    # Counting the state's rows for the progress report takes a lookup before every write and removal.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Otherwise every store reserves megabytes of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
@@ -66,7 +72,9 @@ class Runner:
             "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
         }
         if spark.conf.get(_STATE_STORE_SETTING, None) is None:
-            settings |= _STATE_ON_DISK
+            # A draining run may end before Spark's periodic snapshot, and the next would replay every logged change.
+            defaults = _STATE_ON_DISK | {_CHANGELOG_SETTING: "false" if self.drain else "true"}
+            settings |= {key: spark.conf.get(key, value) for key, value in defaults.items()}
         with with_settings(spark, settings):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 

@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from newsflow.functions.times import to_micros
 from newsflow.operators.landing import read_files
+from newsflow.plans.staging import with_settings
 from newsflow.queries import streams, streams_sql
 from newsflow.queries.ingest import loaded_articles, recorded_replies
 from newsflow.queries.workspace import Workspace
@@ -17,6 +19,7 @@ from newsflow.sources.dataset import read_table
 from newsflow.sources.folder import Folder
 from newsflow.streaming import feeds, keywords, messages
 from newsflow.streaming.replay import Replay, run_with_restarts
+from newsflow.streaming.runner import Runner
 from tests.support.builders import NOON, item, landing_file, record, rss, write_dataset
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.faults import Stopped, fail_writes
@@ -173,3 +176,37 @@ def test_a_message_is_released_once_its_time_has_passed(spark, tmp_path):
     released = spark.read.parquet(work.path("pairs"))
     assert_same_rows(released.select("seq", "answered"), [(0, False), (1, True)])
     assert messages.with_waiting_messages(released, work.runner()).count() == 3
+
+
+def assert_pairs_odd_rows(spark, folder: Path, runner: Runner, first_run_settings: dict[str, str]) -> None:
+    later = NOON + timedelta(minutes=2)
+    sent = [(1, NOON, ""), (1, NOON, ""), (2, NOON, None), (3, later, ""), (None, later, "")]
+    replies = [(1, NOON, None, None, None), (2, later, "경제", "", None), (None, later, "경제", None, None)]
+    work = Workspace(spark, write_dataset(folder, topic_messages=sent, model_replies=replies))
+    settings = iter([first_run_settings, {}])
+
+    def start(topic, replies):
+        with with_settings(spark, next(settings)):
+            return runner.to_folder(messages.pair_with_replies(topic, replies), work.path("pairs"))
+
+    run_with_restarts(
+        start, replay(work, "topic_messages", "sent_at", 2), replay(work, "model_replies", "replied_at", 2)
+    )
+    pairs = messages.with_waiting_messages(spark.read.parquet(work.path("pairs")), runner)
+    assert_matches_sql(pairs, work.data_dir, streams_sql.MESSAGES_WITH_REPLIES)
+
+
+def test_a_drained_join_leaves_one_store_per_partition_and_no_changes_to_replay(spark, tmp_path):
+    assert_pairs_odd_rows(spark, tmp_path, Runner(str(tmp_path / "progress"), drain=True), {})
+    state = tmp_path / "progress" / "state"
+    assert not list(state.rglob("*.changelog"))
+    assert {snapshot.parent for snapshot in state.glob("0/0/**/*.zip")} == {state / "0" / "0"}
+
+
+def test_a_join_resumes_from_logged_changes_in_separate_stores(spark, tmp_path):
+    chosen = {
+        "spark.sql.streaming.join.stateFormatVersion": "2",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    assert_pairs_odd_rows(spark, tmp_path, Runner(str(tmp_path / "progress"), drain=True), chosen)
+    assert list(tmp_path.glob("progress/state/0/0/left-*/*.changelog"))
