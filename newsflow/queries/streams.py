@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from newsflow.functions.replies import as_label
 from newsflow.functions.times import to_micros
 from newsflow.jobs.extract import publish_new_articles
+from newsflow.jobs.ingest import last_used_id
 from newsflow.models.text_classifier import TextClassifier
 from newsflow.operators.enrichment import RecordedReplies
 from newsflow.operators.landing import read_files
@@ -41,11 +42,13 @@ def ingest_messages_stream(
     work = Workspace(spark, data_dir)
     enrich = RecordedReplies(read_table(spark, data_dir, "model_replies"), small_batches=True)
     sinks = work.copy_sinks(embedding_size)
+    # Loads number their rows from here on, so reading them back can skip the files that the sinks began with.
+    is_new = F.col("id") > last_used_id(sinks.store, sinks.index)
     run_with_restarts(
         lambda topic: messages.ingest_continuously(topic, enrich, sinks, work.runner()), _replay_topic(spark, data_dir)
     )
-    documents = sinks.index.read().groupBy("id").agg(F.count("*").alias("index_docs"))
-    articles = loaded_articles(sinks).join(documents, "id", "left").fillna(0, ["index_docs"])
+    documents = sinks.index.read().where(is_new).groupBy("id").agg(F.count("*").alias("index_docs"))
+    articles = loaded_articles(sinks).where(is_new).join(documents, "id", "left").fillna(0, ["index_docs"])
     return articles.select("url", "seq", "id", "title", "writer", "write_date", "index_docs")
 
 

@@ -18,7 +18,7 @@ from newsflow.operators import graph, keywords, similarity, sketches
 from newsflow.operators.nearest import approximate_neighbours
 from newsflow.operators.reports import previous_day
 from newsflow.operators.store import with_new_ids
-from newsflow.plans.joins import BROADCAST_LIMIT_SETTING, lookup, narrowed_to
+from newsflow.plans.joins import BROADCAST_LIMIT_SETTING, absent_from, lookup, narrowed_to
 from newsflow.plans.ordering import in_slices, numbered, running_total
 from newsflow.plans.staging import shared_folder, staged, task_count
 from newsflow.plans.tiles import tile_by_time
@@ -50,6 +50,26 @@ def test_a_hot_key_does_not_keep_a_batch_from_narrowing_a_table(spark, set_conf,
     assert narrowed_to(spark.range(50), spark.range(900).selectExpr("least(id, 1) AS id"), "id").count() == rows
 
 
+@pytest.mark.parametrize(("limit", "shuffled"), [(10_000, False), (200, False), (-1, True)])
+def test_known_keys_are_looked_up_once_and_spare_the_batch_a_shuffle(
+    spark, tmp_path, set_conf, capsys, limit, shuffled
+):
+    set_conf(BROADCAST_LIMIT_SETTING, str(limit))
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    batch = spark.range(20).selectExpr("nullif(id, 0) AS key", "id")
+    spark.createDataFrame([(1,), (1,), (2,), (None,), (99,)], "key bigint").write.parquet(str(tmp_path / "table"))
+    table = spark.read.parquet(str(tmp_path / "table"))
+    assert_same_rows(absent_from(batch, table.limit(0), "key"), batch)
+    assert absent_from(batch.limit(0), table, "key").isEmpty()
+
+    new = absent_from(batch, table, "key")
+    # Damaged on purpose, made up for this test: a second look at the table would now fail.
+    for file in tmp_path.glob("table/*.parquet"):
+        file.write_bytes(b"damaged")
+    assert ("hashpartitioning" in plan_of(new, capsys)) == shuffled
+    assert_same_rows(new, batch.where("id NOT IN (1, 2)"))
+
+
 def test_numbers_and_totals_follow_an_order_with_a_hot_leading_value(spark, as_if_large):
     rows = spark.range(1000).select(F.least("id", F.lit(300)).alias("hot"), "id", (F.col("id") % 7).alias("value"))
     order = ["hot", "id"]

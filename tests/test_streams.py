@@ -20,7 +20,7 @@ from newsflow.sources.folder import Folder
 from newsflow.streaming import feeds, keywords, messages
 from newsflow.streaming.replay import Replay, run_with_restarts
 from newsflow.streaming.runner import Runner
-from tests.support.builders import NOON, item, landing_file, record, rss, write_dataset
+from tests.support.builders import NOON, article, document, item, landing_file, payload, record, rss, write_dataset
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.faults import Stopped, fail_writes
 
@@ -53,6 +53,23 @@ def test_a_retried_load_does_not_ask_the_model_again(spark, awkward):
     assert loaded_articles(sinks).join(sinks.index.read(), "id").count() == loaded_articles(sinks).count() > 0
 
 
+def test_a_streamed_load_is_read_back_without_the_rows_that_came_before(spark, tmp_path, capsys):
+    sent = (1, NOON, payload(link="https://a.example/new"))
+    data_dir = write_dataset(
+        tmp_path,
+        topic_messages=[sent, sent, (2, NOON, None)],
+        model_replies=[(seq, NOON, None, None, [1.0] * 64) for seq in (1, 2)],
+        article_store=[article(1), article(1)],
+        search_index=[document("orphan", article(40)), document("unnumbered", article(None))],
+    )
+    loaded = streams.ingest_messages_stream(spark, data_dir)
+    loaded.explain("formatted")
+    scans = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters")]
+    assert len(scans) == 3 and all("GreaterThan(id,40)" in scan for scan in scans)
+    expected = [("https://a.example/new", 1, 41, 1), ("", 2, 42, 1)]
+    assert_same_rows(loaded.select("url", "seq", "id", "index_docs"), expected)
+
+
 @pytest.mark.parametrize("moment", [datetime(1970, 1, 1), datetime(1500, 1, 1), datetime(9999, 1, 1)])
 def test_a_clock_that_is_far_off_loses_no_rows(spark, tmp_path, moment):
     data_dir = write_dataset(
