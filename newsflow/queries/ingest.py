@@ -22,7 +22,7 @@ from newsflow.plans.staging import materialize
 from newsflow.queries.workspace import STORED_EMBEDDING_SIZE, Workspace
 from newsflow.sources import layouts
 from newsflow.sources.dataset import read_table
-from newsflow.sources.table import Batch, Table
+from newsflow.sources.table import Batch, Table, Version
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +161,8 @@ def ingest_crash_recovery(spark: SparkSession, data_dir: str, embedding_size: in
     """
     work = Workspace(spark, data_dir)
     messages, enrich = read_messages(spark, data_dir), recorded_replies(spark, data_dir)
-    before = _sink_items(work.copy_sinks(embedding_size))
+    copied = work.copy_sinks(embedding_size)
+    before = [sink.version() for sink in (copied.store, copied.index, copied.landing)]
 
     def reopen(unavailable: str | None = None) -> Sinks:
         tables = map(work.table, (layouts.JOURNAL, layouts.STORE, layouts.INDEX, layouts.LANDING))
@@ -175,14 +176,15 @@ def ingest_crash_recovery(spark: SparkSession, data_dir: str, embedding_size: in
     finish_load(reopen())
     ingest(messages, enrich, reopen())
 
-    gained = _sink_items(reopen()).exceptAll(before).groupBy("sink", "item")
+    gained = _sink_items(reopen(), *before).groupBy("sink", "item")
     return gained.agg(F.min("title").alias("title"), F.count("*").alias("copies"), F.min("id").alias("id"))
 
 
-def _sink_items(sinks: Sinks) -> DataFrame:
+def _sink_items(sinks: Sinks, store: Version, index: Version, landing: Version) -> DataFrame:
+    """One row for each that a sink holds beyond its given version."""
     items = (
-        sinks.store.read().select(F.lit("store"), "url", "title", "id"),
-        sinks.index.read().select(F.lit("index"), "doc.url", "doc.title", "id"),
-        sinks.landing.read().select(F.lit("landing"), "file_name", "title", F.lit(None)),
+        sinks.store.read_appended(store).select(F.lit("store"), "url", "title", "id"),
+        sinks.index.read_appended(index).select(F.lit("index"), "doc.url", "doc.title", "id"),
+        sinks.landing.read_appended(landing).select(F.lit("landing"), "file_name", "title", F.lit(None)),
     )
     return reduce(DataFrame.union, items).toDF("sink", "item", "title", "id")

@@ -15,14 +15,14 @@ from newsflow.models.offline import OfflineModels
 from newsflow.operators.index import drift
 from newsflow.operators.landing import archived_or_landed
 from newsflow.operators.messages import to_articles
-from newsflow.queries.ingest import read_messages, recorded_replies
+from newsflow.queries.ingest import ingest_crash_recovery, read_messages, recorded_replies
 from newsflow.queries.workspace import Workspace
 from newsflow.schemas import TOPIC_MESSAGES
 from newsflow.sources import keys, layouts
 from newsflow.sources.dataset import read_table
 from newsflow.sources.search_engine import LoggingEngine
 from newsflow.sources.table import Table
-from tests.support.builders import NOON, article, document, landing_file, payload, record, write_dataset
+from tests.support.builders import NOON, article, document, landing_file, payload, record, vector, write_dataset
 from tests.support.compare import assert_same_rows
 from tests.support.faults import Stopped, fail_writes, unchanged
 
@@ -55,6 +55,24 @@ def test_a_load_opens_no_older_file_of_any_sink(spark, tmp_path):
     assert_same_rows(outcomes.select("seq", "id", "landed"), [(2, None, True), (3, 45, False)])
 
 
+def test_a_recovery_drill_reads_back_only_the_files_that_the_sinks_gained(spark, tmp_path):
+    sent = (1, NOON, payload(title="new", link="https://a.example/new"))
+    data_dir = write_dataset(
+        tmp_path,
+        topic_messages=[sent, sent, (2, NOON, None), (3, NOON, payload(title="old"))],
+        model_replies=[(seq, NOON, None, None, vector(1.0)) for seq in (1, 2, 3)],
+        article_store=[article(1), article(1), article(2, url=None, title=None)],
+        search_index=[document("orphan", article(40), url=None)],
+        landing_files=[landing_file("20240102_old.json")] * 2,
+    )
+    gained = ingest_crash_recovery(spark, data_dir)
+    assert gained.inputFiles() and all("/write=append-2-" in file for file in gained.inputFiles())
+    stored = [("https://a.example/new", "new", 1, 41), ("", "오류 발생", 1, 42)]
+    landed = [("20240102_new.json", "new", 1, None), ("20240102_오류_발생.json", "오류 발생", 1, None)]
+    expected = {"store": stored, "index": stored, "landing": landed}
+    assert_same_rows(gained, [(sink, *row) for sink, rows in expected.items() for row in rows])
+
+
 def test_a_small_batch_reads_a_small_share_of_the_saved_keys(spark, tmp_path, monkeypatch):
     table, scanned = Table(spark, str(tmp_path), "id bigint"), []
     table.append(spark.range(1_000_000))
